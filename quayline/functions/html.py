@@ -38,7 +38,7 @@ def last_menu_text(html: Column | str) -> Column:
 
 
 def anchors(html: Column | str) -> Column:
-    """The source of every `a` element that has an `href` attribute, in document order."""
+    """The start tag and content of every `a` element with an `href`, in document order."""
     anchor = rf"(?i){_UP_TO_HREF}{_ATTRIBUTES}>{_content('a')}"
     return F.regexp_extract_all(html, F.lit(anchor), 0)
 

@@ -2,7 +2,7 @@
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +26,10 @@ def compose(text: Column | str) -> Column:
     Spark has no such function. Each Arrow batch normalises its distinct values once.
     """
 
-    @F.pandas_udf("string")
-    def to_nfc(values: pd.Series) -> pd.Series:
-        distinct = values.dropna().unique()
-        return values.map({value: unicodedata.normalize("NFC", value) for value in distinct})
+    @F.arrow_udf("string")
+    def to_nfc(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        composed = [unicodedata.normalize("NFC", value) for value in encoded.dictionary.to_pylist()]
+        return pa.array(composed, values.type).take(encoded.indices)
 
     return to_nfc(text)

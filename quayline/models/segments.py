@@ -30,8 +30,6 @@ def by_cargo_mix(
     kinds = sorted(kind for (kind,) in by_kind.select("natureza_carga").distinct().take(MAX_KINDS + 1))
     if len(kinds) > MAX_KINDS:
         raise QuaylineError(f"over {MAX_KINDS} kinds of cargo; have the columns shifted?")
-    if not kinds:
-        return by_kind.select("cdtup", "tonnes", F.lit(0).alias("segment_no"))
 
     # Dividing as decimals gives equal mixes exactly equal shares, whatever their totals.
     shares = (
@@ -42,10 +40,18 @@ def by_cargo_mix(
         by_kind.groupBy("cdtup").agg(
             total("tonnes").alias("tonnes"), F.array(*shares).cast("array<double>").alias("shares")
         )
-    ).withColumn("features", array_to_vector("shares"))
+    )
+    return _cluster(profiles, segments, starts).select("cdtup", "tonnes", "segment_no")
+
+
+def _cluster(profiles: DataFrame, segments: int, starts: int) -> DataFrame:
+    mixes = sorted(mix for (mix,) in profiles.select("shares").distinct().take(segments + 1))
+    if len(mixes) <= segments:
+        own_segment = F.array_position(F.lit(mixes).cast("array<array<double>>"), F.col("shares"))
+        return profiles.withColumn("segment_no", (own_segment - 1).cast("int"))
+    profiles = profiles.withColumn("features", array_to_vector("shares"))
     fits = (
         KMeans(k=segments, seed=seed, predictionCol="segment_no").fit(profiles)
         for seed in range(starts)
     )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles).select("cdtup", "tonnes", "segment_no")
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(profiles)

@@ -46,10 +46,10 @@ def pending_archives(
     pages: DataFrame, downloads: DataFrame, years: int = YEARS_TO_FETCH
 ) -> DataFrame:
     """Each site's newest link per year, its download attempts, and whether none has succeeded."""
-    offered = manifest(pages, years, keep=["site", "saved_at"])
+    offered = manifest(pages, years, keep=["site", "saved_at", "url"])
     wanted = materialize(
-        latest_per_key(offered, ["site", "ano"], ["saved_at", "page_id"]).select(
-            "site", "ano", F.col("archive_url").alias("url")
+        latest_per_key(offered, ["site", "ano"], ["saved_at", "page_id"]).selectExpr(
+            "site", "ano", "url AS page_url", "archive_url AS url"
         )
     )
     tried = (
@@ -64,7 +64,8 @@ def pending_archives(
     return (
         wanted.join(tried, "url", "left")
         .fillna({"attempts": 0, "is_pending": True})
-        .selectExpr("site", "ano", "url AS archive_url", "attempts", "last_attempt", "is_pending")
+        .withColumnRenamed("url", "archive_url")
+        .select("site", "ano", "page_url", "archive_url", "attempts", "last_attempt", "is_pending")
     )
 
 

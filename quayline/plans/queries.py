@@ -68,7 +68,7 @@ def ingest_listed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which listed archives still have to be fetched."""
     tables = Tables(spark, data_dir)
-    return ingest.pending_archives(tables.pages, tables.downloads)
+    return ingest.pending_archives(tables.pages, tables.downloads).drop("page_url")
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,13 +64,15 @@ def busy_routes(cargo: DataFrame, share: float = 0.001) -> DataFrame:
     partial = (
         cargo.dropna(subset=["origem", "destino"])
         .select(F.concat_ws(":", F.length("origem"), F.concat("origem", "destino")).alias("route"))
-        .groupBy(F.pmod(F.xxhash64("route"), _MERGE_GROUPS))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows"
+    # With a constant key, an empty input gives no group; combining no sketches at all would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("rows").alias("total_rows"),
     )
-    routes = merged.where("total_rows > 0").selectExpr(
+    routes = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {reported})) AS (route, approx_rows)", "total_rows"
     )
     origin_length = F.substring_index("route", ":", 1).cast("int")

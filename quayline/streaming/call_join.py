@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayline.functions.values import parse_time
 from quayline.schemas import CALL_HOURS, names
 from quayline.sinks.stored_table import StoredTable
+from quayline.storage import materialize
 from quayline.streaming.sink import into_table
 
 MATCH_DAYS = 30
@@ -64,8 +65,27 @@ def join_durations(
         F.col("c.recebido_em").alias("call_received"),
         F.col("d.recebido_em").alias("durations_received"),
         *names(CALL_HOURS),
+        "c.lane_column",
     )
-    return into_table(joined, table, "append")
+    return into_table(joined, table, "append", finish=lambda batch: _merge_lanes(batch, busy))
+
+
+def _merge_lanes(joined: DataFrame, busy: Sequence[int]) -> DataFrame:
+    """Let a busy call come out unmatched only if it did so in all its lanes, and then just once.
+
+    The copies of a call have the same clock, so they are released in the same batch.
+    """
+    if not busy:
+        return joined.drop("lane_column")
+    joined = materialize(joined)
+    call = ["id_atracacao", "call_received"]
+    is_miss = F.col("id_atracacao").isin(list(busy)) & F.col("durations_received").isNull()
+    misses = joined.where(is_miss)
+    lanes_missed = misses.groupBy(call).agg(F.count_distinct("lane_column").alias("lanes"))
+    unmatched = misses.where("lane_column = 0").join(
+        lanes_missed.where(F.col("lanes") == _LANES), call, "left_semi"
+    )
+    return joined.where(~is_miss.eqNullSafe(True)).unionByName(unmatched).drop("lane_column")
 
 
 def _side(
@@ -82,9 +102,10 @@ def _side(
     laned = rows.withColumn(chosen_lane, F.floor(F.rand(0) * spread).cast("int")).withColumn(
         every_lane, F.explode(F.sequence(F.lit(0), F.when(is_busy, _LANES - 1).otherwise(0)))
     )
-    beats = heartbeats.withColumns({chosen_lane: F.lit(-1), every_lane: F.lit(-1)})
+    # The watermark has to see the heartbeats, but Spark pushes filters below it. So they get join
+    # keys that are not null, and the filter that removes them names the clock, which pins it.
+    beats = heartbeats.withColumns(dict.fromkeys(["id_atracacao", chosen_lane, every_lane], F.lit(-1)))
     clocked = laned.unionByName(beats, allowMissingColumns=True).withColumn("clock", _clock())
-    # Naming the clock keeps this filter above the watermark, which has to see the heartbeats.
     is_row = F.when(F.col(chosen_lane) >= 0, F.col("clock")).isNotNull()
     return clocked.withWatermark("clock", disorder).where(is_row)
 

@@ -23,15 +23,20 @@ def replay(
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "replay")
     files = FileSystem(spark, folder)
-    shares = [number / batches for number in range(1, batches)]
-    cuts = sorted(set(tables[0].select(order.alias("order")).approxQuantile("order", shares, 0.01)))
+    shares = [(number + 1) / batches for number in range(batches)]
+    batch_ends = tables[0].select(order.alias("order")).approxQuantile("order", shares, 0.01)
+    cuts = sorted(set(batch_ends[:-1]))
     batch_number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
     streams = []
     for index, table in enumerate(tables):
         staged = table.withColumn("batch", batch_number).write.partitionBy("batch")
         staged.parquet(f"{folder}/staged/{index}")
-        files.make_folder(f"{folder}/inbox/{index}")
+        if batch_ends:
+            files.make_folder(f"{folder}/inbox/{index}")
+        else:
+            # There are no rows. An empty file still starts a batch, in which the job makes its tables.
+            table.limit(0).write.parquet(f"{folder}/inbox/{index}")
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         streams.append(reader.parquet(f"{folder}/inbox/{index}"))
 

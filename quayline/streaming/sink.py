@@ -1,18 +1,26 @@
 """Exactly-once output of a stream to a stored table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.sinks.stored_table import StoredTable
 
 
-def into_table(rows: DataFrame, table: StoredTable, output_mode: str) -> DataStreamWriter:
-    """Append each micro-batch once. In a table with keys, its rows supersede earlier ones."""
-    table.create(rows.schema)
+def into_table(
+    rows: DataFrame,
+    table: StoredTable,
+    output_mode: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """Append each micro-batch once, after `finish`. With keys, its rows supersede earlier ones."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.append(batch, batch_id):
+        if table.has_batch(batch_id):
             # A replayed batch must still run, because that is what commits the operators' state.
             batch.write.format("noop").mode("append").save()
+        else:
+            table.append(finish(batch), batch_id)
 
     return rows.writeStream.outputMode(output_mode).foreachBatch(store)

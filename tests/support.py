@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.sources.tables import TABLE_SCHEMAS
 
@@ -52,6 +53,13 @@ def write_data_folder(folder: Path, **rows_by_table: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -75,6 +83,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose computation fails on the executors."""
+    return rows.where(F.assert_true(F.rand(0) > 2, "failure made up for the test").isNull())
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
