@@ -58,9 +58,14 @@ def split_fields(line: Column | str) -> Column:
 
 def header_positions(header: Column | str, wanted: Sequence[str]) -> Column:
     """Where each wanted name first stands in a header, from 0, in any case; -1 if absent."""
-    lowered = F.transform(header, lambda name: F.lower(name))
     wanted_names = F.split(F.lower(F.lit("\n".join(wanted))), "\n")
-    return F.transform(wanted_names, lambda name: (F.array_position(lowered, name) - 1).cast("int"))
+
+    def positions_in(names: Column) -> Column:
+        return F.transform(wanted_names, lambda name: F.array_position(names, name) - 1)
+
+    # As the argument of a lambda, the header is split once and not again for every wanted name.
+    lowered = F.array(F.transform(header, lambda name: F.lower(name)))
+    return F.transform(lowered, positions_in)[0].cast("array<int>")
 
 
 def field_at(fields: Column | str, position: Column | int) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayline.functions.values import column, matches, parse_year
+from quayline.functions.values import matches, parse_year
 from quayline.schemas import SUBJECTS
 
 

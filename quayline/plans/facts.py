@@ -28,6 +28,22 @@ def is_containerised() -> Column:
     return F.col("acondicionamento").eqNullSafe(CONTAINER_PACKAGING)
 
 
+def effective_commodity() -> Column:
+    """For a movement joined to a content row: the content's commodity if boxed, else its own."""
+    return _of_contents_if_boxed("cd_mercadoria_conteinerizada", "cd_mercadoria")
+
+
+def with_net_weight(joined: DataFrame) -> DataFrame:
+    """Derive the cargo fact's own columns for movements that are joined to their contents."""
+    return joined.withColumns(
+        {
+            "conteinerizada": is_containerised(),
+            "cd_mercadoria": effective_commodity(),
+            "peso_liquido": _of_contents_if_boxed("peso_conteinerizado", "peso_bruto"),
+        }
+    )
+
+
 def port_calls(calls: DataFrame, durations: DataFrame) -> DataFrame:
     """Every call with its durations, its parsed times and the year and month its work began.
 
@@ -53,16 +69,7 @@ def cargo(movements: DataFrame, contents: DataFrame, layout: Layout = CARGO) ->
     joined = left_join(
         movements.select(names(layout)), contents.select(names(CONTENTS)), "id_carga"
     )
-
-    def of_contents_if_boxed(content: str, own: str) -> Column:
-        return F.when(is_containerised(), F.col(content)).otherwise(F.col(own))
-
-    derived = {
-        "conteinerizada": is_containerised(),
-        "cd_mercadoria": of_contents_if_boxed("cd_mercadoria_conteinerizada", "cd_mercadoria"),
-        "peso_liquido": of_contents_if_boxed("peso_conteinerizado", "peso_bruto"),
-    }
-    return joined.withColumns(derived).select(names((*layout, *CARGO_DERIVED)))
+    return with_net_weight(joined).select(names((*layout, *CARGO_DERIVED)))
 
 
 def cargo_with_calls(movements: DataFrame, contents: DataFrame, calls: DataFrame) -> DataFrame:
@@ -92,6 +99,10 @@ def cargo_with_calls(movements: DataFrame, contents: DataFrame, calls: DataFrame
     )
 
 
+def _of_contents_if_boxed(content: str, own: str) -> Column:
+    return F.when(is_containerised(), F.col(content)).otherwise(F.col(own))
+
+
 def _work_period(work_start: Column) -> dict[str, Column]:
     return {
         "ano_inicio_operacao": F.year(work_start),

@@ -1,11 +1,18 @@
-"""Tables kept current batch by batch. Each batch writes only the ids that it changes."""
+"""Tables kept current batch by batch.
+
+A batch writes only what it changes, and does so in a single write. It is thus applied whole or not
+at all, and offering it again does nothing.
+"""
+
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.operators.joins import left_join
 from quayline.operators.latest import latest_per_key
-from quayline.plans import facts
-from quayline.schemas import CALLS, CARGO, CONTENTS, names
+from quayline.plans.facts import with_net_weight
+from quayline.schemas import CALLS, CARGO, CARGO_FACT, CONTENTS, Layout, names
 from quayline.sinks.stored_table import StoredTable
 
 
@@ -13,60 +20,65 @@ class CurrentCalls:
     """One row per port call: its most recently received report, whichever batch brought it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._current = StoredTable(spark, f"{folder}/current", keys=["id_atracacao"])
-        self._without_id = StoredTable(spark, f"{folder}/without_id")
+        self._table = StoredTable(spark, folder, keys=["id_atracacao"], partition_by=["quarantined"])
 
     def merge(self, reports: DataFrame, batch: object) -> None:
-        """Insert new calls and update revised ones. Equally recent reports go to the greater text."""
+        """Insert new calls and update revised ones. Of equally recent reports, the greater wins."""
         reports = reports.select(*names(CALLS), "recebido_em")
         has_id = F.col("id_atracacao").isNotNull()
-        self._without_id.append(reports.where(~has_id), batch)
-
         rivals = reports.where(has_id).withColumn("stored", F.lit(False))
-        if self._current.exists():
-            touched = rivals.select("id_atracacao").distinct()
-            stored = self._current.read().join(touched, "id_atracacao", "left_semi")
+        if self._table.exists():
+            stored = self.read().join(rivals.select("id_atracacao").distinct(), "id_atracacao", "semi")
             rivals = rivals.unionByName(stored.withColumn("stored", F.lit(True)))
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
-        self._current.append(winners.where(~F.col("stored")).drop("stored"), batch)
+        changes = winners.where(~F.col("stored")).drop("stored").union(reports.where(~has_id))
+        self._table.append(changes.withColumn("quarantined", ~has_id), batch)
 
     def read(self) -> DataFrame:
-        return self._current.read()
+        return self._table.read().where(~F.col("quarantined")).drop("quarantined")
 
     def quarantined(self) -> DataFrame:
         """The reports that were set aside because they have no id."""
-        return self._without_id.read()
+        return self._table.read().where(F.col("quarantined")).drop("quarantined")
 
 
 class IncrementalCargoFact:
-    """The cargo fact of all movements and contents received so far, in whatever order."""
+    """The cargo fact of all movements and contents received so far, in whatever order.
+
+    Either half of a pair can come first, so both inputs are kept beside the fact, each as a `part`
+    of one table. New movements give `matched` or `unmatched` fact rows. New contents of earlier
+    movements give `late` rows, which take the place of those movements' unmatched rows. No pair is
+    ever computed twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._movements = StoredTable(spark, f"{folder}/movements")
-        self._contents = StoredTable(spark, f"{folder}/contents")
-        self._fact = StoredTable(spark, f"{folder}/fact", keys=["id_carga"])
+        self._table = StoredTable(spark, folder, partition_by=["part"])
 
     def add(self, movements: DataFrame, contents: DataFrame, batch: object) -> None:
-        """Take in a batch and rebuild the fact rows of the movements it touches.
+        """Take in a batch of movements and contents, and store the fact rows that it gives."""
+        movements, contents = movements.select(names(CARGO)), contents.select(names(CONTENTS))
+        inputs = [_as_part(movements, "movements"), _as_part(contents, "contents")]
+        all_contents, pairs = contents, []
+        if self._table.exists():
+            all_contents = contents.union(self._parts(CONTENTS, "contents"))
+            pairs.append(self._parts(CARGO, "movements").join(_as_part(contents, "late"), "id_carga"))
+        pairs.append(left_join(movements, _as_part(all_contents, "matched"), "id_carga"))
+        fact_rows = with_net_weight(_stack(pairs)).fillna({"part": "unmatched"})
+        self._table.append(_stack([fact_rows, *inputs]), batch)
 
-        Both inputs are kept, because either half of a pair can come first. Each of the three
-        writes skips a batch that it already has, so a stopped or repeated batch is safe to offer.
-        """
-        movements = movements.select(names(CARGO))
-        self._movements.append(movements, batch)
-        self._contents.append(contents.select(names(CONTENTS)), batch)
+    def read(self) -> DataFrame:
+        matched_since = self._parts(CARGO_FACT, "late").select("id_carga").distinct()
+        unmatched = self._parts(CARGO_FACT, "unmatched").join(matched_since, "id_carga", "left_anti")
+        return self._parts(CARGO_FACT, "matched", "late").unionByName(unmatched)
 
-        touched = movements.select("id_carga").union(contents.select("id_carga")).distinct()
+    def _parts(self, layout: Layout, *parts: str) -> DataFrame:
+        return self._table.read().where(F.col("part").isin(*parts)).select(names(layout))
 
-        def touched_rows(table: StoredTable) -> DataFrame:
-            return table.read().join(touched, "id_carga", "left_semi")
 
-        without_id = movements.where(F.col("id_carga").isNull())
-        rebuilt = facts.cargo(
-            touched_rows(self._movements).unionByName(without_id), touched_rows(self._contents)
-        )
-        self._fact.append(rebuilt, batch)
+def _as_part(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn("part", F.lit(part))
 
-    def read(self) -> DataFrame:
-        return self._fact.read()
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

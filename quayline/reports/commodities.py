@@ -8,38 +8,23 @@ from pyspark.sql import functions as F
 from quayline.functions.values import parse_positive_number, ratio, total
 from quayline.operators.running import magnitude_block, sum_after, sum_before, with_running
 from quayline.plans.dimensions import call_ports
-from quayline.plans.facts import is_containerised
+from quayline.plans.facts import effective_commodity, is_containerised
 
 
-def net_tonnes(cargo: DataFrame, contents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The cargo fact's positive net weights, summed by commodity and the cargo columns in `by`.
+def net_weights(cargo: DataFrame, contents: DataFrame) -> DataFrame:
+    """The cargo fact's positive `net` weights, with their call, year folder and commodity.
 
-    The fact itself is not built. Contents are summed and repeated movements counted before they
-    are joined, so repeats multiply as numbers and not as rows.
+    The fact itself is not built. Contents are first summed by commodity, so a movement with very
+    many of them meets few rows. As in the fact, loose cargo repeats per content row if it has any.
     """
-    declared = contents.groupBy(
-        "id_carga", F.col("cd_mercadoria_conteinerizada").alias("cd_mercadoria")
-    ).agg(total(parse_positive_number("peso_conteinerizado")).alias("tonnes"))
-    boxed = (
-        cargo.where(is_containerised())
-        .groupBy("id_carga", *by)
-        .agg(F.count("*").alias("copies"))
-        .join(declared, "id_carga")
-        .select(*by, "cd_mercadoria", (F.col("tonnes") * F.col("copies")).alias("tonnes"))
+    declared = contents.groupBy("id_carga", "cd_mercadoria_conteinerizada").agg(
+        total(parse_positive_number("peso_conteinerizado")).alias("declared"),
+        F.count("*").alias("content_rows"),
     )
-    # The fact also repeats loose cargo once per content row, in the odd case that it has any.
-    repeated = parse_positive_number("peso_bruto") * F.coalesce("count", F.lit(1))
-    loose = (
-        cargo.where(~is_containerised())
-        .join(contents.groupBy("id_carga").count(), "id_carga", "left")
-        .select(*by, "cd_mercadoria", repeated.alias("tonnes"))
-    )
-    return (
-        boxed.unionByName(loose)
-        .where(F.col("cd_mercadoria").isNotNull())
-        .groupBy(*by, "cd_mercadoria")
-        .agg(total("tonnes").alias("net_tonnes"))
-        .where(F.col("net_tonnes").isNotNull())
+    loose = parse_positive_number("peso_bruto") * F.coalesce("content_rows", F.lit(1))
+    tonnes = F.when(is_containerised(), F.col("declared")).otherwise(loose)
+    return cargo.join(declared, "id_carga", "left").select(
+        "id_atracacao", "ano_pasta", effective_commodity().alias("cd_mercadoria"), tonnes.alias("net")
     )
 
 
@@ -59,7 +44,7 @@ def pareto_classes(cargo: DataFrame, contents: DataFrame) -> DataFrame:
     """Commodities by weight: class A until 80% of all tonnes is reached, B until 95%, then C."""
     heaviest_first = -F.col("net_tonnes")
     ranked = with_running(
-        net_tonnes(cargo, contents),
+        _by_commodity(net_weights(cargo, contents)),
         keys=[],
         order=[heaviest_first, "cd_mercadoria"],
         block=magnitude_block(heaviest_first),
@@ -102,9 +87,9 @@ def port_concentration(cargo: DataFrame, contents: DataFrame, calls: DataFrame)
 def _by_port(
     cargo: DataFrame, contents: DataFrame, calls: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    return (
-        net_tonnes(cargo, contents, ["id_atracacao", *by])
-        .join(call_ports(calls), "id_atracacao")
-        .groupBy("cdtup", *by, "cd_mercadoria")
-        .agg(total("net_tonnes").alias("net_tonnes"))
-    )
+    at_ports = net_weights(cargo, contents).join(call_ports(calls), "id_atracacao")
+    return _by_commodity(at_ports, ["cdtup", *by])
+
+
+def _by_commodity(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return weights.groupBy(*by, "cd_mercadoria").agg(total("net").alias("net_tonnes")).dropna()

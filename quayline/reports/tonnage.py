@@ -4,6 +4,8 @@ Cargo is summed per call, and contents per movement, before either meets another
 movement with a large share of all rows thus reaches the join as one row, and nothing is doubled.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,20 +86,30 @@ def rolling_by_port(cargo: DataFrame, calls: DataFrame) -> DataFrame:
 
 def cube(cargo: DataFrame) -> DataFrame:
     """Cargo totals for all sixteen subsets of year, navigation type, kind and direction."""
-    # The cube copies its input sixteen times, so it is fed calls and not movements.
-    per_call = cargo.groupBy(*CUBE_DIMENSIONS, "id_atracacao").agg(
+    # A cube copies its input sixteen times. To keep that input small, calls are packed as bits, 64
+    # neighbouring ids to a word. Words merge by bitwise or, so the distinct counts stay exact.
+    words = cargo.groupBy(*CUBE_DIMENSIONS, F.shiftright("id_atracacao", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(id_atracacao & 63))) AS bits"),
         F.count("*").alias("rows"),
         total(parse_number("peso_bruto")).alias("tonnes"),
         total(parse_number("teu")).alias("units"),
     )
-    cells = per_call.cube(*CUBE_DIMENSIONS).agg(
+    subsets = [
+        ["word", *subset]
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for subset in itertools.combinations(CUBE_DIMENSIONS, size)
+    ]
+    merged = words.groupingSets(subsets, "word", *CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
+        F.bit_count(F.bit_or("bits")).alias("calls"),
+        *(F.sum(name).alias(name) for name in ("rows", "tonnes", "units")),
+    )
+    return merged.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         F.sum("rows").alias("cargo_rows"),
-        F.count_distinct("id_atracacao").alias("calls"),
+        F.zeroifnull(F.sum("calls")).alias("calls"),
         total("tonnes").alias("gross_tonnes"),
         total("units").alias("total_teu"),
     )
-    return cells.select("rolled_up", *cells.drop("rolled_up").columns)
 
 
 def route_balance(cargo: DataFrame) -> DataFrame:

@@ -54,19 +54,15 @@ def manifest(pages: DataFrame, years: int = YEARS_TO_FETCH, keep: Sequence[str]
     parsed = pages.withColumn("visible", html.without_comments("html")).select(
         "page_id",
         *keep,
-        F.array_distinct(F.slice(_offered_years("visible"), 1, years)).alias("years"),
+        _offered_years("visible").alias("offered"),
         F.transform(labelled, html.anchor_href).alias("hrefs"),
     )
-
-    def with_first_link(year: Column) -> Column:
-        ending = F.concat(F.lit("txt/"), year, F.lit(".zip"))
-        first = F.get(F.filter("hrefs", lambda href: href.endswith(ending)), 0)
-        return F.struct(year.alias("ano"), first.alias("archive_url"))
-
-    entries = F.transform("years", with_first_link)
-    linked = F.filter(entries, lambda entry: entry["archive_url"].isNotNull())
-    return parsed.select("page_id", *keep, F.inline(linked)).withColumn(
-        "file_name", F.right("archive_url", F.lit(_FILE_NAME_LENGTH))
+    ending = F.concat(F.lit("txt/"), "ano", F.lit(".zip"))
+    first = F.slice(F.filter("hrefs", lambda href: href.endswith(ending)), 1, 1)
+    return (
+        parsed.withColumn("ano", F.explode(F.array_distinct(F.slice("offered", 1, years))))
+        .select("page_id", *keep, "ano", F.explode(first).alias("archive_url"))
+        .withColumn("file_name", F.right("archive_url", F.lit(_FILE_NAME_LENGTH)))
     )
 
 

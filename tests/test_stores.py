@@ -130,7 +130,7 @@ def test_merged_calls_do_not_depend_on_batch_order_or_replays(spark, odd_dir, tm
     assert stepwise.quarantined().count() == calls.where("id_atracacao IS NULL").count() > 0
 
     at_once.merge(calls, batch="again")
-    assert spark.read.parquet(str(tmp_path / "a/current/commit=2")).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/a/commit=2").dropna(subset="id_atracacao").count() == 0
 
 
 def test_the_cargo_fact_is_whole_after_every_batch(spark, tmp_path):
@@ -147,5 +147,5 @@ def test_the_cargo_fact_is_whole_after_every_batch(spark, tmp_path):
         contents += new_contents
         whole = facts.cargo(frame(spark, "carga", movements), frame(spark, "carga_conteinerizada", contents))
         assert_same_rows(fact.read(), whole.collect())
-    last_write = spark.read.parquet(str(tmp_path / "fact/commit=3"))
-    assert_same_rows(last_write.select("id_carga"), [(3,), (3,)])
+    last_write = spark.read.parquet(f"{tmp_path}/commit=3")
+    assert_same_rows(last_write.select("part", "id_carga"), [("movements", 3), ("matched", 3)])
