@@ -1,13 +1,15 @@
-"""Checks of raw year folders: missing subjects, changed headers and the types that columns fit."""
+"""Checks of files: missing subjects, changed headers, column types and values lost on loading."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions import paths
-from quayline.functions.values import matches
-from quayline.schemas import SUBJECTS
+from quayline.functions.values import is_placeholder, matches, parse_as
+from quayline.plans import load
+from quayline.schemas import SUBJECTS, as_text
 from quayline.sources.text_files import TextFiles
 from quayline.sources.year_folders import subject_files, with_location
+from quayline.storage import materialize
 
 
 def coverage(files: TextFiles) -> DataFrame:
@@ -109,5 +111,31 @@ def inferred_types(files: TextFiles) -> DataFrame:
     )
 
 
+def load_losses(files: TextFiles, dataset: str) -> DataFrame:
+    """For each column of a curated dataset's readable files, the cells that a load would not keep.
+
+    `empty_cells` were null already. The load nulls `placeholder_cells` by design and
+    `malformed_cells` because they do not fit the column's type. Any `overlong_cells` fail it.
+    """
+    table = load.DATASETS[dataset]
+    parts = load.dataset_parts(files, dataset)
+    accepted = materialize(load.judge_parts(parts).where(load.is_accepted()))
+    rows = parts.only(accepted).by_name(as_text(table.layout))
+    cells = rows.unpivot([], rows.columns, "column_name", "text")
+
+    name, placeholder = F.col("column_name"), is_placeholder("text")
+    typed = (field for field in table.layout if field.type != "string")
+    malformed = F.coalesce(*(F.when(name == f.name, parse_as("text", f.type).isNull()) for f in typed))
+    limits = (F.when(name == column, limit) for column, limit in table.max_lengths.items())
+    overlong = F.length("text") > F.coalesce(*limits, F.lit(None))
+    return cells.groupBy("column_name").agg(
+        F.count("*").alias("cells"),
+        F.count_if(F.col("text").isNull()).alias("empty_cells"),
+        F.count_if(placeholder).alias("placeholder_cells"),
+        F.count_if(~placeholder & malformed).alias("malformed_cells"),
+        F.count_if(overlong).alias("overlong_cells"),
+    )
+
+
 def _subjects_only(files: TextFiles) -> TextFiles:
     return files.where(paths.is_subject_file("file_path"))

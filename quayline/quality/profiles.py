@@ -2,11 +2,13 @@
 
 import functools
 from collections.abc import Iterable, Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.values import OUTLIER_MARKER, is_missing_token, is_placeholder, parse_time
+from quayline.operators.quantiles import nearest_rank, ranked_values, value_count
 from quayline.schemas import CALL_TIMES, names
 
 
@@ -95,5 +97,27 @@ def repeated_ids(rows: DataFrame, key: str, compared: Iterable[str]) -> DataFram
     )
 
 
+def reporting_lag(calls: DataFrame) -> DataFrame:
+    """Per port and year of unberthing, the days that passed until a call was first reported.
+
+    This tells how long to wait before treating a month's figures as complete.
+    """
+    first_reports = (
+        calls.dropna(subset=["cdtup", "id_atracacao"])
+        .groupBy("cdtup", "id_atracacao")
+        .agg(
+            F.max(parse_time("data_desatracacao")).alias("left_at"),
+            F.min("recebido_em").alias("received_at"),
+        )
+    )
+    days = F.datediff(F.col("received_at").cast("date"), F.col("left_at").cast("date"))
+    lags = first_reports.select("cdtup", F.year("left_at").alias("ano"), days.alias("days"))
+    return ranked_values(lags, ["cdtup", "ano"], "days").agg(
+        value_count().alias("calls"),
+        *(nearest_rank(Fraction(p, 100)).alias(f"p{p}_days") for p in (50, 95)),
+        nearest_rank(Fraction(1)).alias("max_days"),
+    )
+
+
 def _sum_where(condition: Column, weight: str) -> Column:
     return F.sum(F.when(condition, F.col(weight)).otherwise(0))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.plans.load import DATASETS
 from quayline.quality import files, profiles, validation
 from quayline.schemas import CALLS, CARGO, DURATIONS, names
 from quayline.sources.tables import Tables
@@ -24,6 +25,14 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_changes(FileTable(Tables(spark, data_dir).landing_files))
 
 
+def load_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per column of both curated datasets, the cells that a load would null or refuse."""
+    curated = FileTable(Tables(spark, data_dir).curated_files)
+    return profiles.stack_labelled(
+        "dataset", {dataset: files.load_losses(curated, dataset) for dataset in DATASETS}
+    )
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each text column of the four main subjects, what cleaning would make null."""
     tables = Tables(spark, data_dir)
@@ -65,6 +74,11 @@ def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.stack_labelled("table_name", repeats)
 
 
+def port_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many days each port takes to report a call after the ship has left."""
+    return profiles.reporting_lag(Tables(spark, data_dir).calls)
+
+
 def port_call_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and invalid calls apart; returns the invalid ones with all their reasons."""
     folder = scratch_folder(spark, "screened-calls")
@@ -77,6 +91,12 @@ def duration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.reconcile_durations(tables.calls, tables.durations)
 
 
+def restored_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each call its durations as numbers, measuring withheld ones from its event times."""
+    tables = Tables(spark, data_dir)
+    return validation.restore_durations(tables.calls, tables.durations)
+
+
 def container_weight_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each containerised movement's declared contents against its gross weight."""
     tables = Tables(spark, data_dir)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.times import HOUR_SECONDS, parse_seconds
-from quayline.functions.values import TOTAL_TYPE, parse_number, parse_time, total
+from quayline.functions.values import NUMBER_TYPE, TOTAL_TYPE, parse_number, parse_time, total
+from quayline.operators.latest import latest_per_key
 from quayline.operators.quantiles import nearest_rank, ranked_values
 from quayline.plans.dimensions import call_ports
 from quayline.plans.facts import is_containerised
@@ -102,6 +103,30 @@ def reconcile_durations(
     )
 
 
+def restore_durations(calls: DataFrame, durations: DataFrame) -> DataFrame:
+    """Each call's six durations as numbers of hours, from its latest reports.
+
+    Where the publisher withheld a duration, or gave no number or a negative one, it is measured
+    between the call's event times if those are in order. `restored` names the durations so filled.
+    """
+    timed = _latest_reports(calls, EVENTS).select(
+        "id_atracacao", *(parse_seconds(event).alias(event) for event in EVENTS)
+    )
+    reported = _latest_reports(durations, DURATION_SPANS).select(
+        "id_atracacao", *(parse_number(name).alias(name) for name in DURATION_SPANS)
+    )
+    hours, restored = [], []
+    for name, (start, end) in DURATION_SPANS.items():
+        stated = F.when(F.col(name) >= 0, F.col(name))
+        seconds = (F.col(end) - F.col(start)).cast(NUMBER_TYPE)
+        measured = F.when(seconds >= 0, (seconds / HOUR_SECONDS).cast(NUMBER_TYPE))
+        hours.append(F.coalesce(stated, measured).alias(name))
+        restored.append(F.when(stated.isNull() & measured.isNotNull(), name))
+    return timed.join(reported, "id_atracacao", "left").select(
+        "id_atracacao", *hours, F.concat_ws(",", *restored).alias("restored")
+    )
+
+
 def reconcile_container_weights(cargo: DataFrame, contents: DataFrame) -> DataFrame:
     """Each containerised movement's gross weight beside the weight of its declared contents."""
     gross = (
@@ -143,5 +168,10 @@ def outlying_stays(calls: DataFrame, durations: DataFrame) -> DataFrame:
     )
 
 
+def _latest_reports(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    reports = rows.dropna(subset="id_atracacao").select("id_atracacao", "recebido_em", *columns)
+    return latest_per_key(reports, ["id_atracacao"], ["recebido_em"])
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions)

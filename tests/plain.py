@@ -20,6 +20,7 @@ import numpy as np
 
 from quayline import schemas
 from quayline.functions.values import MISSING_TOKENS, OUTLIER_MARKER
+from quayline.plans.load import DATASETS
 from quayline.schemas import names
 from tests.support import table_rows
 
@@ -393,11 +394,27 @@ def curated_file_audit(data_dir):
             yield path, "accepted", len(rows), sum(len(row) < len(header) for row in rows)
 
 
-def _loaded(data_dir, dataset, layout):
+def _accepted(data_dir, dataset, layout):
     files = _files(data_dir, "curated_files")
     for path, verdict, *_ in curated_file_audit(data_dir):
         if verdict == "accepted" and path.split("/")[1] == dataset:
-            yield from _cleaned(row.values() for row in _records(files[path], layout))
+            yield from _records(files[path], layout)
+
+
+def _loaded(data_dir, dataset, layout):
+    return _cleaned(row.values() for row in _accepted(data_dir, dataset, layout))
+
+
+def load_value_losses(data_dir):
+    for dataset, table in DATASETS.items():
+        rows = list(_accepted(data_dir, dataset, schemas.as_text(table.layout)))
+        for field in table.layout:
+            filled = [row[field.name] for row in rows if row[field.name] is not None]
+            kept = [text for text in filled if text not in (OUTLIER_MARKER, *MISSING_TOKENS)]
+            malformed = sum(_typed(text, field.type) is None for text in kept)
+            overlong = sum(len(text) > table.max_lengths.get(field.name, np.inf) for text in kept)
+            lost = len(rows) - len(filled), len(filled) - len(kept), malformed, overlong
+            yield dataset, field.name, len(rows), *lost
 
 
 def warehouse_load_port_calls(data_dir):
