@@ -68,11 +68,6 @@ def header_positions(header: Column | str, wanted: Sequence[str]) -> Column:
     return F.transform(lowered, positions_in)[0].cast("array<int>")
 
 
-def field_at(fields: Column | str, position: Column | int) -> Column:
-    """The field at a position counted from 0; null if it is empty or the row lacks it."""
-    return F.nullif(F.get(fields, position), F.lit(""))
-
-
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

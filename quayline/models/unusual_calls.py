@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.times import HOUR_SECONDS
 from quayline.functions.values import OUTLIER_MARKER, parse_number, parse_positive_number, ratio
+from quayline.operators.joins import lookup
 from quayline.plans.dimensions import call_ports
 from quayline.reports.berths import net_work_time
 from quayline.schemas import CALL_HOURS, names
@@ -71,7 +72,7 @@ def score(measured: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     norms = measured.groupBy("cdtup").agg(*(_deciles(name).alias(f"{name}_deciles") for name in MEASURES))
     worst = F.greatest(*map(_deviation, MEASURES))
     return (
-        measured.join(norms, "cdtup")
+        lookup(measured, norms, "cdtup")
         .withColumn("worst", worst)
         .select(
             "id_atracacao",

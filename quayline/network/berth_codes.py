@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.operators.graphs import connected_components
+from quayline.operators.joins import lookup
 from quayline.storage import materialize
 
 
@@ -22,7 +23,7 @@ def canonical_codes(calls: DataFrame) -> DataFrame:
         .select("id_berco", "cdtup", name.alias("name"))
     )
     least = seen.groupBy(label).agg(F.min("id_berco").alias("target"))
-    links = seen.join(least, label).selectExpr("id_berco AS source", "target")
+    links = lookup(seen, least, *label).selectExpr("id_berco AS source", "target")
     berths = connected_components(links.where("source <> target"))
     codes = seen.select("id_berco").distinct()
     return codes.join(berths, F.col("id_berco") == F.col("node"), "left").select(

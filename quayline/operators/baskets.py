@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.operators.joins import lookup
 from quayline.storage import materialize
 
 WIDE_BASKET = 32
@@ -36,7 +37,7 @@ def pair_rules(
     confident_baskets = F.expr(
         f"(support * {min_confidence.numerator} - 1) div {min_confidence.denominator} + 1"
     )
-    members = members.join(baskets, "basket")
+    members = lookup(members, baskets, "basket")
     items = materialize(
         members.groupBy("item")
         .agg(F.count("*").alias("support"), F.count_if("wide").alias("wide_support"))

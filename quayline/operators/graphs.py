@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.operators.joins import lookup
 from quayline.storage import materialize
 
 # Tasks get this module's helpers by value, so executors need no installed copy of the package.
@@ -55,7 +56,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return members.join(components, "leader").drop("leader")
+    return lookup(members, components, "leader").drop("leader")
 
 
 def hop_counts(

@@ -1,22 +1,39 @@
-"""Joins that survive a hot key on either side."""
+"""Joins stated so that adaptive execution can split a hot key over many tasks.
+
+Spark splits a skewed partition only if both sides of the join come straight from a shuffle, if no
+later step relies on the join's partitioning, and never on the right of a left join. Small sides are
+still broadcast when their measured size allows.
+"""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left outer join on one key, which appears once. Null keys never match; repeats multiply.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: Literal["inner", "left", "semi", "anti"] = "inner",
+) -> DataFrame:
+    """Join rows that may have a hot key to a table, typically an aggregate with a row per key.
 
-    Adaptive execution can split a hot key on both sides of an inner join, but only on the left of
-    an outer one, so one key with very many rows on the right would fall to a single task. The join
-    is therefore stated as an inner join plus an anti-join against the distinct keys.
+    The keys appear once, and null keys never match. A plain join would reuse the aggregate's
+    partitioning, and with it send all rows of the hot key to one task. Null-safe equality
+    partitions differently, so the small side is shuffled once more and the join can be split.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
+    known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(known.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left outer join in which either side may have a hot key; repeats multiply.
 
-    Where the right side has one row per key, Spark's own left join is just as safe.
+    It is stated as an inner join, which can be split on both sides, plus an anti-join against the
+    distinct keys. The two read the same shuffle of the left side.
     """
-    keyed = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_right_key")
-    # Plain equality would push a null filter into the inner join alone. Without one, both joins
-    # read the same shuffle of the left side.
-    same_key = F.col(key).eqNullSafe(F.col("_right_key"))
-    matched = left.join(keyed, same_key).drop("_right_key")
-    unmatched = left.join(keyed.select("_right_key").distinct(), same_key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    unmatched = lookup(left, right.select(key).distinct(), key, how="anti")
+    return lookup(left, right, key).unionByName(unmatched, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.times import from_seconds, month_start, parse_seconds
 from quayline.functions.values import is_placeholder, parse_time
+from quayline.operators.joins import lookup
 from quayline.operators.running import max_before, min_after, sum_before, time_block, with_running
 from quayline.storage import materialize
 
@@ -23,6 +24,11 @@ def call_ports(calls: DataFrame) -> DataFrame:
     return call_periods(calls).where(F.col("cdtup").isNotNull()).drop("month_start")
 
 
+def with_port(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """The rows whose `id_atracacao` has a port, with it as `cdtup`."""
+    return lookup(rows, call_ports(calls), "id_atracacao")
+
+
 def call_periods(calls: DataFrame) -> DataFrame:
     """Each call with its port and the `month_start` of its earliest start of work, if known."""
     return (

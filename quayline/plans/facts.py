@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.times import month_label
 from quayline.functions.values import parse_time
-from quayline.operators.joins import left_join
+from quayline.operators.joins import left_join, lookup
 from quayline.operators.latest import latest_per_key
 from quayline.schemas import (
     CALL_TIMES,
@@ -79,23 +79,19 @@ def cargo_with_calls(movements: DataFrame, contents: DataFrame, calls: DataFrame
     latest = latest_per_key(reports, ["id_atracacao"], order).withColumns(
         _work_period(parse_time("data_inicio_operacao"))
     )
-    return (
-        cargo(movements, contents)
-        .join(latest, "id_atracacao", "left")
-        .select(
-            "id_carga",
-            "id_atracacao",
-            "origem",
-            "destino",
-            "sentido",
-            "cd_mercadoria",
-            "peso_bruto",
-            "peso_liquido",
-            "cdtup",
-            "sguf",
-            "ano_inicio_operacao",
-            "mes_inicio_operacao",
-        )
+    return lookup(cargo(movements, contents), latest, "id_atracacao", how="left").select(
+        "id_carga",
+        "id_atracacao",
+        "origem",
+        "destino",
+        "sentido",
+        "cd_mercadoria",
+        "peso_bruto",
+        "peso_liquido",
+        "cdtup",
+        "sguf",
+        "ano_inicio_operacao",
+        "mes_inicio_operacao",
     )
 
 

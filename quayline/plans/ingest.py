@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
 from quayline.sinks.stored_table import StoredTable
 from quayline.sinks.year_store import DELIVERY_ORDER, YEAR_KEY, YearStore
@@ -53,7 +54,7 @@ def pending_archives(
         )
     )
     tried = (
-        archives.inspect(downloads.join(wanted.select("url").distinct(), "url", "left_semi"))
+        archives.inspect(lookup(downloads, wanted.select("url").distinct(), "url", how="semi"))
         .groupBy("url")
         .agg(
             F.count("*").alias("attempts"),
@@ -62,7 +63,7 @@ def pending_archives(
         )
     )
     return (
-        wanted.join(tried, "url", "left")
+        lookup(wanted, tried, "url", how="left")
         .fillna({"attempts": 0, "is_pending": True})
         .withColumnRenamed("url", "archive_url")
         .select("site", "ano", "page_url", "archive_url", "attempts", "last_attempt", "is_pending")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.values import OUTLIER_MARKER, is_missing_token, is_placeholder, parse_time
+from quayline.operators.joins import lookup
 from quayline.operators.quantiles import nearest_rank, ranked_values, value_count
 from quayline.schemas import CALL_TIMES, names
 
@@ -85,7 +86,7 @@ def repeated_ids(rows: DataFrame, key: str, compared: Iterable[str]) -> DataFram
     # Most ids come once. Finding the others from the key alone spares comparing their wide rows.
     repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
     return (
-        rows.join(repeated, key, "left_semi")
+        lookup(rows, repeated, key, how="semi")
         .groupBy(F.col(key).alias("record_id"))
         .agg(
             F.count("*").alias("row_count"),

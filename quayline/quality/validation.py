@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from quayline.functions.times import HOUR_SECONDS, parse_seconds
 from quayline.functions.values import NUMBER_TYPE, TOTAL_TYPE, parse_number, parse_time, total
+from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
 from quayline.operators.quantiles import nearest_rank, ranked_values
-from quayline.plans.dimensions import call_ports
+from quayline.plans.dimensions import with_port
 from quayline.plans.facts import is_containerised
 from quayline.plans.load import PORT_CALL_TABLE
 from quayline.schemas import CALLS, names
 from quayline.sinks.stored_table import publish
+from quayline.storage import materialize
 
 # A call's events in the order in which they happen.
 EVENTS = (
@@ -151,18 +153,15 @@ def reconcile_container_weights(cargo: DataFrame, contents: DataFrame) -> DataFr
 
 def outlying_stays(calls: DataFrame, durations: DataFrame) -> DataFrame:
     """The reported stays over 1.5 interquartile ranges outside their port's exact quartiles."""
-    stays = (
-        durations.select("id_atracacao", parse_number("t_estadia").alias("stay_hours"))
-        .dropna()
-        .join(call_ports(calls), "id_atracacao")
-    )
+    reported = durations.select("id_atracacao", parse_number("t_estadia").alias("stay_hours"))
+    stays = materialize(with_port(reported, calls))
     quartiles = ranked_values(stays, ["cdtup"], "stay_hours").agg(
         nearest_rank(Fraction(1, 4)).alias("q1_hours"),
         nearest_rank(Fraction(3, 4)).alias("q3_hours"),
     )
     hours = (F.col(name).cast(TOTAL_TYPE) for name in ("stay_hours", "q1_hours", "q3_hours"))
     return (
-        stays.join(quartiles, "cdtup")
+        lookup(stays, quartiles, "cdtup")
         .where("2 * greatest(stay_hours - q3_hours, q1_hours - stay_hours) > 3 * (q3_hours - q1_hours)")
         .select("id_atracacao", "cdtup", *hours)
     )

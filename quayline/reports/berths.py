@@ -7,8 +7,9 @@ from quayline.functions.text import compose
 from quayline.functions.times import DAY_SECONDS, parse_seconds
 from quayline.functions.values import is_missing_token, parse_positive_number, ratio, total
 from quayline.operators.intervals import covered_by_month, overlapping_pairs
+from quayline.operators.joins import lookup
 from quayline.operators.running import magnitude_block, sum_before, with_running
-from quayline.plans.dimensions import call_ports
+from quayline.plans.dimensions import with_port
 
 
 def monthly_occupancy(calls: DataFrame) -> DataFrame:
@@ -44,10 +45,8 @@ def net_work_time(calls: DataFrame, stoppages: DataFrame) -> DataFrame:
         .groupBy("id_atracacao")
         .agg(F.min("start").alias("work_start"), F.max("end").alias("work_end"))
     )
-    during_work = (
-        _stoppage_periods(stoppages)
-        .join(work, "id_atracacao")
-        .withColumns({"start": F.greatest("start", "work_start"), "end": F.least("end", "work_end")})
+    during_work = lookup(_stoppage_periods(stoppages), work, "id_atracacao").withColumns(
+        {"start": F.greatest("start", "work_start"), "end": F.least("end", "work_end")}
     )
     stopped = (
         covered_by_month(during_work, ["id_atracacao"])
@@ -64,11 +63,11 @@ def net_work_time(calls: DataFrame, stoppages: DataFrame) -> DataFrame:
 
 def ranked_stoppage_causes(calls: DataFrame, stoppages: DataFrame) -> DataFrame:
     """Each port's causes of stoppages, their spellings unified, ranked by the time they cost."""
+    unified = _stoppage_periods(stoppages).select(
+        "id_atracacao", _cause("motivo").alias("cause"), "start", "end"
+    )
     causes = (
-        _stoppage_periods(stoppages)
-        .select("id_atracacao", _cause("motivo").alias("cause"), "start", "end")
-        .distinct()
-        .join(call_ports(calls), "id_atracacao")
+        with_port(unified.distinct(), calls)
         .groupBy("cdtup", "cause")
         .agg(
             F.count("*").alias("stoppages"),

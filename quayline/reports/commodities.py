@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.values import parse_positive_number, ratio, total
 from quayline.operators.running import magnitude_block, sum_after, sum_before, with_running
-from quayline.plans.dimensions import call_ports
+from quayline.plans.dimensions import with_port
 from quayline.plans.facts import effective_commodity, is_containerised
 
 
@@ -87,8 +87,7 @@ def port_concentration(cargo: DataFrame, contents: DataFrame, calls: DataFrame)
 def _by_port(
     cargo: DataFrame, contents: DataFrame, calls: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    at_ports = net_weights(cargo, contents).join(call_ports(calls), "id_atracacao")
-    return _by_commodity(at_ports, ["cdtup", *by])
+    return _by_commodity(with_port(net_weights(cargo, contents), calls), ["cdtup", *by])
 
 
 def _by_commodity(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,7 @@ from quayline.functions.values import (
     total,
     total_or_zero,
 )
+from quayline.operators.joins import lookup
 from quayline.plans.dimensions import call_periods
 from quayline.plans.facts import is_containerised
 
@@ -36,9 +37,9 @@ def monthly_by_port(cargo: DataFrame, contents: DataFrame, calls: DataFrame) ->
         total(parse_number("peso_conteinerizado")).alias("declared")
     )
     net = F.when(F.col("boxed"), F.col("declared")).otherwise(F.col("gross"))
+    weighed = cargo.withColumns({"gross": parse_number("peso_bruto"), "boxed": is_containerised()})
     per_call = (
-        cargo.withColumns({"gross": parse_number("peso_bruto"), "boxed": is_containerised()})
-        .join(declared, "id_carga", "left")
+        lookup(weighed, declared, "id_carga", how="left")
         .groupBy("id_atracacao")
         .agg(F.count("*").alias("rows"), total("gross").alias("gross"), total(net).alias("net"))
     )

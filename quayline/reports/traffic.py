@@ -14,9 +14,10 @@ from quayline.functions.times import (
 )
 from quayline.functions.values import parse_number, parse_time, ratio
 from quayline.operators.intervals import sweep
+from quayline.operators.joins import lookup
 from quayline.operators.quantiles import interpolated, ranked_values, value_count
 from quayline.operators.running import max_before, time_block, with_running
-from quayline.plans.dimensions import call_ports
+from quayline.plans.dimensions import with_port
 from quayline.storage import materialize
 
 
@@ -47,8 +48,7 @@ def monthly_rollup(calls: DataFrame, durations: DataFrame) -> DataFrame:
         "mean_berthed_hours": ratio(F.sum("berthed_hours"), F.sum("berthings")),
     }
     return (
-        _with_work_month(calls)
-        .join(reported, "id_atracacao", "left")
+        lookup(_with_work_month(calls), reported, "id_atracacao", how="left")
         .groupingSets([area, area[:2], area[:1]], *area)
         .agg(level.alias("area_level"), *(value.alias(name) for name, value in measures.items()))
         .selectExpr("year(month) AS ano", "month(month) AS mes", "area_level", *area[1:], *measures)
@@ -86,12 +86,8 @@ def period_shift(calls: DataFrame) -> DataFrame:
 
 def reported_wait_percentiles(calls: DataFrame, durations: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile of the reported wait, per port and year folder."""
-    reported = (
-        durations.select("id_atracacao", "ano_pasta", parse_number("t_espera_atracacao").alias("hours"))
-        .where(F.col("hours") >= 0)
-        .join(call_ports(calls), "id_atracacao")
-    )
-    return ranked_values(reported, ["cdtup", "ano_pasta"], "hours").agg(
+    reported = durations.withColumn("hours", parse_number("t_espera_atracacao")).where("hours >= 0")
+    return ranked_values(with_port(reported, calls), ["cdtup", "ano_pasta"], "hours").agg(
         value_count().alias("value_count"),
         *(interpolated(Fraction(p, 100)).alias(f"p{p}_hours") for p in (50, 90, 99)),
     )

@@ -67,7 +67,7 @@ class TextFiles(ABC):
         The result has the columns named in `per_file`, as for `records`, and then the layout's.
         """
         wanted = delimited.header_positions("header", [field.header for field in layout])
-        positions = [F.expr(f"positions[{index}]") for index in range(len(layout))]
+        positions = [f"positions[{index}]" for index in range(len(layout))]
         return _pick(self.records(positions=wanted, **per_file), layout, positions, list(per_file))
 
     def by_position(self, layout: Layout) -> DataFrame:
@@ -108,12 +108,14 @@ class _FilesInRows(TextFiles):
         return type(self)(self._rows.join(paths.select("file_path"), "file_path", "left_semi"))
 
     def records(self, **per_file: Column) -> DataFrame:
+        # Lines are split before they are exploded. Afterwards, Spark would split a line again for
+        # every mention of one of its fields in a filter.
+        split_lines = F.transform(delimited.filled_lines("body"), delimited.split_fields)
         return (
             self._pieces()
             .withColumn("header", delimited.split_fields("header_line"))
             .withColumns(per_file)
-            .select("file_path", *per_file, F.explode(delimited.filled_lines("body")).alias("line"))
-            .select("file_path", *per_file, delimited.split_fields("line").alias("fields"))
+            .select("file_path", *per_file, F.explode(split_lines).alias("fields"))
         )
 
     @abstractmethod
@@ -172,10 +174,11 @@ class BlockTable(_FilesInRows):
 
 
 def _pick(
-    records: DataFrame, layout: Layout, positions: Sequence[Column | int], keep: Sequence[str] = ()
+    records: DataFrame, layout: Layout, positions: Sequence[str | int], keep: Sequence[str] = ()
 ) -> DataFrame:
+    """A layout's columns from the fields at these positions; null if empty or out of range."""
     cells = (
-        delimited.field_at("fields", position).alias(field.name)
+        f"nullif(get(fields, {position}), '') AS `{field.name}`"
         for field, position in zip(layout, positions)
     )
-    return parse_columns(records.select(*keep, *cells), layout)
+    return parse_columns(records.selectExpr(*keep, *cells), layout)
