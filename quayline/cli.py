@@ -1,8 +1,8 @@
 """Turn yearly port-statistics archives into curated facts, warehouse tables and reports."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -22,6 +22,7 @@ from quayline.sources.pages import YEARS_TO_FETCH
 from quayline.sources.tables import TABLE_SCHEMAS
 from quayline.sources.year_folders import NEWEST_YEARS, YearFolders
 from quayline.storage import FileSystem, literal_path
+from quayline.streaming import jobs
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,32 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _fetch(options: argparse.Namespace) -> None:
+def _parser() -> ArgumentParser:
+    commands = {
+        "fetch": (_fetch, _fetch_arguments),
+        "run": (_run, _run_arguments),
+        "transform": (_transform, _transform_arguments),
+        "load": (_load, _load_arguments),
+        "stream": (_stream, _stream_arguments),
+        "query": (_query, _query_arguments),
+        "list": (_list, _list_arguments),
+    }
+    parser = ArgumentParser(prog="quayline", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (command, add_arguments) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        add_arguments(subparser)
+    return parser
+
+
+def _fetch_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--pages", required=True, help="Parquet table of saved pages")
+    parser.add_argument("--downloads", required=True, help="Parquet folder to add the attempts to")
+    parser.add_argument("--years-to-fetch", type=int, default=YEARS_TO_FETCH, help="per page")
+
+
+def _fetch(options: Namespace) -> None:
     """Download the listed archives that have no good download yet."""
     spark = _session()
     FileSystem(spark, options.downloads).make_folder(options.downloads)
@@ -49,7 +75,19 @@ def _fetch(options: argparse.Namespace) -> None:
     downloads.fetch(pending).write.parquet(options.downloads, mode="append")
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run_arguments(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--downloads", help="Parquet table of download attempts")
+    source.add_argument("--archives", help="folder of <site>/<year>.zip, .tar or .tar.gz files")
+    parser.add_argument("--pages", help="Parquet table of saved pages; ingest only their links")
+    parser.add_argument("--output", required=True, help="folder for raw, curated and run records")
+    parser.add_argument("--run-id", help="give the same id again to resume a stopped run")
+    parser.add_argument("--years-to-fetch", type=int, default=YEARS_TO_FETCH, help="per page")
+    parser.add_argument("--years", type=int, default=NEWEST_YEARS, help="newest, per site")
+    _warehouse_arguments(parser)
+
+
+def _run(options: Namespace) -> None:
     """Ingest archives, build both curated facts and load the port calls."""
     spark = _session()
     if options.archives:
@@ -67,7 +105,15 @@ def _run(options: argparse.Namespace) -> None:
     )
 
 
-def _transform(options: argparse.Namespace) -> None:
+def _transform_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--raw", required=True, help="folder of <year>/<year><subject>.txt")
+    parser.add_argument("--many-roots", action="store_true", help="it has a folder per site")
+    parser.add_argument("--encoding", default="UTF-8", help="of the text files")
+    parser.add_argument("--years", type=int, default=NEWEST_YEARS, help="newest, per site")
+    parser.add_argument("--curated", required=True, help="folder for the two curated datasets")
+
+
+def _transform(options: Namespace) -> None:
     """Build both curated facts from year folders of text files."""
     raw = Folder(_session(), options.raw, is_root=not options.many_roots, encoding=options.encoding)
     years = YearFolders.newest(raw, options.years)
@@ -75,7 +121,16 @@ def _transform(options: argparse.Namespace) -> None:
     export_cargo(years, f"{options.curated}/carga")
 
 
-def _load(options: argparse.Namespace) -> None:
+def _load_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--curated", required=True, help="folder of the curated datasets")
+    parser.add_argument("--many-roots", action="store_true", help="it has a folder per site")
+    parser.add_argument("--dataset", choices=DATASETS, default="atracacao")
+    parser.add_argument("--table", help="table name, if not the dataset's usual one")
+    parser.add_argument("--report", required=True, help="folder for the verdict on every file")
+    _warehouse_arguments(parser)
+
+
+def _load(options: Namespace) -> None:
     """Replace a warehouse table with a curated dataset."""
     spark = _session()
     files = Folder(spark, options.curated, is_root=not options.many_roots)
@@ -85,77 +140,69 @@ def _load(options: argparse.Namespace) -> None:
         raise LoadError(f"no readable file of {options.dataset} in {options.curated}")
 
 
-def _query(options: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables and write its rows as Parquet."""
-    all_queries()[options.name](_session(), options.data).write.parquet(options.output)
+def _stream_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=jobs.JOBS)
+    parser.add_argument("--inbox", required=True, help="folder of growing <table>.parquet folders")
+    parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
+    parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
 
-def _list(options: argparse.Namespace) -> None:
-    """List the queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+def _stream(options: Namespace) -> None:
+    """Let a streaming job take in what has arrived since it last ran."""
+    spark = _session()
+    job = jobs.JOBS[options.job](jobs.Inbox(spark, options.inbox), options.output)
+    jobs.start(spark, job, options.output, options.every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quayline", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+def _query_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=all_queries(), metavar="name")
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    parser.add_argument("--keep", help="new folder for the tables, reports and models it stores")
 
-    def command(function) -> argparse.ArgumentParser:
-        name, summary = function.__name__.lstrip("_"), function.__doc__
-        subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=function)
-        return subparser
 
-    fetch, run, transform, load, query = map(command, (_fetch, _run, _transform, _load, _query))
-    command(_list)
+def _query(options: Namespace) -> None:
+    """Run a named query on a folder of input tables and write its rows as Parquet."""
+    spark, query = _session(), all_queries()[options.name]
+    arguments = {}
+    if options.keep:
+        if "output_dir" not in inspect.signature(query).parameters:
+            raise QuaylineError(f"{options.name} stores nothing to keep besides its result")
+        if FileSystem(spark, options.keep).children(options.keep):
+            raise QuaylineError(f"{options.keep} is not empty")
+        arguments["output_dir"] = options.keep
+    query(spark, options.data, **arguments).write.parquet(options.output)
 
-    fetch.add_argument("--pages", required=True, help="Parquet table of saved pages")
-    fetch.add_argument("--downloads", required=True, help="Parquet folder to add the attempts to")
 
-    source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--downloads", help="Parquet table of download attempts")
-    source.add_argument("--archives", help="folder of <site>/<year>.zip, .tar or .tar.gz files")
-    run.add_argument("--pages", help="Parquet table of saved pages; only their links are ingested")
-    run.add_argument("--output", required=True, help="folder for raw, curated and run records")
-    run.add_argument("--run-id", help="give the same id again to resume a stopped run")
-
-    transform.add_argument("--raw", required=True, help="folder of <year>/<year><subject>.txt")
-    transform.add_argument("--encoding", default="UTF-8", help="of the text files")
-
-    load.add_argument("--dataset", choices=DATASETS, default="atracacao")
-    load.add_argument("--table", help="table name, if not the dataset's usual one")
-    load.add_argument("--report", required=True, help="folder for the verdict on every file")
-
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-    query.add_argument("--output", required=True, help="new folder for the result")
-
-    for subparser in (fetch, run):
-        subparser.add_argument("--years-to-fetch", type=int, default=YEARS_TO_FETCH, help="per page")
-    for subparser in (run, transform):
-        subparser.add_argument("--years", type=int, default=NEWEST_YEARS, help="newest, per site")
-    for subparser in (transform, load):
-        subparser.add_argument("--curated", required=True, help="folder of the curated datasets")
-        subparser.add_argument("--many-roots", action="store_true", help="input has a folder per site")
-    for subparser in (run, load):
-        target = subparser.add_mutually_exclusive_group(required=True)
-        target.add_argument("--warehouse", help="folder for Parquet warehouse tables")
-        target.add_argument("--jdbc-url", help="database for the warehouse tables")
-        subparser.add_argument("--jdbc-properties", type=Path, help="local file of key=value lines")
-    return parser
+def _list_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--long", action="store_true", help="describe each query in full")
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("quayline").getOrCreate()
+def _list(options: Namespace) -> None:
+    """List the queries."""
+    for name, query in all_queries().items():
+        description = inspect.getdoc(query)
+        print(f"{name}:", f"{description}\n" if options.long else description.splitlines()[0])
 
 
-def _table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(literal_path(path))
+def _warehouse_arguments(parser: ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="folder for Parquet warehouse tables")
+    target.add_argument("--jdbc-url", help="database for the warehouse tables")
+    parser.add_argument("--jdbc-properties", type=Path, help="local file of key=value lines")
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.warehouse:
         return ParquetWarehouse(spark, options.warehouse)
     lines = options.jdbc_properties.read_text().splitlines() if options.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and line[0] != "#")
     return JdbcWarehouse(spark, options.jdbc_url, properties)
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("quayline").getOrCreate()
+
+
+def _table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(literal_path(path))

@@ -23,6 +23,11 @@ def decode(content: Column | str) -> Column:
     return F.make_valid_utf8(column(content).cast("string"))
 
 
+def is_utf8(content: Column | str) -> Column:
+    """Whether bytes are valid UTF-8."""
+    return F.is_valid_utf8(column(content).cast("string"))
+
+
 def header_line(text: Column | str) -> Column:
     """The first non-empty line after any byte-order mark; null if there is none."""
     return F.nullif(F.regexp_extract(text, _UP_TO_HEADER, 1), F.lit(""))

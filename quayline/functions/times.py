@@ -4,6 +4,8 @@ Spark's `unix_timestamp`, `timestampdiff` and `date_trunc` pass through the sess
 so shift times that fall in a daylight-saving gap. These helpers never do.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ DAY_SECONDS = 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def time_literal(time: datetime) -> Column:
+    """A zone-free constant; `lit` would read the time in the machine's own zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
 def to_seconds(time: Column | str) -> Column:
     """Whole wall-clock seconds since 1970 of a zone-free timestamp or a date."""
     return (column(time).cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")

@@ -38,6 +38,7 @@ TOTAL_TYPE = "decimal(28,6)"
 
 _YEAR = "(?!0000)[0-9]{4}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_UNSIGNED = "[0-9]{1,12}(?:,[0-9]{1,6})?"
 
 
 def column(value: Column | str) -> Column:
@@ -74,15 +75,12 @@ def parse_month(text: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """A weight or duration with a decimal comma, such as `-12,5`, as an exact decimal."""
-    text = column(text)
-    dotted = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(matches(text, "-?[0-9]{1,12}(?:,[0-9]{1,6})?"), dotted.try_cast(NUMBER_TYPE))
+    return _decimal_matching(text, f"-?{_UNSIGNED}")
 
 
 def parse_positive_number(text: Column | str) -> Column:
     """Like `parse_number`, but zero and negative values are null too."""
-    zero = F.lit(0)
-    return F.nullif(F.greatest(parse_number(text), zero), zero)
+    return _decimal_matching(text, f"(?=[0,]*+[1-9]){_UNSIGNED}")
 
 
 def parse_id(text: Column | str) -> Column:
@@ -132,6 +130,11 @@ def total_or_zero(value: Column | str) -> Column:
     return F.coalesce(total(value), F.lit(0))
 
 
+def sum_where(condition: Column, count: Column | str) -> Column:
+    """The sum of counts over the rows that meet a condition; zero if none does."""
+    return F.sum(F.when(condition, column(count)).otherwise(0))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """A quotient in double precision, null when the divisor is zero."""
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
@@ -142,6 +145,11 @@ def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
     return F.when(matches(text, pattern), text.try_cast(data_type))
 
 
+def _decimal_matching(text: Column | str, pattern: str) -> Column:
+    dotted = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(matches(text, pattern), dotted.try_cast(NUMBER_TYPE))
+
+
 def _is_one_of(name: str, constants: tuple[str, ...]) -> Column:
     # `Column.isin` makes a call to the JVM per constant, which adds up over a wide table.
     quoted_name = name.replace("`", "``")

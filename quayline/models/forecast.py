@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.times import month_start
 from quayline.functions.values import parse_time
+from quayline.operators.cleaning import with_parsed
 
 _NEGLIGIBLE_CALLS = 0.0001
 
@@ -26,8 +27,8 @@ def monthly_calls(calls: DataFrame) -> DataFrame:
     trend_weight = (last + 1 - middle) / (12 * sum((year - middle) ** 2 for year in years))
 
     counts = (
-        calls.dropna(subset=["cdtup", "id_atracacao"])
-        .withColumn("month", month_start(parse_time("data_atracacao")))
+        with_parsed(calls, month=month_start(parse_time("data_atracacao")))
+        .dropna(subset=["cdtup", "id_atracacao"])
         .where(F.year("month").between(first, last))
         .groupBy("cdtup", "month")
         .agg(F.count_distinct("id_atracacao").alias("calls"))

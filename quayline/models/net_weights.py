@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.values import TOTAL_TYPE, parse_positive_number, total
+from quayline.operators.cleaning import with_parsed
 from quayline.plans.facts import is_containerised
 from quayline.sinks.stored_table import publish
 from quayline.storage import materialize
@@ -26,11 +27,13 @@ class Coefficients(NamedTuple):
 
 def movements(cargo: DataFrame, contents: DataFrame) -> DataFrame:
     """Each containerised movement's `gross_tonnes`, `teu_units` and, if declared, `net_tonnes`."""
-    sizes = {"gross_tonnes": "peso_bruto", "teu_units": "teu"}
+    sizes = {
+        "gross_tonnes": parse_positive_number("peso_bruto"),
+        "teu_units": parse_positive_number("teu"),
+    }
     boxed = (
-        cargo.where(is_containerised())
-        .select("id_carga", *(parse_positive_number(text).alias(n) for n, text in sizes.items()))
-        .dropna()
+        with_parsed(cargo.where(is_containerised()), **sizes)
+        .dropna(subset=["id_carga", *sizes])
         .groupBy("id_carga")
         .agg(*(F.max(name).cast(TOTAL_TYPE).alias(name) for name in sizes))
     )
@@ -86,8 +89,8 @@ def _product_sums(rows: DataFrame) -> list[list[Fraction]]:
     ]
     pairs = list(itertools.combinations_with_replacement(range(len(halves)), 2))
     split = rows.selectExpr(*(f"{half} AS h{at}" for at, (_, _, half) in enumerate(halves)))
-    totals = split.selectExpr(*(f"sum(CAST(h{a} * h{b} AS decimal(38,0)))" for a, b in pairs)).first()
-    by_pair = dict(zip(pairs, totals))
+    totals = (f"sum(CAST(h{a} * h{b} AS decimal(38,0)))" for a, b in pairs)
+    by_pair = dict(zip(pairs, split.selectExpr(*totals).first()))
 
     sums = [[Fraction(0)] * len(values) for _ in values]
     for a, b in itertools.product(range(len(halves)), repeat=2):

@@ -1,4 +1,7 @@
-"""The models as queries over a data folder. Fitted models are stored in new scratch folders."""
+"""The models as queries over a data folder.
+
+Fitted models are stored below `output_dir`, or in scratch space if none is given.
+"""
 
 from fractions import Fraction
 
@@ -8,42 +11,73 @@ from quayline.models import forecast, long_waits, net_weights, segments, unusual
 from quayline.operators.baskets import pair_rules
 from quayline.plans.dimensions import call_ports
 from quayline.sources.tables import Tables
-from quayline.storage import scratch_folder
+from quayline.storage import output_folder
+
 
+def operation_time_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Learn a call's working hours from its cargo, and estimate them for every call.
 
-def operation_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a call's working hours from its cargo, and estimate them for every call."""
+    The estimates fill in for hours that are withheld or absent (`unlabelled`). The newest year is
+    held out as `test`, so the error can be measured on calls that the model never saw.
+    """
     tables = Tables(spark, data_dir)
-    folder = scratch_folder(spark, "work-hours-model")
+    folder = output_folder(spark, output_dir, "work-hours-model")
     return work_hours.estimate(tables.calls, tables.durations, tables.cargo, folder)
 
 
-def long_wait_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict on arrival whether a ship will wait more than a day for its berth."""
-    folder = scratch_folder(spark, "long-wait-model")
+def long_wait_classifier(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Predict on arrival whether a ship will wait more than a day for its berth.
+
+    The model uses only what is known at that moment: the queue, and how the port has done before.
+    The newest year is held out as `test`.
+    """
+    folder = output_folder(spark, output_dir, "long-wait-model")
     return long_waits.estimate(Tables(spark, data_dir).calls, folder)
 
 
-def net_weight_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the net weight of containerised movements that have none."""
+def net_weight_imputation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate the net weight of containerised movements that have none.
+
+    Without declared contents, the cargo fact leaves their net weight null and totals fall short.
+    The estimate is a least-squares fit on gross weight and container units, held within the gross
+    weight.
+    """
     tables = Tables(spark, data_dir)
-    folder = scratch_folder(spark, "net-weight-model")
+    folder = output_folder(spark, output_dir, "net-weight-model")
     return net_weights.impute(tables.cargo, tables.contents, folder)
 
 
 def port_call_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each port's monthly calls for the next year."""
+    """Forecast each port's monthly calls for the next year.
+
+    Each port gets a straight trend plus a level for every calendar month, which needs at least two
+    years of history. Forecasts are never negative.
+    """
     return forecast.monthly_calls(Tables(spark, data_dir).calls)
 
 
 def port_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group ports with a similar cargo mix into four segments."""
+    """Group ports with a similar cargo mix into four segments.
+
+    A container terminal and an oil port differ in waits and productivity by nature, so comparisons
+    are fair only within a segment. Size plays no part, and the numbering means nothing.
+    """
     tables = Tables(spark, data_dir)
     return segments.by_cargo_mix(tables.cargo, call_ports(tables.calls))
 
 
 def commodity_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the commodities that travel together in the same containerised movement."""
+    """Find the commodities that travel together in the same containerised movement.
+
+    A rule needs at least three movements and one in ten thousand, and must hold for a tenth of its
+    antecedent's movements. A `lift` above 1 means that the pairing is more than chance.
+    """
     contents = Tables(spark, data_dir).contents
     baskets = contents.selectExpr("id_carga AS basket", "cd_mercadoria_conteinerizada AS item")
     return pair_rules(
@@ -55,7 +89,11 @@ def commodity_association_rules(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unusual_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how unusual each call's durations, stoppages and cargo are for its port."""
+    """Score how unusual each call's durations, stoppages and cargo are for its port.
+
+    High scores are candidates for the publisher's outlier marker. Each call comes with the measure
+    that stands out most and its port's median, so that the score can be checked by eye.
+    """
     tables = Tables(spark, data_dir)
     return unusual_calls.score(
         unusual_calls.measures(tables.calls, tables.durations, tables.stoppages, tables.cargo)

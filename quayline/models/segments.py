@@ -27,7 +27,8 @@ def by_cargo_mix(
         .groupBy("cdtup", "natureza_carga")
         .agg(total("tonnes").alias("tonnes"))
     )
-    kinds = sorted(kind for (kind,) in by_kind.select("natureza_carga").distinct().take(MAX_KINDS + 1))
+    distinct_kinds = by_kind.select("natureza_carga").distinct()
+    kinds = sorted(kind for (kind,) in distinct_kinds.take(MAX_KINDS + 1))
     if len(kinds) > MAX_KINDS:
         raise QuaylineError(f"over {MAX_KINDS} kinds of cargo; have the columns shifted?")
 

@@ -69,7 +69,9 @@ def score(measured: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     but do not fit together. A measure that a port has for under `MIN_CALLS` calls is not judged.
     """
     measured = materialize(measured)
-    norms = measured.groupBy("cdtup").agg(*(_deciles(name).alias(f"{name}_deciles") for name in MEASURES))
+    norms = measured.groupBy("cdtup").agg(
+        *(_deciles(name).alias(f"{name}_deciles") for name in MEASURES)
+    )
     worst = F.greatest(*map(_deviation, MEASURES))
     return (
         lookup(measured, norms, "cdtup")

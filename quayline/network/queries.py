@@ -7,20 +7,36 @@ from quayline.sources.tables import Tables
 
 
 def place_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank ports, river landings and foreign places by their importance in the cargo network."""
+    """Rank ports, river landings and foreign places by their importance in the cargo network.
+
+    The score is PageRank after twenty steps, with routes weighted by their number of movements. A
+    place ranks high if important places ship to it, and all scores add up to 1.
+    """
     return routes.place_scores(Tables(spark, data_dir).cargo)
 
 
 def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the cargo network into separate systems, such as rivers with no link to the sea."""
+    """Split the cargo network into separate systems, such as rivers with no link to the sea.
+
+    Places belong together if any chain of movements links them, in either direction. Each system is
+    named after its least code.
+    """
     return routes.systems(Tables(spark, data_dir).cargo)
 
 
 def legs_from_main_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fewest shipping legs from the busiest origin to every place."""
+    """Find the fewest shipping legs from the busiest origin to every place.
+
+    Legs follow the direction of the cargo. Their number tells how remote a place is from the hub,
+    and is null where no chain of routes leads there.
+    """
     return routes.hub_distances(Tables(spark, data_dir).cargo)
 
 
 def berth_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise one physical berth behind its changing codes and names."""
+    """Recognise one physical berth behind its changing codes and names.
+
+    Codes that ever shared a name within a port are one berth. Group by `canonical_id`, the least of
+    them, to follow a berth across a renumbering.
+    """
     return berth_codes.canonical_codes(Tables(spark, data_dir).calls)

@@ -30,7 +30,8 @@ def systems(cargo: DataFrame) -> DataFrame:
 
 def hub_distances(cargo: DataFrame) -> DataFrame:
     """The fewest legs from the busiest origin to each place; null where there is no way."""
-    edges = materialize(legs(cargo))
+    # The landings along a river tend to have neighbouring codes, so ranges keep them together.
+    edges = materialize(legs(cargo).repartitionByRange("source", "target"))
     origins = edges.groupBy("source").agg(F.sum("weight").alias("movements"))
     busiest = origins.orderBy(F.desc("movements"), "source").first()
     hub = busiest.source if busiest else None

@@ -46,7 +46,12 @@ def pair_rules(
     )
     frequent = materialize(
         members.join(items, "item").selectExpr(
-            "basket", "item", "wide", "support", "needed", "wide AND wide_support < needed AS deferred"
+            "basket",
+            "item",
+            "wide",
+            "support",
+            "needed",
+            "wide AND wide_support < needed AS deferred",
         )
     )
 
@@ -73,8 +78,12 @@ def pair_rules(
 
 def _searched_pairs(frequent: DataFrame) -> DataFrame:
     """Count pairs in the baskets not deferred, where the consequent is common enough for a rule."""
-    antecedents = frequent.where("NOT deferred").selectExpr("basket", "item AS antecedent", "needed")
-    consequents = frequent.selectExpr("basket", "item AS consequent", "support AS consequent_support")
+    antecedents = frequent.where("NOT deferred").selectExpr(
+        "basket", "item AS antecedent", "needed"
+    )
+    consequents = frequent.selectExpr(
+        "basket", "item AS consequent", "support AS consequent_support"
+    )
     return (
         antecedents.join(consequents, "basket")
         .where("antecedent <> consequent AND consequent_support >= needed")

@@ -1,6 +1,6 @@
 """Cleaning and typing of text columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.values import is_placeholder, parse_as
@@ -19,3 +19,13 @@ def parse_columns(rows: DataFrame, layout: Layout) -> DataFrame:
     """Give text columns the types that a layout declares; malformed values become null."""
     typed = (field for field in layout if field.type != "string")
     return rows.withColumns({field.name: parse_as(field.name, field.type) for field in typed})
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly new columns that later steps filter on, computing each only once per row.
+
+    After `withColumns`, Spark pushes a filter down by pasting the column's whole expression into
+    it, once for every mention. It cannot push a filter below a generator.
+    """
+    parsed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(parsed)))

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from quayline.storage import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_CHUNK = 1_000_000
-_HOPS_PER_CHUNK = 64
 _STEPS_PER_WRITE = 5
 
 
@@ -66,7 +66,8 @@ def hop_counts(
 
     In each pass, tasks follow their own edges for as long as distances improve, and the best
     distance per node is kept. Passes repeat until nothing improves, so depth is unlimited. The
-    edges are read once per pass; pass them materialized.
+    edges are read once per pass, so pass them materialized; the more of a chain lies in one
+    partition, the fewer passes it takes.
     """
 
     def relax_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,10 +196,13 @@ def _local_hops(edges: pd.DataFrame) -> pd.DataFrame:
     sources, targets = np.split(codes, 2)
     hops = np.full(len(nodes), np.inf)
     hops[sources] = edges["hops"].to_numpy(dtype=float, na_value=np.inf)
-    for _ in range(_HOPS_PER_CHUNK):
-        shorter = hops[sources] + 1 < hops[targets]
-        if not shorter.any():
-            break
-        np.minimum.at(hops, targets[shorter], hops[sources[shorter]] + 1)
+    degrees = np.bincount(sources, minlength=len(nodes))
+    outgoing = pa.ListArray.from_arrays(np.r_[0, degrees.cumsum()], targets[sources.argsort()])
+    frontier = np.flatnonzero(np.isfinite(hops))
+    while len(frontier):
+        neighbours = outgoing.take(frontier).flatten().to_numpy()
+        offered = np.repeat(hops[frontier] + 1, degrees[frontier])
+        frontier = np.unique(neighbours[offered < hops[neighbours]])
+        np.minimum.at(hops, neighbours, offered)
     reached = np.isfinite(hops)
     return pd.DataFrame({"node": nodes[reached], "offered": hops[reached].astype("int32")})

@@ -47,7 +47,8 @@ def covered_by_month(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         intervals.where(F.col("end") > F.col("start"))
         .withColumn("month", F.explode(F.sequence(first_month, last_month)))
         .withColumn("month_start", month_from_number("month"))
-        .groupBy(*keys, "month_start", F.greatest("start", to_seconds("month_start")).alias("start"))
+        .withColumn("start", F.greatest("start", to_seconds("month_start")))
+        .groupBy(*keys, "month_start", "start")
         .agg(F.max(F.least("end", to_seconds(F.add_months("month_start", 1)))).alias("end"))
     )
     earlier = (

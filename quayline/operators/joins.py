@@ -1,15 +1,22 @@
-"""Joins stated so that adaptive execution can split a hot key over many tasks.
+"""Joins that spread a hot key over many tasks.
 
-Spark splits a skewed partition only if both sides of the join come straight from a shuffle, if no
-later step relies on the join's partitioning, and never on the right of a left join. Small sides are
-still broadcast when their measured size allows.
+Adaptive execution splits a skewed partition on the left of a join by itself, provided that both
+sides come straight from a shuffle; `lookup` sees to that. It never splits the right side of a left
+join, so `left_join` salts that side.
 """
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 1_000
+
+# A key that only just counts as hot gets the fewest salts; hotter ones get more in proportion.
+_MIN_SALTS = 32
+_MAX_SALTS = 65_536
+
 
 def lookup(
     rows: DataFrame,
@@ -21,7 +28,8 @@ def lookup(
 
     The keys appear once, and null keys never match. A plain join would reuse the aggregate's
     partitioning, and with it send all rows of the hot key to one task. Null-safe equality
-    partitions differently, so the small side is shuffled once more and the join can be split.
+    partitions differently, so the table is shuffled once more and the join can be split. A table
+    that turns out to be small is still broadcast.
     """
     renamed = {key: f"_table_{key}" for key in keys}
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
@@ -29,11 +37,48 @@ def lookup(
     return rows.join(known.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join(
+    left: DataFrame, right: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """A left outer join in which either side may have a hot key; repeats multiply.
 
-    It is stated as an inner join, which can be split on both sides, plus an anti-join against the
-    distinct keys. The two read the same shuffle of the left side.
+    The right side's keys are counted first, which runs a job. The right rows of a hot key are then
+    dealt out over many salts, and its left rows are copied to each salt. Every other key has one
+    salt and joins as usual.
+    """
+    columns = [*left.columns, *(name for name in right.columns if name != key)]
+    hot = hot_keys(right, key, hot_key_rows)
+    if not hot:
+        return left.join(right, key, "left").select(columns)
+
+    counts = [min(_MIN_SALTS * rows // hot_key_rows, _MAX_SALTS) for rows in hot.values()]
+    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(counts))
+    salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
+    copied = left.withColumn("_salts", salts).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    dealt = right.withColumns({"_salt": salt(right, salts), "_matched": F.lit(True)})
+    # A broadcast would leave all of a hot key's pairs in the task that read its left row.
+    joined = copied.join(dealt.hint("merge"), [key, "_salt"], "left")
+    # A hot key has matches, so a copy that met none under its salt is not an unmatched row.
+    return joined.where("_matched OR _salts = 1").select(columns)
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[object, int]:
+    """The non-null keys with more than `min_rows` rows, and their counts.
+
+    Only the `MAX_HOT_KEYS` hottest are returned, so no other holds over a thousandth of the rows.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    hottest_first = counts.where(F.col("count") > min_rows).orderBy(F.desc("count"), key)
+    return dict(hottest_first.take(MAX_HOT_KEYS))
+
+
+def salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below `salts` for each row, which also parts copies read by different tasks.
+
+    Unlike a random number it does not depend on row order, so a task that is run again after the
+    loss of its executor deals its rows out in the same way.
     """
-    unmatched = lookup(left, right.select(key).distinct(), key, how="anti")
-    return lookup(left, right, key).unionByName(unmatched, allowMissingColumns=True)
+    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    return F.when(salts > 1, spread).otherwise(0)

@@ -1,24 +1,13 @@
 """One row per key, chosen by aggregation so that a hot key shrinks before it is shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by `order`, null lowest; the other columns break ties."""
-    return _extreme_per_key(rows, keys, order, F.max)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The least row of each key by `order`, null lowest; the other columns break ties."""
-    return _extreme_per_key(rows, keys, order, F.min)
-
-
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
+    picked = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return picked.select(*keys, "_row.*").select(rows.columns)

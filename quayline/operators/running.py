@@ -69,10 +69,11 @@ def with_running(
     `order` must be unique within a group, and `block` must never decrease along it.
     """
     blocked = rows.withColumn("_block", F.struct(*keys, block.alias("_number")))
+    group = [f"_block.{key}" for key in keys]
     inside, summary, outside, combined = {}, [], [], {}
     for name, spec in running.items():
         rows_before = _frame(["_block"], order, spec.looks_ahead)
-        blocks_before = _frame([f"_block.{key}" for key in keys], ["_block._number"], spec.looks_ahead)
+        blocks_before = _frame(group, ["_block._number"], spec.looks_ahead)
         inside[name] = spec.aggregate(spec.value).over(rows_before)
         summary.append(spec.aggregate(spec.value).alias(name))
         outside.append(spec.aggregate(F.col(name)).over(blocks_before).alias(name))

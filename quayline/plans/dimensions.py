@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.times import from_seconds, month_start, parse_seconds
 from quayline.functions.values import is_placeholder, parse_time
+from quayline.operators.cleaning import with_parsed
 from quayline.operators.joins import lookup
 from quayline.operators.running import max_before, min_after, sum_before, time_block, with_running
 from quayline.storage import materialize
@@ -65,8 +66,8 @@ def ports(calls: DataFrame) -> DataFrame:
 def berth_versions(calls: DataFrame) -> DataFrame:
     """Every run of one name and terminal at a berth, with the period in which it was valid."""
     sightings = (
-        calls.select("id_berco", "berco", "terminal", parse_seconds("data_atracacao").alias("seen"))
-        .dropna()
+        with_parsed(calls, seen=parse_seconds("data_atracacao"))
+        .dropna(subset=["id_berco", "berco", "terminal", "seen"])
         .groupBy("id_berco", "seen")
         .agg(F.max(F.struct("berco", "terminal")).alias("label"))
     )

@@ -28,17 +28,12 @@ def is_containerised() -> Column:
     return F.col("acondicionamento").eqNullSafe(CONTAINER_PACKAGING)
 
 
-def effective_commodity() -> Column:
-    """For a movement joined to a content row: the content's commodity if boxed, else its own."""
-    return _of_contents_if_boxed("cd_mercadoria_conteinerizada", "cd_mercadoria")
-
-
 def with_net_weight(joined: DataFrame) -> DataFrame:
     """Derive the cargo fact's own columns for movements that are joined to their contents."""
     return joined.withColumns(
         {
             "conteinerizada": is_containerised(),
-            "cd_mercadoria": effective_commodity(),
+            "cd_mercadoria": _of_contents_if_boxed("cd_mercadoria_conteinerizada", "cd_mercadoria"),
             "peso_liquido": _of_contents_if_boxed("peso_conteinerizado", "peso_bruto"),
         }
     )

@@ -4,23 +4,27 @@ A batch writes only what it changes, and does so in a single write. It is thus a
 at all, and offering it again does nothing.
 """
 
-import functools
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.operators.joins import left_join
+from quayline.functions.times import time_literal
+from quayline.operators.joins import left_join, lookup
 from quayline.operators.latest import latest_per_key
 from quayline.plans.facts import with_net_weight
-from quayline.schemas import CALLS, CARGO, CARGO_FACT, CONTENTS, Layout, names
+from quayline.schemas import CALLS, CARGO, CARGO_FACT, CONTENTS, names
 from quayline.sinks.stored_table import StoredTable
+from quayline.storage import materialize
 
 
 class CurrentCalls:
     """One row per port call: its most recently received report, whichever batch brought it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, keys=["id_atracacao"], partition_by=["quarantined"])
+        self._table = StoredTable(
+            spark, folder, keys=["id_atracacao"], partition_by=["quarantined"]
+        )
 
     def merge(self, reports: DataFrame, batch: object) -> None:
         """Insert new calls and update revised ones. Of equally recent reports, the greater wins."""
@@ -28,7 +32,8 @@ class CurrentCalls:
         has_id = F.col("id_atracacao").isNotNull()
         rivals = reports.where(has_id).withColumn("stored", F.lit(False))
         if self._table.exists():
-            stored = self.read().join(rivals.select("id_atracacao").distinct(), "id_atracacao", "semi")
+            reported_ids = rivals.select("id_atracacao").distinct()
+            stored = self.read().join(reported_ids, "id_atracacao", "semi")
             rivals = rivals.unionByName(stored.withColumn("stored", F.lit(True)))
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
@@ -36,6 +41,7 @@ class CurrentCalls:
         self._table.append(changes.withColumn("quarantined", ~has_id), batch)
 
     def read(self) -> DataFrame:
+        """The current report of every call."""
         return self._table.read().where(~F.col("quarantined")).drop("quarantined")
 
     def quarantined(self) -> DataFrame:
@@ -44,41 +50,63 @@ class CurrentCalls:
 
 
 class IncrementalCargoFact:
-    """The cargo fact of all movements and contents received so far, in whatever order.
+    """The cargo fact of all movements and contents received up to some time.
 
-    Either half of a pair can come first, so both inputs are kept beside the fact, each as a `part`
-    of one table. New movements give `matched` or `unmatched` fact rows. New contents of earlier
-    movements give `late` rows, which take the place of those movements' unmatched rows. No pair is
-    ever computed twice.
+    Either half of a pair can come first; it waits in its input table until the other one arrives.
+    Stored rows are never rewritten. New movements add `matched` or `unmatched` rows. New contents
+    of earlier movements add `late` rows, which take the place of those movements' unmatched rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, partition_by=["part"])
-
-    def add(self, movements: DataFrame, contents: DataFrame, batch: object) -> None:
-        """Take in a batch of movements and contents, and store the fact rows that it gives."""
-        movements, contents = movements.select(names(CARGO)), contents.select(names(CONTENTS))
-        inputs = [_as_part(movements, "movements"), _as_part(contents, "contents")]
-        all_contents, pairs = contents, []
-        if self._table.exists():
-            all_contents = contents.union(self._parts(CONTENTS, "contents"))
-            pairs.append(self._parts(CARGO, "movements").join(_as_part(contents, "late"), "id_carga"))
-        pairs.append(left_join(movements, _as_part(all_contents, "matched"), "id_carga"))
-        fact_rows = with_net_weight(_stack(pairs)).fillna({"part": "unmatched"})
-        self._table.append(_stack([fact_rows, *inputs]), batch)
+        self._table = StoredTable(spark, folder, partition_by=["pairing"])
+
+    def advance(self, movements: DataFrame, contents: DataFrame, through: datetime) -> None:
+        """Take in the rows received since the last advance, up to and including `through`.
+
+        Both inputs are whole tables, which must be complete up to that time by `recebido_em`.
+        Advancing to a time that has been reached before does nothing.
+        """
+        reached = max(map(datetime.fromisoformat, self._table.batches()), default=None)
+        if reached and through <= reached:
+            return
+        has_arrived = F.col("recebido_em") <= time_literal(through)
+        movements, contents = movements.where(has_arrived), contents.where(has_arrived)
+        is_new = F.lit(True)
+        if reached:
+            is_new = F.col("recebido_em") > time_literal(reached)
+            movements, contents = _of_touched_movements(movements, contents, is_new)
+
+        pairs = left_join(
+            movements.select(*names(CARGO), is_new.alias("new_movement")),
+            contents.select(*names(CONTENTS), is_new.alias("new_content")),
+            "id_carga",
+        )
+        pairing = (
+            F.when(F.col("new_content").isNull(), "unmatched")
+            .when(F.col("new_movement"), "matched")
+            .otherwise("late")
+        )
+        added = with_net_weight(pairs.where("new_movement OR new_content"))
+        self._table.append(added.select(*names(CARGO_FACT), pairing.alias("pairing")), through)
 
     def read(self) -> DataFrame:
-        matched_since = self._parts(CARGO_FACT, "late").select("id_carga").distinct()
-        unmatched = self._parts(CARGO_FACT, "unmatched").join(matched_since, "id_carga", "left_anti")
-        return self._parts(CARGO_FACT, "matched", "late").unionByName(unmatched)
-
-    def _parts(self, layout: Layout, *parts: str) -> DataFrame:
-        return self._table.read().where(F.col("part").isin(*parts)).select(names(layout))
-
-
-def _as_part(rows: DataFrame, part: str) -> DataFrame:
-    return rows.withColumn("part", F.lit(part))
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        """The fact as of the last advance."""
+        rows = self._table.read()
+        is_unmatched = F.col("pairing") == "unmatched"
+        matched_since = rows.where(F.col("pairing") == "late").select("id_carga").distinct()
+        still_unmatched = lookup(rows.where(is_unmatched), matched_since, "id_carga", how="anti")
+        return rows.where(~is_unmatched).unionByName(still_unmatched).drop("pairing")
+
+
+def _of_touched_movements(
+    movements: DataFrame, contents: DataFrame, is_new: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The new rows of both tables, and the earlier ones that share an id with any new row."""
+    arrived = movements.where(is_new).unionByName(contents.where(is_new), allowMissingColumns=True)
+    # With their true size known, few ids are broadcast and the history is not shuffled.
+    touched = materialize(arrived.select("id_carga", F.lit(True).alias("touched")).distinct())
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "id_carga", "left").where(is_new | F.col("touched"))
+
+    return narrowed(movements), narrowed(contents)

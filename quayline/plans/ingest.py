@@ -3,6 +3,7 @@
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,16 @@ from quayline.sinks.year_store import DELIVERY_ORDER, YEAR_KEY, YearStore
 from quayline.sources import archives
 from quayline.sources.archives import is_good
 from quayline.sources.pages import YEARS_TO_FETCH, manifest
-from quayline.sources.text_files import TextFiles
+from quayline.sources.text_files import BlockTable, TextFiles
 from quayline.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
-def listed_downloads(
-    downloads: DataFrame, pages: DataFrame, years: int = YEARS_TO_FETCH
-) -> DataFrame:
-    """The downloads whose URL some page lists for one of its first `years` years."""
+def listed_urls(pages: DataFrame, years: int = YEARS_TO_FETCH) -> DataFrame:
+    """Each `url` that some page lists for one of its first `years` years."""
     # With the list's true size known, archive bytes are shuffled only if the list is large.
-    listed = materialize(manifest(pages, years).selectExpr("archive_url AS url").distinct())
-    return downloads.join(listed, "url", "left_semi")
+    return materialize(manifest(pages, years).selectExpr("archive_url AS url").distinct())
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
@@ -43,6 +41,27 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
+def site_health(downloads: DataFrame) -> DataFrame:
+    """Per site: its attempts, the years for which none succeeded, and its newest good download."""
+    years = (
+        archives.inspect(downloads)
+        .groupBy(YEAR_KEY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~is_good()).alias("refused"),
+            F.max("fetched_at").alias("last_attempt_at"),
+            F.max(F.when(is_good(), F.col("fetched_at"))).alias("last_good_at"),
+        )
+    )
+    has_data = F.col("last_good_at").isNotNull()
+    return years.groupBy("site").agg(
+        *(F.sum(name).alias(name) for name in ("attempts", "refused")),
+        F.count_if(~has_data).alias("years_without_data"),
+        F.max(F.when(has_data, F.col("ano_pasta"))).alias("newest_year"),
+        *(F.max(name).alias(name) for name in ("last_attempt_at", "last_good_at")),
+    )
+
+
 def pending_archives(
     pages: DataFrame, downloads: DataFrame, years: int = YEARS_TO_FETCH
 ) -> DataFrame:
@@ -73,14 +92,17 @@ def pending_archives(
 class DeliveryStore(ABC):
     """Holds, for every site and year, content from the latest good download."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.years = YearStore(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+        self.years = YearStore(spark, folder, partition_by)
         self._verdicts = StoredTable(spark, f"{folder}/verdicts", keys=["download_id"])
 
-    def ingest(self, downloads: DataFrame, batch: object = None) -> None:
+    def ingest(
+        self, downloads: DataFrame, batch: object = None, *, urls: DataFrame | None = None
+    ) -> None:
         """Check downloads, and let each good one replace its year unless a later one stands.
 
-        A `batch` name that was ingested before is skipped without opening any archive.
+        With `urls`, as from `listed_urls`, downloads of any other URL are ignored. A `batch` name
+        that was ingested before is skipped without opening any archive.
         """
 
         def store_good(verdicts: DataFrame) -> None:
@@ -90,7 +112,8 @@ class DeliveryStore(ABC):
             self.years.refresh(good, lambda winners: self._rows_of(downloads, winners))
 
         name = uuid.uuid4().hex if batch is None else batch
-        self._verdicts.append(archives.inspect(downloads), name, before_commit=store_good)
+        considered = downloads if urls is None else downloads.join(urls, "url", "left_semi")
+        self._verdicts.append(archives.inspect(considered), name, before_commit=store_good)
 
     def refused(self) -> DataFrame:
         """Every download that was refused, with its `verdict` and `reason`."""
@@ -104,14 +127,17 @@ class DeliveryStore(ABC):
 class RawStore(DeliveryStore):
     """Keeps every regular member of each archive, byte for byte."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, partition_by=["subject_name"])
+
     def files(self) -> TextFiles:
         """The stored members as year folders, with each site as a root."""
-        return archives.as_year_folders(self.years.read())
+        return BlockTable(self.years.read())
 
     def members(self) -> DataFrame:
         """One row per stored member, with its size and checksum."""
-        first_blocks = self.years.read().where(F.col("first_line_no") == 1)
-        return first_blocks.select(*YEAR_KEY, "member_name", "download_id", "byte_count", "sha256")
+        last_blocks = self.years.read().where(F.col("byte_count").isNotNull())
+        return last_blocks.select(*YEAR_KEY, "member_name", "download_id", "byte_count", "sha256")
 
     def _rows_of(self, downloads: DataFrame, winners: DataFrame) -> DataFrame:
         return archives.unpack(downloads, winners)

@@ -2,9 +2,9 @@
 
 import functools
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.functions import paths, values
@@ -69,6 +69,17 @@ def publish_facts(years: YearFolders, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def stack_facts(spark: SparkSession, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Facts stacked by column name. A column whose type clashes gets its subject as a suffix."""
+    stacked = spark.range(0).selectExpr("'' AS subject_name", "'' AS root_name", "0 AS ano_pasta")
+    for subject, fact in facts.items():
+        types = dict(stacked.dtypes)
+        clashing = (name for name, kind in fact.dtypes if types.get(name, kind) != kind)
+        renamed = fact.withColumnsRenamed({name: f"{name}_{subject.lower()}" for name in clashing})
+        stacked = stacked.unionByName(renamed, allowMissingColumns=True)
+    return stacked
+
+
 def _fitting_parsers(rows: DataFrame, columns: list[str]) -> dict[str, Callable[[Column], Column]]:
     if not columns:
         return {}

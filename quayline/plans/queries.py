@@ -1,19 +1,20 @@
 """The build and maintenance jobs as queries over a data folder.
 
-Each one writes its outputs to a new scratch folder and returns what it reads back from there. To
-keep the outputs, call the function that it wraps with folders of your own.
+A job that writes does so below `output_dir`, which should be a new folder, or in scratch space if
+none is given. It returns what it reads back from there.
 """
 
-import functools
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline import schemas
 from quayline.errors import LoadError, StageError
+from quayline.functions.times import time_literal
 from quayline.functions.values import parse_time
 from quayline.operators.cleaning import null_placeholders
 from quayline.plans import changes, dimensions, facts, ingest, load, other_subjects, transform
@@ -26,186 +27,287 @@ from quayline.sinks.warehouse import ParquetWarehouse, TableDefinition, Warehous
 from quayline.sources.tables import Tables
 from quayline.sources.text_files import FileTable
 from quayline.sources.year_folders import YearFolders
-from quayline.storage import scratch_folder
+from quayline.storage import output_folder
 
 log = logging.getLogger(__name__)
 
 _FOLDER_YEAR = Field("ano_pasta", "AnoPasta", "int")
 
 
-def pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages on the archives that saved pages list; returns the loaded port calls."""
+def pages_to_warehouse(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Run ingest, transform and load on the archives that saved pages list.
+
+    This is the scheduled production run. It stores raw year folders, writes both curated facts
+    from each site's three newest years and replaces `atracacao_fato`, whose rows it returns.
+    Downloads that no page lists change nothing.
+    """
     tables = Tables(spark, data_dir)
-    return _run_and_read(tables.downloads, tables.pages)
+    return _run_and_read(tables.downloads, tables.pages, output_dir)
 
 
-def archives_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages on every delivered archive, listed or not; returns the loaded port calls."""
-    return _run_and_read(Tables(spark, data_dir).downloads, pages=None)
+def archives_to_warehouse(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Run ingest, transform and load on every delivered archive, listed or not.
 
+    Use it for archives that were handed over rather than found on a page. Returns the rows of
+    `atracacao_fato`.
+    """
+    return _run_and_read(Tables(spark, data_dir).downloads, None, output_dir)
 
-def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: stop a run during the cargo export, resume it and return that export."""
-    downloads = Tables(spark, data_dir).downloads
-    locations = Locations.under(scratch_folder(spark, "run"))
-    warehouse = _with_empty_port_call_table(spark)
-    start = functools.partial(run_stages, downloads, locations, warehouse, run_id="rehearsal")
-    with _reported(_RehearsedStop):
-        start(export=functools.partial(_export_until_stopped, stop_in=locations.cargo))
-    with _reported(LoadError):
-        start()
-    return curated.read_curated(spark, schemas.CARGO_FACT, locations.cargo)
-
-
-def ingest_listed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the listed archives into the raw store; returns each stored member's checksum."""
+
+def ingest_listed_archives(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Unpack the archives that saved pages list into raw year folders.
+
+    The latest sound download of a site and year replaces all of that year's files. Returns one row
+    per stored member with its size and SHA-256, so the store can be checked against its source.
+    """
     tables = Tables(spark, data_dir)
-    store = ingest.RawStore(spark, scratch_folder(spark, "raw"))
-    store.ingest(ingest.listed_downloads(tables.downloads, tables.pages))
+    store = ingest.RawStore(spark, output_folder(spark, output_dir, "raw"))
+    store.ingest(tables.downloads, urls=ingest.listed_urls(tables.pages))
     return store.members()
 
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which listed archives still have to be fetched."""
+    """Tell a restarted ingest which listed archives it still has to fetch.
+
+    One row per site and year with the link from the newest page, the attempts made on that link,
+    and `is_pending` for as long as none of them brought a sound archive.
+    """
     tables = Tables(spark, data_dir)
     return ingest.pending_archives(tables.pages, tables.downloads).drop("page_url")
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every download a verdict and mark the one that stands for its site and year."""
+    """Give every download a verdict and mark the one that stands for its site and year.
+
+    It answers why a year is missing or stale: the request failed (`http_error`), the format is
+    `unsupported`, or the archive is `corrupt`.
+    """
     return ingest.audit_downloads(Tables(spark, data_dir).downloads)
 
 
+def site_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up per site how its downloads fare and how fresh its data is.
+
+    A failed download leaves the old year in place, so a broken site raises no error. Alert on
+    `years_without_data`, or on a `last_good_at` that falls behind `last_attempt_at`.
+    """
+    return ingest.site_health(Tables(spark, data_dir).downloads)
+
+
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cargo movements that each redelivered year added, removed or changed."""
+    """List the cargo movements that each redelivered year added, removed or changed.
+
+    Publishers revise past years without notice. Each sound download is compared with the one before
+    it, on commodity and gross weight, which explains why figures moved between two runs.
+    """
     return changes.cargo_changes(Tables(spark, data_dir).downloads)
 
 
-def year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep raw cargo rows current, applying one calendar year of downloads at a time."""
+def year_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep a table of raw cargo rows current, applying one calendar year of downloads at a time.
+
+    A sound download replaces the rows of its own site and year and touches no others. Returns the
+    final table, in which each row names the download that it came from.
+    """
     downloads = Tables(spark, data_dir).downloads
-    store = ingest.SubjectStore(spark, scratch_folder(spark, "raw-cargo"), "Carga")
+    store = ingest.SubjectStore(spark, output_folder(spark, output_dir, "raw-cargo"), "Carga")
     for year in _years(downloads.select(F.year("fetched_at"))):
-        store.ingest(downloads.where(_during("fetched_at", year)), batch=year)
+        start, end = time_literal(datetime(year, 1, 1)), time_literal(_end_of(year))
+        store.ingest(downloads.where(F.col("fetched_at").between(start, end)), batch=year)
     return store.years.read()
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all years of container contents, then replace the whole store with the newest two."""
+def full_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store all years of container contents, then replace the whole store with the newest two.
+
+    Unlike `year_refresh`, a delivery that names no year also removes the years that it lacks.
+    Readers see the old store until the new one is complete.
+    """
     contents = Tables(spark, data_dir).contents.drop("recebido_em")
-    store = StoredTable(spark, scratch_folder(spark, "contents"), partition_by=["ano_pasta"])
+    folder = output_folder(spark, output_dir, "contents")
+    store = StoredTable(spark, folder, partition_by=["ano_pasta"])
     store.replace(contents)
     delivered_years = _years(contents.select("ano_pasta"))[-2:]
     store.replace(contents.where(F.col("ano_pasta").isin(delivered_years)))
     return store.read()
 
 
-def year_folders_to_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the curated port-call folder from each root's three newest years of raw text."""
+def year_folders_to_port_calls(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Build the curated port-call folder from each root's three newest years of raw text.
+
+    The rows are those of `port_call_fact`. Every file is read by its own header, because publishers
+    reorder columns. Raises `MissingSubjectError` if no chosen year has calls, or none durations.
+    """
     years = YearFolders.newest(FileTable(Tables(spark, data_dir).landing_files))
-    folder = scratch_folder(spark, "atracacao")
+    folder = output_folder(spark, output_dir, "atracacao")
     transform.export_port_calls(years, folder)
     return curated.read_curated(spark, schemas.PORT_CALL_FACT, folder)
 
 
-def year_folders_to_cargo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the curated cargo folder from each root's three newest years of raw text."""
+def year_folders_to_cargo(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Build the curated cargo folder from each root's three newest years of raw text.
+
+    The rows are those of `cargo_fact`. Columns that a publisher has added reach the folder too, but
+    only the declared ones are returned.
+    """
     years = YearFolders.newest(FileTable(Tables(spark, data_dir).landing_files))
-    folder = scratch_folder(spark, "carga")
+    folder = output_folder(spark, output_dir, "carga")
     transform.export_cargo(years, folder)
     return curated.read_curated(spark, schemas.CARGO_FACT, folder)
 
 
-def port_call_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every call with its durations, parsed times and the month its work began."""
+def port_call_fact(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Export every call with its durations, parsed times and the month in which its work began.
+
+    No call is lost: one without reported durations gets nulls, and one with several reports gets a
+    row for each. Placeholders stay in the export; it is the load that cleans them.
+    """
     tables = Tables(spark, data_dir)
-    return _exported(facts.port_calls(tables.calls, tables.durations), schemas.PORT_CALL_FACT)
+    fact = facts.port_calls(tables.calls, tables.durations)
+    return _exported(fact, schemas.PORT_CALL_FACT, output_folder(spark, output_dir, "atracacao"))
+
 
+def cargo_fact(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Export every movement with its container contents, net weight and effective commodity.
 
-def cargo_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every movement with its container contents, net weight and effective commodity."""
+    A container's own code names only the type of box, so containerised cargo takes its commodity
+    and net weight from each of its content rows. Other cargo keeps its code and gross weight.
+    """
     tables = Tables(spark, data_dir)
-    return _exported(facts.cargo(tables.cargo, tables.contents), schemas.CARGO_FACT)
+    fact = facts.cargo(tables.cargo, tables.contents)
+    return _exported(fact, schemas.CARGO_FACT, output_folder(spark, output_dir, "carga"))
 
 
-def cargo_with_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cargo fact with each movement's port, state and period, separated by year."""
+def cargo_with_port_calls(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the cargo fact with each movement's port, state and period, separated by year.
+
+    Those come from the latest report of the movement's call, so analysts need no further join and
+    a call that was reported twice does not double its cargo.
+    """
     tables = Tables(spark, data_dir)
     wide = facts.cargo_with_calls(tables.cargo, tables.contents, tables.calls)
-    return publish(wide, scratch_folder(spark, "cargo-with-calls"), ["ano_inicio_operacao"])
+    folder = output_folder(spark, output_dir, "cargo-with-calls")
+    return publish(wide, folder, partition_by=["ano_inicio_operacao"])
 
 
-def other_subject_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a typed fact per undeclared subject; returns them all, stacked by column name."""
+def other_subject_facts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a typed fact for each subject without declared columns, such as occupancy rates.
+
+    Columns come from the files' headers and types from their values. Returns all the facts stacked
+    by column name, each row with its subject, root and year folder.
+    """
     years = YearFolders(FileTable(Tables(spark, data_dir).landing_files))
-    stacked = spark.range(0).selectExpr("'' AS subject_name", "'' AS root_name", "0 AS ano_pasta")
-    for subject, fact in other_subjects.publish_facts(years, scratch_folder(spark, "facts")).items():
-        types = dict(stacked.dtypes)
-        clashing = (name for name, kind in fact.dtypes if types.get(name, kind) != kind)
-        fact = fact.withColumnsRenamed({name: f"{name}_{subject.lower()}" for name in clashing})
-        stacked = stacked.unionByName(fact, allowMissingColumns=True)
-    return stacked
+    published = other_subjects.publish_facts(years, output_folder(spark, output_dir, "facts"))
+    return other_subjects.stack_facts(spark, published)
 
 
-def curated_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the call reports twice to one folder and read them back, every value intact."""
+def curated_round_trip(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Export the call reports twice to one folder and read them back.
+
+    It shows on real data that an export replaces the last one, and that quotes, semicolons, outer
+    spaces and line breaks survive it. Only empty text changes: it comes back as null.
+    """
     calls = Tables(spark, data_dir).calls
-    folder = scratch_folder(spark, "round-trip")
-    for _ in range(2):
-        curated.write_curated(calls, schemas.CALLS, folder)
-    return curated.read_curated(spark, schemas.CALLS, folder).replace("", None)
+    folder = output_folder(spark, output_dir, "call-reports")
+    curated.write_curated(calls, schemas.CALLS, folder)
+    return _exported(calls, schemas.CALLS, folder).replace("", None)
 
 
 def curated_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every file in the curated folders whether a load would take it, and why not."""
+    """Tell for every file in the curated folders whether a load would take it, and why not.
+
+    A file is `ignored` if it is not a part file, and rejected for `bad_encoding`, for being `empty`
+    or for a `long_row`. An `accepted` one comes with its numbers of rows and of short rows.
+    """
     return load.audit_files(FileTable(Tables(spark, data_dir).curated_files))
 
 
 def warehouse_load_port_calls(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Clean the readable curated port-call files and replace `atracacao_fato` with them."""
-    warehouse = _with_empty_port_call_table(spark, warehouse)
-    files = FileTable(Tables(spark, data_dir).curated_files)
-    with _reported(LoadError):
-        load.load_dataset(files, "atracacao", warehouse, scratch_folder(spark, "file-verdicts"))
-    return warehouse.read(load.PORT_CALL_TABLE)
+    """Clean the readable curated port-call files and replace `atracacao_fato` with them.
+
+    Damaged files are left out whole and reported, and placeholders become null. One value over its
+    column's length refuses the whole load, which is logged. Returns the table as it then stands.
+    """
+    return _load_and_read(spark, data_dir, "atracacao", warehouse, output_dir)
 
 
 def warehouse_load_cargo(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Clean the readable curated cargo files and replace `carga_fato` with them."""
-    warehouse = warehouse or _scratch_warehouse(spark)
-    warehouse.create(load.CARGO_TABLE)
-    files = FileTable(Tables(spark, data_dir).curated_files)
-    report = load.load_dataset(files, "carga", warehouse, scratch_folder(spark, "file-verdicts"))
-    return warehouse.read(report.table)
+    """Clean the readable curated cargo files and replace `carga_fato` with them.
+
+    Files are judged and cleaned as for port calls. Codes and weights stay text, with their leading
+    zeros and decimal commas. Returns the loaded table.
+    """
+    return _load_and_read(spark, data_dir, "carga", warehouse, output_dir)
 
 
 def warehouse_atomic_reload(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Reload a table with each year's calls in turn; a refused year leaves the one before."""
-    warehouse = warehouse or _scratch_warehouse(spark)
+    """Reload a table with each year folder's calls in turn, all or nothing.
+
+    A year with an over-long value is refused and logged, and leaves the table as it was. Returns
+    the final table, which thus holds the newest year that could be loaded.
+    """
+    warehouse = warehouse or _parquet_warehouse(spark, output_dir)
     wanted = {"id_atracacao", "data_atracacao", *load.PORT_CALL_TABLE.max_lengths}
-    layout = [f for f in schemas.PORT_CALL_FACT if f.name in wanted and f not in schemas.CALL_HOURS]
+    wanted -= set(schemas.names(schemas.CALL_HOURS))
+    layout = [field for field in schemas.PORT_CALL_FACT if field.name in wanted]
     table = load.port_call_columns("atracacao_ano", [*layout, _FOLDER_YEAR])
     warehouse.create(table)
     calls = Tables(spark, data_dir).calls.withColumn("data_atracacao", parse_time("data_atracacao"))
     for year in _years(calls.select("ano_pasta")):
-        try:
+        with _logging_refusal(f"the reload of {year}"):
             warehouse.replace(table, calls.where(F.col("ano_pasta") == year))
-        except LoadError as error:
-            log.error("the reload of %d failed: %s", year, error)
     return warehouse.read(table)
 
 
 def warehouse_append_batches(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Append cleaned durations year by year, then retry the last year, which adds nothing."""
-    warehouse = warehouse or _scratch_warehouse(spark)
+    """Append cleaned durations to a warehouse table, one year folder at a time.
+
+    The last year is offered twice, as a scheduler does when it misses the acknowledgement. Loaded
+    batches are on record, so that adds nothing. Returns the final table.
+    """
+    warehouse = warehouse or _parquet_warehouse(spark, output_dir)
     table = TableDefinition("tempos_atracacao", [*schemas.DURATIONS, _FOLDER_YEAR])
     warehouse.create(table)
     durations = null_placeholders(Tables(spark, data_dir).durations)
@@ -215,85 +317,107 @@ def warehouse_append_batches(
     return warehouse.read(table)
 
 
-def port_call_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each year folder's reports into a table with one current row per call."""
+def port_call_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Merge each year folder's reports into a table with one current row per call.
+
+    The most recently received report of a call wins whole, whichever batch brings it. Reports
+    without an id cannot be merged and are stored apart.
+    """
     calls = Tables(spark, data_dir).calls
-    current = CurrentCalls(spark, scratch_folder(spark, "current-calls"))
+    current = CurrentCalls(spark, output_folder(spark, output_dir, "current-calls"))
     for year in _years(calls.select("ano_pasta")):
         current.merge(calls.where(F.col("ano_pasta") == year), batch=year)
     return current.read()
 
 
-def cargo_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the cargo fact as each calendar year's movements and contents arrive."""
+def cargo_fact_incremental(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Maintain the cargo fact as each calendar year's movements and contents arrive.
+
+    The result equals `cargo_fact`, but each step joins only the movements that its arrivals touch
+    and stores only the new rows, so the history is never rebuilt.
+    """
     tables = Tables(spark, data_dir)
-    fact = IncrementalCargoFact(spark, scratch_folder(spark, "cargo-fact"))
+    fact = IncrementalCargoFact(spark, output_folder(spark, output_dir, "cargo-fact"))
     arrivals = tables.cargo.select("recebido_em").union(tables.contents.select("recebido_em"))
     for year in _years(arrivals.select(F.year("recebido_em"))):
-        arrived = _during("recebido_em", year)
-        fact.add(tables.cargo.where(arrived), tables.contents.where(arrived), batch=year)
+        fact.advance(tables.cargo, tables.contents, through=_end_of(year))
     return fact.read()
 
 
-def berth_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every name and terminal that each berth has had, with its period of validity."""
+def berth_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every name and terminal that each berth has had, with its period of validity.
+
+    This slowly changing dimension lets a report show a berth as it was known at the time of a call.
+    The current version has no `valid_to`.
+    """
     versions = dimensions.berth_versions(Tables(spark, data_dir).calls)
-    return publish(versions, scratch_folder(spark, "berths"))
+    return publish(versions, output_folder(spark, output_dir, "berths"))
+
 
+def port_dimension(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish one clean record per port.
 
-def port_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one clean record per port."""
-    return publish(dimensions.ports(Tables(spark, data_dir).calls), scratch_folder(spark, "ports"))
+    A port's name, town and region are repeated, with slips, on each of its calls. Every attribute
+    takes the value that most of them give.
+    """
+    ports = dimensions.ports(Tables(spark, data_dir).calls)
+    return publish(ports, output_folder(spark, output_dir, "ports"))
 
 
-class _RehearsedStop(Exception):
-    """Stands in for the loss of the application during a recovery rehearsal."""
+def _run_and_read(
+    downloads: DataFrame, pages: DataFrame | None, output_dir: str | None
+) -> DataFrame:
+    spark = downloads.sparkSession
+    locations = Locations.under(output_folder(spark, output_dir, "lake"))
+    warehouse = _parquet_warehouse(spark, output_dir)
+    warehouse.create(load.PORT_CALL_TABLE)
+    with _logging_refusal("the load stage"):
+        run_stages(downloads, locations, warehouse, pages=pages)
+    return warehouse.read(load.PORT_CALL_TABLE)
 
 
-def _export_until_stopped(rows: DataFrame, layout: Layout, folder: str, stop_in: str) -> None:
-    """Export as usual, except that one folder is left with only some rows and no end marker."""
-    if folder != stop_in:
-        curated.write_curated(rows, layout, folder)
-        return
-    written_so_far = curated.with_headers(rows.where(~F.col("conteinerizada")), layout)
-    written_so_far.write.options(**curated.DIALECT).option(curated.MARK_FINISHED, False).csv(folder)
-    raise _RehearsedStop(f"stopped while writing {folder}")
+def _load_and_read(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str,
+    warehouse: Warehouse | None,
+    output_dir: str | None,
+) -> DataFrame:
+    warehouse = warehouse or _parquet_warehouse(spark, output_dir)
+    warehouse.create(load.DATASETS[dataset])
+    files = FileTable(Tables(spark, data_dir).curated_files)
+    with _logging_refusal(f"the load of {dataset}"):
+        load.load_dataset(files, dataset, warehouse, output_folder(spark, output_dir, "verdicts"))
+    return warehouse.read(load.DATASETS[dataset])
 
 
 @contextmanager
-def _reported(expected: type[Exception]) -> Iterator[None]:
-    """Log a failure of this kind, so that the query can return the output as it was left."""
+def _logging_refusal(what: str) -> Iterator[None]:
+    """Log a refused load, so that the query can go on and return the table as it was left."""
     try:
         yield
-    except (expected, StageError) as error:
+    except (LoadError, StageError) as error:
         cause = error.__cause__ if isinstance(error, StageError) else error
-        if not isinstance(cause, expected):
+        if not isinstance(cause, LoadError):
             raise
-        log.error("failed: %s", cause)
+        log.error("%s failed: %s", what, cause)
 
 
-def _run_and_read(downloads: DataFrame, pages: DataFrame | None) -> DataFrame:
-    spark = downloads.sparkSession
-    warehouse = _with_empty_port_call_table(spark)
-    with _reported(LoadError):
-        run_stages(downloads, Locations.under(scratch_folder(spark, "run")), warehouse, pages=pages)
-    return warehouse.read(load.PORT_CALL_TABLE)
-
-
-def _scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def _with_empty_port_call_table(spark: SparkSession, warehouse: Warehouse | None = None) -> Warehouse:
-    warehouse = warehouse or _scratch_warehouse(spark)
-    warehouse.create(load.PORT_CALL_TABLE)
-    return warehouse
+def _parquet_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    return ParquetWarehouse(spark, output_folder(spark, output_dir, "warehouse"))
 
 
-def _exported(fact: DataFrame, layout: Layout) -> DataFrame:
-    folder = scratch_folder(fact.sparkSession, "curated")
-    curated.write_curated(fact, layout, folder)
-    return curated.read_curated(fact.sparkSession, layout, folder)
+def _exported(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    curated.write_curated(rows, layout, folder)
+    return curated.read_curated(rows.sparkSession, layout, folder)
 
 
 def _years(year_column: DataFrame) -> list[int]:
@@ -301,7 +425,5 @@ def _years(year_column: DataFrame) -> list[int]:
     return sorted(year for (year,) in year_column.distinct().collect()) or [1970]
 
 
-def _during(time: str, year: int) -> Column:
-    """A range rather than `year(...)`, so that the scan can skip files by their statistics."""
-    start, end = (F.expr(f"make_timestamp_ntz({y}, 1, 1, 0, 0, 0)") for y in (year, year + 1))
-    return (F.col(time) >= start) & (F.col(time) < end)
+def _end_of(year: int) -> datetime:
+    return datetime.max.replace(year=year)

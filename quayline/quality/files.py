@@ -25,7 +25,7 @@ def coverage(files: TextFiles) -> DataFrame:
         .withColumn("subject_name", F.explode(F.lit(list(SUBJECTS))))
         .withColumn("expected_path", paths.subject_path("root_name", "ano", "subject_name"))
     )
-    found = _subjects_only(files).shapes()
+    found = files.of_subjects().shapes()
     state = (
         F.when(F.col("file_path").isNull(), "missing")
         .when(F.col("header").isNull(), "empty")
@@ -41,7 +41,7 @@ def coverage(files: TextFiles) -> DataFrame:
 def header_changes(files: TextFiles) -> DataFrame:
     """The files whose columns differ from the nearest earlier year's of that root and subject."""
     lowered = F.transform("header", lambda name: F.lower(name))
-    headers = with_location(_subjects_only(files).headers()).withColumn(
+    headers = with_location(files.of_subjects().headers()).withColumn(
         "names", F.array_distinct(F.array_remove(lowered, ""))
     )
     # A root has at most one file per subject and four-digit year.
@@ -52,8 +52,7 @@ def header_changes(files: TextFiles) -> DataFrame:
         return F.array_join(F.sort_array(F.array_except(first, second)), ";")
 
     return (
-        headers.where(F.col("header").isNotNull())
-        .withColumn("previous", F.lag(F.struct("file_path", "names")).over(by_year))
+        headers.withColumn("previous", F.lag(F.struct("file_path", "names")).over(by_year))
         .where(now != before)
         .select(
             "file_path",
@@ -70,7 +69,7 @@ def inferred_types(files: TextFiles) -> DataFrame:
 
     Unlike Spark's own inference, this is one job for all files rather than one for each.
     """
-    files = _subjects_only(files)
+    files = files.of_subjects()
     cells = files.records().select("file_path", F.posexplode("fields").alias("position", "text"))
     text = F.col("text")
     whole = F.when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), "int").otherwise("bigint")
@@ -125,7 +124,9 @@ def load_losses(files: TextFiles, dataset: str) -> DataFrame:
 
     name, placeholder = F.col("column_name"), is_placeholder("text")
     typed = (field for field in table.layout if field.type != "string")
-    malformed = F.coalesce(*(F.when(name == f.name, parse_as("text", f.type).isNull()) for f in typed))
+    malformed = F.coalesce(
+        *(F.when(name == f.name, parse_as("text", f.type).isNull()) for f in typed)
+    )
     limits = (F.when(name == column, limit) for column, limit in table.max_lengths.items())
     overlong = F.length("text") > F.coalesce(*limits, F.lit(None))
     return cells.groupBy("column_name").agg(
@@ -135,7 +136,3 @@ def load_losses(files: TextFiles, dataset: str) -> DataFrame:
         F.count_if(~placeholder & malformed).alias("malformed_cells"),
         F.count_if(overlong).alias("overlong_cells"),
     )
-
-
-def _subjects_only(files: TextFiles) -> TextFiles:
-    return files.where(paths.is_subject_file("file_path"))

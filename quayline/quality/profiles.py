@@ -1,13 +1,19 @@
 """Profiles of values and keys: what cleaning, parsing and joining would do to the rows."""
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.values import OUTLIER_MARKER, is_missing_token, is_placeholder, parse_time
+from quayline.functions.values import (
+    OUTLIER_MARKER,
+    is_missing_token,
+    is_placeholder,
+    parse_time,
+    sum_where,
+)
 from quayline.operators.joins import lookup
 from quayline.operators.quantiles import nearest_rank, ranked_values, value_count
 from quayline.schemas import CALL_TIMES, names
@@ -37,9 +43,9 @@ def text_profile(rows: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.sum("cells").alias("row_count"),
-            _sum_where(F.col("value").isNull(), "cells").alias("null_count"),
-            _sum_where(F.col("value") == OUTLIER_MARKER, "cells").alias("marker_count"),
-            _sum_where(is_missing_token("value"), "cells").alias("token_count"),
+            sum_where(F.col("value").isNull(), "cells").alias("null_count"),
+            sum_where(F.col("value") == OUTLIER_MARKER, "cells").alias("marker_count"),
+            sum_where(is_missing_token("value"), "cells").alias("token_count"),
             F.count(kept).alias("distinct_values"),
             F.max(F.length(kept)).alias("max_length"),
         )
@@ -73,20 +79,29 @@ def join_profile(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     return per_key.agg(
         F.sum("parents").alias("parent_rows"),
         F.sum("children").alias("child_rows"),
-        _sum_where(matches == 0, "parents").alias("unmatched_parents"),
-        _sum_where(~has_key, "children").alias("null_children"),
-        _sum_where(has_key & ~has_parent, "children").alias("orphan_children"),
+        sum_where(matches == 0, "parents").alias("unmatched_parents"),
+        sum_where(~has_key, "children").alias("null_children"),
+        sum_where(has_key & ~has_parent, "children").alias("orphan_children"),
         F.max(matches).alias("max_matches"),
         F.sum(F.col("parents") * F.greatest(matches, F.lit(1))).alias("left_join_rows"),
     ).fillna(0)
 
 
+def missing_parents(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """Each `missing_id` that child rows have and no parent row has, with its `orphan_rows`."""
+    referred_to = (
+        child.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("orphan_rows"), F.min("recebido_em").alias("first_received"))
+    )
+    missing = referred_to.join(parent.select(key).distinct(), key, "anti")
+    return missing.withColumnRenamed(key, "missing_id")
+
+
 def repeated_ids(rows: DataFrame, key: str, compared: Iterable[str]) -> DataFrame:
     """The ids that come more than once, with how many `versions` of the compared columns exist."""
-    # Most ids come once. Finding the others from the key alone spares comparing their wide rows.
-    repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
     return (
-        lookup(rows, repeated, key, how="semi")
+        _of_repeated_ids(rows, key)
         .groupBy(F.col(key).alias("record_id"))
         .agg(
             F.count("*").alias("row_count"),
@@ -98,6 +113,32 @@ def repeated_ids(rows: DataFrame, key: str, compared: Iterable[str]) -> DataFram
     )
 
 
+def revised_columns(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per column, the ids whose last report differs from their first, and the longest delay.
+
+    `filled_ids` gained a value and `cleared_ids` lost one. Reports that were received together are
+    ordered by their values.
+    """
+    report = F.struct("recebido_em", *columns)
+    by_id = _of_repeated_ids(rows, key).groupBy(key)
+    ends = by_id.agg(F.min(report).alias("first"), F.max(report).alias("last"))
+    values = ", ".join(f"'{name}', string(first.{name}), string(last.{name})" for name in columns)
+    cells = ends.selectExpr(
+        "datediff(date(last.recebido_em), date(first.recebido_em)) AS days",
+        f"stack({len(columns)}, {values}) AS (column_name, before, after)",
+    )
+    return (
+        cells.where("NOT before <=> after")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("revised_ids"),
+            F.count_if(F.col("before").isNull()).alias("filled_ids"),
+            F.count_if(F.col("after").isNull()).alias("cleared_ids"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
 def reporting_lag(calls: DataFrame) -> DataFrame:
     """Per port and year of unberthing, the days that passed until a call was first reported.
 
@@ -120,5 +161,7 @@ def reporting_lag(calls: DataFrame) -> DataFrame:
     )
 
 
-def _sum_where(condition: Column, weight: str) -> Column:
-    return F.sum(F.when(condition, F.col(weight)).otherwise(0))
+def _of_repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    # Most ids come once. Finding the others from the key alone spares comparing their wide rows.
+    repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    return lookup(rows, repeated, key, how="semi")

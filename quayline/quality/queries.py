@@ -3,30 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.plans.load import DATASETS
-from quayline.quality import files, profiles, validation
+from quayline.quality import durations, files, profiles, validation
 from quayline.schemas import CALLS, CARGO, DURATIONS, names
 from quayline.sources.tables import Tables
 from quayline.sources.text_files import FileTable
-from quayline.storage import scratch_folder
+from quayline.storage import output_folder
+
+# The tables in which an id, the first column, is meant to come once.
+_ONE_ROW_PER_ID = {"atracacao": CALLS, "tempos_atracacao": DURATIONS, "carga": CARGO}
+
+# Each child table with its parent and the id that links them.
+_PARENTS = {
+    "tempos_atracacao": ("atracacao", "id_atracacao"),
+    "paralisacao": ("atracacao", "id_atracacao"),
+    "carga": ("atracacao", "id_atracacao"),
+    "carga_conteinerizada": ("carga", "id_carga"),
+}
 
 
 def subject_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check which of the twelve subjects each year delivered, and with how many rows."""
+    """Check which of the twelve subjects each year delivered, and with how many rows.
+
+    The transform stage skips an absent file without complaint. This shows such gaps: every subject
+    is `missing`, `empty` or `present` in each year from a root's first to its last.
+    """
     return files.coverage(FileTable(Tables(spark, data_dir).landing_files))
 
 
 def schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each raw file's column types, warning where a number would lose leading zeros."""
+    """Infer each raw file's column types, warning where a number would lose leading zeros.
+
+    It shows what a tool that guesses types would make of each file, from all of its values: a code
+    such as `0201` turns into 201, while decimal commas and day-first times stay text.
+    """
     return files.inferred_types(FileTable(Tables(spark, data_dir).landing_files))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the years in which a subject's columns were added, removed or reordered."""
+    """Find the years in which a subject's columns were added, removed or reordered.
+
+    Each file is compared, ignoring case, with the nearest earlier year's of its root and subject.
+    These are the years that stacking by position would garble.
+    """
     return files.header_changes(FileTable(Tables(spark, data_dir).landing_files))
 
 
 def load_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per column of both curated datasets, the cells that a load would null or refuse."""
+    """Count, per column of both curated datasets, the cells that a load would null or refuse.
+
+    Run it before a load to learn how many placeholders and malformed values will become null, and
+    which column would fail the load for its length.
+    """
     curated = FileTable(Tables(spark, data_dir).curated_files)
     return profiles.stack_labelled(
         "dataset", {dataset: files.load_losses(curated, dataset) for dataset in DATASETS}
@@ -34,7 +61,11 @@ def load_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each text column of the four main subjects, what cleaning would make null."""
+    """Count, for each text column of the four main subjects, what cleaning would make null.
+
+    Nulls, outlier markers and missing-value tokens are counted apart. The number and greatest
+    length of the remaining values help to size warehouse columns.
+    """
     tables = Tables(spark, data_dir)
     profiled = ("atracacao", "tempos_atracacao", "carga", "carga_conteinerizada")
     return profiles.stack_labelled(
@@ -43,67 +74,126 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per year the event times that are absent or that parsing would lose."""
+    """Count per year the event times that are absent or that parsing would lose.
+
+    The facts turn a malformed time into null silently, so a year in which the format changed shows
+    only here. The earliest and latest time reveal mistyped years.
+    """
     return profiles.time_profile(Tables(spark, data_dir).calls)
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the unmatched rows, orphans and fan-out of each join between the subjects."""
+    """Measure the unmatched rows, orphans and fan-out of each join between the subjects.
+
+    One row per child table tells, without running the join, how many rows a left join would give
+    and how many child rows it would drop.
+    """
     tables = Tables(spark, data_dir)
-    parents = {
-        "tempos_atracacao": (tables.calls, "id_atracacao"),
-        "paralisacao": (tables.calls, "id_atracacao"),
-        "carga": (tables.calls, "id_atracacao"),
-        "carga_conteinerizada": (tables.cargo, "id_carga"),
-    }
     joins = {
-        child: profiles.join_profile(parent, tables.read(child), key)
-        for child, (parent, key) in parents.items()
+        child: profiles.join_profile(tables.read(parent), tables.read(child), key)
+        for child, (parent, key) in _PARENTS.items()
     }
     return profiles.stack_labelled("child_table", joins)
 
 
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the calls and movements that other rows refer to but that were never delivered.
+
+    Joins drop those rows without a trace. This is the list to send back to the publisher: each
+    missing id, with how many rows of which table wait for it and since when.
+    """
+    tables = Tables(spark, data_dir)
+    orphans = {
+        child: profiles.missing_parents(tables.read(parent), tables.read(child), key)
+        for child, (parent, key) in _PARENTS.items()
+    }
+    return profiles.stack_labelled("child_table", orphans)
+
+
 def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that come more than once, telling plain repeats from conflicting versions."""
+    """List the ids that come more than once, telling plain repeats from conflicting versions.
+
+    Repeats multiply in the facts. An id with one version was merely resent; one with more was
+    revised, and someone has to choose between them.
+    """
     tables = Tables(spark, data_dir)
-    layouts = {"atracacao": CALLS, "tempos_atracacao": DURATIONS, "carga": CARGO}
     repeats = {
         name: profiles.repeated_ids(tables.read(name), layout[0].name, names(layout))
-        for name, layout in layouts.items()
+        for name, layout in _ONE_ROW_PER_ID.items()
     }
     return profiles.stack_labelled("table_name", repeats)
 
 
+def column_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per column, the ids whose latest report differs from their first.
+
+    It tells which values are safe to use as soon as they arrive and which get corrected, and for
+    how many days corrections keep coming. Columns that were never revised give no row.
+    """
+    tables = Tables(spark, data_dir)
+    revisions = {
+        name: profiles.revised_columns(tables.read(name), layout[0].name, names(layout[1:]))
+        for name, layout in _ONE_ROW_PER_ID.items()
+    }
+    return profiles.stack_labelled("table_name", revisions)
+
+
 def port_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days each port takes to report a call after the ship has left."""
+    """Measure how many days each port takes to report a call after the ship has left.
+
+    The median, 95th percentile and maximum per year tell how long to wait before treating a month's
+    figures as complete.
+    """
     return profiles.reporting_lag(Tables(spark, data_dir).calls)
 
 
-def port_call_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store valid and invalid calls apart; returns the invalid ones with all their reasons."""
-    folder = scratch_folder(spark, "screened-calls")
+def port_call_quarantine(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store valid and invalid calls apart; returns the invalid ones with all their reasons.
+
+    A report fails for having `no_id`, a `bad_time`, events out of `time_order` or a value
+    `too_long` for the warehouse. Setting it aside keeps it from failing a whole load.
+    """
+    folder = output_folder(spark, output_dir, "screened-calls")
     return validation.screen_calls(Tables(spark, data_dir).calls, folder).quarantined
 
 
 def duration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare reported durations with event times, and count those the times could restore."""
+    """Compare reported durations with event times, and count those the times could restore.
+
+    Per port and duration, a pair of reports is `mismatched` if the two differ by over a minute, and
+    `recoverable` if the hours are missing although both times are there and in order.
+    """
     tables = Tables(spark, data_dir)
-    return validation.reconcile_durations(tables.calls, tables.durations)
+    return durations.reconcile(tables.calls, tables.durations)
 
 
 def restored_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each call its durations as numbers, measuring withheld ones from its event times."""
+    """Give each call its durations as numbers, measuring withheld ones from its event times.
+
+    Publishers withhold the longest durations as outliers, which biases every mean downwards. The
+    column `restored` names the values that were filled in.
+    """
     tables = Tables(spark, data_dir)
-    return validation.restore_durations(tables.calls, tables.durations)
+    return durations.restore(tables.calls, tables.durations)
 
 
 def container_weight_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each containerised movement's declared contents against its gross weight."""
+    """Check each containerised movement's declared contents against its gross weight.
+
+    The verdict is `no_contents`, `unknown` if a weight is missing, `overweight` if the contents
+    exceed the gross weight, or `ok`. Only the last gives a net weight to rely on.
+    """
     tables = Tables(spark, data_dir)
     return validation.reconcile_container_weights(tables.cargo, tables.contents)
 
 
 def stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stays that are extreme for their port although the publisher did not mark them."""
+    """Find stays that are extreme for their port although the publisher did not mark them.
+
+    A stay is extreme if it lies over 1.5 interquartile ranges outside its own port's quartiles,
+    which are returned beside it.
+    """
     tables = Tables(spark, data_dir)
     return validation.outlying_stays(tables.calls, tables.durations)

@@ -4,60 +4,43 @@ import functools
 import operator
 from collections.abc import Iterable
 from fractions import Fraction
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.times import HOUR_SECONDS, parse_seconds
-from quayline.functions.values import NUMBER_TYPE, TOTAL_TYPE, parse_number, parse_time, total
+from quayline.functions.values import TOTAL_TYPE, parse_number, parse_time, total
 from quayline.operators.joins import lookup
-from quayline.operators.latest import latest_per_key
 from quayline.operators.quantiles import nearest_rank, ranked_values
 from quayline.plans.dimensions import with_port
 from quayline.plans.facts import is_containerised
 from quayline.plans.load import PORT_CALL_TABLE
-from quayline.schemas import CALLS, names
+from quayline.schemas import CALL_EVENTS, CALLS, names
 from quayline.sinks.stored_table import publish
 from quayline.storage import materialize
 
-# A call's events in the order in which they happen.
-EVENTS = (
-    "data_chegada",
-    "data_atracacao",
-    "data_inicio_operacao",
-    "data_termino_operacao",
-    "data_desatracacao",
-)
-
-# The events between which each reported duration runs.
-DURATION_SPANS = {
-    "t_espera_atracacao": ("data_chegada", "data_atracacao"),
-    "t_espera_inicio_op": ("data_atracacao", "data_inicio_operacao"),
-    "t_operacao": ("data_inicio_operacao", "data_termino_operacao"),
-    "t_espera_desatracacao": ("data_termino_operacao", "data_desatracacao"),
-    "t_atracado": ("data_atracacao", "data_desatracacao"),
-    "t_estadia": ("data_chegada", "data_desatracacao"),
-}
-
 
 class Screened(NamedTuple):
+    """The stored reports without a fault, and those with one or more."""
+
     passed: DataFrame
     quarantined: DataFrame
 
 
 def with_reasons(calls: DataFrame) -> DataFrame:
     """The call reports with `reasons`: their faults joined by commas, empty if they have none."""
-    times = [F.col(f"parsed_{event}") for event in EVENTS]
-    limits = {name: limit for name, limit in PORT_CALL_TABLE.max_lengths.items() if name in names(CALLS)}
+    times = {event: F.col(f"parsed_{event}") for event in CALL_EVENTS}
+    unreadable = (F.col(event).isNotNull() & time.isNull() for event, time in times.items())
+    limits = PORT_CALL_TABLE.max_lengths
     faults = {
         "no_id": F.col("id_atracacao").isNull(),
-        "bad_time": _any(F.col(text).isNotNull() & time.isNull() for text, time in zip(EVENTS, times)),
-        "time_order": _any(first > then for at, first in enumerate(times) for then in times[at + 1 :]),
-        "too_long": _any(F.length(name) > limit for name, limit in limits.items()),
+        "bad_time": _any(unreadable),
+        "time_order": _any(first > then for first, then in combinations(times.values(), 2)),
+        "too_long": _any(F.length(name) > limits[name] for name in names(CALLS) if name in limits),
     }
     reasons = F.concat_ws(",", *(F.when(found, fault) for fault, found in faults.items()))
-    parsed = calls.withColumns({f"parsed_{event}": parse_time(event) for event in EVENTS})
+    parsed = calls.withColumns({f"parsed_{event}": parse_time(event) for event in CALL_EVENTS})
     return parsed.select(*names(CALLS), reasons.alias("reasons"))
 
 
@@ -71,64 +54,6 @@ def screen_calls(calls: DataFrame, folder: str) -> Screened:
     )
 
 
-def reconcile_durations(
-    calls: DataFrame, durations: DataFrame, tolerance_seconds: int = 60
-) -> DataFrame:
-    """Per port and duration, how often reported hours disagree with the times or could use them."""
-    # Copies are counted before the join, so that they multiply as numbers and not as rows.
-    timed = (
-        calls.dropna(subset=["id_atracacao", "cdtup"])
-        .groupBy("id_atracacao", "cdtup", *(parse_seconds(event).alias(event) for event in EVENTS))
-        .agg(F.count("*").alias("call_copies"))
-    )
-    reported = durations.groupBy(
-        "id_atracacao", *(parse_number(name).alias(name) for name in DURATION_SPANS)
-    ).agg(F.count("*").alias("duration_copies"))
-    spans = ", ".join(
-        f"'{name}', {name}, {end} - {start}" for name, (start, end) in DURATION_SPANS.items()
-    )
-    compared = timed.join(reported, "id_atracacao").selectExpr(
-        "cdtup",
-        "call_copies * duration_copies AS pairs",
-        f"stack({len(DURATION_SPANS)}, {spans}) AS (duration_name, hours, seconds)",
-    )
-    difference = F.abs(F.col("hours") * HOUR_SECONDS - F.col("seconds"))
-
-    def pairs_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("pairs")).otherwise(0))
-
-    return compared.groupBy("cdtup", "duration_name").agg(
-        F.sum("pairs").alias("pair_count"),
-        pairs_where(difference.isNotNull()).alias("comparable"),
-        pairs_where(difference > tolerance_seconds).alias("mismatched"),
-        pairs_where(F.col("hours").isNull() & (F.col("seconds") >= 0)).alias("recoverable"),
-    )
-
-
-def restore_durations(calls: DataFrame, durations: DataFrame) -> DataFrame:
-    """Each call's six durations as numbers of hours, from its latest reports.
-
-    Where the publisher withheld a duration, or gave no number or a negative one, it is measured
-    between the call's event times if those are in order. `restored` names the durations so filled.
-    """
-    timed = _latest_reports(calls, EVENTS).select(
-        "id_atracacao", *(parse_seconds(event).alias(event) for event in EVENTS)
-    )
-    reported = _latest_reports(durations, DURATION_SPANS).select(
-        "id_atracacao", *(parse_number(name).alias(name) for name in DURATION_SPANS)
-    )
-    hours, restored = [], []
-    for name, (start, end) in DURATION_SPANS.items():
-        stated = F.when(F.col(name) >= 0, F.col(name))
-        seconds = (F.col(end) - F.col(start)).cast(NUMBER_TYPE)
-        measured = F.when(seconds >= 0, (seconds / HOUR_SECONDS).cast(NUMBER_TYPE))
-        hours.append(F.coalesce(stated, measured).alias(name))
-        restored.append(F.when(stated.isNull() & measured.isNotNull(), name))
-    return timed.join(reported, "id_atracacao", "left").select(
-        "id_atracacao", *hours, F.concat_ws(",", *restored).alias("restored")
-    )
-
-
 def reconcile_container_weights(cargo: DataFrame, contents: DataFrame) -> DataFrame:
     """Each containerised movement's gross weight beside the weight of its declared contents."""
     gross = (
@@ -160,17 +85,13 @@ def outlying_stays(calls: DataFrame, durations: DataFrame) -> DataFrame:
         nearest_rank(Fraction(3, 4)).alias("q3_hours"),
     )
     hours = (F.col(name).cast(TOTAL_TYPE) for name in ("stay_hours", "q1_hours", "q3_hours"))
+    outside = F.expr("greatest(stay_hours - q3_hours, q1_hours - stay_hours)")
     return (
         lookup(stays, quartiles, "cdtup")
-        .where("2 * greatest(stay_hours - q3_hours, q1_hours - stay_hours) > 3 * (q3_hours - q1_hours)")
+        .where(outside > F.expr("1.5 * (q3_hours - q1_hours)"))
         .select("id_atracacao", "cdtup", *hours)
     )
 
 
-def _latest_reports(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    reports = rows.dropna(subset="id_atracacao").select("id_atracacao", "recebido_em", *columns)
-    return latest_per_key(reports, ["id_atracacao"], ["recebido_em"])
-
-
 def _any(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.text import compose
 from quayline.functions.times import DAY_SECONDS, parse_seconds
 from quayline.functions.values import is_missing_token, parse_positive_number, ratio, total
+from quayline.operators.cleaning import with_parsed
 from quayline.operators.intervals import covered_by_month, overlapping_pairs
 from quayline.operators.joins import lookup
 from quayline.operators.running import magnitude_block, sum_before, with_running
@@ -111,11 +112,8 @@ def productivity(calls: DataFrame, durations: DataFrame, cargo: DataFrame) -> Da
 
 def _periods(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The rows that have a key and two times in order, with those as `start` and `end`."""
-    return (
-        rows.where(F.col(key).isNotNull())
-        .withColumns({"start": parse_seconds(start), "end": parse_seconds(end)})
-        .where(F.col("end") > F.col("start"))
-    )
+    timed = with_parsed(rows, start=parse_seconds(start), end=parse_seconds(end))
+    return timed.where(F.col(key).isNotNull() & (F.col("end") > F.col("start")))
 
 
 def _stays(calls: DataFrame) -> DataFrame:

@@ -6,34 +6,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.values import parse_positive_number, ratio, total
+from quayline.operators.joins import lookup
 from quayline.operators.running import magnitude_block, sum_after, sum_before, with_running
 from quayline.plans.dimensions import with_port
-from quayline.plans.facts import effective_commodity, is_containerised
+from quayline.plans.facts import is_containerised
 
 
-def net_weights(cargo: DataFrame, contents: DataFrame) -> DataFrame:
-    """The cargo fact's positive `net` weights, with their call, year folder and commodity.
+def net_tonnes(cargo: DataFrame, contents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sum of the cargo fact's positive net weights per `cd_mercadoria` and cargo columns `by`.
 
-    The fact itself is not built. Contents are first summed by commodity, so a movement with very
-    many of them meets few rows. As in the fact, loose cargo repeats per content row if it has any.
+    The fact itself is not built. Rows of one movement are counted, and its contents summed by
+    commodity, before they meet, so repeats multiply as numbers and not as rows. As in the fact,
+    loose cargo counts once per content row if it has any.
     """
-    declared = contents.groupBy("id_carga", "cd_mercadoria_conteinerizada").agg(
-        total(parse_positive_number("peso_conteinerizado")).alias("declared"),
-        F.count("*").alias("content_rows"),
+    commodity = F.col("cd_mercadoria_conteinerizada").alias("cd_mercadoria")
+    declared = contents.groupBy("id_carga", commodity).agg(
+        total(parse_positive_number("peso_conteinerizado")).alias("declared")
     )
-    loose = parse_positive_number("peso_bruto") * F.coalesce("content_rows", F.lit(1))
-    tonnes = F.when(is_containerised(), F.col("declared")).otherwise(loose)
-    return cargo.join(declared, "id_carga", "left").select(
-        "id_atracacao", "ano_pasta", effective_commodity().alias("cd_mercadoria"), tonnes.alias("net")
+    boxed = (
+        cargo.where(is_containerised())
+        .groupBy("id_carga", *by)
+        .agg(F.count("*").alias("copies"))
+        .join(declared, "id_carga")
+        .selectExpr(*by, "cd_mercadoria", "declared * copies AS net")
     )
+    repeats = contents.groupBy("id_carga").agg(F.count("*").alias("copies")).where("copies > 1")
+    own_weight = parse_positive_number("peso_bruto") * F.coalesce("copies", F.lit(1))
+    loose = lookup(cargo.where(~is_containerised()), repeats, "id_carga", how="left").select(
+        *by, "cd_mercadoria", own_weight.alias("net")
+    )
+    by_commodity = boxed.unionByName(loose).groupBy(*by, "cd_mercadoria")
+    return by_commodity.agg(total("net").alias("net_tonnes")).dropna()
 
 
-def top_per_port(cargo: DataFrame, contents: DataFrame, calls: DataFrame, top: int = 5) -> DataFrame:
+def top_per_port(
+    cargo: DataFrame, contents: DataFrame, calls: DataFrame, top: int = 5
+) -> DataFrame:
     """Each port's heaviest commodities per year folder."""
     # Spark applies the rank limit in every task before the shuffle, so the window stays small.
-    heaviest = Window.partitionBy("cdtup", "ano_pasta").orderBy(F.desc("net_tonnes"), "cd_mercadoria")
+    heaviest = Window.partitionBy("cdtup", "ano_pasta").orderBy(
+        F.desc("net_tonnes"), "cd_mercadoria"
+    )
     return (
-        _by_port(cargo, contents, calls, ["ano_pasta"])
+        net_tonnes(with_port(cargo, calls), contents, ["cdtup", "ano_pasta"])
         .withColumn("commodity_rank", F.row_number().over(heaviest))
         .where(F.col("commodity_rank") <= top)
         .select("cdtup", "ano_pasta", "commodity_rank", "cd_mercadoria", "net_tonnes")
@@ -44,7 +59,7 @@ def pareto_classes(cargo: DataFrame, contents: DataFrame) -> DataFrame:
     """Commodities by weight: class A until 80% of all tonnes is reached, B until 95%, then C."""
     heaviest_first = -F.col("net_tonnes")
     ranked = with_running(
-        _by_commodity(net_weights(cargo, contents)),
+        net_tonnes(cargo, contents),
         keys=[],
         order=[heaviest_first, "cd_mercadoria"],
         block=magnitude_block(heaviest_first),
@@ -72,7 +87,7 @@ def port_concentration(cargo: DataFrame, contents: DataFrame, calls: DataFrame)
     """Each commodity's leading port and the Herfindahl index of its ports' shares."""
     tonnes = F.col("net_tonnes")
     return (
-        _by_port(cargo, contents, calls)
+        net_tonnes(with_port(cargo, calls), contents, ["cdtup"])
         .groupBy("cd_mercadoria")
         .agg(
             F.count("*").alias("ports"),
@@ -82,13 +97,3 @@ def port_concentration(cargo: DataFrame, contents: DataFrame, calls: DataFrame)
             (F.sum(F.pow(tonnes, 2)) / F.pow(total(tonnes), 2)).alias("concentration"),
         )
     )
-
-
-def _by_port(
-    cargo: DataFrame, contents: DataFrame, calls: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    return _by_commodity(with_port(net_weights(cargo, contents), calls), ["cdtup", *by])
-
-
-def _by_commodity(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return weights.groupBy(*by, "cd_mercadoria").agg(total("net").alias("net_tonnes")).dropna()

@@ -65,7 +65,10 @@ def busy_routes(cargo: DataFrame, share: float = 0.001) -> DataFrame:
         cargo.dropna(subset=["origem", "destino"])
         .select(F.concat_ws(":", F.length("origem"), F.concat("origem", "destino")).alias("route"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
     )
     # With a constant key, an empty input gives no group; combining no sketches at all would fail.
     merged = partial.groupBy(F.lit("all")).agg(

@@ -5,126 +5,216 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.reports import berths, commodities, estimates, tonnage, traffic
 from quayline.sinks.stored_table import publish
 from quayline.sources.tables import Tables
-from quayline.storage import scratch_folder
+from quayline.storage import output_folder
 
 
 def monthly_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report calls, mean wait and mean time at berth per month, by state, region and country."""
+    """Report calls, mean wait and mean time at berth per month, by state, region and country.
+
+    A call belongs to the month in which its work began. `area_level` tells the three levels apart,
+    so a state that is null in the data is not mistaken for a subtotal.
+    """
     tables = Tables(spark, data_dir)
     return traffic.monthly_rollup(tables.calls, tables.durations)
 
 
 def calls_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each port's monthly calls with the same month a year earlier."""
+    """Compare each port's monthly calls with the same month a year earlier.
+
+    That takes the season out of the trend. Calls are counted once each, by the start of their work,
+    and `growth_ratio` is null where the earlier month had none.
+    """
     return traffic.year_over_year(Tables(spark, data_dir).calls)
 
 
 def reporting_period_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how calls move between months when dated by berthing or by the start of work."""
+    """Show how calls move between months when dated by berthing or by the start of work.
+
+    The port-call fact uses the start of work. This cross-table of the two months explains where its
+    totals differ from statistics that go by the berthing date.
+    """
     return traffic.period_shift(Tables(spark, data_dir).calls)
 
 
 def wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median and tail of the reported wait for a berth, per port and year."""
+    """Give the exact median and tail of the reported wait for a berth, per port and year.
+
+    Waits are too skewed for a mean to describe. The 50th, 90th and 99th percentile are interpolated
+    between neighbouring values, and negative waits are left out.
+    """
     tables = Tables(spark, data_dir)
     return traffic.reported_wait_percentiles(tables.calls, tables.durations)
 
 
 def queue_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ships already waiting as each one arrived, and find the last earlier berthing."""
+    """Count the ships already waiting as each one arrived, and find the last earlier berthing.
+
+    A ship waits from its arrival until it berths. Set beside its own wait, the queue shows whether
+    it was held up by congestion or by something else.
+    """
     return traffic.arrival_queues(Tables(spark, data_dir).calls)
 
 
 def port_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the unbroken periods in which at least three ships waited at a port."""
+    """Find the unbroken periods in which at least three ships waited at a port.
+
+    Each episode has its start, its end and its longest queue. One ship berthing at the very moment
+    that another arrives does not end it.
+    """
     return traffic.congestion_episodes(Tables(spark, data_dir).calls)
 
 
 def berth_occupancy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each berth's monthly occupancy, counting overlapping stays once."""
+    """Compute each berth's monthly occupancy, counting overlapping stays once.
+
+    Occupancy is the share of the month in which any ship lay there, so it never exceeds 1. A stay
+    that spans months counts in each for its part.
+    """
     return berths.monthly_occupancy(Tables(spark, data_dir).calls)
 
 
 def berth_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of calls recorded at the same berth at the same time."""
+    """Find pairs of calls recorded at the same berth at the same time.
+
+    Such a pair is either a shared berth or a wrong time or berth code, and `overlap_seconds` helps
+    to tell which. Stays that only touch do not overlap.
+    """
     return berths.double_bookings(Tables(spark, data_dir).calls)
 
 
 def net_operating_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take stoppages out of each call's working time, counting overlapping ones once."""
+    """Take stoppages out of each call's working time, counting overlapping ones once.
+
+    Only the part of a stoppage that falls within the work counts, so `net_seconds` is the time in
+    which cargo could actually move and is never negative.
+    """
     tables = Tables(spark, data_dir)
     return berths.net_work_time(tables.calls, tables.stoppages)
 
 
 def stoppage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the causes of lost time at each port."""
+    """Rank the causes of lost time at each port.
+
+    Causes are free text. Remarks after a colon are cut off, and case, spacing and accents are
+    unified, so that one cause is not split over its spellings. A resent stoppage counts once.
+    """
     tables = Tables(spark, data_dir)
     return berths.ranked_stoppage_causes(tables.calls, tables.stoppages)
 
 
 def berth_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the tonnes handled per working hour at each berth."""
+    """Measure the tonnes handled per working hour at each berth.
+
+    Cargo is summed per call before it meets the call's hours, which a plain join would repeat for
+    every movement. Only calls with both hours and tonnes count.
+    """
     tables = Tables(spark, data_dir)
     return berths.productivity(tables.calls, tables.durations, tables.cargo)
 
 
 def port_tonnage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total gross and net tonnes per port and month, free of the cargo fact's double counting."""
+    """Total gross and net tonnes per port and month, free of the cargo fact's double counting.
+
+    The fact repeats a movement's gross weight for each of its contents; here it counts once. Cargo
+    whose port or month is unknown is kept under null, so the totals add up.
+    """
     tables = Tables(spark, data_dir)
     return tonnage.monthly_by_port(tables.cargo, tables.contents, tables.calls)
 
 
 def rolling_annual_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each port a gapless monthly series with year-to-date and twelve-month tonnes."""
+    """Give each port a gapless monthly series with year-to-date and twelve-month tonnes.
+
+    Months without cargo are filled with zero from a port's first month to its last, so the series
+    can be charted and compared as it is.
+    """
     tables = Tables(spark, data_dir)
     return tonnage.rolling_by_port(tables.cargo, tables.calls)
 
 
 def cargo_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total cargo over every combination of year, navigation type, kind and direction."""
+    """Total cargo over every combination of year, navigation type, kind and direction.
+
+    These are the tables of a statistical yearbook in one result. `rolled_up` adds 8, 4, 2 and 1 for
+    the dimensions that a row sums over, which tells them from nulls in the data.
+    """
     return tonnage.cube(Tables(spark, data_dir).cargo)
 
 
 def route_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the yearly origin-destination matrix with both directions side by side."""
+    """Build the yearly origin-destination matrix with both directions side by side.
+
+    Each pair of places has one row a year, the lesser code first. A large imbalance points to ships
+    that return empty.
+    """
     return tonnage.route_balance(Tables(spark, data_dir).cargo)
 
 
 def cargo_mix_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll cargo up to one row per call, with tonnes by kind of cargo."""
+    """Roll cargo up to one row per call, with tonnes by kind of cargo.
+
+    Calls without cargo get zeros, so the result joins one to one with any other table of calls.
+    """
     tables = Tables(spark, data_dir)
     return tonnage.mix_per_call(tables.calls, tables.cargo)
 
 
 def top_commodities_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each port's five heaviest commodities per year."""
+    """List each port's five heaviest commodities per year.
+
+    Weights are net, and containers count as what they held rather than as their type of box. Ties
+    go to the lesser code.
+    """
     tables = Tables(spark, data_dir)
     return commodities.top_per_port(tables.cargo, tables.contents, tables.calls)
 
 
 def commodity_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort commodities into classes A, B and C by their cumulative share of net tonnes."""
+    """Sort commodities into classes A, B and C by their cumulative share of net tonnes.
+
+    Taken from the heaviest down, class A is what it takes to reach 80% of all tonnes and B to reach
+    95%. C is the long tail.
+    """
     tables = Tables(spark, data_dir)
     return commodities.pareto_classes(tables.cargo, tables.contents)
 
 
 def commodity_port_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each commodity depends on few ports."""
+    """Measure how much each commodity depends on few ports.
+
+    `concentration` is the sum of the ports' squared shares of its net tonnes. Near 1, trouble at
+    `top_port` would stop the trade.
+    """
     tables = Tables(spark, data_dir)
     return commodities.port_concentration(tables.cargo, tables.contents, tables.calls)
 
 
-def approx_calls_per_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store yearly sketches of each commodity's calls, and estimate distinct calls from them."""
+def approx_calls_per_commodity(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store yearly sketches of each commodity's calls, and estimate distinct calls from them.
+
+    Distinct counts cannot be added up over years, but sketches can be merged without reading the
+    cargo again. The row with a null year is that merged figure.
+    """
     summaries = estimates.call_summaries(Tables(spark, data_dir).cargo)
-    return estimates.call_estimates(publish(summaries, scratch_folder(spark, "call-sketches")))
+    stored = publish(summaries, output_folder(spark, output_dir, "call-sketches"))
+    return estimates.call_estimates(stored)
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of shipment weights for each kind of cargo and year."""
+    """Estimate the median and tail of shipment weights for each kind of cargo and year.
+
+    It takes one pass and bounded memory, however large a group is. Only positive gross weights
+    count, and their number is exact.
+    """
     return estimates.weight_quantiles(Tables(spark, data_dir).cargo)
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry at least a thousandth of all movements."""
+    """Find the routes that carry at least a thousandth of all movements.
+
+    A sketch of fixed size finds them without counting every pair of places. No such route is
+    missed, but counts are estimates and a route a little under the mark may appear too.
+    """
     return estimates.busy_routes(Tables(spark, data_dir).cargo)

@@ -4,8 +4,6 @@ Cargo is summed per call, and contents per movement, before either meets another
 movement with a large share of all rows thus reaches the join as one row, and nothing is doubled.
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,24 +84,34 @@ def rolling_by_port(cargo: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def cube(cargo: DataFrame) -> DataFrame:
-    """Cargo totals for all sixteen subsets of year, navigation type, kind and direction."""
-    # A cube copies its input sixteen times. To keep that input small, calls are packed as bits, 64
-    # neighbouring ids to a word. Words merge by bitwise or, so the distinct counts stay exact.
+    """Cargo totals for all sixteen subsets of year, navigation type, kind and direction.
+
+    `rolled_up` has a bit for each dimension that is left out, the year's being the highest.
+
+    Spark's own cube would copy every cargo row sixteen times to count distinct calls. Here calls
+    are first packed as bits, 64 neighbouring ids to a word. Only the words are copied, and they
+    merge by bitwise or, so the counts stay exact.
+    """
     words = cargo.groupBy(*CUBE_DIMENSIONS, F.shiftright("id_atracacao", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(id_atracacao & 63))) AS bits"),
         F.count("*").alias("rows"),
         total(parse_number("peso_bruto")).alias("tonnes"),
         total(parse_number("teu")).alias("units"),
     )
-    subsets = [
-        ["word", *subset]
-        for size in range(len(CUBE_DIMENSIONS) + 1)
-        for subset in itertools.combinations(CUBE_DIMENSIONS, size)
-    ]
-    merged = words.groupingSets(subsets, "word", *CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.bit_count(F.bit_or("bits")).alias("calls"),
-        *(F.sum(name).alias(name) for name in ("rows", "tonnes", "units")),
+    kept = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    # With a word's few rows in one task, its copies merge there and are never shuffled.
+    merged = (
+        words.repartition("word")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(kept) - 1))))
+        .withColumns(kept)
+        .groupBy("word", "rolled_up", *CUBE_DIMENSIONS)
+        .agg(
+            F.bit_count(F.bit_or("bits")).alias("calls"),
+            *(F.sum(name).alias(name) for name in ("rows", "tonnes", "units")),
+        )
     )
     return merged.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         F.sum("rows").alias("cargo_rows"),

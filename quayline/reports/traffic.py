@@ -13,6 +13,7 @@ from quayline.functions.times import (
     parse_seconds,
 )
 from quayline.functions.values import parse_number, parse_time, ratio
+from quayline.operators.cleaning import with_parsed
 from quayline.operators.intervals import sweep
 from quayline.operators.joins import lookup
 from quayline.operators.quantiles import interpolated, ranked_values, value_count
@@ -22,7 +23,7 @@ from quayline.storage import materialize
 
 
 def monthly_rollup(calls: DataFrame, durations: DataFrame) -> DataFrame:
-    """Calls, mean wait and mean time at berth per month, by state, by region and for the country."""
+    """Calls, mean wait and mean time at berth per month, by state, region and country."""
     wait, berthed = parse_number("t_espera_atracacao"), parse_number("t_atracado")
     reported = (
         durations.select("id_atracacao", wait.alias("wait"), berthed.alias("berthed"))
@@ -86,7 +87,7 @@ def period_shift(calls: DataFrame) -> DataFrame:
 
 def reported_wait_percentiles(calls: DataFrame, durations: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile of the reported wait, per port and year folder."""
-    reported = durations.withColumn("hours", parse_number("t_espera_atracacao")).where("hours >= 0")
+    reported = with_parsed(durations, hours=parse_number("t_espera_atracacao")).where("hours >= 0")
     return ranked_values(with_port(reported, calls), ["cdtup", "ano_pasta"], "hours").agg(
         value_count().alias("value_count"),
         *(interpolated(Fraction(p, 100)).alias(f"p{p}_hours") for p in (50, 90, 99)),
@@ -95,11 +96,12 @@ def reported_wait_percentiles(calls: DataFrame, durations: DataFrame) -> DataFra
 
 def wait_reports(calls: DataFrame) -> DataFrame:
     """The reports that tell a wait, with arrival as `start` and berthing as `end`, in seconds."""
-    return (
-        calls.dropna(subset=["cdtup", "id_atracacao"])
-        .withColumns({"start": parse_seconds("data_chegada"), "end": parse_seconds("data_atracacao")})
-        .where(F.col("end") >= F.col("start"))
+    timed = with_parsed(
+        calls.dropna(subset=["cdtup", "id_atracacao"]),
+        start=parse_seconds("data_chegada"),
+        end=parse_seconds("data_atracacao"),
     )
+    return timed.where(F.col("end") >= F.col("start"))
 
 
 def waits(calls: DataFrame) -> DataFrame:
@@ -153,4 +155,4 @@ def congestion_episodes(calls: DataFrame, ships: int = 3) -> DataFrame:
 
 def _with_work_month(calls: DataFrame) -> DataFrame:
     month = month_start(parse_time("data_inicio_operacao"))
-    return calls.withColumn("month", month).where(F.col("month").isNotNull())
+    return with_parsed(calls, month=month).where(F.col("month").isNotNull())

@@ -73,6 +73,15 @@ CALL_HOURS = (
     Field("t_estadia", "TEstadia"),
 )
 
+# A call's events in the order in which they happen.
+CALL_EVENTS = (
+    "data_chegada",
+    "data_atracacao",
+    "data_inicio_operacao",
+    "data_termino_operacao",
+    "data_desatracacao",
+)
+
 CALLS = (CALL_ID, *CALL_PLACE, *CALL_TIMES, *CALL_DETAILS)
 DURATIONS = (CALL_ID, *CALL_HOURS)
 STOPPAGES = (

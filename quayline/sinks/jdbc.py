@@ -122,7 +122,10 @@ class JdbcWarehouse(Warehouse):
                 low = database.number(f"SELECT MIN({key}) FROM {_quoted(table.name)}")
                 high = database.number(f"SELECT MAX({key}) FROM {_quoted(table.name)}")
             reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self._connections
+                partitionColumn=key,
+                lowerBound=low,
+                upperBound=high,
+                numPartitions=self._connections,
             )
         rows = reader.jdbc(self._url, _quoted(table.name), properties=self._properties)
         return rows.toDF(*names(table.layout))

@@ -14,19 +14,20 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayline.errors import UnfinishedOutputError
-from quayline.storage import FileSystem, literal_path
+from quayline.storage import FileSystem, literal_path, write_parquet
 
 # A keyed table is rewritten after this many batches, so that reading never merges a long history.
 COMPACT_AFTER = 32
 
 _REPLACE = "replace"
+_APPEND = "append-"
 
 
 class _Commit(NamedTuple):
@@ -59,9 +60,14 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._commits())
 
+    def batches(self) -> list[str]:
+        """The names of the batches that `append` has stored, oldest first."""
+        actions = (commit.action for commit in self._commits())
+        return [unquote(action.removeprefix(_APPEND)) for action in actions if action != _REPLACE]
+
     def has_batch(self, batch: object) -> bool:
         """Whether `append` has stored a batch of this name."""
-        return any(commit.action == _append_action(batch) for commit in self._commits())
+        return str(batch) in self.batches()
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, with no rows, unless it already does."""
@@ -85,7 +91,7 @@ class StoredTable:
         """Add a named batch, unless it is stored already. Tells whether it was added."""
         if self.has_batch(batch):
             return False
-        self._write(rows, _append_action(batch), before_commit)
+        self._write(rows, _APPEND + quote(str(batch), safe=""), before_commit)
         if self.keys and len(self._live_commits()) > COMPACT_AFTER:
             self.replace(self.read())
         return True
@@ -111,7 +117,7 @@ class StoredTable:
         self, rows: DataFrame, action: str, before_commit: Callable[[DataFrame], None] | None
     ) -> None:
         number = self._next_number()
-        rows.write.partitionBy(self._partition_by).parquet(self._data_folder(number))
+        write_parquet(rows, self._data_folder(number), self._partition_by)
         if before_commit:
             before_commit(self._scan([number], rows.schema).drop("commit"))
         self._files.publish_text(self._marker(_Commit(number, action)), rows.schema.json())
@@ -157,7 +163,3 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
     table = StoredTable(rows.sparkSession, folder, partition_by=partition_by)
     table.replace(rows)
     return table.read()
-
-
-def _append_action(batch: object) -> str:
-    return f"append-{quote(str(batch), safe='')}"

@@ -1,7 +1,7 @@
 """Raw storage in which every site and year holds the content of exactly one delivery."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,16 @@ class YearStore:
     A refresh writes only the redelivered years and then switches the ledger in one step. Until
     then readers see the old years whole, and a delivery with no rows still empties its year.
     Spark's dynamic partition overwrite offers neither.
+
+    Files are separated by year and then by the columns in `partition_by`. Sites are a column and
+    not folders, because there are many and most are small.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
         self._ledger = StoredTable(spark, f"{folder}/ledger")
-        self._rows = StoredTable(spark, f"{folder}/years", partition_by=["ano_pasta"])
+        self._rows = StoredTable(
+            spark, f"{folder}/years", partition_by=["ano_pasta", *partition_by]
+        )
 
     def refresh(self, deliveries: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Let each delivery replace its site and year, unless a later one stands there.

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayline.functions import delimited
+from quayline.functions import delimited, paths
 from quayline.schemas import SUBJECT_LAYOUTS
 from quayline.sources.members import ARCHIVE_FAULTS, BLOCK_BYTES, blocks, verify
 from quayline.sources.text_files import BlockTable
 
 _SUMMARY = "member_count bigint, unpacked_bytes bigint, fault string"
 _BLOCKS = (
-    "site string, ano_pasta int, download_id bigint, member_name string, byte_count bigint, "
-    "sha256 string, first_line_no bigint, header_line string, holds_header boolean, content binary"
+    "site string, ano_pasta int, download_id bigint, member_name string, first_line_no bigint, "
+    "header_line string, holds_header boolean, content binary, byte_count bigint, sha256 string"
 )
 _BLOCKS_PER_BATCH = 512
 
@@ -44,10 +44,10 @@ def inspect(downloads: DataFrame) -> DataFrame:
         if kind is None:
             return {}
         try:
-            members = verify(archive or b"", kind).values()
+            sizes = verify(archive or b"", kind).values()
         except ARCHIVE_FAULTS as fault:
             return {"fault": f"{type(fault).__name__}: {fault}"}
-        return {"member_count": len(members), "unpacked_bytes": sum(m.byte_count for m in members)}
+        return {"member_count": len(sizes), "unpacked_bytes": sum(sizes)}
 
     @F.arrow_udf(_SUMMARY)
     def summaries(archives: pa.Array, kinds: pa.Array) -> pa.Array:
@@ -97,8 +97,11 @@ def unpack(
     """The members of the downloads whose `download_id` is in `good`, as blocks of whole lines.
 
     Every block carries its member's header line, so once stored or shuffled, the blocks of one huge
-    member are parsed by many tasks. `member` names the only member wanted from each download. An
-    archive that turns out to be damaged fails the job.
+    member are parsed by many tasks. A member's `file_path` is `<site>/<ano_pasta>/<member_name>`,
+    and its `subject_name` is `other` unless that is where a subject belongs.
+
+    `member` names the only member wanted from each download. An archive that turns out to be
+    damaged fails the job.
     """
     schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
@@ -112,24 +115,22 @@ def unpack(
         while batch := list(itertools.islice(rows, _BLOCKS_PER_BATCH)):
             yield pa.record_batch([list(cells) for cells in zip(*batch)], schema=schema)
 
+    path = F.format_string("%s/%d/%s", "site", "ano_pasta", "member_name")
+    subject = F.when(paths.is_subject_file("file_path"), paths.subject_of("file_path"))
     return (
         downloads.join(good.select("download_id"), "download_id", "left_semi")
         .withColumns({"kind": archive_kind("url"), "only": F.lit(member).cast("string")})
         .select("site", "ano_pasta", "download_id", "file_bytes", "kind", "only")
         .mapInArrow(to_blocks, _BLOCKS)
+        .withColumn("file_path", path)
+        .withColumn("subject_name", subject.otherwise("other"))
     )
 
 
-def as_year_folders(unpacked: DataFrame) -> BlockTable:
-    """Unpacked members as the files `<site>/<ano_pasta>/<member_name>`."""
-    path = F.format_string("%s/%d/%s", "site", "ano_pasta", "member_name")
-    return BlockTable(unpacked.withColumn("file_path", path))
-
-
 def subject_rows(downloads: DataFrame, good: DataFrame, subject: str) -> DataFrame:
-    """The rows of one subject in each good download, after `site`, `ano_pasta` and `download_id`."""
+    """One subject's rows in each good download, after `site`, `ano_pasta` and `download_id`."""
     member = F.format_string("%d%s.txt", "ano_pasta", F.lit(subject))
-    files = as_year_folders(unpack(downloads, good, member).hint("rebalance"))
+    files = BlockTable(unpack(downloads, good, member).hint("rebalance"))
     delivery = {name: F.col(name) for name in ("site", "ano_pasta", "download_id")}
     return files.by_name(SUBJECT_LAYOUTS[subject], **delivery)
 
@@ -150,5 +151,7 @@ def numbered_lines(unpacked: DataFrame) -> DataFrame:
             "first_line_no",
             F.posexplode(F.slice("lines", 1, F.array_size("lines") - ended)),
         )
-        .selectExpr("download_id", "member_name", "first_line_no + pos AS line_no", "col AS line_text")
+        .selectExpr(
+            "download_id", "member_name", "first_line_no + pos AS line_no", "col AS line_text"
+        )
     )

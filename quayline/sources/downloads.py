@@ -16,6 +16,7 @@ from quayline.functions.values import parse_year
 from quayline.storage import literal_path, materialize
 
 _ATTEMPT = ("site", "ano_pasta", "url", "fetched_at", "http_status", "file_bytes")
+_RESPONSE = "fetched_at timestamp_ntz, http_status int, file_bytes binary"
 
 
 def fetch(
@@ -57,7 +58,7 @@ def fetch(
     wanted = links.select(
         "site", parse_year("ano").alias("ano_pasta"), "page_url", F.col("archive_url").alias("url")
     ).dropna()
-    schema = f"{wanted.schema.toDDL()}, fetched_at timestamp_ntz, http_status int, file_bytes binary"
+    schema = f"{wanted.schema.toDDL()}, {_RESPONSE}"
     return materialize(_identified(wanted.repartition(connections).mapInArrow(get_each, schema)))
 
 

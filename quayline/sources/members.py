@@ -39,72 +39,69 @@ _READ_BYTES = 1024 * 1024
 _FIRST_FILLED_LINE = re.compile(rb"(?:\r?\n)*+([^\n]*?)(?:\r?\n|\Z)")
 
 
-class Member(NamedTuple):
-    entry_no: int
-    byte_count: int
-    sha256: str
-
-
 class Block(NamedTuple):
-    """Whole lines of a member. Its blocks, in order of `first_line_no`, are exactly its bytes."""
+    """Whole lines of a member. Its blocks, in order of `first_line_no`, are exactly its bytes.
+
+    Only the last block tells the whole member's `byte_count` and `sha256`.
+    """
 
     member_name: str
-    byte_count: int
-    sha256: str
     first_line_no: int
     header_line: str | None
     holds_header: bool
     content: bytes
+    byte_count: int | None = None
+    sha256: str | None = None
 
 
-def verify(archive: bytes, kind: str, only: str | None = None) -> dict[str, Member]:
-    """Read a whole archive and describe its regular members; a repeated name keeps its last entry.
+def verify(archive: bytes, kind: str) -> dict[str, int]:
+    """Read a whole archive and give its regular members' sizes; a repeated name keeps its last.
 
     Raises one of `ARCHIVE_FAULTS` if it is cut short, of another kind or fails a checksum.
     """
-    members = {}
-    for entry_no, (name, stream) in enumerate(_entries(archive, kind, only)):
-        digest, byte_count = hashlib.sha256(), 0
+    sizes = {}
+    for name, stream in _entries(archive, kind):
+        sizes[name] = 0
         while chunk := stream.read(_READ_BYTES):
-            digest.update(chunk)
-            byte_count += len(chunk)
-        members[name] = Member(entry_no, byte_count, digest.hexdigest())
-    return members
+            sizes[name] += len(chunk)
+    return sizes
 
 
 def blocks(
     archive: bytes, kind: str, only: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Block]:
     """Cut all members, or `only` the one named, into blocks. An empty member gives one block."""
-    members = verify(archive, kind, only)
-    for entry_no, (name, stream) in enumerate(_entries(archive, kind, only)):
-        if members[name].entry_no == entry_no:
-            yield from _cut(name, members[name], stream, block_bytes)
+    last_entry = {name: number for number, (name, _) in enumerate(_entries(archive, kind))}
+    for number, (name, stream) in enumerate(_entries(archive, kind)):
+        if last_entry[name] == number and only in (None, name):
+            yield from _cut(name, stream, block_bytes)
 
 
-def _cut(name: str, member: Member, stream: IO[bytes], block_bytes: int) -> Iterator[Block]:
-    line_no, header = 1, None
-    content = stream.read(block_bytes) + stream.readline()
+def _cut(name: str, stream: IO[bytes], block_bytes: int) -> Iterator[Block]:
+    digest, byte_count, line_no, header = hashlib.sha256(), 0, 1, None
+    following = stream.read(block_bytes) + stream.readline()
     while True:
+        content, following = following, stream.read(block_bytes) + stream.readline()
+        digest.update(content)
+        byte_count += len(content)
         holds_header = False
         if header is None:
             text = content.removeprefix(codecs.BOM_UTF8) if line_no == 1 else content
             header = _FIRST_FILLED_LINE.match(text)[1].decode(errors="replace") or None
             holds_header = header is not None
-        yield Block(name, member.byte_count, member.sha256, line_no, header, holds_header, content)
-        line_no += content.count(b"\n")
-        content = stream.read(block_bytes) + stream.readline()
-        if not content:
+        block = Block(name, line_no, header, holds_header, content)
+        if not following:
+            yield block._replace(byte_count=byte_count, sha256=digest.hexdigest())
             return
+        yield block
+        line_no += content.count(b"\n")
 
 
-def _entries(archive: bytes, kind: str, only: str | None) -> Iterator[tuple[str, IO[bytes]]]:
+def _entries(archive: bytes, kind: str) -> Iterator[tuple[str, IO[bytes]]]:
     packed = io.BytesIO(archive)
     if kind == "zip":
-        entries = _zip_entries(packed)
-    else:
-        entries = _tar_entries(gzip.GzipFile(fileobj=packed) if kind == "tar.gz" else packed)
-    return ((name, stream) for name, stream in entries if only in (None, name))
+        return _zip_entries(packed)
+    return _tar_entries(gzip.GzipFile(fileobj=packed) if kind == "tar.gz" else packed)
 
 
 def _zip_entries(packed: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:

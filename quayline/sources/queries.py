@@ -1,4 +1,7 @@
-"""Pages, archives and year folders as queries over a data folder."""
+"""Pages, archives and year folders as queries over a data folder.
+
+What a query leaves out is stored below `output_dir`, or in scratch space if none is given.
+"""
 
 import logging
 
@@ -6,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline import schemas
-from quayline.functions.paths import is_subject_file
 from quayline.sinks.stored_table import publish
 from quayline.sources import archives, pages
 from quayline.sources.tables import Tables
 from quayline.sources.text_files import FileTable
 from quayline.sources.year_folders import YearFolders, discover_years
-from quayline.storage import materialize, scratch_folder
+from quayline.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,51 +22,87 @@ _REMARK = schemas.Field("observacao", "Observação")
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the archive link for each of the first two years on every saved page."""
+    """Find the archive link for each of the first two years on every saved page.
+
+    This is the list of what a run should download. A year's link is the page's first with the
+    publisher's download label and an address ending in `txt/<year>.zip`, given as written.
+    """
     return pages.manifest(Tables(spark, data_dir).pages)
 
 
 def page_year_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the years that each saved page offers, marking those that a run would fetch."""
+    """List the years that each saved page offers, marking those that a run would fetch.
+
+    They are the entries of the page's last drop-down menu, in page order. Prompts and repeats are
+    kept, because they use up one of the two places and so explain a year that was never fetched.
+    """
     return pages.year_options(Tables(spark, data_dir).pages)
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every link on the saved pages, with the year of those that lead to an archive."""
+    """List every link on the saved pages, with the year of those that lead to an archive.
+
+    Links are numbered in document order, and those inside comments are left out. Use it to see what
+    a site changed when `archive_manifest` stops finding its archives.
+    """
     return pages.links(Tables(spark, data_dir).pages)
 
 
-def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every sound archive into numbered lines; the others are reported and skipped."""
+def archive_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Expand every sound archive into numbered lines; the others are reported and skipped.
+
+    Superseded downloads, headers and empty lines are included, so any delivered value can be traced
+    to its archive, member and line.
+    """
     downloads = Tables(spark, data_dir).downloads
     inspected = materialize(archives.inspect(downloads))
-    _report_rejects(inspected.where(~archives.is_good()), "downloads")
+    _report_rejects(inspected.where(~archives.is_good()), "downloads", output_dir)
     return archives.numbered_lines(archives.unpack(downloads, inspected.where(archives.is_good())))
 
 
 def year_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each root's year folders and choose the newest three that hold data."""
+    """List each root's year folders and choose the newest three that hold data.
+
+    It previews what the transform stage would read, with each folder's files and bytes. A folder
+    with only stray files is listed but never chosen.
+    """
     return discover_years(_landing_files(spark, data_dir))
 
 
 def subject_scan_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stoppages of all roots and years, with columns aligned by header."""
+    """Read the stoppages of all roots and years, with columns aligned by header.
+
+    Neither fact reads this subject. `YearFolders` reads any of the twelve in the same way, for any
+    choice of years, and fails with the subject's name if none of them has it.
+    """
     return YearFolders(_landing_files(spark, data_dir)).read("TemposAtracacaoParalisacao")
 
 
-def union_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the container-content files by position; those of another width are reported."""
+def union_by_position(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stack the container-content files by position; those of another width are reported.
+
+    This suits a source that renames its columns but keeps their order. Headers are ignored, so the
+    values of a reordered file land under other names.
+    """
     layout = schemas.as_text(schemas.CONTENTS)
-    files = _subject_files(spark, data_dir, "Carga_Conteinerizada")
+    files = _landing_files(spark, data_dir).of_subjects(["Carga_Conteinerizada"])
     widths = files.headers().select("file_path", F.array_size("header").alias("column_count"))
-    _report_rejects(widths.where(F.col("column_count") != len(layout)), "files")
+    _report_rejects(widths.where(F.col("column_count") != len(layout)), "files", output_dir)
     return files.by_position(layout)
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the cargo files by header; returns the declared columns and the optional remark."""
+    """Stack the cargo files by header; returns the declared columns and the optional remark.
+
+    This suits a source that adds or reorders columns. A column is null in the rows of files that
+    lack it, and all values stay text, as written.
+    """
     returned = (*schemas.as_text(schemas.CARGO), _REMARK)
-    files = _subject_files(spark, data_dir, "Carga")
+    files = _landing_files(spark, data_dir).of_subjects(["Carga"])
     return files.by_name(files.full_layout(returned)).select(schemas.names(returned))
 
 
@@ -72,12 +110,8 @@ def _landing_files(spark: SparkSession, data_dir: str) -> FileTable:
     return FileTable(Tables(spark, data_dir).landing_files)
 
 
-def _subject_files(spark: SparkSession, data_dir: str, subject: str) -> FileTable:
-    return _landing_files(spark, data_dir).where(is_subject_file("file_path", [subject]))
-
-
-def _report_rejects(rejects: DataFrame, what: str) -> None:
+def _report_rejects(rejects: DataFrame, what: str, output_dir: str | None) -> None:
     """Store what a query leaves out, and log how much that is and where to look."""
-    folder = scratch_folder(rejects.sparkSession, f"rejected-{what}")
+    folder = output_folder(rejects.sparkSession, output_dir, f"rejected-{what}")
     if count := publish(rejects, folder).count():
         log.warning("left out %d %s; details in %s", count, what, folder)

@@ -21,7 +21,9 @@ TABLE_SCHEMAS = {
     "paralisacao": _received(schemas.STOPPAGES),
     "carga": _received(schemas.CARGO),
     "carga_conteinerizada": _received(schemas.CONTENTS),
-    "download_pages": "page_id bigint, site string, url string, saved_at timestamp_ntz, html string",
+    "download_pages": (
+        "page_id bigint, site string, url string, saved_at timestamp_ntz, html string"
+    ),
     "archive_downloads": (
         "download_id bigint, site string, ano_pasta int, url string, fetched_at timestamp_ntz, "
         "http_status int, file_bytes binary"
@@ -39,12 +41,12 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+        self.spark = spark
         self._data_dir = data_dir
 
     def read(self, table: str) -> DataFrame:
         path = literal_path(f"{self._data_dir}/{table}.parquet")
-        return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
     @cached_property
     def calls(self) -> DataFrame:

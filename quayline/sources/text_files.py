@@ -2,7 +2,8 @@
 
 One multi-file CSV scan applies a single header to all files and silently mixes up reordered
 columns. These readers carry each file's header to its lines instead, so any number of layouts is
-read in one scan.
+read in one scan. The files may be held whole in a table (`FileTable`), as the blocks of unpacked
+archives (`BlockTable`) or in a folder (`folders.Folder`).
 """
 
 from abc import ABC, abstractmethod
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quayline.errors import QuaylineError
 from quayline.functions import delimited
-from quayline.operators.cleaning import parse_columns
-from quayline.schemas import Layout, fields_for
+from quayline.functions.paths import is_subject_file
+from quayline.operators.cleaning import parse_columns, with_parsed
+from quayline.schemas import SUBJECTS, Layout, fields_for
 
 MAX_COLUMNS = 2_000
 _PIECE_CHARACTERS = 256 * 1024
@@ -38,7 +40,15 @@ class TextFiles(ABC):
 
     @abstractmethod
     def headers(self) -> DataFrame:
-        """One row per file: `file_path`, `header` (null if it is empty) and `valid_encoding`."""
+        """One row per file that is not empty: `file_path` and the names in its `header`."""
+
+    @abstractmethod
+    def shapes(self) -> DataFrame:
+        """One row per file, with what is needed to judge it.
+
+        The columns are `file_path`, `header` (null if the file is empty), `valid_encoding`,
+        `data_rows`, and how many of those are `short_rows` and `long_rows` for the header.
+        """
 
     @abstractmethod
     def records(self, **per_file: Column) -> DataFrame:
@@ -47,19 +57,9 @@ class TextFiles(ABC):
         Those are expressions over `file_path` and `header`, which are not evaluated for each row.
         """
 
-    def shapes(self) -> DataFrame:
-        """`headers` with each file's `data_rows`, and its `short_rows` and `long_rows` of those."""
-        counts = (
-            self.records(width=F.size("header"))
-            .select("file_path", (F.size("fields") - F.col("width")).alias("excess"))
-            .groupBy("file_path")
-            .agg(
-                F.count("*").alias("data_rows"),
-                F.count_if(F.col("excess") < 0).alias("short_rows"),
-                F.count_if(F.col("excess") > 0).alias("long_rows"),
-            )
-        )
-        return self.headers().join(counts, "file_path", "left").fillna(0)
+    def of_subjects(self, subjects: Sequence[str] = SUBJECTS) -> Self:
+        """The files that lie exactly where a year's file of one of these subjects belongs."""
+        return self.where(is_subject_file("file_path", subjects))
 
     def by_name(self, layout: Layout, **per_file: Column) -> DataFrame:
         """All rows stacked by header, in any case and order; absent columns are null.
@@ -67,7 +67,7 @@ class TextFiles(ABC):
         The result has the columns named in `per_file`, as for `records`, and then the layout's.
         """
         wanted = delimited.header_positions("header", [field.header for field in layout])
-        positions = [f"positions[{index}]" for index in range(len(layout))]
+        positions = [f"get(positions, {index})" for index in range(len(layout))]
         return _pick(self.records(positions=wanted, **per_file), layout, positions, list(per_file))
 
     def by_position(self, layout: Layout) -> DataFrame:
@@ -107,6 +107,22 @@ class _FilesInRows(TextFiles):
     def only(self, paths: DataFrame) -> Self:
         return type(self)(self._rows.join(paths.select("file_path"), "file_path", "left_semi"))
 
+    def shapes(self) -> DataFrame:
+        pieces = self._pieces().select(
+            "file_path",
+            "header_line",
+            "valid_encoding",
+            _width("header_line").alias("width"),
+            F.transform(delimited.filled_lines("body"), _width).alias("widths"),
+        )
+        return pieces.groupBy("file_path").agg(
+            delimited.split_fields(F.max("header_line")).alias("header"),
+            F.bool_and("valid_encoding").alias("valid_encoding"),
+            F.expr("sum(size(widths)) AS data_rows"),
+            F.expr("sum(size(filter(widths, fields -> fields < width))) AS short_rows"),
+            F.expr("sum(size(filter(widths, fields -> fields > width))) AS long_rows"),
+        )
+
     def records(self, **per_file: Column) -> DataFrame:
         # Lines are split before they are exploded. Afterwards, Spark would split a line again for
         # every mention of one of its fields in a filter.
@@ -120,7 +136,10 @@ class _FilesInRows(TextFiles):
 
     @abstractmethod
     def _pieces(self) -> DataFrame:
-        """`file_path`, `header_line` and a `body` of whole data lines, spread evenly over tasks."""
+        """Each file as one or more small rows, spread evenly over tasks.
+
+        The columns are `file_path`, `header_line`, `valid_encoding` and a `body` of data lines.
+        """
 
 
 class FileTable(_FilesInRows):
@@ -130,20 +149,18 @@ class FileTable(_FilesInRows):
         return self._rows.selectExpr("file_path", "bigint(length(file_bytes)) AS byte_count")
 
     def headers(self) -> DataFrame:
-        described = self._rows.select(
-            "file_path",
-            delimited.header_line(delimited.decode("file_bytes")).alias("header"),
-            F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("valid_encoding"),
-        )
-        return described.withColumn("header", delimited.split_fields("header"))
+        header_line = delimited.header_line(delimited.decode("file_bytes"))
+        found = with_parsed(self._rows, header_line=header_line)
+        return _split_headers(found.where(F.col("header_line").isNotNull()))
 
     def _pieces(self) -> DataFrame:
         # A large file is cut up and dealt out, so that many tasks share the parsing of its lines.
         return (
-            self._rows.select("file_path", delimited.decode("file_bytes").alias("text"))
+            self._rows.withColumn("text", delimited.decode("file_bytes"))
             .select(
                 "file_path",
                 delimited.header_line("text").alias("header_line"),
+                delimited.is_utf8("file_bytes").alias("valid_encoding"),
                 delimited.after_header("text").alias("body"),
             )
             .withColumn("body", F.explode(delimited.cut_at_lines("body", _PIECE_CHARACTERS)))
@@ -152,25 +169,34 @@ class FileTable(_FilesInRows):
 
 
 class BlockTable(_FilesInRows):
-    """Files held as small blocks, as `archives.unpack` returns them, with a `file_path` added."""
+    """Files held as small blocks, as `archives.unpack` returns them."""
+
+    def of_subjects(self, subjects: Sequence[str] = SUBJECTS) -> Self:
+        # Stored blocks are partitioned by subject, so those of the others are not even opened.
+        return super().of_subjects(subjects).where(F.col("subject_name").isin(*subjects))
 
     def listing(self) -> DataFrame:
-        return self._rows.where(F.col("first_line_no") == 1).select("file_path", "byte_count")
+        return self._rows.where(F.col("byte_count").isNotNull()).select("file_path", "byte_count")
 
     def headers(self) -> DataFrame:
-        described = self._rows.groupBy("file_path").agg(
-            F.max("header_line").alias("header"),
-            F.bool_and(F.is_valid_utf8(F.col("content").cast("string"))).alias("valid_encoding"),
-        )
-        return described.withColumn("header", delimited.split_fields("header"))
+        return _split_headers(self._rows.where(F.col("holds_header")))
 
     def _pieces(self) -> DataFrame:
-        body = F.when(F.col("holds_header"), delimited.after_header("text")).otherwise(F.col("text"))
-        return (
-            self._rows.where(F.col("header_line").isNotNull())
-            .withColumn("text", delimited.decode("content"))
-            .withColumn("body", body)
+        body = (
+            F.when(F.col("header_line").isNull(), "")
+            .when(F.col("holds_header"), delimited.after_header("text"))
+            .otherwise(F.col("text"))
         )
+        decoded = self._rows.withColumn("text", delimited.decode("content"))
+        return decoded.withColumns({"valid_encoding": delimited.is_utf8("content"), "body": body})
+
+
+def _width(line: Column | str) -> Column:
+    return F.array_size(delimited.split_fields(line))
+
+
+def _split_headers(files: DataFrame) -> DataFrame:
+    return files.select("file_path", delimited.split_fields("header_line").alias("header"))
 
 
 def _pick(

@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.errors import QuaylineError
 
+# A row group is the least that a task can read. Small ones let many tasks share a file that one
+# task had to write, such as the content of one huge archive.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 class FileSystem:
     """The few file operations that jobs need, on whichever Hadoop file system holds a folder."""
@@ -66,6 +71,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/quayline/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job puts one of its outputs: below `output_dir`, or in scratch space without one."""
+    return f"{output_dir.rstrip('/')}/{name}" if output_dir else scratch_folder(spark, name)
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a folder that does not exist yet."""
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(list(partition_by)).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and return a scan of them.
 
@@ -74,7 +90,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 

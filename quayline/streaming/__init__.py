@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
-Each job takes streaming DataFrames and a place for its results, and returns a `DataStreamWriter`.
-The caller adds a `checkpointLocation` and a trigger, and starts it. Results are stored under the
-micro-batch's number, so a job that is stopped and restarted neither loses nor doubles rows. A
-checkpoint and its results therefore belong together: to start afresh, take new folders for both.
+`calls`, `cargo`, `call_join` and `deliveries` turn streaming DataFrames into writers. `jobs` wires
+those to an inbox and an output folder and starts them, and `replay` backfills them from tables.
+
+Results are stored under the micro-batch's number, so a job that is stopped and restarted neither
+loses nor doubles rows. A checkpoint and its results therefore belong together in one folder.
 """

@@ -1,31 +1,40 @@
-"""Calls joined with their durations while both are still arriving."""
+"""Calls joined with their durations while both are still arriving.
+
+Adaptive execution does not apply to a join with state, so hot ids are salted. The rows of an id
+that is hot in one feed are dealt out over many salts, and its rows in the other feed are copied to
+each. Every pair thus meets exactly once, also if the id is hot in both feeds.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.functions.values import parse_time
-from quayline.schemas import CALL_HOURS, names
+from quayline.operators.joins import hot_keys, salt
+from quayline.schemas import CALL_HOURS, DURATIONS, names
 from quayline.sinks.stored_table import StoredTable
 from quayline.storage import materialize
 from quayline.streaming.sink import into_table
 
 MATCH_DAYS = 30
-_LANES = 8
-_BUSY_SHARE = 0.01
-_BUSY_ROWS = 10_000
+_SALTS = 64
+_HOT_ROWS = 10_000
+
+
+class HotIds(NamedTuple):
+    """The ids that are salted in each feed. They must stay the same for as long as a checkpoint."""
+
+    calls: Sequence[int] = ()
+    durations: Sequence[int] = ()
 
 
-def busy_ids(*histories: DataFrame) -> list[int]:
-    """The call ids with a large share of some table's rows; at most a hundred per table."""
-    found = set()
-    for rows in histories:
-        limit = F.greatest(rows.agg(F.count("*") * _BUSY_SHARE).scalar(), F.lit(_BUSY_ROWS))
-        counts = rows.select("id_atracacao").dropna().groupBy("id_atracacao").count()
-        found.update(row.id_atracacao for row in counts.where(F.col("count") > limit).collect())
-    return sorted(found)
+def find_hot_ids(calls: DataFrame, durations: DataFrame) -> HotIds:
+    """The ids with very many rows in the history of each feed."""
+    found = (hot_keys(rows, "id_atracacao", _HOT_ROWS) for rows in (calls, durations))
+    return HotIds(*map(sorted, found))
 
 
 def join_durations(
@@ -36,25 +45,27 @@ def join_durations(
     *,
     match_days: int = MATCH_DAYS,
     disorder: str = "1 day",
-    busy: Sequence[int] = (),
+    hot: HotIds = HotIds(),
 ) -> DataStreamWriter:
     """Append each call with every duration row received within `match_days` of it, or with none.
 
     Rows are forgotten once both streams have moved past their last chance of a match, and only then
     does an unmatched call come out. `heartbeats`, a stream with just `recebido_em`, moves time on
     while the feeds are quiet. Each feed must be in `recebido_em` order to within `disorder`.
-
-    The state of the ids in `busy` is spread over a grid of lanes: a call takes one row of the grid
-    and a duration one column, so each pair meets exactly once. Keep the list fixed for a checkpoint.
     """
-    left = _side(calls, heartbeats, busy, disorder, "lane_row", "lane_column").alias("c")
-    right = _side(durations, heartbeats, busy, disorder, "lane_column", "lane_row").alias("d")
+    calls = calls.select("id_atracacao", "cdtup", "data_inicio_operacao", "recebido_em")
+    calls = _copied(_dealt(calls, "call_salt", hot.calls), "duration_salt", hot.durations)
+    durations = durations.select(*names(DURATIONS), "recebido_em")
+    durations = _copied(_dealt(durations, "duration_salt", hot.durations), "call_salt", hot.calls)
+    left = _watermarked(calls, heartbeats, disorder).alias("c")
+    right = _watermarked(durations, heartbeats, disorder).alias("d")
+
     window = f"INTERVAL {match_days + 1} DAYS"
     # The looser bound on the clocks tells Spark when to forget. It follows the session's daylight
     # saving, so the exact bound is on the zone-free times.
     matches = F.expr(
         f"""c.id_atracacao = d.id_atracacao
-        AND c.lane_row = d.lane_row AND c.lane_column = d.lane_column
+        AND c.call_salt = d.call_salt AND c.duration_salt = d.duration_salt
         AND d.clock >= c.clock - {window} AND d.clock <= c.clock + {window}
         AND abs(d.recebido_em - c.recebido_em) <= INTERVAL {match_days} DAYS"""
     )
@@ -65,52 +76,54 @@ def join_durations(
         F.col("c.recebido_em").alias("call_received"),
         F.col("d.recebido_em").alias("durations_received"),
         *names(CALL_HOURS),
-        "c.lane_column",
+        "c.duration_salt",
     )
-    return into_table(joined, table, "append", finish=lambda batch: _merge_lanes(batch, busy))
+    return into_table(joined, table, "append", lambda batch: _unsalted(batch, hot.durations))
+
 
+def _dealt(rows: DataFrame, name: str, hot_ids: Sequence[int]) -> DataFrame:
+    # Rows without an id match nothing, so they are spread as well, with no need for copies.
+    spread = F.col("id_atracacao").isNull() | _is_one_of(hot_ids)
+    return rows.withColumn(name, salt(rows, F.when(spread, _SALTS).otherwise(1)))
 
-def _merge_lanes(joined: DataFrame, busy: Sequence[int]) -> DataFrame:
-    """Let a busy call come out unmatched only if it did so in all its lanes, and then just once.
+
+def _copied(rows: DataFrame, name: str, hot_ids: Sequence[int]) -> DataFrame:
+    last_salt = F.when(_is_one_of(hot_ids), _SALTS - 1).otherwise(0)
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def _unsalted(joined: DataFrame, copied_ids: Sequence[int]) -> DataFrame:
+    """Let a copied call come out unmatched only if all its copies did, and then just once.
 
     The copies of a call have the same clock, so they are released in the same batch.
     """
-    if not busy:
-        return joined.drop("lane_column")
+    if not copied_ids:
+        return joined.drop("duration_salt")
     joined = materialize(joined)
     call = ["id_atracacao", "call_received"]
-    is_miss = F.col("id_atracacao").isin(list(busy)) & F.col("durations_received").isNull()
+    is_miss = _is_one_of(copied_ids) & F.col("durations_received").isNull()
     misses = joined.where(is_miss)
-    lanes_missed = misses.groupBy(call).agg(F.count_distinct("lane_column").alias("lanes"))
-    unmatched = misses.where("lane_column = 0").join(
-        lanes_missed.where(F.col("lanes") == _LANES), call, "left_semi"
+    missed_salts = misses.groupBy(call).agg(F.count_distinct("duration_salt").alias("salts"))
+    unmatched = misses.where("duration_salt = 0").join(
+        missed_salts.where(F.col("salts") == _SALTS), call, "left_semi"
     )
-    return joined.where(~is_miss.eqNullSafe(True)).unionByName(unmatched).drop("lane_column")
+    return joined.where(~is_miss.eqNullSafe(True)).unionByName(unmatched).drop("duration_salt")
 
 
-def _side(
-    rows: DataFrame,
-    heartbeats: DataFrame,
-    busy: Sequence[int],
-    disorder: str,
-    chosen_lane: str,
-    every_lane: str,
-) -> DataFrame:
-    is_busy = F.col("id_atracacao").isin(list(busy))
-    # Rows without an id match nothing, so any lane will do to keep them from sharing a partition.
-    spread = F.when(F.col("id_atracacao").isNull(), 2**20).when(is_busy, _LANES).otherwise(1)
-    laned = rows.withColumn(chosen_lane, F.floor(F.rand(0) * spread).cast("int")).withColumn(
-        every_lane, F.explode(F.sequence(F.lit(0), F.when(is_busy, _LANES - 1).otherwise(0)))
-    )
+def _watermarked(rows: DataFrame, heartbeats: DataFrame, disorder: str) -> DataFrame:
     # The watermark has to see the heartbeats, but Spark pushes filters below it. So they get join
     # keys that are not null, and the filter that removes them names the clock, which pins it.
-    beats = heartbeats.withColumns(dict.fromkeys(["id_atracacao", chosen_lane, every_lane], F.lit(-1)))
-    clocked = laned.unionByName(beats, allowMissingColumns=True).withColumn("clock", _clock())
-    is_row = F.when(F.col(chosen_lane) >= 0, F.col("clock")).isNotNull()
-    return clocked.withWatermark("clock", disorder).where(is_row)
+    keys = dict.fromkeys(["id_atracacao", "call_salt", "duration_salt"], F.lit(-1))
+    with_beats = rows.unionByName(heartbeats.withColumns(keys), allowMissingColumns=True)
+    is_row = F.when(F.col("call_salt") >= 0, F.col("clock")).isNotNull()
+    return with_beats.withColumn("clock", _clock()).withWatermark("clock", disorder).where(is_row)
 
 
 def _clock() -> Column:
     """`recebido_em` as an event time. It counts from year 1, as Spark drops those before 1970."""
     elapsed = F.col("recebido_em") - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
     return F.timestamp_seconds(elapsed.cast("bigint"))
+
+
+def _is_one_of(ids: Sequence[int]) -> Column:
+    return F.col("id_atracacao").isin(list(ids))

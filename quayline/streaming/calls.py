@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.functions.values import parse_time
+from quayline.operators.cleaning import with_parsed
 from quayline.sinks.stored_table import StoredTable
 from quayline.streaming.sink import into_table
 
@@ -73,22 +74,23 @@ def bunches(days: DataFrame) -> DataFrame:
 
 def track_berths(calls: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep the latest call at each berth; a late report of an older call does not displace it."""
-    report = F.struct(
-        "berthed_at", "recebido_em", "id_atracacao", parse_time("data_desatracacao").alias("left_at")
-    )
+    left_at = parse_time("data_desatracacao").alias("left_at")
+    report = F.struct("berthed_at", "recebido_em", "id_atracacao", left_at)
     status = (
-        calls.withColumn("berthed_at", parse_time("data_atracacao"))
+        with_parsed(calls, berthed_at=parse_time("data_atracacao"))
         .dropna(subset=["id_berco", "id_atracacao", "berthed_at"])
         .groupBy("id_berco")
         .agg(F.max(report).alias("latest"), F.count("*").alias("rows_seen"))
-        .select("id_berco", "latest.id_atracacao", "latest.berthed_at", "latest.left_at", "rows_seen")
+        .select(
+            "id_berco", "latest.id_atracacao", "latest.berthed_at", "latest.left_at", "rows_seen"
+        )
     )
     return into_table(status, table, "update")
 
 
 def _arrivals(calls: DataFrame) -> DataFrame:
     return (
-        calls.withColumn("arrived_at", parse_time("data_chegada"))
+        with_parsed(calls, arrived_at=parse_time("data_chegada"))
         .dropna(subset=["cdtup", "arrived_at"])
         .withColumn("arrival_day", F.col("arrived_at").cast("date"))
     )

@@ -21,10 +21,10 @@ def port_window_table(spark: SparkSession, folder: str) -> StoredTable:
 def first_copies(cargo: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Append each distinct record once, with when it was `first_received`.
 
-    A resend may come at any time, so the state keeps every record; use the RocksDB state store for
-    a large feed. `dropDuplicates` would keep an arbitrary copy from a batch and shuffle all the
-    others. An aggregation merges copies before the shuffle, and a record is new when the batch that
-    first saw it, known by its timestamp, is the current one.
+    A resend may come at any time, so the state keeps every record. `dropDuplicates` would keep an
+    arbitrary copy from a batch and shuffle all the others. An aggregation merges copies before the
+    shuffle, and a record is new when the batch that first saw it, known by its timestamp, is the
+    current one.
     """
     records = (
         cargo.withColumn("batch_time", F.current_timestamp())

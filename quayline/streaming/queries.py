@@ -1,102 +1,130 @@
-"""The streaming jobs as queries: each replays whole tables and returns the final stored result."""
+"""The streaming jobs as queries over a data folder.
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
+Each one replays whole tables through its job in several batches, restarting it in between, and
+returns the final stored result. The job's tables and checkpoint go below `output_dir`, which should
+be a new folder, or to scratch space if none is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.functions.times import to_seconds
-from quayline.plans.dimensions import call_ports
-from quayline.plans.ingest import RawStore
-from quayline.plans.load import PORT_CALL_TABLE
-from quayline.sinks.stored_table import StoredTable
-from quayline.sinks.warehouse import ParquetWarehouse
 from quayline.sources.tables import Tables
-from quayline.storage import materialize, scratch_folder
-from quayline.streaming import call_join, calls, cargo, deliveries
+from quayline.storage import output_folder
+from quayline.streaming import jobs
 from quayline.streaming.replay import replay
 
 
-def stream_archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh raw year folders as downloads arrive; returns the delivery standing for each year."""
-    downloads = Tables(spark, data_dir).downloads
-    store = RawStore(spark, scratch_folder(spark, "raw"))
-    replay(partial(deliveries.refresh_years, store=store), downloads, order=F.col("download_id"))
-    return store.years.standing().select(
-        "site", "ano_pasta", "download_id", "fetched_at", "member_count", "unpacked_bytes"
-    )
+def stream_archive_refresh(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh raw year folders as downloads arrive.
 
+    Downloads may come in any order: a failed one, or one older than what is stored, changes
+    nothing. Returns the delivery that stands for each site and year, with its size.
+    """
+    feeds = {"archive_downloads": Tables(spark, data_dir).downloads}
+    folder = output_folder(spark, output_dir, "archive_refresh")
+    return replay(jobs.archive_refresh, feeds, folder, order=F.col("download_id"))
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load curated port-call files as they appear, each once, leaving out unreadable ones."""
-    warehouse = ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
-    table = replace(PORT_CALL_TABLE, max_lengths={})
-    verdicts = StoredTable(spark, scratch_folder(spark, "file-verdicts"))
-    replay(
-        lambda files: deliveries.load_parts(files, "atracacao", warehouse, table, verdicts),
-        Tables(spark, data_dir).curated_files,
-        order=to_seconds("modified_at"),
-    )
-    return warehouse.read(table)
+
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load curated port-call files as they appear, each exactly once.
+
+    Files are judged and cleaned as in the batch load, but appended, so new calls are available
+    without waiting for a full reload. Returns the loaded table.
+    """
+    feeds = {"curated_files": Tables(spark, data_dir).curated_files}
+    folder = output_folder(spark, output_dir, "warehouse_load")
+    return replay(jobs.warehouse_load, feeds, folder, order=to_seconds("modified_at"))
 
 
-def stream_port_call_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join calls with their durations as both arrive, giving up on a match after thirty days."""
+def stream_port_call_join(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Join calls with their durations as both arrive, giving up on a match after thirty days.
+
+    Either report may come first. A call that finds no durations in time comes out with nulls, and
+    rows that can no longer match are forgotten, which bounds the state.
+    """
     tables = Tables(spark, data_dir)
-    table = StoredTable(spark, scratch_folder(spark, "joined-calls"))
-    busy = call_join.busy_ids(tables.calls, tables.durations)
+    calls = tables.calls.select("id_atracacao", "cdtup", "data_inicio_operacao", "recebido_em")
     # A last heartbeat says that the feeds have ended, which releases the calls still waiting.
-    end_of_feeds = spark.sql("SELECT make_timestamp_ntz(10001, 1, 1, 0, 0, 0) AS recebido_em")
-    replay(
-        partial(call_join.join_durations, table=table, busy=busy),
-        tables.calls.select("id_atracacao", "cdtup", "data_inicio_operacao", "recebido_em"),
-        tables.durations.drop("ano_pasta"),
-        end_of_feeds,
-        order=to_seconds("recebido_em"),
-    )
-    return table.read()
+    end = spark.sql("SELECT make_timestamp_ntz(10001, 1, 1, 0, 0, 0) AS recebido_em")
+    feeds = {"atracacao": calls, "tempos_atracacao": tables.durations, jobs.HEARTBEATS: end}
+    return _as_received(jobs.port_call_join, tables, output_dir, **feeds)
 
 
-def stream_cargo_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on each distinct cargo record once, however often and however late it is resent."""
-    table = StoredTable(spark, scratch_folder(spark, "cargo-records"))
-    return _replayed(cargo.first_copies, Tables(spark, data_dir).cargo.drop("ano_pasta"), table)
+def stream_cargo_dedup(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Pass on each distinct cargo record once, however often and however late it is resent.
+
+    Resends would double tonnages downstream. A revision differs in some value and so is a record of
+    its own. Each record comes with the time at which it was first received.
+    """
+    tables = Tables(spark, data_dir)
+    return _as_received(jobs.cargo_dedup, tables, output_dir, carga=tables.cargo)
 
 
-def stream_port_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each port's reported tonnes in sliding four-week windows."""
+def stream_port_tonnage(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each port's reported tonnes in sliding four-week windows.
+
+    A window starts every Monday and counts cargo by when it was received, so a port whose reports
+    dry up or surge shows within days.
+    """
     tables = Tables(spark, data_dir)
-    job = partial(cargo.total_by_window, ports_of_calls=materialize(call_ports(tables.calls)))
     feed = tables.cargo.select("id_atracacao", "peso_bruto", "recebido_em")
-    return _replayed(job, feed, cargo.port_window_table(spark, scratch_folder(spark, "tonnage")))
+    return _as_received(jobs.port_tonnage, tables, output_dir, carga=feed)
+
 
+def stream_daily_arrivals(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep daily arrival counts per port, with reports over thirty days late counted apart.
 
-def stream_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily arrival counts per port, with reports over thirty days late counted apart."""
-    feed = Tables(spark, data_dir).calls.select("cdtup", "data_chegada", "recebido_em")
-    table = calls.port_day_table(spark, scratch_folder(spark, "arrivals"))
-    return _replayed(calls.count_arrivals, feed, table)
+    No report is dropped for lateness. The two counts show how much of a day's traffic was known
+    while it was still news.
+    """
+    tables = Tables(spark, data_dir)
+    feed = tables.calls.select("cdtup", "data_chegada", "recebido_em")
+    return _as_received(jobs.daily_arrivals, tables, output_dir, atracacao=feed)
 
 
-def stream_arrival_bunches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each port's arrivals into bunches, merging those that a late report connects."""
-    feed = Tables(spark, data_dir).calls.select("cdtup", "data_chegada", "recebido_em")
-    table = calls.port_day_table(spark, scratch_folder(spark, "arrival-days"))
-    return calls.bunches(_replayed(calls.summarise_arrivals, feed, table))
+def stream_arrival_bunches(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Group each port's arrivals into bunches, merging those that a late report connects.
 
+    A bunch ends when no ship arrives for more than 24 hours, so it is a spell in which the port had
+    no quiet day. Returns each bunch's first and last arrival and its number of reports.
+    """
+    tables = Tables(spark, data_dir)
+    feed = tables.calls.select("cdtup", "data_chegada", "recebido_em")
+    return _as_received(jobs.arrival_bunches, tables, output_dir, atracacao=feed)
 
-def stream_berth_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest known call at every berth while reports arrive out of order."""
-    feed = Tables(spark, data_dir).calls.select(
+
+def stream_berth_status(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the latest known call at every berth while reports arrive out of order.
+
+    Latest means by time of berthing, so a late report of an older call does not displace it.
+    Returns one row per berth, with when that ship came and, if known, left.
+    """
+    tables = Tables(spark, data_dir)
+    feed = tables.calls.select(
         "id_berco", "id_atracacao", "data_atracacao", "data_desatracacao", "recebido_em"
     )
-    table = calls.berth_table(spark, scratch_folder(spark, "berth-status"))
-    return _replayed(calls.track_berths, feed, table)
+    return _as_received(jobs.berth_status, tables, output_dir, atracacao=feed)
 
 
-def _replayed(job: Callable[..., DataStreamWriter], feed: DataFrame, table: StoredTable) -> DataFrame:
-    replay(partial(job, table=table), feed, order=to_seconds("recebido_em"))
-    return table.read()
+def _as_received(
+    build: jobs.JobBuilder, history: Tables, output_dir: str | None, **feeds: DataFrame
+) -> DataFrame:
+    folder = output_folder(history.spark, output_dir, build.__name__)
+    return replay(build, feeds, folder, order=to_seconds("recebido_em"), history=history)

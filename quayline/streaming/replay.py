@@ -1,49 +1,59 @@
 """Backfill: feed stored tables through a streaming job in the order in which their rows arrived."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.storage import FileSystem, scratch_folder
+from quayline.sources.tables import Tables
+from quayline.storage import FileSystem, write_parquet
+from quayline.streaming.jobs import Inbox, JobBuilder, start
 
 BATCHES = 3
 
+# A backfill knows its size. Up to this many rows per core, state fits in memory, which is faster.
+_STATE_ROWS_PER_CORE = 500_000
 
-def replay(
-    job: Callable[..., DataStreamWriter], *tables: DataFrame, order: Column, batches: int = BATCHES
-) -> None:
-    """Run a job on one stream per table, in batches of ascending `order`, a whole number.
 
-    The first table is cut into batches of about equal size and the others at the same points. The
-    job is started for each batch and stops after it, so every later batch resumes from the
-    checkpoint, as a scheduled job would.
+def replay(
+    build: JobBuilder,
+    feeds: Mapping[str, DataFrame],
+    folder: str,
+    *,
+    order: Column,
+    history: Tables | None = None,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Run a job in a new folder on all the rows of its feeds, and return its result.
+
+    `feeds` gives the rows by table name. The first is cut along `order`, a whole number, into
+    batches of about equal size, and the others at the same points. Each batch is put in the inbox
+    and the job is started for it, so it resumes from its checkpoint as a scheduled job would.
     """
-    spark = tables[0].sparkSession
-    folder = scratch_folder(spark, "replay")
+    leading = next(iter(feeds.values()))
+    spark = leading.sparkSession
     files = FileSystem(spark, folder)
+    inbox = Inbox(spark, f"{folder}/inbox", history)
+
     shares = [(number + 1) / batches for number in range(batches)]
-    batch_ends = tables[0].select(order.alias("order")).approxQuantile("order", shares, 0.01)
-    cuts = sorted(set(batch_ends[:-1]))
+    quantiles = F.percentile_approx(order, shares, accuracy=100)
+    row_count, batch_ends = leading.agg(F.count("*"), quantiles).first()
+    cuts = sorted(set(batch_ends[:-1])) if row_count else []
     batch_number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-
-    streams = []
-    for index, table in enumerate(tables):
-        staged = table.withColumn("batch", batch_number).write.partitionBy("batch")
-        staged.parquet(f"{folder}/staged/{index}")
-        if batch_ends:
-            files.make_folder(f"{folder}/inbox/{index}")
+    for table, rows in feeds.items():
+        write_parquet(rows.withColumn("batch", batch_number), f"{folder}/due/{table}", ["batch"])
+        if row_count:
+            files.make_folder(inbox.folder_of(table))
         else:
-            # There are no rows. An empty file still starts a batch, in which the job makes its tables.
-            table.limit(0).write.parquet(f"{folder}/inbox/{index}")
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        streams.append(reader.parquet(f"{folder}/inbox/{index}"))
+            # There are no rows. An empty file still starts a batch, which makes the job's tables.
+            write_parquet(rows.where(F.lit(False)), inbox.folder_of(table))
 
-    writer = job(*streams).option("checkpointLocation", f"{folder}/checkpoint")
+    job = build(inbox, folder)
+    if row_count <= _STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        job = job._replace(has_large_state=False)
     for number in range(len(cuts) + 1):
-        for index in range(len(tables)):
-            batch = f"{index}/batch={number}"
-            if files.exists(f"{folder}/staged/{batch}"):
-                files.move(f"{folder}/staged/{batch}", f"{folder}/inbox/{batch}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        for table in feeds:
+            if files.exists(due := f"{folder}/due/{table}/batch={number}"):
+                files.move(due, f"{inbox.folder_of(table)}/batch={number}")
+        start(spark, job, folder).awaitTermination()
+    return job.result()

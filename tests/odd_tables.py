@@ -23,19 +23,23 @@ SKIPPED_HOUR = datetime(2023, 9, 3)
 
 LINE_TEXTS = [
     *[None, "", " ", "São Brás", "são brás", " São Brás ", "a;b", 'say "hi"', '"', "back\\", '\\"'],
-    *["N/A", " N/A", "NULL", "Valor Discrepante", "valor discrepante", FULLWIDTH, SHIP, "#1", "a\rb"],
+    *["N/A", " N/A", "NULL", "Valor Discrepante", "valor discrepante"],
+    *[FULLWIDTH, SHIP, "#1", "a\rb"],
 ]
 TEXTS = [*LINE_TEXTS, "two\nlines", "ends\r\n"]
 NUMBERS = [
     *["1", "2,5", "2,50", "0,016667", "1,016666", "24", "48", "100,125", "007", "30000,000001"] * 3,
-    *[None, "", "0", "-3,5", "1.5", " 1", "1,", "1,1234567", "1\n", "N/A", "Valor Discrepante", "٣"],
+    *[None, "", "0", "-3,5", "1.5", " 1", "1,", "1,1234567", "1\n"],
+    *["N/A", "Valor Discrepante", "٣"],
 ]
 BAD_TIMES = [
     *[None, "", "N/A", "31/02/2023 10:00:00", "5/3/2023 10:00:00", "01/01/2023 24:00:00"],
-    *["01/01/2023 23:59:60", "2023-01-01 10:00:00", " 01/01/2023 10:00:00", "01/01/2023 10:00:00\n"],
+    *["01/01/2023 23:59:60", "2023-01-01 10:00:00"],
+    *[" 01/01/2023 10:00:00", "01/01/2023 10:00:00\n"],
 ]
 CAUSES = [
-    *["Chuva", " chuva", "CHUVA: forte: muito", f"{NBSP}Chuva{NBSP}", "Maré", "MARE\N{COMBINING ACUTE ACCENT}"],
+    *["Chuva", " chuva", "CHUVA: forte: muito", f"{NBSP}Chuva{NBSP}"],
+    *["Maré", "MARE\N{COMBINING ACUTE ACCENT}"],
     *[None, "N/A", "N/A: x", ": só nota", "Valor Discrepante", "Unknown", "\tChuva"],
 ]
 PLACES = [None, "", "A", "B", "C", "a", "1:2", FULLWIDTH, SHIP]
@@ -51,7 +55,13 @@ CHOICES = {
     "tipo_navegacao": [None, "Fluvial", "Costeira"],
     "natureza_carga": [None, "Contêiner", "Granel Seco", "Granel Líquido", "granel seco"],
     "sentido": [None, "", "Embarque"],
-    "acondicionamento": [None, "Solta", "conteinerizada", "Conteinerizada ", *["Conteinerizada"] * 4],
+    "acondicionamento": [
+        None,
+        "Solta",
+        "conteinerizada",
+        "Conteinerizada ",
+        *["Conteinerizada"] * 4,
+    ],
     "sguf": [None, "QA", "QB"],
     "regiao_geografica": [None, "Norte", "norte"],
     "ano_inicio_operacao": [None, "2023", "0999", "23", "2023.0"],
@@ -84,7 +94,9 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
 
 def _moment(pick: random.Random) -> datetime:
     days = pick.choice([0] * 12 + [-3, -30, 28, -365])
-    return SKIPPED_HOUR + timedelta(days=days, hours=pick.choice([-48, -24, -1, 0, 0.5, 1, 24, 25, 49]))
+    return SKIPPED_HOUR + timedelta(
+        days=days, hours=pick.choice([-48, -24, -1, 0, 0.5, 1, 24, 25, 49])
+    )
 
 
 def _value(pick: random.Random, field: schemas.Field, texts: list[str | None]) -> object:
@@ -179,7 +191,10 @@ def _curated_files(pick: random.Random) -> list[dict]:
     files = {
         f"{root}/{dataset}/part-{number}.csv": _text_file(pick, layout, damage=0.03)
         for root in "abc"
-        for dataset, layout in [("atracacao", schemas.PORT_CALL_FACT), ("carga", schemas.CARGO_FACT)]
+        for dataset, layout in [
+            ("atracacao", schemas.PORT_CALL_FACT),
+            ("carga", schemas.CARGO_FACT),
+        ]
         for number in range(4)
     }
     stray = ["a/atracacao/x.CSV", "a/atracacao/x.csv.tmp", "a/atracacao/0/x.csv", "a/x.csv"]
@@ -201,10 +216,26 @@ def _curated_files(pick: random.Random) -> list[dict]:
 def _downloads(pick: random.Random) -> list[dict]:
     packers = {"zip": zip_bytes, "tar": tar_bytes, "tar.gz": lambda m: tar_bytes(m, "w:gz")}
     attempts = []
-    for site, year in [("a", 2021), ("a", 2022), ("a", 2023), ("a", 2024), ("b", 2023), ("b", 2024)]:
+    for site, year in [
+        ("a", 2021),
+        ("a", 2022),
+        ("a", 2023),
+        ("a", 2024),
+        ("b", 2023),
+        ("b", 2024),
+    ]:
         for kind in ["zip", *pick.sample(list(packers), 2)]:
-            notes = [("notes/", b""), ("notes/read.txt", b"old"), ("notes/read.txt", b"a\r\n\n\xffb\r")]
-            members = [*_year_members(pick, year), *notes, ("empty", b""), ("../mark", BOM.encode())]
+            notes = [
+                ("notes/", b""),
+                ("notes/read.txt", b"old"),
+                ("notes/read.txt", b"a\r\n\n\xffb\r"),
+            ]
+            members = [
+                *_year_members(pick, year),
+                *notes,
+                ("empty", b""),
+                ("../mark", BOM.encode()),
+            ]
             attempts.append((site, year, kind, 200, packers[kind](members)))
 
     sound = [("2024Carga.txt", b"IDCarga\n" + b"12345\n" * 200)]
@@ -247,16 +278,52 @@ def _pages() -> list[dict]:
     pages = [
         ("a", None),
         ("a", link("a", 2024)),
-        ("a", "<select><option>2024<option>2023<option>2022</select>" + link("a", 2023) + link("a", 2024)),
-        ("a", "<select>2024, 2024,2022</select>" + link("mirror", 2024) + link("a", 2024) + link("a", 2022)),
-        ("a", "<SELECT title='a>b'><option value=\"1999\">Ano<option>\t2021\r\n</SELECT >" + link("a", "Ano")),
-        ("a", "<select>pt</select><select>2021\n2022</select><!-- <select>1</select> -->" + link("a", 2021)),
-        ("b", f"<select>{NBSP}2024</select><!--{link('x', 2024)}-->" + link("b", 2024, "\n<b>CLIQUE</b> aqui. ")),
-        ("b", "<select>2023</select>" + link("x", 2023, "Clique aqui") + link("b", 2023, "Clique  aqui.")),
+        (
+            "a",
+            "<select><option>2024<option>2023<option>2022</select>"
+            + link("a", 2023)
+            + link("a", 2024),
+        ),
+        (
+            "a",
+            "<select>2024, 2024,2022</select>"
+            + link("mirror", 2024)
+            + link("a", 2024)
+            + link("a", 2022),
+        ),
+        (
+            "a",
+            "<SELECT title='a>b'><option value=\"1999\">Ano<option>\t2021\r\n</SELECT >"
+            + link("a", "Ano"),
+        ),
+        (
+            "a",
+            "<select>pt</select><select>2021\n2022</select><!-- <select>1</select> -->"
+            + link("a", 2021),
+        ),
+        (
+            "b",
+            f"<select>{NBSP}2024</select><!--{link('x', 2024)}-->"
+            + link("b", 2024, "\n<b>CLIQUE</b> aqui. "),
+        ),
+        (
+            "b",
+            "<select>2023</select>"
+            + link("x", 2023, "Clique aqui")
+            + link("b", 2023, "Clique  aqui."),
+        ),
         ("c", "<select>2024</select><a name='x'>Clique aqui.</a>" + link("c", 2024)),
         ("c", "<select>20.4</select><A\nHREF='txt/20.4.zip'>clique aqui.</A>" + link("c", 2024)),
-        ("c", "<a data-href='1'>no</a><abbr href='2'>no</abbr><a href=\"\"></a><a href='it\"s>'>&amp; 1 < 2</a>"),
-        ("c", "<a title=\"href='1'\" href = \"txt/2020.ZIP\" href='3'>Clique aqui.</a><select></select>"),
+        (
+            "c",
+            "<a data-href='1'>no</a><abbr href='2'>no</abbr>"
+            "<a href=\"\"></a><a href='it\"s>'>&amp; 1 < 2</a>",
+        ),
+        (
+            "c",
+            "<a title=\"href='1'\" href = \"txt/2020.ZIP\" href='3'>Clique aqui.</a>"
+            "<select></select>",
+        ),
     ]
     return [
         {"page_id": number, "site": f"{site}.example", "html": html}

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from html.parser import HTMLParser
+from operator import itemgetter
 
 import numpy as np
 
@@ -117,7 +118,9 @@ def _unpacked(download):
     try:
         if url.endswith(".zip"):
             archive = zipfile.ZipFile(io.BytesIO(content))
-            return "good", {e.filename: archive.read(e) for e in archive.infolist() if not e.is_dir()}
+            return "good", {
+                e.filename: archive.read(e) for e in archive.infolist() if not e.is_dir()
+            }
         content = gzip.decompress(content) if url.endswith(".gz") else content
         archive = tarfile.open(fileobj=io.BytesIO(content), mode="r:")
         return "good", {e.name: archive.extractfile(e).read() for e in archive if e.isfile()}
@@ -155,7 +158,9 @@ def _lines(content):
 def _split(content):
     """A file's header and data rows; the header is None if the file is empty."""
     shielded = (line.replace("\r", "\1") for line in _lines(content) if line)
-    rows = [[cell.replace("\1", "\r") for cell in row] for row in csv.reader(shielded, delimiter=";")]
+    rows = [
+        [cell.replace("\1", "\r") for cell in row] for row in csv.reader(shielded, delimiter=";")
+    ]
     return (rows[0], rows[1:]) if rows else (None, [])
 
 
@@ -168,7 +173,9 @@ def _records(content, layout):
 
 
 def _delivered_cargo(download):
-    return _records(download["members"].get(f"{download['ano_pasta']}Carga.txt", b""), schemas.CARGO)
+    return _records(
+        download["members"].get(f"{download['ano_pasta']}Carga.txt", b""), schemas.CARGO
+    )
 
 
 def download_audit(data_dir):
@@ -177,6 +184,15 @@ def download_audit(data_dir):
         yield d["download_id"], d["verdict"], *_sizes(d), d["download_id"] in current
 
 
+def site_delivery_health(data_dir):
+    for site, attempts in _grouped(_downloads(data_dir), lambda d: d["site"]).items():
+        good = [d for d in attempts if d["verdict"] == "good"]
+        tried, delivered = ({d["ano_pasta"] for d in some} for some in (attempts, good))
+        counts = len(attempts), len(attempts) - len(good), len(tried - delivered)
+        last_good = good[-1]["fetched_at"] if good else None
+        yield site, *counts, max(delivered, default=None), attempts[-1]["fetched_at"], last_good
+
+
 def archive_lines(data_dir):
     for download in _good(data_dir):
         for name, content in download["members"].items():
@@ -309,7 +325,8 @@ def archives_to_warehouse(data_dir):
     return _cleaned(_port_calls(_delivered_files(data_dir)))
 
 
-def resume_stopped_run(data_dir):
+def delivered_cargo_fact(data_dir):
+    """The cargo folder that a whole run leaves behind."""
     return _cargo(_delivered_files(data_dir))
 
 
@@ -334,7 +351,8 @@ def year_discovery(data_dir):
     subjects, chosen = Counter(key[:2] for key in _subject_files(files)), _chosen_years(files)
     inside = (path for path in files if re.match("[^/]*/[0-9]{4}/", path))
     for key, paths in _grouped(inside, lambda p: (p.split("/")[0], int(p.split("/")[1]))).items():
-        yield *key, len(paths), sum(len(files[path]) for path in paths), subjects[key], key in chosen
+        byte_count = sum(len(files[path]) for path in paths)
+        yield *key, len(paths), byte_count, subjects[key], key in chosen
 
 
 def subject_file_coverage(data_dir):
@@ -374,7 +392,9 @@ def header_drift(data_dir):
         for earlier, later in itertools.pairwise(keys):
             old, new = lowered[earlier], lowered[later]
             if old != new:
-                added, removed = (";".join(sorted({*a} - {*b})) for a, b in [(new, old), (old, new)])
+                added, removed = (
+                    ";".join(sorted({*a} - {*b})) for a, b in [(new, old), (old, new)]
+                )
                 reordered = [n for n in new if n in old] != [n for n in old if n in new]
                 yield _path(*later), _path(*earlier), added, removed, reordered
 
@@ -429,6 +449,20 @@ def warehouse_load_cargo(data_dir):
     return _loaded(data_dir, "carga", schemas.CARGO_FACT)
 
 
+def column_revisions(data_dir):
+    tables = dict(atracacao=schemas.CALLS, tempos_atracacao=schemas.DURATIONS, carga=schemas.CARGO)
+    for table, layout in tables.items():
+        key, *columns = names(layout)
+        rows = [row for row in table_rows(data_dir, table) if row[key] is not None]
+        rows.sort(key=lambda row: [(row[c] is not None, row[c]) for c in ("recebido_em", *columns)])
+        ends = [(found[0], found[-1]) for found in _grouped(rows, itemgetter(key)).values()]
+        for column in columns:
+            if revised := [(old, new) for old, new in ends if old[column] != new[column]]:
+                nulls = (sum(row[column] is None for row in side) for side in zip(*revised))
+                delay = max(b["recebido_em"].date() - a["recebido_em"].date() for a, b in revised)
+                yield table, column, len(revised), *nulls, delay.days
+
+
 def _legs(data_dir):
     """For every place, the number of movements to each other place."""
     legs = {}

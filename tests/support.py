@@ -49,7 +49,9 @@ def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
 def write_data_folder(folder: Path, **rows_by_table: list[dict]) -> str:
     """A data folder with all the tables, those not named being empty."""
     for table in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(table, rows_by_table.get(table, [])), folder / f"{table}.parquet")
+        pq.write_table(
+            arrow_table(table, rows_by_table.get(table, [])), folder / f"{table}.parquet"
+        )
     return str(folder)
 
 
@@ -88,9 +90,8 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.rand(0) > 2, "failure made up for the test").isNull())
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it was run."""
-    rows.collect()
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as it was finally run."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

@@ -42,14 +42,18 @@ def test_few_distinct_calls_are_counted_exactly(spark, data_dir):
 
 def test_many_distinct_calls_are_estimated_from_bounded_summaries(spark):
     cargo = spark.range(400_000).selectExpr(
-        "'0201' AS cd_mercadoria", "int(2023 + id div 200000) AS ano_pasta", "id % 300000 AS id_atracacao"
+        "'0201' AS cd_mercadoria",
+        "int(2023 + id div 200000) AS ano_pasta",
+        "id % 300000 AS id_atracacao",
     )
 
     def estimated(rows):
         found = estimates.call_estimates(estimates.call_summaries(rows))
         return dict(found.select("ano_pasta", "approx_calls").collect())
 
-    assert estimated(cargo) == pytest.approx({2023: 200_000, 2024: 200_000, None: 300_000}, rel=0.05)
+    assert estimated(cargo) == pytest.approx(
+        {2023: 200_000, 2024: 200_000, None: 300_000}, rel=0.05
+    )
     assert estimated(cargo.union(cargo).repartition(5)) == estimated(cargo)
     assert estimates.call_summaries(cargo).agg(F.max(F.length("sketch"))).first()[0] < 70_000
 
@@ -117,12 +121,17 @@ def test_every_call_with_weighed_cargo_gets_work_hours(spark, data_dir):
 def test_a_stored_model_predicts_the_same_and_never_saw_the_test_year(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
     examples = work_hours.examples(tables.calls, tables.durations, tables.cargo)
-    held_out = examples.where("split_name = 'test'").selectExpr("id_atracacao", "'9999' AS t_operacao")
+    held_out = examples.where("split_name = 'test'").selectExpr(
+        "id_atracacao", "'9999' AS t_operacao"
+    )
     distorted = tables.durations.unionByName(held_out, allowMissingColumns=True)
     work_hours.estimate(tables.calls, distorted, tables.cargo, str(tmp_path))
     again = work_hours.predict(PortModel.load(spark, str(tmp_path)), examples)
     columns = ["id_atracacao", "predicted_hours"]
-    assert_same_rows(again.select(columns), queries.operation_time_model(spark, sample_dir).select(columns).collect())
+    assert_same_rows(
+        again.select(columns),
+        queries.operation_time_model(spark, sample_dir).select(columns).collect(),
+    )
 
 
 def test_long_waits_are_ranked_well_on_the_held_out_year(spark, sample_dir):
@@ -147,7 +156,11 @@ def waiting_calls(spark, *berthings, first_year=2023):
         {"id_atracacao": number, "ano_pasta": first_year + (number > 0), "data_atracacao": berthed}
         for number, berthed in enumerate(berthings)
     )
-    return frame(spark, "atracacao", ({"cdtup": "P", "data_chegada": "01/01/2023 00:00:00"} | row for row in rows))
+    return frame(
+        spark,
+        "atracacao",
+        ({"cdtup": "P", "data_chegada": "01/01/2023 00:00:00"} | row for row in rows),
+    )
 
 
 @pytest.mark.parametrize("berthed", ["01/01/2023 00:00:00", "09/01/2023 00:00:00"])
@@ -164,8 +177,8 @@ def test_models_cope_with_no_or_one_training_row(spark, tmp_path, calls):
 
     durations = frame(spark, "tempos_atracacao", [{"id_atracacao": 0, "t_operacao": "5"}])
     cargo = frame(spark, "carga", [{"id_atracacao": 0, "peso_bruto": "5"}])
-    hours = work_hours.estimate(reports, durations, cargo, f"{tmp_path}/hours").first().predicted_hours
-    assert hours == (None if calls == 1 else pytest.approx(5))
+    hours = work_hours.estimate(reports, durations, cargo, f"{tmp_path}/hours")
+    assert hours.first().predicted_hours == (None if calls == 1 else pytest.approx(5))
 
 
 def weighed(spark, rows):
@@ -193,7 +206,8 @@ def test_segments_explain_most_of_the_difference_between_ports(spark, data_dir):
     _, rows = run_sql(
         data_dir,
         f"""SELECT port, natureza_carga, sum(tonnes) FROM ({WEIGHED})
-        JOIN (SELECT id_atracacao, min(cdtup) AS port FROM atracacao GROUP BY ALL) USING (id_atracacao)
+        JOIN (SELECT id_atracacao, min(cdtup) AS port FROM atracacao GROUP BY ALL)
+        USING (id_atracacao)
         WHERE port IS NOT NULL AND natureza_carga IS NOT NULL GROUP BY ALL""",
     )
     tonnes = pd.DataFrame(rows).pivot(index=0, columns=1, values=2).fillna(0)
@@ -233,7 +247,9 @@ def test_a_call_is_unusual_only_by_the_standards_of_its_own_port(spark):
     scored = unusual_calls.score(spark.createDataFrame(rows, columns))
     assert scored.count() == len(rows)
     assert_same_rows(
-        scored.where("is_unusual").select("id_atracacao", "main_measure", "observed", "port_median"),
+        scored.where("is_unusual").select(
+            "id_atracacao", "main_measure", "observed", "port_median"
+        ),
         [(-1, "wait_hours", 300.0, 2.0), (-2, "tonnes_per_hour", 1.5625, 100.0)],
     )
 
@@ -251,14 +267,18 @@ def test_every_call_with_a_port_is_scored_and_few_are_unusual(spark, data_dir):
 
 def test_undeclared_subjects_get_the_types_that_fit_all_their_values(spark, tmp_path):
     files = {
-        "a/2023/2023TaxaOcupacao.txt": "Posto;Período;Minutos;Taxa;Conferido\n24;2023-01;10;1;FALSE\n",
+        "a/2023/2023TaxaOcupacao.txt": (
+            "Posto;Período;Minutos;Taxa;Conferido\n24;2023-01;10;1;FALSE\n"
+        ),
         "b/2024/2024TaxaOcupacao.txt": "TAXA;Posto;Minutos;Nota\n0.5;007;Valor Discrepante;\n",
         "a/2023/2023Carga_Rio.txt": "Taxa;Quando\nalta;01/02/2023 03:04:05\n",
         "a/2023/2023CargaAreas.txt": "",
     }
     rows = [{"file_path": path, "file_bytes": text.encode()} for path, text in files.items()]
     result = other_subject_facts(spark, write_data_folder(tmp_path, landing_files=rows)).collect()
-    filled = [{key: value for key, value in row.asDict().items() if value is not None} for row in result]
+    filled = [
+        {key: value for key, value in row.asDict().items() if value is not None} for row in result
+    ]
     origin = ["subject_name", "root_name", "ano_pasta"]
     assert {tuple(row.pop(key) for key in origin): row for row in filled} == {
         ("Carga_Rio", "a", 2023): {"taxa": "alta", "quando": datetime(2023, 2, 1, 3, 4, 5)},

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from quayline import schemas
-from quayline.errors import UnfinishedOutputError
+from quayline.errors import QuaylineError, UnfinishedOutputError
 from quayline.operators.cleaning import null_placeholders
 from quayline.plans import facts, transform
 from quayline.sinks.curated import read_curated, write_curated
@@ -70,7 +70,9 @@ def test_calls_join_across_years_and_take_their_period_from_the_start_of_work(po
 def test_cleaning_nulls_exact_placeholders_and_is_idempotent(port_calls):
     cleaned = null_placeholders(port_calls)
     assert_same_rows(
-        cleaned.where("id_atracacao IN (3, 6)").select("porto_atracacao", "t_operacao", "t_estadia"),
+        cleaned.where("id_atracacao IN (3, 6)").select(
+            "porto_atracacao", "t_operacao", "t_estadia"
+        ),
         [("Ilha Azul", None, "valor discrepante"), (None, None, None)],
     )
     assert_same_rows(null_placeholders(cleaned), cleaned.collect())
@@ -155,6 +157,13 @@ def test_an_export_replaces_the_last_and_keeps_every_value(spark, tmp_path):
     assert_same_rows(read_curated(spark, layout, folder), rows)
 
 
+def test_an_export_refuses_a_folder_that_holds_anything_else(port_calls, tmp_path):
+    (tmp_path / "notes.csv").write_text("mine")
+    with pytest.raises(QuaylineError, match="notes.csv"):
+        write_curated(port_calls, schemas.PORT_CALL_FACT, str(tmp_path))
+    assert written_lines(tmp_path) == ["mine"]
+
+
 def test_an_unfinished_export_is_not_read(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("IDCarga\n1\n")
     with pytest.raises(UnfinishedOutputError):

@@ -56,9 +56,15 @@ def test_months(spark):
 
 def test_numbers_have_a_decimal_comma(spark):
     refused = ["1.5", " 1", "1,", ",5", "+1", "1e3", "1,1234567", "1" * 13, "٣", "1\n", "", None]
-    cases = {"-12,5": Decimal("-12.5"), "007": 7, "999999999999,999999": Decimal("9" * 12 + ".999999")}
+    cases = {
+        "-12,5": Decimal("-12.5"),
+        "007": 7,
+        "999999999999,999999": Decimal("9" * 12 + ".999999"),
+    }
     check(spark, values.parse_number, cases | dict.fromkeys(refused))
-    check(spark, values.parse_positive_number, {"0,000001": Decimal("1e-6"), "0,0": None, "-1": None})
+    check(
+        spark, values.parse_positive_number, {"0,000001": Decimal("1e-6"), "0,0": None, "-1": None}
+    )
 
 
 def test_typed_fields(spark):
@@ -126,7 +132,11 @@ def test_anchors_in_careless_markup(spark):
 def test_subject_paths(spark):
     refused = ["r/2024/2023Carga.txt", "r/2024/2024carga.txt", "r/2024/x/2024Carga.txt"]
     refused += ["2024/2024Carga.txt", "r/2024/2024Carga.txt.bak", "r/2024/2024CargaXtxt"]
-    check(spark, paths.is_subject_file, {"r/2024/2024Carga_Rio.txt": True} | dict.fromkeys(refused, False))
+    check(
+        spark,
+        paths.is_subject_file,
+        {"r/2024/2024Carga_Rio.txt": True} | dict.fromkeys(refused, False),
+    )
     check(spark, paths.year_of, {"r/2024/a/b": 2024, "r/2024": None, "r/2024_old/a": None})
     with pytest.raises(ValueError, match="Cargo"):
         paths.is_subject_file("value", ["Cargo"])

@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -22,21 +22,25 @@ from tests.support import assert_same_rows
 KEYS = st.lists(st.sampled_from([None, 0, 1, 2, 3]), max_size=12)
 
 
+@pytest.mark.parametrize("hot_rows", [1, 1000], ids=["salted", "plain"])
 @settings(max_examples=10, deadline=None, database=None)
 @given(KEYS, KEYS)
-def test_left_join_gives_each_pair_or_the_unmatched_row(spark, left_keys, right_keys):
+@example([0, 0, 1, 2, None], [0, 0, 0, 1, 3, 3, None, None])
+def test_left_join_gives_each_pair_or_the_unmatched_row(spark, hot_rows, left_keys, right_keys):
     left = spark.createDataFrame(list(enumerate(left_keys)), "a int, key int")
     right = spark.createDataFrame(list(enumerate(right_keys)), "b int, key int")
     expected = []
     for a, key in enumerate(left_keys):
         matches = [b for b, other in enumerate(right_keys) if key is not None and key == other]
         expected += [(a, key, b) for b in matches or [None]]
-    assert_same_rows(left_join(left, right, "key"), expected)
+    assert_same_rows(left_join(left, right, "key", hot_rows), expected)
 
 
 def test_the_latest_row_wins_whole_and_null_is_lowest(spark):
     rows = [(1, 2, None), (1, 1, "z"), (1, None, "z"), (None, 5, "a"), (None, 5, "b")]
-    latest = latest_per_key(spark.createDataFrame(rows, "key int, at int, v string"), ["key"], ["at"])
+    latest = latest_per_key(
+        spark.createDataFrame(rows, "key int, at int, v string"), ["key"], ["at"]
+    )
     assert_same_rows(latest, [(1, 2, None), (None, 5, "b")])
 
 
@@ -68,18 +72,28 @@ def test_running_aggregates_cross_blocks(spark):
 def test_quantiles_are_exact(spark):
     pick = random.Random(2)
     groups = {
-        size: [Decimal(pick.randrange(-9, 99)) * pick.choice([1, 10**6, Decimal("0.001")]) for _ in range(size)]
+        size: [
+            Decimal(pick.randrange(-9, 99)) * pick.choice([1, 10**6, Decimal("0.001")])
+            for _ in range(size)
+        ]
         for size in (1, 2, 3, 4, 5, 101, 400)
     }
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
-    ranked = quantiles.ranked_values(spark.createDataFrame(rows, "g int, v decimal(18,6)"), ["g"], "v")
+    ranked = quantiles.ranked_values(
+        spark.createDataFrame(rows, "g int, v decimal(18,6)"), ["g"], "v"
+    )
     result = ranked.agg(
         quantiles.value_count(),
         quantiles.nearest_rank(Fraction(3, 4)),
         quantiles.interpolated(Fraction(99, 100)),
     )
     expected = [
-        (size, size, sorted(values)[-(-3 * size // 4) - 1], np.quantile(np.array(values, float), 0.99))
+        (
+            size,
+            size,
+            sorted(values)[-(-3 * size // 4) - 1],
+            np.quantile(np.array(values, float), 0.99),
+        )
         for size, values in groups.items()
     ]
     assert_same_rows(result, expected)
@@ -113,7 +127,9 @@ def test_sweep(spark, spans):
 
 def test_covered_time_counts_once(spark, spans):
     hours = {(key, hour) for key, _, start, end in spans for hour in range(start, end, 3600)}
-    months = Counter((key, datetime.fromtimestamp(hour, UTC).date().replace(day=1)) for key, hour in hours)
+    months = Counter(
+        (key, datetime.fromtimestamp(hour, UTC).date().replace(day=1)) for key, hour in hours
+    )
     assert_same_rows(
         intervals.covered_by_month(span_frame(spark, spans), ["key"]),
         [(*month, count * 3600) for month, count in months.items()],
@@ -127,18 +143,24 @@ def test_overlapping_pairs(spark, spans):
         for a, b in itertools.combinations(in_order, 2)
         if a[3] == b[3] and min(a[1], b[1]) > b[0]
     ]
-    assert_same_rows(intervals.overlapping_pairs(span_frame(spark, spans), ["key"], "label"), expected)
+    assert_same_rows(
+        intervals.overlapping_pairs(span_frame(spark, spans), ["key"], "label"), expected
+    )
 
 
 def edge_frame(spark, edges):
-    return spark.createDataFrame([(str(a), str(b)) for a, b in edges], "source string, target string")
+    return spark.createDataFrame(
+        [(str(a), str(b)) for a, b in edges], "source string, target string"
+    )
 
 
 @pytest.mark.parametrize("edges_per_chunk", [1, 25, graphs.EDGES_PER_CHUNK])
 def test_components_do_not_depend_on_how_edges_are_spread(spark, edges_per_chunk):
     chain = random.Random(4).sample(range(100, 400), 300)
     star = [(500, leaf) for leaf in range(501, 600)]
-    edges = edge_frame(spark, [*itertools.pairwise(chain), *star, (701, 700), (700, 701), (800, 800)])
+    edges = edge_frame(
+        spark, [*itertools.pairwise(chain), *star, (701, 700), (700, 701), (800, 800)]
+    )
     groups = [chain, range(500, 600), [700, 701], [800]]
     assert_same_rows(
         graphs.connected_components(edges, edges_per_chunk),
@@ -158,7 +180,9 @@ def test_hop_counts_follow_direction_and_take_shortcuts(spark, edges_per_chunk,
 @pytest.mark.parametrize("wide_basket", [1, 4, 1000])
 def test_rules_are_exact_whichever_baskets_count_as_wide(spark, wide_basket):
     pick = random.Random(5)
-    baskets = [{int(pick.expovariate(0.15)) for _ in range(pick.randrange(1, 6))} for _ in range(200)]
+    baskets = [
+        {int(pick.expovariate(0.15)) for _ in range(pick.randrange(1, 6))} for _ in range(200)
+    ]
     baskets += [set(range(60)), set(range(40)), set(range(30, 50))]
     support = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))

@@ -1,11 +1,13 @@
 """Every query with an exact result, against SQL or a plain Python version of it."""
 
+import re
+
 import pytest
 
 from quayline.catalog import all_queries, expected_sql
 from quayline.errors import MissingSubjectError, StageError
 from tests import plain
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query) or hasattr(plain, name)]
@@ -24,7 +26,6 @@ ESTIMATED = [
 NEED_A_SUBJECT = [
     "archives_to_warehouse",
     "pages_to_warehouse",
-    "resume_stopped_run",
     "subject_scan_all_years",
     "year_folders_to_cargo",
     "year_folders_to_port_calls",
@@ -47,6 +48,7 @@ def test_query_gives_the_expected_rows(spark, request, name, tables):
         expected = list(getattr(plain, name)(data_dir))
     assert expected, "the input does not exercise this query"
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_SUBJECT])

@@ -10,8 +10,16 @@ from quayline.plans.queries import archives_to_warehouse
 from quayline.plans.run import Locations, run_stages
 from quayline.sinks.curated import read_curated, write_curated
 from quayline.sinks.jdbc import JdbcWarehouse
+from quayline.sinks.stored_table import StoredTable
 from quayline.sinks.warehouse import ParquetWarehouse
-from tests.support import assert_same_rows, failing, frame, write_data_folder, write_files, zip_bytes
+from tests.support import (
+    assert_same_rows,
+    failing,
+    frame,
+    write_data_folder,
+    write_files,
+    zip_bytes,
+)
 
 YEAR = {
     "2024Atracacao.txt": b"IDAtracacao;CDTUP\n1;P1\n2;N/A\n",
@@ -62,14 +70,18 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, locations, warehou
     assert_same_rows(curated.select("t_operacao"), [("Valor Discrepante",), ("1,5",)])
 
 
-def test_running_again_changes_nothing_and_a_failed_load_keeps_the_table(spark, locations, warehouse):
+def test_running_again_changes_nothing_and_a_failed_load_keeps_the_table(
+    spark, locations, warehouse
+):
     for _ in range(2):
         ran = run_stages(frame(spark, "archive_downloads", download(YEAR)), locations, warehouse)
         assert ran == ["ingest", "port_calls", "cargo", "load"]
         assert_same_rows(loaded(warehouse), LOADED)
 
     with pytest.raises(StageError, match="load") as failure:
-        run_stages(frame(spark, "archive_downloads", download(OVER_THE_LIMIT, 2)), locations, warehouse)
+        run_stages(
+            frame(spark, "archive_downloads", download(OVER_THE_LIMIT, 2)), locations, warehouse
+        )
     assert isinstance(failure.value.__cause__, LoadError)
     assert_same_rows(loaded(warehouse), LOADED)
 
@@ -92,7 +104,14 @@ def test_command_run_loads_archive_files_into_a_database(spark, tmp_path):
 def test_commands_transform_and_load_work_on_plain_folders(spark, tmp_path, warehouse):
     raw = write_files(tmp_path / "raw", {f"2024/{name}": content for name, content in YEAR.items()})
     curated = ["--curated", f"{tmp_path}/curated"]
-    load = ["load", *curated, "--warehouse", f"{tmp_path}/warehouse", "--report", f"{tmp_path}/report"]
+    load = [
+        "load",
+        *curated,
+        "--warehouse",
+        f"{tmp_path}/warehouse",
+        "--report",
+        f"{tmp_path}/report",
+    ]
     assert main(load) == 1
     assert main(["transform", "--raw", raw, *curated]) == 0
     assert main(load) == main([*load, "--dataset", "carga"]) == 0
@@ -106,11 +125,27 @@ def test_command_fetch_records_an_attempt_for_each_pending_link(spark, tmp_path)
     write_data_folder(tmp_path, download_pages=[{"page_id": 1, "html": html}])
     pages, attempts = f"{tmp_path}/download_pages.parquet", f"{tmp_path}/attempts"
     assert main(["fetch", "--pages", pages, "--downloads", attempts]) == 0
-    assert_same_rows(spark.read.parquet(attempts).select("ano_pasta", "http_status"), [(2024, None)])
+    assert_same_rows(
+        spark.read.parquet(attempts).select("ano_pasta", "http_status"), [(2024, None)]
+    )
 
 
 def test_commands_list_and_query(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "join_key_audit: Measure" in capsys.readouterr().out
-    assert main(["query", "join_key_audit", "--data", sample_dir, "--output", f"{tmp_path}/out"]) == 0
+    assert main(
+        ["query", "join_key_audit", "--data", sample_dir, "--output", f"{tmp_path}/out"]
+    ) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
+
+
+def test_command_query_keeps_what_a_job_stores_but_only_in_a_new_folder(spark, odd_dir, tmp_path):
+    def query(name, output):
+        folders = ["--data", odd_dir, "--output", f"{tmp_path}/{output}"]
+        return main(["query", name, *folders, "--keep", f"{tmp_path}/kept"])
+
+    assert query("timestamp_audit", "stores-nothing") == 1
+    assert query("port_dimension", "first") == 0
+    assert query("port_dimension", "second") == 1
+    kept = StoredTable(spark, f"{tmp_path}/kept/ports").read()
+    assert_same_rows(kept, spark.read.parquet(f"{tmp_path}/first").collect())

@@ -62,7 +62,9 @@ def test_a_batch_supersedes_its_keys(spark, tmp_path, monkeypatch, compact_after
     table.append(pairs(spark, (1, "c"), (3, "c"), (None, "c")), 1)
     table.append(pairs(spark, (3, "d"), (3, "d")), 2)
     table.append(pairs(spark, (2, "replayed")), 0)
-    assert_same_rows(table.read(), [(1, "c"), (2, "a"), (3, "d"), (3, "d"), (None, "a"), (None, "c")])
+    assert_same_rows(
+        table.read(), [(1, "c"), (2, "a"), (3, "d"), (3, "d"), (None, "a"), (None, "c")]
+    )
 
 
 def delivery(spark, download_id, year, ids, site="a", **overrides):
@@ -99,7 +101,9 @@ def test_a_delivery_replaces_only_its_own_year(spark, tmp_path):
     obsolete = store.years.compact()
     assert stored_ids(store) == [4, 9]
     assert obsolete
-    assert not any(f"{folder}/" in path for folder in obsolete for path in store.years.read().inputFiles())
+    assert not any(
+        f"{folder}/" in path for folder in obsolete for path in store.years.read().inputFiles()
+    )
 
 
 def test_the_old_year_stands_until_its_replacement_is_complete(spark, tmp_path, monkeypatch):
@@ -134,18 +138,24 @@ def test_merged_calls_do_not_depend_on_batch_order_or_replays(spark, odd_dir, tm
 
 
 def test_the_cargo_fact_is_whole_after_every_batch(spark, tmp_path):
-    boxed = {"acondicionamento": "Conteinerizada"}
-    batches = [([1, 2, None], [3]), ([3, None], [1, 1, None]), ([3], [])]
-    fact = IncrementalCargoFact(spark, str(tmp_path))
-    movements, contents = [], []
-    for number, (moved, filled) in enumerate(batches):
-        new_movements = [{"id_carga": key, **boxed} for key in moved]
-        new_contents = [{"id_carga": key, "peso_conteinerizado": "5"} for key in filled]
-        for _ in range(2):
-            fact.add(frame(spark, "carga", new_movements), frame(spark, "carga_conteinerizada", new_contents), number)
-        movements += new_movements
-        contents += new_contents
-        whole = facts.cargo(frame(spark, "carga", movements), frame(spark, "carga_conteinerizada", contents))
+    batches = {2021: ([1, 2, None], [3]), 2022: ([3, None], [1, 1, None]), 2023: ([3], [])}
+
+    def table(name, side, **values):
+        rows = (
+            {"id_carga": key, "recebido_em": datetime(year, 1, 1), **values}
+            for year, keys in batches.items()
+            for key in keys[side]
+        )
+        return frame(spark, name, rows)
+
+    movements = table("carga", 0, acondicionamento="Conteinerizada")
+    contents = table("carga_conteinerizada", 1, peso_conteinerizado="5")
+    for year in batches:
+        for offered in (year, year, year - 1):
+            fact = IncrementalCargoFact(spark, str(tmp_path))
+            fact.advance(movements, contents, through=datetime(offered, 1, 1))
+        so_far = F.year("recebido_em") <= year
+        whole = facts.cargo(movements.where(so_far), contents.where(so_far))
         assert_same_rows(fact.read(), whole.collect())
     last_write = spark.read.parquet(f"{tmp_path}/commit=3")
-    assert_same_rows(last_write.select("part", "id_carga"), [("movements", 3), ("matched", 3)])
+    assert_same_rows(last_write.select("pairing", "id_carga"), [("matched", 3)])

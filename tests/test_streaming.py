@@ -1,17 +1,18 @@
 """Streaming jobs across restarts, replayed batches and late reports."""
 
+import json
 from datetime import datetime, timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayline.catalog import expected_sql
+from quayline.cli import main
 from quayline.functions.times import to_seconds
 from quayline.sinks.stored_table import StoredTable
 from quayline.sources.tables import TABLE_SCHEMAS, Tables
-from quayline.streaming import call_join, calls, cargo, queries
+from quayline.streaming import call_join, calls, cargo, jobs, queries
 from quayline.streaming.replay import replay
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -89,7 +90,9 @@ def test_totals_are_not_doubled_by_a_crash(spark, tmp_path, run, crash_and_resta
     feed.add({"id_atracacao": 1, "peso_bruto": "10"}, day=7)
     crash_and_restart(job)
     week = [(MONDAY + timedelta(weeks=number)).date() for number in (-1, 0, 1)]
-    assert_same_rows(table.read(), [("P", week[0], 1, 1), ("P", week[1], 2, 11), ("P", week[2], 1, 10)])
+    assert_same_rows(
+        table.read(), [("P", week[0], 1, 1), ("P", week[1], 2, 11), ("P", week[2], 1, 10)]
+    )
 
 
 def test_a_late_report_merges_two_bunches(spark, tmp_path, run):
@@ -110,7 +113,9 @@ def test_heartbeats_release_unmatched_calls_and_empty_the_state(spark, tmp_path,
     durations = Feed(spark, "tempos_atracacao", tmp_path / "durations")
     beats = Feed(spark, "paralisacao", tmp_path / "beats")
     table = StoredTable(spark, f"{tmp_path}/out")
-    job = call_join.join_durations(reports.stream, durations.stream, beats.stream.select("recebido_em"), table)
+    job = call_join.join_durations(
+        reports.stream, durations.stream, beats.stream.select("recebido_em"), table
+    )
     reports.add({"id_atracacao": 1}, {"id_atracacao": 2})
     run(job)
     durations.add({"id_atracacao": 1, "t_estadia": "in time"}, day=30)
@@ -123,20 +128,47 @@ def test_heartbeats_release_unmatched_calls_and_empty_the_state(spark, tmp_path,
 
 
 @pytest.mark.parametrize("batches", [1, 5])
-def test_the_join_does_not_depend_on_batches_or_lanes(spark, odd_dir, tmp_path, set_conf, batches):
+def test_the_join_does_not_depend_on_batches_or_salts(spark, odd_dir, tmp_path, set_conf, batches):
     set_conf({"spark.sql.shuffle.partitions": 2})
-    tables, table = Tables(spark, odd_dir), StoredTable(spark, str(tmp_path))
-    replay(
-        partial(call_join.join_durations, table=table, busy=[1, 2]),
-        tables.calls,
-        tables.durations,
-        spark.sql("SELECT TIMESTAMP_NTZ '2030-01-01' AS recebido_em"),
-        order=to_seconds("recebido_em"),
-        batches=batches,
+    hot = {"calls": [1, 2, *range(10, 30)], "durations": [1, 2, *range(30, 50)]}
+    (tmp_path / "hot-ids.json").write_text(json.dumps(hot))
+    tables = Tables(spark, odd_dir)
+    feeds = {
+        "atracacao": tables.calls,
+        "tempos_atracacao": tables.durations,
+        jobs.HEARTBEATS: spark.sql("SELECT TIMESTAMP_NTZ '2030-01-01' AS recebido_em"),
+    }
+    order = to_seconds("recebido_em")
+    joined = replay(jobs.port_call_join, feeds, str(tmp_path), order=order, batches=batches)
+    assert_same_rows(joined, run_sql(odd_dir, expected_sql(queries.stream_port_call_join))[1])
+
+
+def test_hot_ids_are_found_for_each_feed(spark):
+    ids = spark.range(60_000).selectExpr(
+        "elt(int(id % 3 + 1), 7, NULL, id)::bigint AS id_atracacao"
     )
-    assert_same_rows(table.read(), run_sql(odd_dir, expected_sql(queries.stream_port_call_join))[1])
+    assert call_join.find_hot_ids(ids, ids.where("id_atracacao > 100")) == ([7], [])
 
 
-def test_busy_ids_are_those_with_a_large_share(spark):
-    ids = spark.range(60_000).selectExpr("elt(int(id % 3 + 1), 7, NULL, id)::bigint AS id_atracacao")
-    assert call_join.busy_ids(ids, ids.where("id_atracacao > 100")) == [7]
+def test_large_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": 2})
+    settings = spark.conf.getAll
+    Feed(spark, "carga", tmp_path / "carga.parquet").add({"id_carga": 1})
+    job = jobs.cargo_dedup(jobs.Inbox(spark, str(tmp_path)), f"{tmp_path}/out")
+    query = jobs.start(spark, job, f"{tmp_path}/out")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == settings
+
+
+def test_command_stream_takes_in_only_what_is_new(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": 2})
+    feed = Feed(spark, "carga", tmp_path / "carga.parquet")
+    command = ["stream", "cargo_dedup", "--inbox", str(tmp_path), "--output", f"{tmp_path}/out"]
+    for ids in ([1, 2], [2, 3]):
+        feed.add(*({"id_carga": key} for key in ids))
+        assert main(command) == 0
+    stored = StoredTable(spark, f"{tmp_path}/out/cargo-records").read()
+    assert_same_rows(stored.select("id_carga"), [(1,), (2,), (3,)])

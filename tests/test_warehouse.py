@@ -44,7 +44,9 @@ def database(spark, derby_url):
 
 @pytest.fixture(params=["parquet", "jdbc"])
 def warehouse(request, spark, tmp_path, database):
-    return database if request.param == "jdbc" else ParquetWarehouse(spark, str(tmp_path / "tables"))
+    return (
+        database if request.param == "jdbc" else ParquetWarehouse(spark, str(tmp_path / "tables"))
+    )
 
 
 def rows_of(spark, rows):
@@ -81,7 +83,11 @@ def test_a_retried_batch_adds_nothing_and_a_refused_one_can_be_corrected(spark,
 
 def test_a_load_leaves_out_unreadable_files_and_says_why(spark, warehouse, tmp_path):
     # The damaged files are made up for the test.
-    bad = {"carga/long.csv": b"IDCarga\n3\n4;5\n", "carga/latin.csv": b"Origem\n\xe9\n", "carga/no.csv": b""}
+    bad = {
+        "carga/long.csv": b"IDCarga\n3\n4;5\n",
+        "carga/latin.csv": b"Origem\n\xe9\n",
+        "carga/no.csv": b"",
+    }
     good = {"carga/a.csv": b"IDCarga;Origem\n1;N/A\n2;X\n", "carga/notes.txt": b"IDCarga\n9\n"}
 
     def load(name, files):
@@ -89,14 +95,20 @@ def test_a_load_leaves_out_unreadable_files_and_says_why(spark, warehouse, tmp_p
         return load_dataset(folder, "carga", warehouse, str(tmp_path / "report"), "chosen_name")
 
     report = load("first", good | bad)
-    assert (report.table.name, report.accepted_files, report.rejected_files) == ("chosen_name", 1, 3)
+    assert (report.table.name, report.accepted_files, report.rejected_files) == (
+        "chosen_name",
+        1,
+        3,
+    )
     assert dict(report.rejected.collect()) == {
         "first/carga/long.csv": "long_row",
         "first/carga/latin.csv": "bad_encoding",
         "first/carga/no.csv": "empty",
     }
     assert load("second", bad).accepted_files == 0
-    assert_same_rows(warehouse.read(report.table).select("id_carga", "origem"), [(1, None), (2, "X")])
+    assert_same_rows(
+        warehouse.read(report.table).select("id_carga", "origem"), [(1, None), (2, "X")]
+    )
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("warehouse_")])
@@ -107,7 +119,9 @@ def test_the_load_queries_give_the_same_rows_in_a_database(spark, database, samp
     assert_same_rows(query(spark, sample_dir, database), expected)
 
 
-def test_the_database_rolls_back_a_publication_that_it_refuses(spark, database, derby_url, monkeypatch):
+def test_the_database_rolls_back_a_publication_that_it_refuses(
+    spark, database, derby_url, monkeypatch
+):
     database.replace(TABLE, rows_of(spark, ROWS))
     monkeypatch.setattr(TableDefinition, "check_lengths", lambda table, rows: None)
     with pytest.raises(LoadError, match="truncation"):
@@ -119,7 +133,9 @@ def test_the_database_rolls_back_a_publication_that_it_refuses(spark, database,
 
 def test_rows_staged_twice_by_a_retried_task_are_loaded_once(spark, database, monkeypatch):
     fill = JdbcWarehouse._fill
-    monkeypatch.setattr(JdbcWarehouse, "_fill", lambda *arguments: [fill(*arguments), fill(*arguments)])
+    monkeypatch.setattr(
+        JdbcWarehouse, "_fill", lambda *arguments: [fill(*arguments), fill(*arguments)]
+    )
     database.replace(TABLE, rows_of(spark, ROWS))
     assert_same_rows(database.read(TABLE), ROWS)
 
