@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.catalog import all_queries
 from quayline.errors import LoadError, QuaylineError
-from quayline.plans.ingest import pending_archives
+from quayline.plans.ingest import RawStore, pending_archives
 from quayline.plans.load import DATASETS, load_dataset
 from quayline.plans.run import Locations, run_stages
 from quayline.plans.transform import export_cargo, export_port_calls
 from quayline.sinks.jdbc import JdbcWarehouse
+from quayline.sinks.stored_table import StoredTable
 from quayline.sinks.warehouse import ParquetWarehouse, Warehouse
 from quayline.sources import downloads
 from quayline.sources.folders import Folder
@@ -47,6 +48,7 @@ def _parser() -> ArgumentParser:
         "transform": (_transform, _transform_arguments),
         "load": (_load, _load_arguments),
         "stream": (_stream, _stream_arguments),
+        "compact": (_compact, _compact_arguments),
         "query": (_query, _query_arguments),
         "list": (_list, _list_arguments),
     }
@@ -151,7 +153,21 @@ def _stream(options: Namespace) -> None:
     """Let a streaming job take in what has arrived since it last ran."""
     spark = _session()
     job = jobs.JOBS[options.job](jobs.Inbox(spark, options.inbox), options.output)
-    jobs.start(spark, job, options.output, options.every).awaitTermination()
+    jobs.start(spark, job, options.output, every=options.every).awaitTermination()
+
+
+def _compact_arguments(parser: ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--raw", help="the raw folder of a run")
+    target.add_argument("--table", help="the folder of a stored table")
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite a store without its replaced rows, and print the folders that can then be expired."""
+    spark = _session()
+    store = RawStore(spark, options.raw).years if options.raw else StoredTable(spark, options.table)
+    for folder in store.compact():
+        print(folder)
 
 
 def _query_arguments(parser: ArgumentParser) -> None:

@@ -39,8 +39,12 @@ def after_header(text: Column | str) -> Column:
 
 
 def cut_at_lines(text: Column | str, characters: int) -> Column:
-    """Text as an array of pieces, each of about this many characters and ending with a line."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{characters}}}+[^\n]*+\n?"), 0)
+    """Text as an array of pieces, each of about this many characters and ending with a line.
+
+    The first piece holds the header, however many empty lines come before it.
+    """
+    piece = rf"(?s)(?:\A[\uFEFF\r\n]++)?.{{1,{characters}}}+[^\n]*+\n?"
+    pieces = F.regexp_extract_all(text, F.lit(piece), 0)
     return F.when(F.octet_length(text) > characters, pieces).otherwise(F.array(text))
 
 

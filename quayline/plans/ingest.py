@@ -102,7 +102,8 @@ class DeliveryStore(ABC):
         """Check downloads, and let each good one replace its year unless a later one stands.
 
         With `urls`, as from `listed_urls`, downloads of any other URL are ignored. A `batch` name
-        that was ingested before is skipped without opening any archive.
+        that was ingested before is skipped whole. Without a name, the downloads may be the entire
+        history: those already found good are not opened again.
         """
 
         def store_good(verdicts: DataFrame) -> None:
@@ -111,9 +112,11 @@ class DeliveryStore(ABC):
             good = verdicts.where(is_good()).drop("url", "verdict", "reason")
             self.years.refresh(good, lambda winners: self._rows_of(downloads, winners))
 
+        due = downloads if urls is None else downloads.join(urls, "url", "semi")
+        if batch is None and self._verdicts.exists():
+            due = due.join(self._verdicts.read().where(is_good()), "download_id", "anti")
         name = uuid.uuid4().hex if batch is None else batch
-        considered = downloads if urls is None else downloads.join(urls, "url", "left_semi")
-        self._verdicts.append(archives.inspect(considered), name, before_commit=store_good)
+        self._verdicts.append(archives.inspect(due), name, before_commit=store_good)
 
     def refused(self) -> DataFrame:
         """Every download that was refused, with its `verdict` and `reason`."""

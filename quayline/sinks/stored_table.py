@@ -13,7 +13,7 @@ may write to a table.
 import json
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +29,36 @@ COMPACT_AFTER = 32
 _REPLACE = "replace"
 _APPEND = "append-"
 
+Check = Callable[[DataFrame], None]
+
 
 class _Commit(NamedTuple):
     number: int
     action: str
 
 
+class _Description(NamedTuple):
+    """What a marker records, so that a reader needs nothing but the table's folder."""
+
+    schema: StructType
+    keys: list[str]
+    partition_by: list[str]
+
+    def to_json(self) -> str:
+        return json.dumps(self._asdict() | {"schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        found = json.loads(text)
+        return cls(StructType.fromJson(found["schema"]), found["keys"], found["partition_by"])
+
+
 class StoredTable:
     """A table in a folder of shared storage.
 
     With `keys`, a batch supersedes all earlier rows that have one of its keys; rows with a null
     key are never superseded. `partition_by` separates the files by the values of these columns.
+    Only a writer has to name either.
     """
 
     def __init__(
@@ -52,7 +71,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.folder = folder
-        self.keys = list(keys)
+        self._keys = list(keys)
         self._partition_by = list(partition_by)
         self._files = FileSystem(spark, folder)
 
@@ -72,66 +91,71 @@ class StoredTable:
     def create(self, schema: StructType) -> None:
         """Make the table exist, with no rows, unless it already does."""
         if not self.exists():
-            number = self._next_number()
-            self._files.make_folder(self._data_folder(number))
-            self._files.publish_text(self._marker(_Commit(number, _REPLACE)), schema.json())
+            commit = _Commit(self._next_number(), _REPLACE)
+            self._files.make_folder(self._data_folder(commit.number))
+            self._files.publish_text(self._marker(commit), self._describe(schema).to_json())
 
-    def replace(
-        self, rows: DataFrame, before_commit: Callable[[DataFrame], None] | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, before_commit: Check | None = None) -> None:
         """Replace all rows. `before_commit` sees the written rows and may refuse by raising."""
-        self._write(rows, _REPLACE, before_commit)
+        self._write(rows, self._describe(rows.schema), _REPLACE, before_commit)
 
-    def append(
-        self,
-        rows: DataFrame,
-        batch: object,
-        before_commit: Callable[[DataFrame], None] | None = None,
-    ) -> bool:
+    def append(self, rows: DataFrame, batch: object, before_commit: Check | None = None) -> bool:
         """Add a named batch, unless it is stored already. Tells whether it was added."""
         if self.has_batch(batch):
             return False
-        self._write(rows, _APPEND + quote(str(batch), safe=""), before_commit)
-        if self.keys and len(self._live_commits()) > COMPACT_AFTER:
-            self.replace(self.read())
+        action = _APPEND + quote(str(batch), safe="")
+        self._write(rows, self._describe(rows.schema), action, before_commit)
+        if self._keys and len(self._live_commits()) > COMPACT_AFTER:
+            self.compact()
         return True
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
-            raise UnfinishedOutputError(f"no finished write in {self.folder}")
-        schema = StructType.fromJson(json.loads(self._files.read_text(self._marker(commits[-1]))))
-        numbers = [commit.number for commit in commits]
-        rows = self._scan(numbers, schema)
-        if self.keys and len(numbers) > 1:
-            rows = self._without_superseded(rows, later=self._scan(numbers[1:], schema))
+        numbers, description = self._current()
+        rows = self._scan(numbers, description)
+        if description.keys and len(numbers) > 1:
+            rows = _without_superseded(rows, self._scan(numbers[1:], description), description.keys)
         return rows.drop("commit")
 
+    def compact(self) -> list[str]:
+        """Rewrite all batches as one; returns the folders that are no longer needed."""
+        _, description = self._current()
+        self._write(self.read(), description, _REPLACE)
+        return self.obsolete_folders()
+
     def obsolete_folders(self) -> list[str]:
         """The data folders from before the last replacement, for a retention job to remove."""
         oldest_live = min((commit.number for commit in self._live_commits()), default=0)
         return [self._data_folder(number) for number in self._numbers() if number < oldest_live]
 
     def _write(
-        self, rows: DataFrame, action: str, before_commit: Callable[[DataFrame], None] | None
+        self,
+        rows: DataFrame,
+        description: _Description,
+        action: str,
+        before_commit: Check | None = None,
     ) -> None:
         number = self._next_number()
-        write_parquet(rows, self._data_folder(number), self._partition_by)
+        write_parquet(rows, self._data_folder(number), description.partition_by)
         if before_commit:
-            before_commit(self._scan([number], rows.schema).drop("commit"))
-        self._files.publish_text(self._marker(_Commit(number, action)), rows.schema.json())
+            before_commit(self._scan([number], description).drop("commit"))
+        self._files.publish_text(self._marker(_Commit(number, action)), description.to_json())
 
-    def _scan(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
-        with_commit = StructType([*schema.fields, StructField("commit", LongType())])
+    def _scan(self, numbers: Sequence[int], description: _Description) -> DataFrame:
+        schema = StructType([*description.schema.fields, StructField("commit", LongType())])
         folders = [literal_path(self._data_folder(number)) for number in numbers]
-        rows = self.spark.read.schema(with_commit).option("basePath", self.folder).parquet(*folders)
-        return rows.select(with_commit.names) if self._partition_by else rows
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return rows.select(schema.names) if description.partition_by else rows
+
+    def _describe(self, schema: StructType) -> _Description:
+        return _Description(schema, self._keys, self._partition_by)
 
-    def _without_superseded(self, rows: DataFrame, later: DataFrame) -> DataFrame:
-        newest = later.groupBy(self.keys).agg(F.max("commit").alias("newest_commit"))
-        same_key = [rows[key] == newest[key] for key in self.keys]
-        return rows.join(newest, [*same_key, rows["commit"] < newest["newest_commit"]], "left_anti")
+    def _current(self) -> tuple[list[int], _Description]:
+        commits = self._live_commits()
+        if not commits:
+            raise UnfinishedOutputError(f"no finished write in {self.folder}")
+        description = _Description.from_json(self._files.read_text(self._marker(commits[-1])))
+        return [commit.number for commit in commits], description
 
     def _commits(self) -> list[_Commit]:
         markers = self._files.children(f"{self.folder}/_commits")
@@ -163,3 +187,9 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
     table = StoredTable(rows.sparkSession, folder, partition_by=partition_by)
     table.replace(rows)
     return table.read()
+
+
+def _without_superseded(rows: DataFrame, later: DataFrame, keys: list[str]) -> DataFrame:
+    newest = later.groupBy(keys).agg(F.max("commit").alias("newest_commit"))
+    same_key = [rows[key] == newest[key] for key in keys]
+    return rows.join(newest, [*same_key, rows["commit"] < newest["newest_commit"]], "left_anti")

@@ -1,8 +1,9 @@
 """Downloaded ZIP, TAR and gzipped TAR archives, checked and unpacked on the executors.
 
-`downloads` has the columns of the `archive_downloads` table. Archives are opened where they are
-scanned. Members become rows and are never written under their own names, so a hostile name such as
-`../x` can do no harm.
+`downloads` has the columns of the `archive_downloads` table. It may also have `stored_at`: the URI
+of an archive that is too large for `file_bytes`, which a task then streams from storage. Members
+become rows and are never written under their own names, so a hostile name such as `../x` can do no
+harm.
 """
 
 import itertools
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayline.functions import delimited, paths
 from quayline.schemas import SUBJECT_LAYOUTS
-from quayline.sources.members import ARCHIVE_FAULTS, BLOCK_BYTES, blocks, verify
+from quayline.sources.members import ARCHIVE_FAULTS, BLOCK_BYTES, blocks, open_archive, verify
 from quayline.sources.text_files import BlockTable
 
 _SUMMARY = "member_count bigint, unpacked_bytes bigint, fault string"
@@ -40,24 +41,26 @@ def inspect(downloads: DataFrame) -> DataFrame:
     """
     summary_type = pa.struct(to_arrow_schema(StructType.fromDDL(_SUMMARY)))
 
-    def summarise(archive: bytes | None, kind: str | None) -> dict:
+    def summarise(content: bytes | None, stored_at: str | None, kind: str | None) -> dict:
         if kind is None:
             return {}
-        try:
-            sizes = verify(archive or b"", kind).values()
-        except ARCHIVE_FAULTS as fault:
-            return {"fault": f"{type(fault).__name__}: {fault}"}
+        with open_archive(content, stored_at) as archive:
+            try:
+                sizes = verify(archive, kind).values()
+            except ARCHIVE_FAULTS as fault:
+                return {"fault": f"{type(fault).__name__}: {fault}"}
         return {"member_count": len(sizes), "unpacked_bytes": sum(sizes)}
 
     @F.arrow_udf(_SUMMARY)
-    def summaries(archives: pa.Array, kinds: pa.Array) -> pa.Array:
-        found = [summarise(data.as_py(), kind.as_py()) for data, kind in zip(archives, kinds)]
-        return pa.array(found, summary_type)
+    def summaries(contents: pa.Array, places: pa.Array, kinds: pa.Array) -> pa.Array:
+        archives = ([cell.as_py() for cell in row] for row in zip(contents, places, kinds))
+        return pa.array([summarise(*archive) for archive in archives], summary_type)
 
     fetched = F.col("http_status").eqNullSafe(200)
     kind = archive_kind("url")
     # Marked so that a filter on the verdict is not pushed down into a second call.
-    summary = summaries.asNondeterministic()("file_bytes", F.when(fetched, kind))
+    once = summaries.asNondeterministic()
+    summary = once("file_bytes", _stored_at(downloads), F.when(fetched, kind))
     verdict = (
         F.when(~fetched, "http_error")
         .when(kind.isNull(), "unsupported")
@@ -105,13 +108,15 @@ def unpack(
     """
     schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row in zip(*batch.columns):
+            *delivery, content, stored_at, kind, only = (cell.as_py() for cell in row)
+            with open_archive(content, stored_at) as archive:
+                for block in blocks(archive, kind, only, block_bytes):
+                    yield *delivery, *block
+
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archives = ([cell.as_py() for cell in row] for b in batches for row in zip(*b.columns))
-        rows = (
-            (*delivery, *block)
-            for *delivery, archive, kind, only in archives
-            for block in blocks(archive, kind, only, block_bytes)
-        )
+        rows = itertools.chain.from_iterable(map(rows_of, batches))
         while batch := list(itertools.islice(rows, _BLOCKS_PER_BATCH)):
             yield pa.record_batch([list(cells) for cells in zip(*batch)], schema=schema)
 
@@ -119,8 +124,9 @@ def unpack(
     subject = F.when(paths.is_subject_file("file_path"), paths.subject_of("file_path"))
     return (
         downloads.join(good.select("download_id"), "download_id", "left_semi")
+        .withColumn("stored_at", _stored_at(downloads))
         .withColumns({"kind": archive_kind("url"), "only": F.lit(member).cast("string")})
-        .select("site", "ano_pasta", "download_id", "file_bytes", "kind", "only")
+        .select("site", "ano_pasta", "download_id", "file_bytes", "stored_at", "kind", "only")
         .mapInArrow(to_blocks, _BLOCKS)
         .withColumn("file_path", path)
         .withColumn("subject_name", subject.otherwise("other"))
@@ -155,3 +161,7 @@ def numbered_lines(unpacked: DataFrame) -> DataFrame:
             "download_id", "member_name", "first_line_no + pos AS line_no", "col AS line_text"
         )
     )
+
+
+def _stored_at(downloads: DataFrame) -> Column:
+    return F.col("stored_at") if "stored_at" in downloads.columns else F.lit(None).cast("string")

@@ -15,6 +15,8 @@ from quayline.functions.times import from_seconds
 from quayline.functions.values import parse_year
 from quayline.storage import literal_path, materialize
 
+MAX_HELD_BYTES = 256 * 1024 * 1024
+
 _ATTEMPT = ("site", "ano_pasta", "url", "fetched_at", "http_status", "file_bytes")
 _RESPONSE = "fetched_at timestamp_ntz, http_status int, file_bytes binary"
 
@@ -62,24 +64,34 @@ def fetch(
     return materialize(_identified(wanted.repartition(connections).mapInArrow(get_each, schema)))
 
 
-def from_folder(spark: SparkSession, folder: str) -> DataFrame:
+def from_folder(
+    spark: SparkSession, folder: str, max_held_bytes: int = MAX_HELD_BYTES
+) -> DataFrame:
     """The files `<site>/<year>.<kind>` below a folder, as downloads made when they were written.
 
-    Spark holds one archive in one value, so each must be under 2 GiB; its members may be larger.
+    An archive over `max_held_bytes` is not read into a row. It gets `stored_at` instead, and is
+    later streamed from there through PyArrow, which must be able to reach that storage.
     """
-    files = spark.read.load(literal_path(folder), format="binaryFile", recursiveFileLookup=True)
+    found = spark.read.load(literal_path(folder), format="binaryFile", recursiveFileLookup=True)
+    is_large = F.col("length") > max_held_bytes
+    described = ["path", "modificationTime"]
+    held = found.where(~is_large).selectExpr(*described, "content AS file_bytes")
+    stored = found.where(is_large).selectExpr(*described, "_metadata.file_path AS stored_at")
+    files = held.unionByName(stored, allowMissingColumns=True)
+
     location = r"/([^/]+)/([0-9]{4})[.][^/]+\z"
-    attempts = files.where(F.col("path").rlike(location)).select(
-        F.regexp_extract("path", location, 1).alias("site"),
-        parse_year(F.regexp_extract("path", location, 2)).alias("ano_pasta"),
-        F.col("path").alias("url"),
-        from_seconds(F.unix_seconds("modificationTime")).alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("content").alias("file_bytes"),
+    attempts = files.where(F.col("path").rlike(location)).withColumns(
+        {
+            "site": F.regexp_extract("path", location, 1),
+            "ano_pasta": parse_year(F.regexp_extract("path", location, 2)),
+            "url": F.col("path"),
+            "fetched_at": from_seconds(F.unix_seconds("modificationTime")),
+            "http_status": F.lit(200),
+        }
     )
-    return _identified(attempts)
+    return _identified(attempts, "stored_at")
 
 
-def _identified(attempts: DataFrame) -> DataFrame:
+def _identified(attempts: DataFrame, *others: str) -> DataFrame:
     identity = F.xxhash64("site", "ano_pasta", "url", "fetched_at")
-    return attempts.select(identity.alias("download_id"), *_ATTEMPT)
+    return attempts.select(identity.alias("download_id"), *_ATTEMPT, *others)

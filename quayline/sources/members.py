@@ -13,7 +13,9 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import IO, NamedTuple
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark import cloudpickle
 
 # Tasks get this module's helpers by value, so executors need no installed copy of the package.
@@ -36,6 +38,7 @@ ARCHIVE_FAULTS = (
 
 BLOCK_BYTES = 32 * 1024
 _READ_BYTES = 1024 * 1024
+_FETCH_BYTES = 8 * 1024 * 1024
 _FIRST_FILLED_LINE = re.compile(rb"(?:\r?\n)*+([^\n]*?)(?:\r?\n|\Z)")
 
 
@@ -54,7 +57,17 @@ class Block(NamedTuple):
     sha256: str | None = None
 
 
-def verify(archive: bytes, kind: str) -> dict[str, int]:
+def open_archive(content: bytes | None, stored_at: str | None = None) -> IO[bytes]:
+    """An archive as a seekable stream: the file at the URI `stored_at`, or else these bytes."""
+    if stored_at is None:
+        return io.BytesIO(content)
+    # Hadoop leaves accented letters unescaped, and has a scheme of its own for S3.
+    uri = re.sub("^s3a:", "s3:", quote(stored_at, safe=":/@%"))
+    storage, path = fs.FileSystem.from_uri(uri)
+    return io.BufferedReader(storage.open_input_file(path), _FETCH_BYTES)
+
+
+def verify(archive: IO[bytes], kind: str) -> dict[str, int]:
     """Read a whole archive and give its regular members' sizes; a repeated name keeps its last.
 
     Raises one of `ARCHIVE_FAULTS` if it is cut short, of another kind or fails a checksum.
@@ -68,7 +81,7 @@ def verify(archive: bytes, kind: str) -> dict[str, int]:
 
 
 def blocks(
-    archive: bytes, kind: str, only: str | None = None, block_bytes: int = BLOCK_BYTES
+    archive: IO[bytes], kind: str, only: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Block]:
     """Cut all members, or `only` the one named, into blocks. An empty member gives one block."""
     last_entry = {name: number for number, (name, _) in enumerate(_entries(archive, kind))}
@@ -97,8 +110,8 @@ def _cut(name: str, stream: IO[bytes], block_bytes: int) -> Iterator[Block]:
         line_no += content.count(b"\n")
 
 
-def _entries(archive: bytes, kind: str) -> Iterator[tuple[str, IO[bytes]]]:
-    packed = io.BytesIO(archive)
+def _entries(packed: IO[bytes], kind: str) -> Iterator[tuple[str, IO[bytes]]]:
+    packed.seek(0)
     if kind == "zip":
         return _zip_entries(packed)
     return _tar_entries(gzip.GzipFile(fileobj=packed) if kind == "tar.gz" else packed)

@@ -155,16 +155,14 @@ class FileTable(_FilesInRows):
 
     def _pieces(self) -> DataFrame:
         # A large file is cut up and dealt out, so that many tasks share the parsing of its lines.
+        pieces = delimited.cut_at_lines("text", _PIECE_CHARACTERS)
         return (
             self._rows.withColumn("text", delimited.decode("file_bytes"))
-            .select(
-                "file_path",
-                delimited.header_line("text").alias("header_line"),
-                delimited.is_utf8("file_bytes").alias("valid_encoding"),
-                delimited.after_header("text").alias("body"),
-            )
-            .withColumn("body", F.explode(delimited.cut_at_lines("body", _PIECE_CHARACTERS)))
+            .withColumns({"valid_encoding": delimited.is_utf8("file_bytes"), "pieces": pieces})
+            .withColumn("header_line", delimited.header_line(F.get("pieces", 0)))
+            .select("file_path", "header_line", "valid_encoding", F.posexplode("pieces"))
             .hint("rebalance")
+            .withColumn("body", _body(F.col("col"), holds_header=F.col("pos") == 0))
         )
 
 
@@ -182,13 +180,19 @@ class BlockTable(_FilesInRows):
         return _split_headers(self._rows.where(F.col("holds_header")))
 
     def _pieces(self) -> DataFrame:
-        body = (
-            F.when(F.col("header_line").isNull(), "")
-            .when(F.col("holds_header"), delimited.after_header("text"))
-            .otherwise(F.col("text"))
+        body = _body(delimited.decode("content"), holds_header=F.col("holds_header"))
+        return self._rows.withColumns(
+            {"valid_encoding": delimited.is_utf8("content"), "body": body}
         )
-        decoded = self._rows.withColumn("text", delimited.decode("content"))
-        return decoded.withColumns({"valid_encoding": delimited.is_utf8("content"), "body": body})
+
+
+def _body(piece: Column, holds_header: Column) -> Column:
+    """The data lines in a piece of a file; there are none before its header has been found."""
+    return (
+        F.when(F.col("header_line").isNull(), "")
+        .when(holds_header, delimited.after_header(piece))
+        .otherwise(piece)
+    )
 
 
 def _width(line: Column | str) -> Column:

@@ -33,7 +33,11 @@ class FileSystem:
         """The names directly inside a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        # Joined in the JVM, so that a long listing costs one call rather than two per entry.
+        entries = self._fs.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

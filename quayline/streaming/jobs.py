@@ -21,12 +21,15 @@ from quayline.streaming import call_join, calls, cargo, deliveries
 HEARTBEATS = "heartbeats"
 
 _FEED_SCHEMAS = {**TABLE_SCHEMAS, HEARTBEATS: "recebido_em timestamp_ntz"}
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_ROWS_PER_PARTITION = 10_000
+_ROWS_IN_MEMORY_PER_CORE = 500_000
 
 
 class Inbox:
@@ -134,31 +137,45 @@ JOBS: dict[str, JobBuilder] = {
 }
 
 
-def start(spark: SparkSession, job: Job, folder: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    job: Job,
+    folder: str,
+    *,
+    every: str | None = None,
+    total_rows: int | None = None,
+) -> StreamingQuery:
     """Start a job from its checkpoint: at an interval such as `1 minute`, or until it catches up.
 
     Unless the session says otherwise, state gets one partition per core, and large state is kept on
-    disk rather than in memory. A checkpoint remembers both for good.
+    disk. A backfill gives its `total_rows`, so that a small one gets fewer partitions and keeps its
+    state in memory, which is faster. A checkpoint remembers these choices for good.
     """
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if job.has_large_state:
-        defaults |= _STATE_ON_DISK
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get(_PARTITIONS, None) or cores)
+    on_disk = job.has_large_state and spark.conf.get(_STATE_STORE, None) is None
+    if total_rows is not None:
+        partitions = min(partitions, total_rows // _MIN_ROWS_PER_PARTITION + 1)
+        on_disk = on_disk and total_rows > _ROWS_IN_MEMORY_PER_CORE * min(cores, partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_set(spark, defaults):
+    with _settings(spark, {_PARTITIONS: str(partitions), **(_STATE_ON_DISK if on_disk else {})}):
         return job.writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a stream takes its copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just while a starting stream takes its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _hot_ids(inbox: Inbox, folder: str) -> call_join.HotIds:

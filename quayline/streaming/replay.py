@@ -11,9 +11,6 @@ from quayline.streaming.jobs import Inbox, JobBuilder, start
 
 BATCHES = 3
 
-# A backfill knows its size. Up to this many rows per core, state fits in memory, which is faster.
-_STATE_ROWS_PER_CORE = 500_000
-
 
 def replay(
     build: JobBuilder,
@@ -49,11 +46,9 @@ def replay(
             write_parquet(rows.where(F.lit(False)), inbox.folder_of(table))
 
     job = build(inbox, folder)
-    if row_count <= _STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
-        job = job._replace(has_large_state=False)
     for number in range(len(cuts) + 1):
         for table in feeds:
             if files.exists(due := f"{folder}/due/{table}/batch={number}"):
                 files.move(due, f"{inbox.folder_of(table)}/batch={number}")
-        start(spark, job, folder).awaitTermination()
+        start(spark, job, folder, total_rows=row_count).awaitTermination()
     return job.result()

@@ -5,6 +5,7 @@ import pytest
 from quayline import schemas
 from quayline.cli import main
 from quayline.errors import LoadError, StageError, UnfinishedOutputError
+from quayline.plans.ingest import RawStore
 from quayline.plans.load import CARGO_TABLE, PORT_CALL_TABLE
 from quayline.plans.queries import archives_to_warehouse
 from quayline.plans.run import Locations, run_stages
@@ -119,6 +120,17 @@ def test_commands_transform_and_load_work_on_plain_folders(spark, tmp_path, ware
     assert warehouse.read(CARGO_TABLE).first().peso_liquido == "7"
 
 
+def test_command_compact_names_only_folders_that_are_no_longer_read(spark, locations, capsys):
+    store = RawStore(spark, locations.raw)
+    for download_id in (1, 2):
+        store.ingest(frame(spark, "archive_downloads", download(YEAR, download_id)))
+    assert main(["compact", "--raw", locations.raw]) == 0
+    obsolete, in_use = capsys.readouterr().out.splitlines(), store.members().inputFiles()
+    assert len(obsolete) == 3
+    assert not any(f"{folder}/" in path for folder in obsolete for path in in_use)
+    assert_same_rows(store.members().select("member_name", "download_id"), [(n, 2) for n in YEAR])
+
+
 def test_command_fetch_records_an_attempt_for_each_pending_link(spark, tmp_path):
     # The link is not HTTP, so it is recorded as failed without any use of the network.
     html = "<select>2024</select><a href='ftp://a.example/txt/2024.zip'>Clique aqui.</a>"

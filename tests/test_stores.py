@@ -67,6 +67,18 @@ def test_a_batch_supersedes_its_keys(spark, tmp_path, monkeypatch, compact_after
     )
 
 
+def test_reading_and_compacting_need_only_the_folder(spark, tmp_path):
+    writer = StoredTable(spark, str(tmp_path), keys=["key"], partition_by=["key"])
+    writer.append(pairs(spark, (1, "old"), (2, "old")), "first")
+    writer.append(pairs(spark, (1, "new")), "second")
+    reader = StoredTable(spark, str(tmp_path))
+    assert_same_rows(reader.read(), [(1, "new"), (2, "old")])
+    assert [Path(folder).name for folder in reader.compact()] == ["commit=1", "commit=2"]
+    assert_same_rows(reader.read(), [(1, "new"), (2, "old")])
+    assert all("/commit=3/key=" in path for path in reader.read().inputFiles())
+    assert reader.batches() == ["first", "second"]
+
+
 def delivery(spark, download_id, year, ids, site="a", **overrides):
     member = "\n".join(["IDCarga", *map(str, ids)]).encode()
     row = {
@@ -106,6 +118,14 @@ def test_a_delivery_replaces_only_its_own_year(spark, tmp_path):
     )
 
 
+def test_a_good_download_is_opened_only_once(spark, tmp_path):
+    store = SubjectStore(spark, str(tmp_path), "Carga")
+    store.ingest(delivery(spark, 1, 2024, [1]))
+    store.ingest(delivery(spark, 1, 2024, [], file_bytes=None).union(delivery(spark, 2, 2023, [2])))
+    assert stored_ids(store) == [1, 2]
+    assert store.refused().count() == 0
+
+
 def test_the_old_year_stands_until_its_replacement_is_complete(spark, tmp_path, monkeypatch):
     store = RawStore(spark, str(tmp_path))
     store.ingest(delivery(spark, 1, 2024, [1]))
