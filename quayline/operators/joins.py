@@ -5,11 +5,14 @@ sides come straight from a shuffle; `lookup` sees to that. It never splits the r
 join, so `left_join` salts that side.
 """
 
+import logging
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 
@@ -51,6 +54,7 @@ def left_join(
     if not hot:
         return left.join(right, key, "left").select(columns)
 
+    log.info("salting %d values of %s; the hottest has %d rows", len(hot), key, max(hot.values()))
     counts = [min(_MIN_SALTS * rows // hot_key_rows, _MAX_SALTS) for rows in hot.values()]
     by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(counts))
     salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))

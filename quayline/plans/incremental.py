@@ -1,7 +1,8 @@
 """Tables kept current batch by batch.
 
 A batch writes only what it changes, and does so in a single write. It is thus applied whole or not
-at all, and offering it again does nothing.
+at all, and offering it again does nothing. The ids that it touches are written out first. With
+their true size known, those of a small batch are broadcast and the history is not shuffled.
 """
 
 from datetime import datetime
@@ -28,13 +29,18 @@ class CurrentCalls:
 
     def merge(self, reports: DataFrame, batch: object) -> None:
         """Insert new calls and update revised ones. Of equally recent reports, the greater wins."""
+        if self._table.has_batch(batch):
+            return
         reports = reports.select(*names(CALLS), "recebido_em")
         has_id = F.col("id_atracacao").isNotNull()
         rivals = reports.where(has_id).withColumn("stored", F.lit(False))
         if self._table.exists():
-            reported_ids = rivals.select("id_atracacao").distinct()
-            stored = self.read().join(reported_ids, "id_atracacao", "semi")
-            rivals = rivals.unionByName(stored.withColumn("stored", F.lit(True)))
+            # Superseded reports can never win again, so they need not be sorted out first.
+            reported_ids = materialize(rivals.select("id_atracacao").distinct())
+            stored = self._table.read_unmerged().join(reported_ids, "id_atracacao", "semi")
+            rivals = rivals.unionByName(
+                stored.drop("quarantined").withColumn("stored", F.lit(True))
+            )
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
         changes = winners.where(~F.col("stored")).drop("stored").union(reports.where(~has_id))
@@ -103,7 +109,6 @@ def _of_touched_movements(
 ) -> tuple[DataFrame, DataFrame]:
     """The new rows of both tables, and the earlier ones that share an id with any new row."""
     arrived = movements.where(is_new).unionByName(contents.where(is_new), allowMissingColumns=True)
-    # With their true size known, few ids are broadcast and the history is not shuffled.
     touched = materialize(arrived.select("id_carga", F.lit(True).alias("touched")).distinct())
 
     def narrowed(rows: DataFrame) -> DataFrame:

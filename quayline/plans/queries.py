@@ -260,14 +260,15 @@ def warehouse_load_cargo(
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
+    table_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Clean the readable curated cargo files and replace `carga_fato` with them.
+    """Clean the readable curated cargo files and replace `carga_fato`, or a named table.
 
     Files are judged and cleaned as for port calls. Codes and weights stay text, with their leading
     zeros and decimal commas. Returns the loaded table.
     """
-    return _load_and_read(spark, data_dir, "carga", warehouse, output_dir)
+    return _load_and_read(spark, data_dir, "carga", warehouse, output_dir, table_name)
 
 
 def warehouse_atomic_reload(
@@ -390,13 +391,16 @@ def _load_and_read(
     dataset: str,
     warehouse: Warehouse | None,
     output_dir: str | None,
+    table_name: str | None = None,
 ) -> DataFrame:
+    table = load.table_for(dataset, table_name)
     warehouse = warehouse or _parquet_warehouse(spark, output_dir)
-    warehouse.create(load.DATASETS[dataset])
+    warehouse.create(table)
     files = FileTable(Tables(spark, data_dir).curated_files)
+    report_folder = output_folder(spark, output_dir, "verdicts")
     with _logging_refusal(f"the load of {dataset}"):
-        load.load_dataset(files, dataset, warehouse, output_folder(spark, output_dir, "verdicts"))
-    return warehouse.read(load.DATASETS[dataset])
+        load.load_dataset(files, dataset, warehouse, report_folder, table_name)
+    return warehouse.read(table)
 
 
 @contextmanager

@@ -115,8 +115,9 @@ def _agreeing_pairs(disputed: DataFrame, durations: DataFrame, tolerance: int) -
     """
     duration, bucket_seconds = ["id_atracacao", "duration_name"], 2 * tolerance + 1
     stated = F.col("hours") * HOUR_SECONDS
+    disputed_calls = disputed.select("id_atracacao").distinct()
     ranges = (
-        _with_hours(durations.join(disputed, "id_atracacao", "semi"))
+        _with_hours(lookup(durations, disputed_calls, "id_atracacao", how="semi"))
         .unpivot("id_atracacao", list(DURATION_SPANS), "duration_name", "hours")
         .groupBy(
             *duration,

@@ -117,6 +117,10 @@ class StoredTable:
             rows = _without_superseded(rows, self._scan(numbers[1:], description), description.keys)
         return rows.drop("commit")
 
+    def read_unmerged(self) -> DataFrame:
+        """Like `read`, but a plain scan, which may also hold rows that have been superseded."""
+        return self._scan(*self._current()).drop("commit")
+
     def compact(self) -> list[str]:
         """Rewrite all batches as one; returns the folders that are no longer needed."""
         _, description = self._current()

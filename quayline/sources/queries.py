@@ -4,6 +4,7 @@ What a query leaves out is stored below `output_dir`, or in scratch space if non
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +72,19 @@ def year_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_years(_landing_files(spark, data_dir))
 
 
-def subject_scan_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stoppages of all roots and years, with columns aligned by header.
+def subject_scan_all_years(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    subject: str = "TemposAtracacaoParalisacao",
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Read one subject, by default the stoppages, across all roots and years.
 
-    Neither fact reads this subject. `YearFolders` reads any of the twelve in the same way, for any
-    choice of years, and fails with the subject's name if none of them has it.
+    Columns are aligned by each file's own header, and `years` narrows the scan. A year without the
+    subject is skipped, but `MissingSubjectError` is raised if no year has it.
     """
-    return YearFolders(_landing_files(spark, data_dir)).read("TemposAtracacaoParalisacao")
+    return YearFolders(_landing_files(spark, data_dir), years).read(subject)
 
 
 def union_by_position(

@@ -1,6 +1,7 @@
 """The streaming jobs, each reading from an inbox and keeping all that it stores in one folder."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -30,6 +31,7 @@ _STATE_ON_DISK = {
 }
 _MIN_ROWS_PER_PARTITION = 10_000
 _ROWS_IN_MEMORY_PER_CORE = 500_000
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 class Inbox:
@@ -151,15 +153,19 @@ def start(
     disk. A backfill gives its `total_rows`, so that a small one gets fewer partitions and keeps its
     state in memory, which is faster. A checkpoint remembers these choices for good.
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _ONE_START_AT_A_TIME, _settings(spark, _state_settings(spark, job, total_rows)):
+        return job.writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+
+
+def _state_settings(spark: SparkSession, job: Job, total_rows: int | None) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     partitions = int(spark.conf.get(_PARTITIONS, None) or cores)
     on_disk = job.has_large_state and spark.conf.get(_STATE_STORE, None) is None
     if total_rows is not None:
         partitions = min(partitions, total_rows // _MIN_ROWS_PER_PARTITION + 1)
         on_disk = on_disk and total_rows > _ROWS_IN_MEMORY_PER_CORE * min(cores, partitions)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _settings(spark, {_PARTITIONS: str(partitions), **(_STATE_ON_DISK if on_disk else {})}):
-        return job.writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+    return {_PARTITIONS: str(partitions), **(_STATE_ON_DISK if on_disk else {})}
 
 
 @contextmanager

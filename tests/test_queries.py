@@ -1,6 +1,7 @@
 """Every query with an exact result, against SQL or a plain Python version of it."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,33 +33,53 @@ NEED_A_SUBJECT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Each selected test's query with its collected rows, as a future by query name and tables.
+
+    On small tables a query leaves most cores idle, so several run at a time.
+    """
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_query_goes_unchecked():
     assert sorted(QUERIES) == sorted(EXACT + ESTIMATED)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_gives_the_expected_rows(spark, request, name, tables):
+def test_query_gives_the_expected_rows(outcomes, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
+    result, rows = outcomes[name, tables].result()
     if sql := expected_sql(QUERIES[name]):
         columns, expected = run_sql(data_dir, sql)
         assert result.columns == columns
     else:
         expected = list(getattr(plain, name)(data_dir))
     assert expected, "the input does not exercise this query"
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_SUBJECT])
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"join_key_audit": 4, "missing_value_profile": 37}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+def test_query_runs_on_empty_tables(outcomes, name, tables):
+    _, rows = outcomes[name, tables].result()
+    assert len(rows) == {"join_key_audit": 4, "missing_value_profile": 37}.get(name, 0)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", NEED_A_SUBJECT)
-def test_query_fails_when_its_subject_was_never_delivered(spark, empty_dir, name):
+def test_query_fails_when_its_subject_was_never_delivered(outcomes, name, tables):
     with pytest.raises((MissingSubjectError, StageError)) as failure:
-        QUERIES[name](spark, empty_dir)
+        outcomes[name, tables].result()
     assert isinstance(failure.value.__cause__ or failure.value, MissingSubjectError)
