@@ -25,34 +25,20 @@ def pair_rules(
     `rows` has non-null `basket` and `item`. The result has `antecedent`, `consequent`,
     `basket_count`, `confidence` and `lift`.
 
-    Rare items are dropped first, since they cannot be in a rule. Wide baskets would still give a
-    quadratic number of pairs, so they are left out of the search for candidates wherever they alone
-    are too few to make a rule. They are then only probed for the candidates that could reach the
-    threshold. Nothing is approximated.
+    Rare items are dropped first, since they cannot be in a rule. A basket of more than
+    `wide_basket` items would still give a quadratic number of pairs. So where an antecedent's wide
+    baskets alone are too few to make a rule, they are deferred: candidates are searched for in its
+    other baskets, and the wide ones are only probed for those. Nothing is approximated.
     """
     members = materialize(rows.select("basket", "item").distinct())
     baskets = members.groupBy("basket").agg((F.count("*") > wide_basket).alias("wide"))
     basket_total = baskets.count()
+    members = lookup(members, baskets.where("wide"), "basket", how="left").fillna({"wide": False})
     least_baskets = max(min_baskets, math.ceil(min_support * basket_total))
-    confident_baskets = F.expr(
-        f"(support * {min_confidence.numerator} - 1) div {min_confidence.denominator} + 1"
-    )
-    members = lookup(members, baskets, "basket")
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("support"), F.count_if("wide").alias("wide_support"))
-        .where(F.col("support") >= least_baskets)
-        .withColumn("needed", F.greatest(confident_baskets, F.lit(least_baskets)))
-    )
+    items = materialize(_frequent_items(members, least_baskets, min_confidence))
+    deferred = F.expr("wide AND wide_support < needed")
     frequent = materialize(
-        members.join(items, "item").selectExpr(
-            "basket",
-            "item",
-            "wide",
-            "support",
-            "needed",
-            "wide AND wide_support < needed AS deferred",
-        )
+        members.join(items, "item").withColumn("deferred", deferred).drop("wide_support")
     )
 
     antecedents = items.withColumnRenamed("item", "antecedent")
@@ -76,6 +62,23 @@ def pair_rules(
     )
 
 
+def _frequent_items(members: DataFrame, least_baskets: int, min_confidence: Fraction) -> DataFrame:
+    """Each item that is in enough baskets for a rule.
+
+    `support` counts its baskets and `wide_support` the wide ones. A rule with it as the antecedent
+    has to hold in at least `needed` baskets.
+    """
+    confident_baskets = F.expr(
+        f"(support * {min_confidence.numerator} - 1) div {min_confidence.denominator} + 1"
+    )
+    return (
+        members.groupBy("item")
+        .agg(F.count("*").alias("support"), F.count_if("wide").alias("wide_support"))
+        .where(F.col("support") >= least_baskets)
+        .withColumn("needed", F.greatest(confident_baskets, F.lit(least_baskets)))
+    )
+
+
 def _searched_pairs(frequent: DataFrame) -> DataFrame:
     """Count pairs in the baskets not deferred, where the consequent is common enough for a rule."""
     antecedents = frequent.where("NOT deferred").selectExpr(

@@ -74,13 +74,12 @@ def hop_counts(
         return map(_local_hops, _chunks(batches, edges_per_chunk))
 
     edges = edges.select("source", "target")
-    known = improved = edges.sparkSession.range(0, 1, numPartitions=1).select(
+    known = edges.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(origin).cast("string").alias("node"), F.lit(0).alias("hops")
     )
+    from_frontier = edges.withColumn("hops", F.when(F.col("source") == origin, 0))
     while True:
-        offers = edges.join(improved.toDF("source", "hops"), "source", "left").mapInPandas(
-            relax_locally, "node string, offered int"
-        )
+        offers = from_frontier.mapInPandas(relax_locally, "node string, offered int")
         best = materialize(
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
@@ -90,6 +89,7 @@ def hop_counts(
         improved = best.where("hops IS NULL OR offered < hops").select("node", "offered")
         if improved.isEmpty():
             return known
+        from_frontier = edges.join(improved.toDF("source", "hops"), "source", "left")
 
 
 def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -72,8 +72,9 @@ class TextFiles(ABC):
 
     def by_position(self, layout: Layout) -> DataFrame:
         """The rows of the files with as many columns as the layout, whatever their headers say."""
-        records = self.records(width=F.size("header")).where(F.col("width") == len(layout))
-        return _pick(records, layout, range(len(layout)))
+        records = self.records(width=F.size("header"))
+        fitting = with_parsed(records, fits=F.col("width") == len(layout)).where("fits")
+        return _pick(fitting, layout, range(len(layout)))
 
     def full_layout(self, known: Layout = (), reserved: Layout = ()) -> Layout:
         """The known columns, then every other that any file has, as text and leftmost first.
@@ -155,12 +156,13 @@ class FileTable(_FilesInRows):
 
     def _pieces(self) -> DataFrame:
         # A large file is cut up and dealt out, so that many tasks share the parsing of its lines.
+        # The explode is outer because Spark would otherwise cut each file again to test for none.
         pieces = delimited.cut_at_lines("text", _PIECE_CHARACTERS)
         return (
             self._rows.withColumn("text", delimited.decode("file_bytes"))
             .withColumns({"valid_encoding": delimited.is_utf8("file_bytes"), "pieces": pieces})
             .withColumn("header_line", delimited.header_line(F.get("pieces", 0)))
-            .select("file_path", "header_line", "valid_encoding", F.posexplode("pieces"))
+            .select("file_path", "header_line", "valid_encoding", F.posexplode_outer("pieces"))
             .hint("rebalance")
             .withColumn("body", _body(F.col("col"), holds_header=F.col("pos") == 0))
         )
