@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from quayline import schemas
 from quayline.errors import QuaylineError, UnfinishedOutputError
@@ -12,7 +13,7 @@ from quayline.sinks.curated import read_curated, write_curated
 from quayline.sources.text_files import FileTable
 from quayline.sources.year_folders import YearFolders
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_files
 
 
 def rows_of(spark, table, columns, rows):
@@ -164,6 +165,13 @@ def test_an_export_refuses_a_folder_that_holds_anything_else(port_calls, tmp_pat
     assert written_lines(tmp_path) == ["mine"]
 
 
+def test_a_part_with_another_header_fails_the_read(spark, tmp_path):
+    parts = {"part-0.csv": b"Origem;Destino\nA;B\n", "part-1.csv": b"Destino;Origem\nB;A\n"}
+    folder = write_files(tmp_path, parts | {"_SUCCESS": b""})
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_curated(spark, schemas.CARGO[2:4], folder).collect()
+
+
 def test_an_unfinished_export_is_not_read(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("IDCarga\n1\n")
     with pytest.raises(UnfinishedOutputError):
