@@ -37,10 +37,9 @@ class CurrentCalls:
         if self._table.exists():
             # Superseded reports can never win again, so they need not be sorted out first.
             reported_ids = materialize(rivals.select("id_atracacao").distinct())
-            stored = self._table.read_unmerged().join(reported_ids, "id_atracacao", "semi")
-            rivals = rivals.unionByName(
-                stored.drop("quarantined").withColumn("stored", F.lit(True))
-            )
+            history = self._table.read_unmerged().drop("quarantined")
+            stored = history.join(reported_ids, "id_atracacao", "semi")
+            rivals = rivals.unionByName(stored.withColumn("stored", F.lit(True)))
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
         changes = winners.where(~F.col("stored")).drop("stored").union(reports.where(~has_id))

@@ -44,7 +44,7 @@ class TextFiles(ABC):
 
     @abstractmethod
     def shapes(self) -> DataFrame:
-        """One row per file, with what is needed to judge it.
+        """One row per file, with what a load checks before taking it.
 
         The columns are `file_path`, `header` (null if the file is empty), `valid_encoding`,
         `data_rows`, and how many of those are `short_rows` and `long_rows` for the header.
@@ -183,9 +183,8 @@ class BlockTable(_FilesInRows):
 
     def _pieces(self) -> DataFrame:
         body = _body(delimited.decode("content"), holds_header=F.col("holds_header"))
-        return self._rows.withColumns(
-            {"valid_encoding": delimited.is_utf8("content"), "body": body}
-        )
+        valid = delimited.is_utf8("content")
+        return self._rows.withColumns({"valid_encoding": valid, "body": body})
 
 
 def _body(piece: Column, holds_header: Column) -> Column:

@@ -111,6 +111,7 @@ def test_very_long_values_do_not_overflow_the_stack(spark):
 
 def test_text_is_cut_only_between_lines(spark):
     cases = {"ab\r\ncdefgh\n\ni": ["ab\r\n", "cdefgh\n", "\ni"], "ab": ["ab"], "": [""]}
+    cases["\n\n\n\n\nhead\nrow"] = ["\n\n\n\n\nhead\n", "row"]
     check(spark, lambda name: delimited.cut_at_lines(name, 3), cases)
 
 

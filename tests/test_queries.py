@@ -51,6 +51,14 @@ def outcomes(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
+def test_a_scan_takes_any_subject_and_years(spark, odd_dir):
+    scan = QUERIES["subject_scan_all_years"]
+    rates = scan(spark, odd_dir, subject="TaxaOcupacao", years=[2022])
+    assert_same_rows(rates.select("posto"), [("024",), ("7",)])
+    with pytest.raises(MissingSubjectError, match="TaxaOcupacao"):
+        scan(spark, odd_dir, subject="TaxaOcupacao", years=[2023])
+
+
 def test_no_query_goes_unchecked():
     assert sorted(QUERIES) == sorted(EXACT + ESTIMATED)
 

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from quayline.catalog import all_queries, expected_sql
 from quayline.errors import LoadError
 from quayline.plans.load import PORT_CALL_TABLE, load_dataset
+from quayline.plans.queries import warehouse_load_cargo
 from quayline.schemas import Field
 from quayline.sinks.jdbc import DIALECTS, JdbcWarehouse, create_statement
 from quayline.sinks.stored_table import StoredTable
@@ -119,6 +120,13 @@ def test_the_load_queries_give_the_same_rows_in_a_database(spark, database, samp
     assert_same_rows(query(spark, sample_dir, database), expected)
 
 
+def test_loading_cargo_twice_gives_the_same_named_table(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        warehouse_load_cargo(spark, odd_dir, table_name="boxes", output_dir=str(tmp_path))
+    stored = StoredTable(spark, f"{tmp_path}/warehouse/boxes").read()
+    assert_same_rows(stored, plain.warehouse_load_cargo(odd_dir))
+
+
 def test_the_database_rolls_back_a_publication_that_it_refuses(
     spark, database, derby_url, monkeypatch
 ):
