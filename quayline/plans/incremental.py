@@ -111,6 +111,6 @@ def _of_touched_movements(
     touched = materialize(arrived.select("id_carga", F.lit(True).alias("touched")).distinct())
 
     def narrowed(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "id_carga", "left").where(is_new | F.col("touched"))
+        return lookup(rows, touched, "id_carga", how="left").where(is_new | F.col("touched"))
 
     return narrowed(movements), narrowed(contents)
