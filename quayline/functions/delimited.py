@@ -1,13 +1,13 @@
 """Expressions that take semicolon-separated text apart.
 
 Lines end in LF or CRLF and empty lines are skipped. A field may stand in double quotes, with inner
-quotes doubled, but never spans lines. Nothing is trimmed, and an empty field is null.
+quotes doubled, and may then hold line breaks. Nothing is trimmed, and an empty field is null.
 
 `from_csv` needs one schema for all rows and cannot tell a short row from a long one. Here every
 file has its own header, so a line is split into an array instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from quayline.functions.values import column
 
 _UP_TO_HEADER = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^;]*+);'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"\G({_QUOTED}|[^;]*+);"
+_WHOLE_QUOTED_FIELD = r'"(?<![^;]")(?:[^"]++|"")*+"(?![^;])'
+_OPEN_QUOTE = r'"(?<![^;\n]")(?:[^"\n]++|"")*+(?:\n|\z)'
+_LINE_END = r"(?:\r?\n|\z)"
+_VALUE = rf"(?>{_QUOTED}(?=;|{_LINE_END})|(?:[^;\r\n]++|\r(?!\n))*+)"
+_RECORD = rf"{_VALUE}(?:;{_VALUE})*+"
+_CHARACTERS_PER_RECORD = 256
 
 
 def decode(content: Column | str) -> Column:
@@ -38,14 +45,25 @@ def after_header(text: Column | str) -> Column:
     return F.substr(text, F.length(F.regexp_extract(text, _UP_TO_HEADER, 0)) + 1)
 
 
-def cut_at_lines(text: Column | str, characters: int) -> Column:
-    """Text as an array of pieces, each of about this many characters and ending with a line.
+def has_open_quote(text: Column | str) -> Column:
+    """Whether some line seems to end inside a quoted field. If not, each line is a whole record."""
+    return column(text).rlike(_OPEN_QUOTE)
+
+
+def cut_at_records(text: Column | str, characters: int) -> Column:
+    """Text as an array of pieces, each of about this many characters and ending with a record.
 
     The first piece holds the header, however many empty lines come before it.
     """
-    piece = rf"(?s)(?:\A[\uFEFF\r\n]++)?.{{1,{characters}}}+[^\n]*+\n?"
-    pieces = F.regexp_extract_all(text, F.lit(piece), 0)
-    return F.when(F.octet_length(text) > characters, pieces).otherwise(F.array(text))
+    lead = r"(?s)(?:\A[\uFEFF\r\n]++)?"
+    by_lines = rf"{lead}.{{1,{characters}}}+[^\n]*+\n?"
+    count = max(characters // _CHARACTERS_PER_RECORD, 1)
+    by_records = rf"(?!\z){lead}(?:{_RECORD}{_LINE_END}){{1,{count}}}+"
+    return (
+        F.when(F.octet_length(text) <= characters, F.array(text))
+        .when(has_open_quote(text), F.regexp_extract_all(text, F.lit(by_records), 0))
+        .otherwise(F.regexp_extract_all(text, F.lit(by_lines), 0))
+    )
 
 
 def split_lines(text: Column | str) -> Column:
@@ -53,9 +71,21 @@ def split_lines(text: Column | str) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def filled_lines(text: Column | str) -> Column:
-    """The non-empty lines of a text, without their endings."""
-    return F.array_remove(split_lines(text), "")
+def records(text: Column | str) -> Column:
+    """The non-empty lines of a text without their endings; a quoted field may join several."""
+    wrapped = F.regexp_extract_all(text, F.lit(f"({_RECORD}){_LINE_END}"), 1)
+    return F.array_remove(F.when(has_open_quote(text), wrapped).otherwise(split_lines(text)), "")
+
+
+def field_count(line: Column | str) -> Column:
+    """How many fields `split_fields` would give, without making them."""
+
+    def separators(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(";")))
+
+    line = column(line)
+    unquoted = F.regexp_replace(line, _WHOLE_QUOTED_FIELD, "")
+    return F.when(line.contains('"'), separators(unquoted)).otherwise(separators(line)) + 1
 
 
 def split_fields(line: Column | str) -> Column:
@@ -67,14 +97,31 @@ def split_fields(line: Column | str) -> Column:
 
 def header_positions(header: Column | str, wanted: Sequence[str]) -> Column:
     """Where each wanted name first stands in a header, from 0, in any case; -1 if absent."""
-    wanted_names = F.split(F.lower(F.lit("\n".join(wanted))), "\n")
 
     def positions_in(names: Column) -> Column:
-        return F.transform(wanted_names, lambda name: F.array_position(names, name) - 1)
+        return F.transform(_lowered(wanted), lambda name: F.array_position(names, name) - 1)
+
+    return _of_lowered(header, positions_in).cast("array<int>")
+
+
+def other_positions(header: Column | str, known: Sequence[str]) -> Column:
+    """A map from each other non-empty name of a header, lower-cased, to where it first stands."""
+
+    def positions_in(names: Column) -> Column:
+        others = F.array_except(names, _lowered(["", *known]))
+        places = F.transform(others, lambda name: F.array_position(names, name) - 1)
+        return F.map_from_arrays(others, places.cast("array<int>"))
+
+    return _of_lowered(header, positions_in)
+
+
+def _lowered(names: Sequence[str]) -> Column:
+    return F.split(F.lower(F.lit("\n".join(names))), "\n")
+
 
-    # As the argument of a lambda, the header is split once and not again for every wanted name.
-    lowered = F.array(F.transform(header, lambda name: F.lower(name)))
-    return F.transform(lowered, positions_in)[0].cast("array<int>")
+def _of_lowered(header: Column | str, function: Callable[[Column], Column]) -> Column:
+    # As the argument of a lambda, the header is split once and not again for every name.
+    return F.transform(F.array(F.transform(header, lambda name: F.lower(name))), function)[0]
 
 
 def _unquote(field: Column) -> Column:

@@ -32,6 +32,7 @@ MISSING_TOKENS = (
     "nan",
     "null",
 )
+PLACEHOLDERS = (OUTLIER_MARKER, *MISSING_TOKENS)
 
 NUMBER_TYPE = "decimal(18,6)"
 TOTAL_TYPE = "decimal(28,6)"
@@ -117,7 +118,7 @@ def is_missing_token(name: str) -> Column:
 
 def is_placeholder(name: str) -> Column:
     """Whether the named column holds a missing-value token or the outlier marker."""
-    return _is_one_of(name, (OUTLIER_MARKER, *MISSING_TOKENS))
+    return _is_one_of(name, PLACEHOLDERS)
 
 
 def total(value: Column | str) -> Column:

@@ -1,18 +1,32 @@
 """Cleaning and typing of text columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.values import is_placeholder, parse_as
-from quayline.schemas import Layout
+from quayline.functions.values import PLACEHOLDERS, is_placeholder, parse_as
+from quayline.schemas import UNDECLARED, Layout
 
 
 def null_placeholders(rows: DataFrame) -> DataFrame:
     """Null every text cell that is exactly the outlier marker or a missing-value token."""
     text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.withColumns(
-        {name: F.when(~is_placeholder(name), F.col(name)) for name in text_columns}
-    )
+    cleaned = {name: F.when(~is_placeholder(name), F.col(name)) for name in text_columns}
+    if (UNDECLARED.name, UNDECLARED.type) in rows.dtypes:
+        cleaned[UNDECLARED.name] = F.transform_values(
+            UNDECLARED.name, lambda _, cell: F.when(~cell.isin(*PLACEHOLDERS), cell)
+        )
+    return rows.withColumns(cleaned)
+
+
+def widen(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Replace the map of undeclared cells by a column of each name, for the header given with it."""
+    cells = {
+        name: F.try_element_at(UNDECLARED.name, F.lower(F.lit(header)))
+        for name, header in headers.items()
+    }
+    return rows.withColumns(cells).drop(UNDECLARED.name)
 
 
 def parse_columns(rows: DataFrame, layout: Layout) -> DataFrame:

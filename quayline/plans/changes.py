@@ -7,6 +7,7 @@ from quayline.functions.times import to_seconds
 from quayline.operators.running import max_before, time_block, with_running
 from quayline.sinks.year_store import DELIVERY_ORDER, YEAR_KEY
 from quayline.sources import archives
+from quayline.sources.text_files import BlockTable
 from quayline.storage import materialize
 
 
@@ -23,7 +24,8 @@ def cargo_changes(downloads: DataFrame) -> DataFrame:
             "stack(2, download_id, true, previous_download_id, false) AS (download_id, is_later)",
         )
     )
-    movements = archives.subject_rows(downloads, sides, "Carga")
+    blocks = archives.unpack(downloads, sides, archives.subject_member("Carga"))
+    movements = archives.subject_rows(BlockTable(blocks), "Carga")
     movement = ["later_id", "previous_download_id", "id_carga"]
     pairs = (
         movements.where(F.col("id_carga").isNotNull())

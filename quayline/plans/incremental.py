@@ -1,8 +1,9 @@
 """Tables kept current batch by batch.
 
 A batch writes only what it changes, and does so in a single write. It is thus applied whole or not
-at all, and offering it again does nothing. The ids that it touches are written out first. With
-their true size known, those of a small batch are broadcast and the history is not shuffled.
+at all, and offering it again does nothing. History is stored in folders by range of id, and a batch
+opens only the ranges of its own ids. Those ids are written out first. With their true size known,
+the ids of a small batch are broadcast and the history is not shuffled.
 """
 
 from datetime import datetime
@@ -18,13 +19,17 @@ from quayline.schemas import CALLS, CARGO, CARGO_FACT, CONTENTS, names
 from quayline.sinks.stored_table import StoredTable
 from quayline.storage import materialize
 
+IDS_PER_RANGE = 2**22
+# Ranges that lie this far apart share a folder, which bounds the folders whatever the ids are.
+_RANGE_FOLDERS = 2**14
+
 
 class CurrentCalls:
     """One row per port call: its most recently received report, whichever batch brought it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = StoredTable(
-            spark, folder, keys=["id_atracacao"], partition_by=["quarantined"]
+            spark, folder, keys=["id_atracacao"], partition_by=["quarantined", "id_range"]
         )
 
     def merge(self, reports: DataFrame, batch: object) -> None:
@@ -37,33 +42,33 @@ class CurrentCalls:
         if self._table.exists():
             # Superseded reports can never win again, so they need not be sorted out first.
             reported_ids = materialize(rivals.select("id_atracacao").distinct())
-            history = self._table.read_unmerged().drop("quarantined")
-            stored = history.join(reported_ids, "id_atracacao", "semi")
+            stored = _history_of(self._table, reported_ids).drop("quarantined")
             rivals = rivals.unionByName(stored.withColumn("stored", F.lit(True)))
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
         changes = winners.where(~F.col("stored")).drop("stored").union(reports.where(~has_id))
-        self._table.append(changes.withColumn("quarantined", ~has_id), batch)
+        self._table.append(_ranged(changes.withColumn("quarantined", ~has_id), "id_atracacao"), batch)
 
     def read(self) -> DataFrame:
         """The current report of every call."""
-        return self._table.read().where(~F.col("quarantined")).drop("quarantined")
+        return self._table.read().where(~F.col("quarantined")).drop("quarantined", "id_range")
 
     def quarantined(self) -> DataFrame:
         """The reports that were set aside because they have no id."""
-        return self._table.read().where(F.col("quarantined")).drop("quarantined")
+        return self._table.read().where(F.col("quarantined")).drop("quarantined", "id_range")
 
 
 class IncrementalCargoFact:
     """The cargo fact of all movements and contents received up to some time.
 
-    Either half of a pair can come first; it waits in its input table until the other one arrives.
+    Either half of a pair can come first; all rows with an id are kept for halves that come later.
     Stored rows are never rewritten. New movements add `matched` or `unmatched` rows. New contents
     of earlier movements add `late` rows, which take the place of those movements' unmatched rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = StoredTable(spark, folder, partition_by=["pairing"])
+        self._received = StoredTable(spark, f"{folder}/received", partition_by=["id_range"])
 
     def advance(self, movements: DataFrame, contents: DataFrame, through: datetime) -> None:
         """Take in the rows received since the last advance, up to and including `through`.
@@ -71,16 +76,23 @@ class IncrementalCargoFact:
         Both inputs are whole tables, which must be complete up to that time by `recebido_em`.
         Advancing to a time that has been reached before does nothing.
         """
-        reached = max(map(datetime.fromisoformat, self._table.batches()), default=None)
+        reached = _reached(self._table)
         if reached and through <= reached:
             return
-        has_arrived = F.col("recebido_em") <= time_literal(through)
-        movements, contents = movements.where(has_arrived), contents.where(has_arrived)
-        is_new = F.lit(True)
+        rows = movements.select(*names(CARGO), "recebido_em", F.lit(True).alias("is_movement"))
+        rows = rows.unionByName(contents.select(*names(CONTENTS), "recebido_em"), True)
+        rows = rows.where(F.col("recebido_em") <= time_literal(through))
+        kept_until = _reached(self._received)
+        if not kept_until or kept_until < through:
+            unkept = rows.where(_after(kept_until) & F.col("id_carga").isNotNull())
+            self._received.append(_ranged(unkept, "id_carga"), through)
+
+        is_new = _after(reached)
+        rows = rows.where(is_new)
         if reached:
-            is_new = F.col("recebido_em") > time_literal(reached)
-            movements, contents = _of_touched_movements(movements, contents, is_new)
-
+            touched = materialize(rows.select("id_carga").dropna().distinct())
+            rows = rows.unionByName(materialize(_history_of(self._received, touched).where(~is_new)))
+        movements, contents = rows.where("is_movement"), rows.where("is_movement IS NULL")
         pairs = left_join(
             movements.select(*names(CARGO), is_new.alias("new_movement")),
             contents.select(*names(CONTENTS), is_new.alias("new_content")),
@@ -103,14 +115,27 @@ class IncrementalCargoFact:
         return rows.where(~is_unmatched).unionByName(still_unmatched).drop("pairing")
 
 
-def _of_touched_movements(
-    movements: DataFrame, contents: DataFrame, is_new: Column
-) -> tuple[DataFrame, DataFrame]:
-    """The new rows of both tables, and the earlier ones that share an id with any new row."""
-    arrived = movements.where(is_new).unionByName(contents.where(is_new), allowMissingColumns=True)
-    touched = materialize(arrived.select("id_carga", F.lit(True).alias("touched")).distinct())
+def _reached(table: StoredTable) -> datetime | None:
+    batch = table.last_batch()
+    return datetime.fromisoformat(batch) if batch else None
+
+
+def _after(moment: datetime | None) -> Column:
+    return F.col("recebido_em") > time_literal(moment) if moment else F.lit(True)
+
+
+def _id_range(key: str) -> Column:
+    return F.expr(f"int(pmod({key} div {IDS_PER_RANGE}, {_RANGE_FOLDERS}))")
+
+
+def _ranged(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with their `id_range`, gathered so that each range gets few files."""
+    return rows.withColumn("id_range", _id_range(key)).hint("rebalance", "id_range")
 
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, "id_carga", how="left").where(is_new | F.col("touched"))
 
-    return narrowed(movements), narrowed(contents)
+def _history_of(table: StoredTable, ids: DataFrame) -> DataFrame:
+    """All stored rows whose id is in the one column of `ids`."""
+    (key,) = ids.columns
+    ranges = ids.agg(F.collect_set(_id_range(key))).first()[0]
+    touched = table.read_unmerged().where(f"id_range IN ({', '.join(map(str, [-1, *ranges]))})")
+    return touched.join(ids, key, "semi").drop("id_range")

@@ -23,8 +23,7 @@ log = logging.getLogger(__name__)
 
 def listed_urls(pages: DataFrame, years: int = YEARS_TO_FETCH) -> DataFrame:
     """Each `url` that some page lists for one of its first `years` years."""
-    # With the list's true size known, archive bytes are shuffled only if the list is large.
-    return materialize(manifest(pages, years).selectExpr("archive_url AS url").distinct())
+    return manifest(pages, years).selectExpr("archive_url AS url").distinct()
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
@@ -104,27 +103,34 @@ class DeliveryStore(ABC):
         With `urls`, as from `listed_urls`, downloads of any other URL are ignored. A `batch` name
         that was ingested before is skipped whole. Without a name, the downloads may be the entire
         history: those already found good are not opened again.
-        """
-
-        def store_good(verdicts: DataFrame) -> None:
-            if refused := verdicts.where(~is_good()).count():
-                log.warning("refused %d downloads; reasons in %s", refused, self._verdicts.folder)
-            good = verdicts.where(is_good()).drop("url", "verdict", "reason")
-            self.years.refresh(good, lambda winners: self._rows_of(downloads, winners))
 
-        due = downloads if urls is None else downloads.join(urls, "url", "semi")
+        The downloads are chosen without their bytes, which thus pass through at most one shuffle,
+        and each archive is checked while it is unpacked.
+        """
+        if batch is not None and self._verdicts.has_batch(batch):
+            return
+        due = everything = downloads.select("download_id", "url")
+        if urls is not None:
+            due = lookup(due, urls, "url", how="semi")
         if batch is None and self._verdicts.exists():
             due = due.join(self._verdicts.read().where(is_good()), "download_id", "anti")
+        if due is not everything:
+            # With the true size of the choice known, the bytes are shuffled only if it is large.
+            downloads = downloads.join(materialize(due.select("download_id")), "download_id", "semi")
         name = uuid.uuid4().hex if batch is None else batch
-        self._verdicts.append(archives.inspect(due), name, before_commit=store_good)
+        self._verdicts.append(self._refresh(downloads), name, before_commit=self._report)
 
     def refused(self) -> DataFrame:
         """Every download that was refused, with its `verdict` and `reason`."""
         return self._verdicts.read().where(~is_good()).drop("member_count", "unpacked_bytes")
 
+    def _report(self, verdicts: DataFrame) -> None:
+        if refused := verdicts.where(~is_good()).count():
+            log.warning("refused %d downloads; reasons in %s", refused, self._verdicts.folder)
+
     @abstractmethod
-    def _rows_of(self, downloads: DataFrame, winners: DataFrame) -> DataFrame:
-        """The rows to store for the downloads that replace a year."""
+    def _refresh(self, downloads: DataFrame) -> DataFrame:
+        """Bring the years up to date with some downloads, and give the verdicts on these."""
 
 
 class RawStore(DeliveryStore):
@@ -135,15 +141,16 @@ class RawStore(DeliveryStore):
 
     def files(self) -> TextFiles:
         """The stored members as year folders, with each site as a root."""
-        return BlockTable(self.years.read())
+        standing, blocks = self.years.snapshot()
+        return BlockTable(blocks).of_deliveries(standing)
 
     def members(self) -> DataFrame:
         """One row per stored member, with its size and checksum."""
         last_blocks = self.years.read().where(F.col("byte_count").isNotNull())
         return last_blocks.select(*YEAR_KEY, "member_name", "download_id", "byte_count", "sha256")
 
-    def _rows_of(self, downloads: DataFrame, winners: DataFrame) -> DataFrame:
-        return archives.unpack(downloads, winners)
+    def _refresh(self, downloads: DataFrame) -> DataFrame:
+        return archives.verdicts(self.years.refresh(archives.expand(downloads), _good_deliveries))
 
 
 class SubjectStore(DeliveryStore):
@@ -153,5 +160,13 @@ class SubjectStore(DeliveryStore):
         super().__init__(spark, folder)
         self._subject = subject
 
-    def _rows_of(self, downloads: DataFrame, winners: DataFrame) -> DataFrame:
-        return archives.subject_rows(downloads, winners, self._subject)
+    def _refresh(self, downloads: DataFrame) -> DataFrame:
+        expanded = materialize(archives.expand(downloads, archives.subject_member(self._subject)))
+        newest = latest_per_key(_good_deliveries(expanded), YEAR_KEY, DELIVERY_ORDER)
+        files = BlockTable(expanded).of_deliveries(newest.select("download_id"))
+        self.years.refresh(archives.subject_rows(files, self._subject), lambda _: newest)
+        return archives.verdicts(expanded)
+
+
+def _good_deliveries(expanded: DataFrame) -> DataFrame:
+    return archives.verdicts(expanded).where(is_good()).drop("url", "verdict", "reason")

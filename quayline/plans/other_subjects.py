@@ -1,31 +1,41 @@
 """Typed facts for the subjects without declared columns: cargo by place, and occupancy rates."""
 
-import functools
-import operator
+import itertools
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.functions import paths, values
-from quayline.operators.cleaning import null_placeholders
-from quayline.schemas import SUBJECT_LAYOUTS, SUBJECTS, Field, names
+from quayline.operators.cleaning import null_placeholders, widen
+from quayline.schemas import SUBJECT_LAYOUTS, SUBJECTS, UNDECLARED, Field, fields_for, names
 from quayline.sinks.stored_table import publish
+from quayline.sources.text_files import undeclared_columns
 from quayline.sources.year_folders import YearFolders
+from quayline.storage import materialize
 
 OTHER_SUBJECTS = tuple(subject for subject in SUBJECTS if subject not in SUBJECT_LAYOUTS)
 
-_RESERVED_NAMES = ("subject_name", "root_name", "ano_pasta", "source_path", "commit")
+_RESERVED_NAMES = ("subject_name", "root_name", "ano_pasta", "source_path", "commit", "undeclared")
 _NO_LEADING_ZERO = "-?(?!0[0-9])"
+_GROUPED = r"-?[1-9][0-9]{0,2}(?:[.][0-9]{3})+"
+
+Parser = Callable[[Column], Column]
 
 
 def _whole_number(text: Column) -> Column:
     return F.when(values.matches(text, _NO_LEADING_ZERO + "[0-9]{1,18}"), text.try_cast("bigint"))
 
 
-def _decimal_number(text: Column) -> Column:
-    with_comma = F.replace(text, F.lit("."), F.lit(","))
-    return F.when(text.rlike(f"^{_NO_LEADING_ZERO}[0-9]"), values.parse_number(with_comma))
+def _comma_decimal(text: Column) -> Column:
+    """A number with a decimal comma, and perhaps dots between its thousands."""
+    grouped = values.matches(text, f"{_GROUPED}(?:,[0-9]+)?")
+    plain = F.when(grouped, F.replace(text, F.lit("."))).otherwise(text)
+    return F.when(text.rlike(f"^{_NO_LEADING_ZERO}[0-9]"), values.parse_number(plain))
+
+
+def _dot_decimal(text: Column) -> Column:
+    return F.when(~text.contains(","), _comma_decimal(F.translate(text, ".", ",")))
 
 
 def _flag(text: Column) -> Column:
@@ -33,9 +43,10 @@ def _flag(text: Column) -> Column:
 
 
 # In order of preference. Digits with a leading zero fit none of these, so codes stay text.
-_PARSERS: tuple[Callable[[Column], Column], ...] = (
+_PARSERS: tuple[Parser, ...] = (
     _whole_number,
-    _decimal_number,
+    _comma_decimal,
+    _dot_decimal,
     _flag,
     values.parse_month,
     values.parse_time,
@@ -45,18 +56,27 @@ _PARSERS: tuple[Callable[[Column], Column], ...] = (
 def typed_fact(years: YearFolders, subject: str) -> DataFrame:
     """A subject's cleaned rows from all years, after `subject_name`, `root_name` and `ano_pasta`.
 
-    Every column found in any file is kept. It gets the first type that fits all of its values in
-    all files, so typing never turns a value into null; if none fits, it stays text.
+    Every column found in any file is kept, however many there are. It gets the first type that fits
+    all of its values in all files, so typing never turns a value into null; if none fits, it stays
+    text. A column has one decimal mark. If its values do not show which, as with `1.234` alone, it
+    stays text too.
     """
     files = years.files_of(subject)
-    layout = files.full_layout(reserved=[Field(name, "") for name in _RESERVED_NAMES])
-    rows = null_placeholders(files.by_name(layout, source_path=F.col("file_path")))
-    parsers = _fitting_parsers(rows, names(layout))
-    return rows.select(
+    cells = files.by_name([UNDECLARED], source_path=F.col("file_path"))
+    rows = materialize(null_placeholders(cells))
+    parsers = _fitting_parsers(rows)
+    found = sorted(undeclared_columns(files.headers(), ()).collect(), key=_leftmost_first)
+    headers = [column.header for column in found]
+    columns = names(fields_for(headers, beside=[Field(name, "") for name in _RESERVED_NAMES]))
+    typed = (
+        parsers.get(column.column_name, values.column)(F.col(name)).alias(name)
+        for name, column in zip(columns, found)
+    )
+    return widen(rows, dict(zip(columns, headers))).select(
         F.lit(subject).alias("subject_name"),
         paths.root_of("source_path").alias("root_name"),
         paths.year_of("source_path").alias("ano_pasta"),
-        *(parsers.get(name, values.column)(F.col(name)).alias(name) for name in names(layout)),
+        *typed,
     )
 
 
@@ -80,17 +100,17 @@ def stack_facts(spark: SparkSession, facts: Mapping[str, DataFrame]) -> DataFram
     return stacked
 
 
-def _fitting_parsers(rows: DataFrame, columns: list[str]) -> dict[str, Callable[[Column], Column]]:
-    if not columns:
-        return {}
-    bits = (
-        F.when(parse(F.col("text")).isNotNull(), 1 << index).otherwise(0)
-        for index, parse in enumerate(_PARSERS)
-    )
-    cells = rows.unpivot([], columns, "column_name", "text").dropna()
-    fits = cells.groupBy("column_name").agg(F.bit_and(functools.reduce(operator.add, bits)))
-    return {
-        name: next(parse for index, parse in enumerate(_PARSERS) if fitting >> index & 1)
-        for name, fitting in fits.collect()
-        if fitting
+def _leftmost_first(column: Row) -> tuple[int, str]:
+    return column.position, column.header
+
+
+def _fitting_parsers(rows: DataFrame) -> dict[str, Parser]:
+    """The parser for each lower-cased header whose cells all fit one, and one reading."""
+    cells = rows.select(F.explode(UNDECLARED.name).alias("column_name", "text")).dropna()
+    fits = (F.bool_and(parse(F.col("text")).isNotNull()) for parse in _PARSERS)
+    fitting = {
+        name: list(itertools.compress(_PARSERS, flags))
+        for name, *flags in cells.groupBy("column_name").agg(*fits).collect()
     }
+    ambiguous = [_comma_decimal, _dot_decimal]
+    return {name: found[0] for name, found in fitting.items() if found not in ([], ambiguous)}

@@ -1,35 +1,33 @@
 """The build and maintenance jobs as queries over a data folder.
 
 A job that writes does so below `output_dir`, which should be a new folder, or in scratch space if
-none is given. It returns what it reads back from there.
+none is given. It returns what it reads back from there. A refused load leaves its table as it was,
+and the query still returns that table. The refusal and its reason are stored in `outcomes` below
+`output_dir`, where `Outcomes` reads them; the `query` command then fails.
 """
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline import schemas
-from quayline.errors import LoadError, StageError
 from quayline.functions.times import time_literal
 from quayline.functions.values import parse_time
 from quayline.operators.cleaning import null_placeholders
 from quayline.plans import changes, dimensions, facts, ingest, load, other_subjects, transform
 from quayline.plans.incremental import CurrentCalls, IncrementalCargoFact
+from quayline.plans.outcomes import Outcomes
 from quayline.plans.run import Locations, run_stages
-from quayline.schemas import Field, Layout
+from quayline.plans.scheduled import ScheduledRuns
+from quayline.schemas import UNDECLARED, Field, Layout
 from quayline.sinks import curated
 from quayline.sinks.stored_table import StoredTable, publish
 from quayline.sinks.warehouse import ParquetWarehouse, TableDefinition, Warehouse
 from quayline.sources.tables import Tables
 from quayline.sources.text_files import FileTable
 from quayline.sources.year_folders import YearFolders
-from quayline.storage import output_folder
-
-log = logging.getLogger(__name__)
+from quayline.storage import output_folder, scratch_folder
 
 _FOLDER_YEAR = Field("ano_pasta", "AnoPasta", "int")
 
@@ -58,6 +56,23 @@ def archives_to_warehouse(
     return _run_and_read(Tables(spark, data_dir).downloads, None, output_dir)
 
 
+def scheduled_run_changes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Run once per calendar year of downloads, and list the port calls that each run changed.
+
+    Systems downstream can apply these changes instead of reloading `atracacao_fato`. Each distinct
+    row comes with its `run_year` and a `row_delta`: the copies that the run added or withdrew. A
+    failed run changes nothing, and later ones go on.
+    """
+    downloads = Tables(spark, data_dir).downloads
+    runs = ScheduledRuns(spark, output_dir or scratch_folder(spark, "runs"))
+    for year in _years(downloads.select(F.year("fetched_at"))):
+        runs.run(str(year), _fetched_in(downloads, year))
+    logged = runs.changes().withColumn("run_name", F.col("run_name").cast("int"))
+    return logged.withColumnRenamed("run_name", "run_year")
+
+
 def ingest_listed_archives(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,8 +133,7 @@ def year_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     downloads = Tables(spark, data_dir).downloads
     store = ingest.SubjectStore(spark, output_folder(spark, output_dir, "raw-cargo"), "Carga")
     for year in _years(downloads.select(F.year("fetched_at"))):
-        start, end = time_literal(datetime(year, 1, 1)), time_literal(_end_of(year))
-        store.ingest(downloads.where(F.col("fetched_at").between(start, end)), batch=year)
+        store.ingest(_fetched_in(downloads, year), batch=year)
     return store.years.read()
 
 
@@ -212,7 +226,8 @@ def other_subject_facts(
     Columns come from the files' headers and types from their values. Returns all the facts stacked
     by column name, each row with its subject, root and year folder.
     """
-    years = YearFolders(FileTable(Tables(spark, data_dir).landing_files))
+    tables = Tables(spark, data_dir)
+    years = YearFolders(FileTable(tables.landing_files.union(tables.other_subject_files)))
     published = other_subjects.publish_facts(years, output_folder(spark, output_dir, "facts"))
     return other_subjects.stack_facts(spark, published)
 
@@ -250,9 +265,9 @@ def warehouse_load_port_calls(
     """Clean the readable curated port-call files and replace `atracacao_fato` with them.
 
     Damaged files are left out whole and reported, and placeholders become null. One value over its
-    column's length refuses the whole load, which is logged. Returns the table as it then stands.
+    column's length fails the whole load. Returns the declared columns of the table as it stands.
     """
-    return _load_and_read(spark, data_dir, "atracacao", warehouse, output_dir)
+    return _load_and_read(spark, data_dir, "atracacao", warehouse, output_dir).drop(UNDECLARED.name)
 
 
 def warehouse_load_cargo(
@@ -266,9 +281,34 @@ def warehouse_load_cargo(
     """Clean the readable curated cargo files and replace `carga_fato`, or a named table.
 
     Files are judged and cleaned as for port calls. Codes and weights stay text, with their leading
-    zeros and decimal commas. Returns the loaded table.
+    zeros and decimal commas. Returns the declared columns of the loaded table.
+    """
+    loaded = _load_and_read(spark, data_dir, "carga", warehouse, output_dir, table_name)
+    return loaded.drop(UNDECLARED.name)
+
+
+def warehouse_undeclared_columns(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load both curated datasets, and list what reached the warehouse outside the declared columns.
+
+    It shows which columns publishers have added, before anyone declares them. There is one row per
+    loaded row and non-null undeclared cell, or one with a null `column_name` if it has no such cell.
     """
-    return _load_and_read(spark, data_dir, "carga", warehouse, output_dir, table_name)
+
+    def cells(dataset: str, record_id: str) -> DataFrame:
+        filled = F.map_filter(UNDECLARED.name, lambda _, cell: cell.isNotNull())
+        return _load_and_read(spark, data_dir, dataset, warehouse, output_dir).select(
+            F.lit(dataset).alias("dataset"),
+            F.col(record_id).alias("record_id"),
+            F.explode_outer(filled).alias("column_name", "cell_text"),
+        )
+
+    return cells("atracacao", "id_atracacao").union(cells("carga", "id_carga"))
 
 
 def warehouse_atomic_reload(
@@ -280,8 +320,8 @@ def warehouse_atomic_reload(
 ) -> DataFrame:
     """Reload a table with each year folder's calls in turn, all or nothing.
 
-    A year with an over-long value is refused and logged, and leaves the table as it was. Returns
-    the final table, which thus holds the newest year that could be loaded.
+    A year with an over-long value is stored as failed, and leaves the table as it was. Returns the
+    final table, which thus holds the newest year that could be loaded.
     """
     warehouse = warehouse or _parquet_warehouse(spark, output_dir)
     wanted = {"id_atracacao", "data_atracacao", *load.PORT_CALL_TABLE.max_lengths}
@@ -290,8 +330,9 @@ def warehouse_atomic_reload(
     table = load.port_call_columns("atracacao_ano", [*layout, _FOLDER_YEAR])
     warehouse.create(table)
     calls = Tables(spark, data_dir).calls.withColumn("data_atracacao", parse_time("data_atracacao"))
+    outcomes = _outcomes(spark, output_dir)
     for year in _years(calls.select("ano_pasta")):
-        with _logging_refusal(f"the reload of {year}"):
+        with outcomes.recording(f"the reload of {year}"):
             warehouse.replace(table, calls.where(F.col("ano_pasta") == year))
     return warehouse.read(table)
 
@@ -380,9 +421,9 @@ def _run_and_read(
     locations = Locations.under(output_folder(spark, output_dir, "lake"))
     warehouse = _parquet_warehouse(spark, output_dir)
     warehouse.create(load.PORT_CALL_TABLE)
-    with _logging_refusal("the load stage"):
+    with _outcomes(spark, output_dir).recording("the run"):
         run_stages(downloads, locations, warehouse, pages=pages)
-    return warehouse.read(load.PORT_CALL_TABLE)
+    return warehouse.read(load.PORT_CALL_TABLE).drop(UNDECLARED.name)
 
 
 def _load_and_read(
@@ -397,22 +438,19 @@ def _load_and_read(
     warehouse = warehouse or _parquet_warehouse(spark, output_dir)
     warehouse.create(table)
     files = FileTable(Tables(spark, data_dir).curated_files)
-    report_folder = output_folder(spark, output_dir, "verdicts")
-    with _logging_refusal(f"the load of {dataset}"):
+    report_folder = output_folder(spark, output_dir, f"report-{dataset}")
+    with _outcomes(spark, output_dir).recording(f"the load of {dataset}"):
         load.load_dataset(files, dataset, warehouse, report_folder, table_name)
     return warehouse.read(table)
 
 
-@contextmanager
-def _logging_refusal(what: str) -> Iterator[None]:
-    """Log a refused load, so that the query can go on and return the table as it was left."""
-    try:
-        yield
-    except (LoadError, StageError) as error:
-        cause = error.__cause__ if isinstance(error, StageError) else error
-        if not isinstance(cause, LoadError):
-            raise
-        log.error("%s failed: %s", what, cause)
+def _outcomes(spark: SparkSession, output_dir: str | None) -> Outcomes:
+    return Outcomes(spark, output_folder(spark, output_dir, "outcomes"))
+
+
+def _fetched_in(downloads: DataFrame, year: int) -> DataFrame:
+    start, end = time_literal(datetime(year, 1, 1)), time_literal(_end_of(year))
+    return downloads.where(F.col("fetched_at").between(start, end))
 
 
 def _parquet_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions import paths
 from quayline.functions.values import is_placeholder, matches, parse_as
 from quayline.plans import load
-from quayline.schemas import SUBJECTS, as_text
+from quayline.schemas import SUBJECTS, as_text, declared
 from quayline.sources.text_files import TextFiles
 from quayline.sources.year_folders import subject_files, with_location
 from quayline.storage import materialize
@@ -119,11 +119,11 @@ def load_losses(files: TextFiles, dataset: str) -> DataFrame:
     table = load.DATASETS[dataset]
     parts = load.dataset_parts(files, dataset)
     accepted = materialize(load.judge_parts(parts).where(load.is_accepted()))
-    rows = parts.only(accepted).by_name(as_text(table.layout))
+    rows = parts.only(accepted).by_name(as_text(declared(table.layout)))
     cells = rows.unpivot([], rows.columns, "column_name", "text")
 
     name, placeholder = F.col("column_name"), is_placeholder("text")
-    typed = (field for field in table.layout if field.type != "string")
+    typed = (field for field in declared(table.layout) if field.type != "string")
     malformed = F.coalesce(
         *(F.when(name == f.name, parse_as("text", f.type).isNull()) for f in typed)
     )

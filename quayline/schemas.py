@@ -134,12 +134,20 @@ CARGO_DERIVED = (
 )
 CARGO_FACT = (*CARGO, *CARGO_DERIVED)
 
+# As the last field of a layout: all other columns of a row's file, by lower-cased header.
+UNDECLARED = Field("undeclared", "UndeclaredColumns", "map<string,string>")
+
 
 def names(layout: Layout) -> list[str]:
     """The DataFrame column names of a layout, in order."""
     return [field.name for field in layout]
 
 
+def declared(layout: Layout) -> Layout:
+    """The fields that stand for one column of a file each."""
+    return tuple(field for field in layout if field != UNDECLARED)
+
+
 def as_text(layout: Layout) -> Layout:
     """The same columns with no types, for reading values exactly as written."""
     return tuple(replace(field, type="string") for field in layout)

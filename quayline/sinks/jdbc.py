@@ -2,7 +2,8 @@
 
 Spark commits each partition of a JDBC write separately, so a direct write can fail half done. Here
 executors fill a staging table in parallel, and one transaction inside the database publishes it.
-That needs transactional DDL, which all the supported databases have.
+That needs transactional DDL, which all the supported databases have. Undeclared columns are stored
+together as one JSON text, since a database limits the number of columns.
 """
 
 import uuid
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.errors import LoadError
-from quayline.schemas import names
+from quayline.schemas import UNDECLARED, names
 from quayline.sinks.warehouse import TableDefinition, Warehouse
 from quayline.storage import materialize
 
@@ -37,6 +38,7 @@ class Dialect:
             return f"{self.limited_text}({max_length})"
         return {
             "string": self.text,
+            UNDECLARED.type: self.text,
             "timestamp_ntz": self.timestamp,
             "boolean": self.boolean,
             "int": "INTEGER",
@@ -128,7 +130,10 @@ class JdbcWarehouse(Warehouse):
                 numPartitions=self._connections,
             )
         rows = reader.jdbc(self._url, _quoted(table.name), properties=self._properties)
-        return rows.toDF(*names(table.layout))
+        rows = rows.toDF(*names(table.layout))
+        if UNDECLARED in table.layout:
+            rows = rows.withColumn(UNDECLARED.name, F.from_json(UNDECLARED.name, UNDECLARED.type))
+        return rows
 
     @contextmanager
     def _staged(self, table: TableDefinition, rows: DataFrame) -> Iterator[str]:
@@ -138,6 +143,8 @@ class JdbcWarehouse(Warehouse):
         durable number first, which tells such copies from rows that the input itself repeats.
         """
         numbered = table.conform(rows).withColumn("staged_row", F.monotonically_increasing_id())
+        if UNDECLARED in table.layout:
+            numbered = numbered.withColumn(UNDECLARED.name, F.to_json(UNDECLARED.name))
         numbered = materialize(numbered)
         table.check_lengths(numbered)
         staging = f"staging_{uuid.uuid4().hex}"

@@ -1,20 +1,23 @@
 """A Parquet table whose writes are all or nothing and safe to retry.
 
 A plain Spark overwrite deletes the old rows before the new ones exist, and a retried append adds
-its rows twice. Here each write goes to a folder of its own and counts once its marker exists:
+its rows twice. Here each write goes to a folder of its own and counts once a marker names it:
 
     <table>/commit=3/part-....parquet
-    <table>/_commits/3-replace           or   3-append-<batch>
+    <table>/_commits/2         the second marker: the folders then in use, and the last batch
+    <table>/_batches/<name>    an earlier batch
 
-Nothing is changed or deleted afterwards, so a running reader is never disturbed. One job at a time
-may write to a table.
+Only the newest marker is ever read. Nothing is changed or deleted afterwards, so a running reader
+is never disturbed. One job at a time may write to a table.
 """
 
+import bisect
+import itertools
 import json
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Self
-from urllib.parse import quote, unquote
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,34 +26,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quayline.errors import UnfinishedOutputError
 from quayline.storage import FileSystem, literal_path, write_parquet
 
-# A keyed table is rewritten after this many batches, so that reading never merges a long history.
+# So many folders of a like age are merged into one, so that no read opens a long history.
 COMPACT_AFTER = 32
 
-_REPLACE = "replace"
-_APPEND = "append-"
-
 Check = Callable[[DataFrame], None]
 
 
-class _Commit(NamedTuple):
-    number: int
-    action: str
-
-
-class _Description(NamedTuple):
-    """What a marker records, so that a reader needs nothing but the table's folder."""
-
-    schema: StructType
-    keys: list[str]
-    partition_by: list[str]
+class _Marker(NamedTuple):
+    """All that a reader needs. `live` has each folder's number and how often it has been merged."""
 
-    def to_json(self) -> str:
-        return json.dumps(self._asdict() | {"schema": self.schema.jsonValue()})
+    version: int = 0
+    live: Sequence[tuple[int, int]] = ()
+    last_batch: str | None = None
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        found = json.loads(text)
-        return cls(StructType.fromJson(found["schema"]), found["keys"], found["partition_by"])
+    @property
+    def numbers(self) -> list[int]:
+        return [number for number, _ in self.live]
 
 
 class StoredTable:
@@ -71,119 +65,142 @@ class StoredTable:
     ):
         self.spark = spark
         self.folder = folder
-        self._keys = list(keys)
-        self._partition_by = list(partition_by)
+        self._layout = {"keys": list(keys), "partition_by": list(partition_by)}
         self._files = FileSystem(spark, folder)
+        self._seen = _Marker()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return self._newest().version > 0
 
-    def batches(self) -> list[str]:
-        """The names of the batches that `append` has stored, oldest first."""
-        actions = (commit.action for commit in self._commits())
-        return [unquote(action.removeprefix(_APPEND)) for action in actions if action != _REPLACE]
+    def last_batch(self) -> str | None:
+        """The name of the batch that was stored last."""
+        return self._newest().last_batch
 
     def has_batch(self, batch: object) -> bool:
-        """Whether `append` has stored a batch of this name."""
-        return str(batch) in self.batches()
+        """Whether a batch of this name was ever stored."""
+        return str(batch) == self.last_batch() or self._files.exists(self._batch_record(batch))
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, with no rows, unless it already does."""
         if not self.exists():
-            commit = _Commit(self._next_number(), _REPLACE)
-            self._files.make_folder(self._data_folder(commit.number))
-            self._files.publish_text(self._marker(commit), self._describe(schema).to_json())
-
-    def replace(self, rows: DataFrame, before_commit: Check | None = None) -> None:
-        """Replace all rows. `before_commit` sees the written rows and may refuse by raising."""
-        self._write(rows, self._describe(rows.schema), _REPLACE, before_commit)
+            number = self._next_number()
+            self._files.make_folder(self._data_folder(number))
+            self._publish(self._drafted(schema, None)._replace(live=[(number, 0)]))
+
+    def replace(
+        self, rows: DataFrame, batch: object = None, before_commit: Check | None = None
+    ) -> bool:
+        """Replace all rows, unless `batch` names a stored batch. Tells whether they were replaced.
+
+        `before_commit` sees the written rows and may refuse them by raising.
+        """
+        if batch is not None and self.has_batch(batch):
+            return False
+        self._write(rows, self._drafted(rows.schema, batch)._replace(live=()), before_commit)
+        return True
 
     def append(self, rows: DataFrame, batch: object, before_commit: Check | None = None) -> bool:
         """Add a named batch, unless it is stored already. Tells whether it was added."""
         if self.has_batch(batch):
             return False
-        action = _APPEND + quote(str(batch), safe="")
-        self._write(rows, self._describe(rows.schema), action, before_commit)
-        if self._keys and len(self._live_commits()) > COMPACT_AFTER:
-            self.compact()
+        self._write(rows, self._drafted(rows.schema, batch), before_commit)
+        self._merge_young_folders()
         return True
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
-        numbers, description = self._current()
-        rows = self._scan(numbers, description)
-        if description.keys and len(numbers) > 1:
-            rows = _without_superseded(rows, self._scan(numbers[1:], description), description.keys)
+        marker = self._finished()
+        rows = self._scan(marker.numbers, marker)
+        if marker.keys and len(marker.live) > 1:
+            rows = _without_superseded(rows, self._scan(marker.numbers[1:], marker), marker.keys)
         return rows.drop("commit")
 
     def read_unmerged(self) -> DataFrame:
         """Like `read`, but a plain scan, which may also hold rows that have been superseded."""
-        return self._scan(*self._current()).drop("commit")
+        marker = self._finished()
+        return self._scan(marker.numbers, marker).drop("commit")
 
     def compact(self) -> list[str]:
         """Rewrite all batches as one; returns the folders that are no longer needed."""
-        _, description = self._current()
-        self._write(self.read(), description, _REPLACE)
+        self._write(self.read(), self._finished()._replace(live=()))
         return self.obsolete_folders()
 
     def obsolete_folders(self) -> list[str]:
-        """The data folders from before the last replacement, for a retention job to remove."""
-        oldest_live = min((commit.number for commit in self._live_commits()), default=0)
-        return [self._data_folder(number) for number in self._numbers() if number < oldest_live]
+        """The data folders that were replaced or never finished, for a retention job to remove."""
+        live = self._finished().numbers
+        found = (re.fullmatch(r"commit=(\d+)", name) for name in self._files.children(self.folder))
+        unused = {int(match[1]) for match in found if match} - set(live)
+        return [self._data_folder(number) for number in sorted(unused) if number < live[-1]]
+
+    def _merge_young_folders(self) -> None:
+        """Without keys, only folders merged equally often are merged, so old rows rarely move."""
+        while len((marker := self._newest()).live) > COMPACT_AFTER:
+            older, young = marker.live[: -COMPACT_AFTER - 1], marker.live[-COMPACT_AFTER - 1 :]
+            if marker.keys:
+                self._write(self.read(), marker._replace(live=()))
+            elif young[0][1] == young[-1][1]:
+                rows = self._scan([number for number, _ in young], marker).drop("commit")
+                self._write(rows, marker._replace(live=older), merges=young[0][1] + 1)
+            else:
+                return
 
     def _write(
-        self,
-        rows: DataFrame,
-        description: _Description,
-        action: str,
-        before_commit: Check | None = None,
+        self, rows: DataFrame, draft: _Marker, before_commit: Check | None = None, merges: int = 0
     ) -> None:
         number = self._next_number()
-        write_parquet(rows, self._data_folder(number), description.partition_by)
+        write_parquet(rows, self._data_folder(number), draft.partition_by)
         if before_commit:
-            before_commit(self._scan([number], description).drop("commit"))
-        self._files.publish_text(self._marker(_Commit(number, action)), description.to_json())
-
-    def _scan(self, numbers: Sequence[int], description: _Description) -> DataFrame:
-        schema = StructType([*description.schema.fields, StructField("commit", LongType())])
+            before_commit(self._scan([number], draft).drop("commit"))
+        self._publish(draft._replace(live=[*draft.live, (number, merges)]))
+
+    def _drafted(self, schema: StructType, batch: object) -> _Marker:
+        draft = self._newest()._replace(schema=schema.jsonValue(), **self._layout)
+        return draft if batch is None else draft._replace(last_batch=str(batch))
+
+    def _publish(self, draft: _Marker) -> None:
+        previous = self.last_batch()
+        if previous is not None and not self._files.exists(self._batch_record(previous)):
+            self._files.publish_text(self._batch_record(previous), "")
+        marker = draft._replace(version=draft.version + 1)
+        self._files.publish_text(self._marker_path(marker.version), json.dumps(marker._asdict()))
+
+    def _scan(self, numbers: Sequence[int], marker: _Marker) -> DataFrame:
+        schema = StructType.fromJson(marker.schema).add(StructField("commit", LongType()))
         folders = [literal_path(self._data_folder(number)) for number in numbers]
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
-        return rows.select(schema.names) if description.partition_by else rows
-
-    def _describe(self, schema: StructType) -> _Description:
-        return _Description(schema, self._keys, self._partition_by)
+        return rows.select(schema.names) if marker.partition_by else rows
 
-    def _current(self) -> tuple[list[int], _Description]:
-        commits = self._live_commits()
-        if not commits:
+    def _finished(self) -> _Marker:
+        if not self.exists():
             raise UnfinishedOutputError(f"no finished write in {self.folder}")
-        description = _Description.from_json(self._files.read_text(self._marker(commits[-1])))
-        return [commit.number for commit in commits], description
+        return self._seen
 
-    def _commits(self) -> list[_Commit]:
-        markers = self._files.children(f"{self.folder}/_commits")
-        found = (re.fullmatch(r"(\d+)-(.+)", name) for name in markers)
-        return sorted(_Commit(int(match[1]), match[2]) for match in found if match)
+    def _newest(self) -> _Marker:
+        """Markers are numbered without gaps, so doubling and bisecting finds the last unlisted."""
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replaced = (index for index, commit in enumerate(commits) if commit.action == _REPLACE)
-        return commits[max(replaced, default=0) :]
+        def is_free(ahead: int) -> bool:
+            return not self._files.exists(self._marker_path(self._seen.version + ahead))
 
-    def _numbers(self) -> list[int]:
-        """The numbers of all data folders, those of unfinished writes included."""
-        found = (re.fullmatch(r"commit=(\d+)", name) for name in self._files.children(self.folder))
-        return sorted(int(match[1]) for match in found if match)
+        reach = next(ahead for power in itertools.count() if is_free(ahead := 2**power))
+        if newer := bisect.bisect_left(range(1, reach), True, key=is_free):
+            text = self._files.read_text(self._marker_path(self._seen.version + newer))
+            self._seen = _Marker(**json.loads(text))
+        return self._seen
 
     def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+        """A number that no data folder has, those of unfinished writes included."""
+        numbers = itertools.count(max(self._newest().numbers, default=0) + 1)
+        return next(n for n in numbers if not self._files.exists(self._data_folder(n)))
 
     def _data_folder(self, number: int) -> str:
         return f"{self.folder}/commit={number}"
 
-    def _marker(self, commit: _Commit) -> str:
-        return f"{self.folder}/_commits/{commit.number}-{commit.action}"
+    def _marker_path(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version}"
+
+    def _batch_record(self, batch: object) -> str:
+        return f"{self.folder}/_batches/batch-{quote(str(batch), safe='')}"
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -193,7 +210,7 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
     return table.read()
 
 
-def _without_superseded(rows: DataFrame, later: DataFrame, keys: list[str]) -> DataFrame:
-    newest = later.groupBy(keys).agg(F.max("commit").alias("newest_commit"))
+def _without_superseded(rows: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = later.groupBy(*keys).agg(F.max("commit").alias("newest_commit"))
     same_key = [rows[key] == newest[key] for key in keys]
     return rows.join(newest, [*same_key, rows["commit"] < newest["newest_commit"]], "left_anti")

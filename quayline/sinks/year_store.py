@@ -6,12 +6,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
 from quayline.sinks.stored_table import StoredTable
 
 YEAR_KEY = ["site", "ano_pasta"]
 DELIVERY_ORDER = ["fetched_at", "download_id"]
 
+# A download that was offered twice is stored twice, and only one copy may count.
+_COPY = ["download_id", "refresh_id"]
+
 
 class YearStore:
     """Year folders of delivered rows, and a ledger that says which delivery stands for each year.
@@ -30,41 +34,44 @@ class YearStore:
             spark, f"{folder}/years", partition_by=["ano_pasta", *partition_by]
         )
 
-    def refresh(self, deliveries: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Let each delivery replace its site and year, unless a later one stands there.
+    def refresh(self, rows: DataFrame, sound: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store rows, then let each sound delivery replace its year unless a later one stands.
 
-        `deliveries` has `site`, `ano_pasta`, `fetched_at` and `download_id`; its other columns go
-        into the ledger too. `rows_of` is given those that win and returns their rows, each with
-        `ano_pasta` and `download_id`. Offering a delivery again changes nothing.
+        Each row has an `ano_pasta` and a `download_id`. `sound` is given the rows as written, which
+        are also returned. It tells the deliveries that may count, with their `site`, `ano_pasta`,
+        `fetched_at`, `download_id` and whatever else the ledger should hold. The rows of any other
+        are never read, and offering a delivery again changes nothing.
         """
-        refresh_id = uuid.uuid4().hex
-        offered = deliveries.withColumns({"refresh_id": F.lit(refresh_id), "stored": F.lit(False)})
+        refresh_id, written = uuid.uuid4().hex, []
+        marked = rows.withColumn("refresh_id", F.lit(refresh_id))
+        self._rows.append(marked, refresh_id, before_commit=written.append)
+        offered = sound(*written).withColumns(
+            {"refresh_id": F.lit(refresh_id), "stored": F.lit(False)}
+        )
         if self._ledger.exists():
             offered = offered.unionByName(self._ledger.read().withColumn("stored", F.lit(True)))
-        standing = latest_per_key(offered, YEAR_KEY, [*DELIVERY_ORDER, "stored"]).drop("stored")
-
-        def write_winners(ledger: DataFrame) -> None:
-            winners = ledger.where(F.col("refresh_id") == refresh_id).drop("refresh_id")
-            rows = rows_of(winners).withColumn("refresh_id", F.lit(refresh_id))
-            self._rows.append(rows, refresh_id)
-
-        self._ledger.replace(standing, before_commit=write_winners)
+        standing = latest_per_key(offered, YEAR_KEY, [*DELIVERY_ORDER, "stored"])
+        self._ledger.replace(standing.drop("stored"))
+        return written[0]
 
     def standing(self) -> DataFrame:
         """The delivery that stands for each site and year."""
         return self._ledger.read().drop("refresh_id")
 
+    def snapshot(self) -> tuple[DataFrame, DataFrame]:
+        """The keys of the standing deliveries, and all stored rows, which have these columns too."""
+        # The ledger is read first: the rows that it names are always committed before it.
+        return self._ledger.read().select(_COPY), self._rows.read()
+
     def read(self) -> DataFrame:
         """The rows of the standing deliveries."""
         return self._standing_rows().drop("refresh_id")
 
     def compact(self) -> list[str]:
-        """Rewrite the store without replaced deliveries; returns the folders no longer needed."""
+        """Rewrite the store with only the standing deliveries; returns the folders left unused."""
         self._rows.replace(self._standing_rows())
         return self._rows.obsolete_folders() + self._ledger.obsolete_folders()
 
     def _standing_rows(self) -> DataFrame:
-        # The ledger is read first: the rows that it names are always committed before it.
-        ledger = self._ledger.read()
-        rows = self._rows.read()
-        return rows.join(ledger, ["download_id", "refresh_id"], "left_semi").select(rows.columns)
+        standing, rows = self.snapshot()
+        return lookup(rows, standing, *_COPY, how="semi")

@@ -1,9 +1,8 @@
 """Downloaded ZIP, TAR and gzipped TAR archives, checked and unpacked on the executors.
 
 `downloads` has the columns of the `archive_downloads` table. It may also have `stored_at`: the URI
-of an archive that is too large for `file_bytes`, which a task then streams from storage. Members
-become rows and are never written under their own names, so a hostile name such as `../x` can do no
-harm.
+of an archive that a task then streams from storage, in place of `file_bytes`. Members become rows
+and are never written under their own names, so a hostile name such as `../x` can do no harm.
 """
 
 import itertools
@@ -17,13 +16,21 @@ from pyspark.sql.types import StructType
 
 from quayline.functions import delimited, paths
 from quayline.schemas import SUBJECT_LAYOUTS
-from quayline.sources.members import ARCHIVE_FAULTS, BLOCK_BYTES, blocks, open_archive, verify
+from quayline.sources import members
+from quayline.sources.members import ARCHIVE_FAULTS, BLOCK_BYTES
 from quayline.sources.text_files import BlockTable
 
+# The `subject_name` of the row that closes the blocks of a download.
+CLOSING = "closing"
+
 _SUMMARY = "member_count bigint, unpacked_bytes bigint, fault string"
-_BLOCKS = (
-    "site string, ano_pasta int, download_id bigint, member_name string, first_line_no bigint, "
-    "header_line string, holds_header boolean, content binary, byte_count bigint, sha256 string"
+_DELIVERY = ("site", "ano_pasta", "download_id")
+_REQUEST = ("url", "fetched_at", "http_status")
+_EXPANDED = (
+    "site string, ano_pasta int, download_id bigint, member_name string, block_no bigint, "
+    "first_line_no bigint, header_line string, holds_header boolean, content binary, "
+    "byte_count bigint, sha256 string, "
+    f"url string, fetched_at timestamp_ntz, http_status int, summary struct<{_SUMMARY}>"
 )
 _BLOCKS_PER_BATCH = 512
 
@@ -44,23 +51,30 @@ def inspect(downloads: DataFrame) -> DataFrame:
     def summarise(content: bytes | None, stored_at: str | None, kind: str | None) -> dict:
         if kind is None:
             return {}
-        with open_archive(content, stored_at) as archive:
+        with members.open_archive(content, stored_at) as archive:
             try:
-                sizes = verify(archive, kind).values()
+                return members.sound_summary(members.verify(archive, kind))
             except ARCHIVE_FAULTS as fault:
-                return {"fault": f"{type(fault).__name__}: {fault}"}
-        return {"member_count": len(sizes), "unpacked_bytes": sum(sizes)}
+                return members.fault_summary(fault)
 
     @F.arrow_udf(_SUMMARY)
     def summaries(contents: pa.Array, places: pa.Array, kinds: pa.Array) -> pa.Array:
         archives = ([cell.as_py() for cell in row] for row in zip(contents, places, kinds))
         return pa.array([summarise(*archive) for archive in archives], summary_type)
 
+    # Marked so that a filter on the verdict is not pushed down into a second call.
+    summary = summaries.asNondeterministic()("file_bytes", _stored_at(downloads), _kind_to_open())
+    return _judged(downloads.withColumn("summary", summary))
+
+
+def verdicts(expanded: DataFrame) -> DataFrame:
+    """What `inspect` would tell about the downloads that `expand` has read."""
+    return _judged(expanded.where(F.col("subject_name") == CLOSING))
+
+
+def _judged(summarised: DataFrame) -> DataFrame:
     fetched = F.col("http_status").eqNullSafe(200)
     kind = archive_kind("url")
-    # Marked so that a filter on the verdict is not pushed down into a second call.
-    once = summaries.asNondeterministic()
-    summary = once("file_bytes", _stored_at(downloads), F.when(fetched, kind))
     verdict = (
         F.when(~fetched, "http_error")
         .when(kind.isNull(), "unsupported")
@@ -73,7 +87,7 @@ def inspect(downloads: DataFrame) -> DataFrame:
         .when(kind.isNull(), "not a .zip, .tar or .tar.gz URL")
         .otherwise(F.col("summary.fault"))
     )
-    return downloads.withColumn("summary", summary).select(
+    return summarised.select(
         "download_id",
         "site",
         "ano_pasta",
@@ -91,54 +105,75 @@ def is_good() -> Column:
     return F.col("verdict") == "good"
 
 
-def unpack(
-    downloads: DataFrame,
-    good: DataFrame,
-    member: Column | None = None,
-    block_bytes: int = BLOCK_BYTES,
+def expand(
+    downloads: DataFrame, member: Column | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The members of the downloads whose `download_id` is in `good`, as blocks of whole lines.
+    """Check and unpack downloads in one pass: blocks of whole lines, then a `CLOSING` row for each.
 
     Every block carries its member's header line, so once stored or shuffled, the blocks of one huge
     member are parsed by many tasks. A member's `file_path` is `<site>/<ano_pasta>/<member_name>`,
     and its `subject_name` is `other` unless that is where a subject belongs.
 
-    `member` names the only member wanted from each download. An archive that turns out to be
-    damaged fails the job.
+    `member` names the only member whose content is wanted. A damaged archive may give blocks before
+    its damage shows, so use only those of downloads that `verdicts` calls good.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
-
-    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for row in zip(*batch.columns):
-            *delivery, content, stored_at, kind, only = (cell.as_py() for cell in row)
-            with open_archive(content, stored_at) as archive:
-                for block in blocks(archive, kind, only, block_bytes):
-                    yield *delivery, *block
+    schema = to_arrow_schema(StructType.fromDDL(_EXPANDED))
+
+    def rows_of(download: dict) -> Iterator[dict]:
+        delivery, summary = {name: download[name] for name in _DELIVERY}, {}
+        if kind := download["kind"]:
+            with members.open_archive(download["file_bytes"], download["stored_at"]) as archive:
+                sizes = {}
+                try:
+                    for block in members.blocks(archive, kind, download["only"], block_bytes):
+                        sizes[block.member_name] = block.byte_count
+                        yield delivery | block._asdict()
+                    summary = members.sound_summary(sizes)
+                except ARCHIVE_FAULTS as fault:
+                    summary = members.fault_summary(fault)
+        yield delivery | {name: download[name] for name in _REQUEST} | {"summary": summary}
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(map(rows_of, batches))
+        each = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        rows = itertools.chain.from_iterable(map(rows_of, each))
         while batch := list(itertools.islice(rows, _BLOCKS_PER_BATCH)):
-            yield pa.record_batch([list(cells) for cells in zip(*batch)], schema=schema)
+            yield pa.RecordBatch.from_pylist(batch, schema)
 
     path = F.format_string("%s/%d/%s", "site", "ano_pasta", "member_name")
-    subject = F.when(paths.is_subject_file("file_path"), paths.subject_of("file_path"))
+    subject = (
+        F.when(F.col("member_name").isNull(), CLOSING)
+        .when(paths.is_subject_file("file_path"), paths.subject_of("file_path"))
+        .otherwise("other")
+    )
     return (
-        downloads.join(good.select("download_id"), "download_id", "left_semi")
-        .withColumn("stored_at", _stored_at(downloads))
-        .withColumns({"kind": archive_kind("url"), "only": F.lit(member).cast("string")})
-        .select("site", "ano_pasta", "download_id", "file_bytes", "stored_at", "kind", "only")
-        .mapInArrow(to_blocks, _BLOCKS)
+        downloads.withColumn("stored_at", _stored_at(downloads))
+        .withColumns({"kind": _kind_to_open(), "only": F.lit(member).cast("string")})
+        .select(*_DELIVERY, *_REQUEST, "file_bytes", "stored_at", "kind", "only")
+        .mapInArrow(to_blocks, _EXPANDED)
         .withColumn("file_path", path)
-        .withColumn("subject_name", subject.otherwise("other"))
+        .withColumn("subject_name", subject)
     )
 
 
-def subject_rows(downloads: DataFrame, good: DataFrame, subject: str) -> DataFrame:
-    """One subject's rows in each good download, after `site`, `ano_pasta` and `download_id`."""
-    member = F.format_string("%d%s.txt", "ano_pasta", F.lit(subject))
-    files = BlockTable(unpack(downloads, good, member).hint("rebalance"))
-    delivery = {name: F.col(name) for name in ("site", "ano_pasta", "download_id")}
-    return files.by_name(SUBJECT_LAYOUTS[subject], **delivery)
+def unpack(
+    downloads: DataFrame,
+    good: DataFrame,
+    member: Column | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The blocks that `expand` gives for the downloads whose `download_id` is known to be `good`."""
+    chosen = downloads.join(good.select("download_id"), "download_id", "left_semi")
+    return expand(chosen, member, block_bytes).where(F.col("member_name").isNotNull())
+
+
+def subject_member(subject: str) -> Column:
+    """The name of the member that holds a subject in a download."""
+    return F.format_string("%d%s.txt", "ano_pasta", F.lit(subject))
+
+
+def subject_rows(files: BlockTable, subject: str) -> DataFrame:
+    """The rows of unpacked files of a subject, after `site`, `ano_pasta` and `download_id`."""
+    return files.by_name(SUBJECT_LAYOUTS[subject], **{name: F.col(name) for name in _DELIVERY})
 
 
 def numbered_lines(unpacked: DataFrame) -> DataFrame:
@@ -165,3 +200,7 @@ def numbered_lines(unpacked: DataFrame) -> DataFrame:
 
 def _stored_at(downloads: DataFrame) -> Column:
     return F.col("stored_at") if "stored_at" in downloads.columns else F.lit(None).cast("string")
+
+
+def _kind_to_open() -> Column:
+    return F.when(F.col("http_status") == 200, archive_kind("url"))

@@ -15,8 +15,6 @@ from quayline.functions.times import from_seconds
 from quayline.functions.values import parse_year
 from quayline.storage import literal_path, materialize
 
-MAX_HELD_BYTES = 256 * 1024 * 1024
-
 _ATTEMPT = ("site", "ano_pasta", "url", "fetched_at", "http_status", "file_bytes")
 _RESPONSE = "fetched_at timestamp_ntz, http_status int, file_bytes binary"
 
@@ -64,21 +62,16 @@ def fetch(
     return materialize(_identified(wanted.repartition(connections).mapInArrow(get_each, schema)))
 
 
-def from_folder(
-    spark: SparkSession, folder: str, max_held_bytes: int = MAX_HELD_BYTES
-) -> DataFrame:
+def from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files `<site>/<year>.<kind>` below a folder, as downloads made when they were written.
 
-    An archive over `max_held_bytes` is not read into a row. It gets `stored_at` instead, and is
-    later streamed from there through PyArrow, which must be able to reach that storage.
+    No archive is read into a row, so none is too large and none is ever shuffled. Each gets
+    `stored_at` and is later streamed from there through PyArrow, which must reach that storage.
     """
     found = spark.read.load(literal_path(folder), format="binaryFile", recursiveFileLookup=True)
-    is_large = F.col("length") > max_held_bytes
-    described = ["path", "modificationTime"]
-    held = found.where(~is_large).selectExpr(*described, "content AS file_bytes")
-    stored = found.where(is_large).selectExpr(*described, "_metadata.file_path AS stored_at")
-    files = held.unionByName(stored, allowMissingColumns=True)
-
+    files = found.selectExpr(
+        "path", "modificationTime", "_metadata.file_path AS stored_at", "binary(NULL) AS file_bytes"
+    )
     location = r"/([^/]+)/([0-9]{4})[.][^/]+\z"
     attempts = files.where(F.col("path").rlike(location)).withColumns(
         {

@@ -4,6 +4,7 @@ import codecs
 import gzip
 import hashlib
 import io
+import itertools
 import lzma
 import re
 import struct
@@ -21,8 +22,8 @@ from pyspark import cloudpickle
 # Tasks get this module's helpers by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What the standard library raises for bytes that are not a sound archive. Running out of memory is
-# not among them: that must fail the task, not condemn the download.
+# What the standard library raises for bytes that are not a sound archive. Running out of memory and
+# `StorageError` are not among them: these must fail the task, not condemn the download.
 ARCHIVE_FAULTS = (
     zipfile.BadZipFile,
     tarfile.TarError,
@@ -42,13 +43,18 @@ _FETCH_BYTES = 8 * 1024 * 1024
 _FIRST_FILLED_LINE = re.compile(rb"(?:\r?\n)*+([^\n]*?)(?:\r?\n|\Z)")
 
 
+class StorageError(Exception):
+    """The storage that holds an archive failed, which says nothing about the archive."""
+
+
 class Block(NamedTuple):
-    """Whole lines of a member. Its blocks, in order of `first_line_no`, are exactly its bytes.
+    """Whole lines of a member. Its blocks, in order of `block_no`, are exactly its bytes.
 
     Only the last block tells the whole member's `byte_count` and `sha256`.
     """
 
     member_name: str
+    block_no: int
     first_line_no: int
     header_line: str | None
     holds_header: bool
@@ -64,7 +70,33 @@ def open_archive(content: bytes | None, stored_at: str | None = None) -> IO[byte
     # Hadoop leaves accented letters unescaped, and has a scheme of its own for S3.
     uri = re.sub("^s3a:", "s3:", quote(stored_at, safe=":/@%"))
     storage, path = fs.FileSystem.from_uri(uri)
-    return io.BufferedReader(storage.open_input_file(path), _FETCH_BYTES)
+    return io.BufferedReader(_StoredFile(storage.open_input_file(path)), _FETCH_BYTES)
+
+
+class _StoredFile(io.RawIOBase):
+    """Tells failures of the storage from the `OSError`s with which decompressors report damage."""
+
+    def __init__(self, file: IO[bytes]):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
 
 
 def verify(archive: IO[bytes], kind: str) -> dict[str, int]:
@@ -72,29 +104,53 @@ def verify(archive: IO[bytes], kind: str) -> dict[str, int]:
 
     Raises one of `ARCHIVE_FAULTS` if it is cut short, of another kind or fails a checksum.
     """
-    sizes = {}
-    for name, stream in _entries(archive, kind):
-        sizes[name] = 0
-        while chunk := stream.read(_READ_BYTES):
-            sizes[name] += len(chunk)
-    return sizes
+    return {name: _drain(stream) for name, stream in _entries(archive, kind)}
 
 
 def blocks(
     archive: IO[bytes], kind: str, only: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Block]:
-    """Cut all members, or `only` the one named, into blocks. An empty member gives one block."""
+    """Cut all members into blocks, checking them like `verify`. An empty member gives one block.
+
+    With `only`, every member of another name gives just a last block without content.
+    """
     last_entry = {name: number for number, (name, _) in enumerate(_entries(archive, kind))}
     for number, (name, stream) in enumerate(_entries(archive, kind)):
-        if last_entry[name] == number and only in (None, name):
+        if last_entry[name] != number:
+            _drain(stream)
+        elif only in (None, name):
             yield from _cut(name, stream, block_bytes)
+        else:
+            yield Block(name, 0, 1, None, False, b"", _drain(stream))
+
+
+def sound_summary(sizes: dict[str, int]) -> dict:
+    return {"member_count": len(sizes), "unpacked_bytes": sum(sizes.values())}
+
+
+def fault_summary(fault: Exception) -> dict:
+    return {"fault": f"{type(fault).__name__}: {fault}"}
+
+
+def _drain(stream: IO[bytes]) -> int:
+    return sum(map(len, iter(lambda: stream.read(_READ_BYTES), b"")))
+
+
+def _read_block(stream: IO[bytes], block_bytes: int) -> bytes:
+    """Whole lines, and as many again if that closes a quoted field; a stray quote never closes."""
+    lines = [stream.read(block_bytes) + stream.readline()]
+    quotes, added = lines[0].count(b'"'), 0
+    while quotes % 2 and added < block_bytes and (line := stream.readline()):
+        lines.append(line)
+        quotes, added = quotes + line.count(b'"'), added + len(line)
+    return b"".join(lines)
 
 
 def _cut(name: str, stream: IO[bytes], block_bytes: int) -> Iterator[Block]:
     digest, byte_count, line_no, header = hashlib.sha256(), 0, 1, None
-    following = stream.read(block_bytes) + stream.readline()
-    while True:
-        content, following = following, stream.read(block_bytes) + stream.readline()
+    following = _read_block(stream, block_bytes)
+    for block_no in itertools.count():
+        content, following = following, _read_block(stream, block_bytes)
         digest.update(content)
         byte_count += len(content)
         holds_header = False
@@ -102,7 +158,7 @@ def _cut(name: str, stream: IO[bytes], block_bytes: int) -> Iterator[Block]:
             text = content.removeprefix(codecs.BOM_UTF8) if line_no == 1 else content
             header = _FIRST_FILLED_LINE.match(text)[1].decode(errors="replace") or None
             holds_header = header is not None
-        block = Block(name, line_no, header, holds_header, content)
+        block = Block(name, block_no, line_no, header, holds_header, content)
         if not following:
             yield block._replace(byte_count=byte_count, sha256=digest.hexdigest())
             return

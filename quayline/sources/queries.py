@@ -102,15 +102,18 @@ def union_by_position(
     return files.by_position(layout)
 
 
-def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the cargo files by header; returns the declared columns and the optional remark.
+def union_by_name(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stack and store the cargo files by header; returns the declared columns and the remark.
 
     This suits a source that adds or reorders columns. A column is null in the rows of files that
-    lack it, and all values stay text, as written.
+    lack it, and all values stay text, as written. Every other column of any file is stored too, in
+    the map `undeclared`.
     """
-    returned = (*schemas.as_text(schemas.CARGO), _REMARK)
     files = _landing_files(spark, data_dir).of_subjects(["Carga"])
-    return files.by_name(files.full_layout(returned)).select(schemas.names(returned))
+    stacked = files.by_name((*schemas.as_text(schemas.CARGO), _REMARK, schemas.UNDECLARED))
+    return publish(stacked, output_folder(spark, output_dir, "cargo")).drop(schemas.UNDECLARED.name)
 
 
 def _landing_files(spark: SparkSession, data_dir: str) -> FileTable:

@@ -30,6 +30,7 @@ TABLE_SCHEMAS = {
     ),
     "landing_files": _FILES,
     "curated_files": _FILES,
+    "other_subject_files": _FILES,
 }
 
 
@@ -92,3 +93,8 @@ class Tables:
     def curated_files(self) -> DataFrame:
         """The files of exported facts that wait to be loaded."""
         return self.read("curated_files")
+
+    @cached_property
+    def other_subject_files(self) -> DataFrame:
+        """More files of the year folders: cargo by place, and occupancy rates."""
+        return self.read("other_subject_files")

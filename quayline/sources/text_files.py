@@ -4,6 +4,9 @@ One multi-file CSV scan applies a single header to all files and silently mixes
 columns. These readers carry each file's header to its lines instead, so any number of layouts is
 read in one scan. The files may be held whole in a table (`FileTable`), as the blocks of unpacked
 archives (`BlockTable`) or in a folder (`folders.Folder`).
+
+Files are chosen on their names alone. However often a choice is narrowed, their contents pass
+through at most one shuffle, which both selects them and spreads a large file over many tasks.
 """
 
 from abc import ABC, abstractmethod
@@ -13,14 +16,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.errors import QuaylineError
 from quayline.functions import delimited
 from quayline.functions.paths import is_subject_file
 from quayline.operators.cleaning import parse_columns, with_parsed
-from quayline.schemas import SUBJECTS, Layout, fields_for
+from quayline.schemas import SUBJECTS, UNDECLARED, Layout, declared, fields_for
 
-MAX_COLUMNS = 2_000
 _PIECE_CHARACTERS = 256 * 1024
+# A file in a cell has under 2 GiB, so no section of one has over 64 MiB.
+_SECTIONS_PER_FILE = 32
+_BLOCKS_PER_SECTION = 32
 
 
 class TextFiles(ABC):
@@ -46,8 +50,8 @@ class TextFiles(ABC):
     def shapes(self) -> DataFrame:
         """One row per file, with what a load checks before taking it.
 
-        The columns are `file_path`, `header` (null if the file is empty), `valid_encoding`,
-        `data_rows`, and how many of those are `short_rows` and `long_rows` for the header.
+        The columns are `file_path`, `header` (null if the file is empty), `valid_encoding` (null if
+        it cannot be opened), `data_rows`, and how many of those are `short_rows` and `long_rows`.
         """
 
     @abstractmethod
@@ -64,70 +68,70 @@ class TextFiles(ABC):
     def by_name(self, layout: Layout, **per_file: Column) -> DataFrame:
         """All rows stacked by header, in any case and order; absent columns are null.
 
-        The result has the columns named in `per_file`, as for `records`, and then the layout's.
+        The result has the columns named in `per_file`, as for `records`, and then the layout's. If
+        the layout ends with `UNDECLARED`, that map holds all other columns of a row's file.
         """
-        wanted = delimited.header_positions("header", [field.header for field in layout])
-        positions = [f"get(positions, {index})" for index in range(len(layout))]
-        return _pick(self.records(positions=wanted, **per_file), layout, positions, list(per_file))
+        known, kept = declared(layout), list(per_file)
+        headers = [field.header for field in known]
+        per_file["positions"] = delimited.header_positions("header", headers)
+        cells = _cells(known, [f"get(positions, {index})" for index in range(len(known))])
+        if UNDECLARED in layout:
+            per_file["others"] = delimited.other_positions("header", headers)
+            cells.append(f"transform_values(others, (name, at) -> {_cell('at')}) AS undeclared")
+        return parse_columns(self.records(**per_file).selectExpr(*kept, *cells), known)
 
     def by_position(self, layout: Layout) -> DataFrame:
         """The rows of the files with as many columns as the layout, whatever their headers say."""
         records = self.records(width=F.size("header"))
         fitting = with_parsed(records, fits=F.col("width") == len(layout)).where("fits")
-        return _pick(fitting, layout, range(len(layout)))
+        return parse_columns(fitting.selectExpr(*_cells(layout, range(len(layout)))), layout)
+
+    def undeclared_headers(self, known: Layout = ()) -> list[str]:
+        """The other headers that any file has, leftmost first, for a sink that needs them all."""
+        found = undeclared_columns(self.headers(), known).select("position", "header").collect()
+        return [header for _, header in sorted(found)]
 
     def full_layout(self, known: Layout = (), reserved: Layout = ()) -> Layout:
         """The known columns, then every other that any file has, as text and leftmost first.
 
         The added columns avoid the names and headers of `reserved`.
         """
-        name = F.lower("name")
-        found = (
-            self.headers()
-            .select(F.posexplode("header").alias("position", "name"))
-            .where(~name.isin("", *(field.header.lower() for field in known)))
-            .groupBy(name)
-            .agg(F.min("position").alias("position"), F.max("name").alias("name"))
-            .take(MAX_COLUMNS + 1)
+        return (*known, *fields_for(self.undeclared_headers(known), beside=(*known, *reserved)))
+
+
+def undeclared_columns(headers: DataFrame, known: Layout) -> DataFrame:
+    """One row for each name in the column `header` that is not known.
+
+    It has the lower-cased `column_name`, one spelling as `header`, its least `position`, and the
+    number of `files` that have it.
+    """
+    others = delimited.other_positions("header", [field.header for field in declared(known)])
+    return (
+        headers.select("header", F.explode(others).alias("column_name", "position"))
+        .groupBy("column_name")
+        .agg(
+            F.max(F.get("header", "position")).alias("header"),
+            F.min("position").alias("position"),
+            F.count("*").alias("files"),
         )
-        if len(found) > MAX_COLUMNS:
-            raise QuaylineError(f"over {MAX_COLUMNS} column names; do some files lack a header?")
-        headers = [row.name for row in sorted(found, key=lambda row: (row.position, row.name))]
-        return (*known, *fields_for(headers, beside=(*known, *reserved)))
+    )
 
 
 class _FilesInRows(TextFiles):
-    """Files whose bytes lie in the rows of a DataFrame."""
+    """Files whose bytes lie in the `rows` of a DataFrame: all of them, or those `chosen`."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, chosen: DataFrame | None = None):
         self._rows = rows
+        self._chosen = chosen
 
     def where(self, condition: Column) -> Self:
-        return type(self)(self._rows.where(condition))
-
-    def only(self, paths: DataFrame) -> Self:
-        return type(self)(self._rows.join(paths.select("file_path"), "file_path", "left_semi"))
-
-    def shapes(self) -> DataFrame:
-        pieces = self._pieces().select(
-            "file_path",
-            "header_line",
-            "valid_encoding",
-            _width("header_line").alias("width"),
-            F.transform(delimited.filled_lines("body"), _width).alias("widths"),
-        )
-        return pieces.groupBy("file_path").agg(
-            delimited.split_fields(F.max("header_line")).alias("header"),
-            F.bool_and("valid_encoding").alias("valid_encoding"),
-            F.expr("sum(size(widths)) AS data_rows"),
-            F.expr("sum(size(filter(widths, fields -> fields < width))) AS short_rows"),
-            F.expr("sum(size(filter(widths, fields -> fields > width))) AS long_rows"),
-        )
+        chosen = None if self._chosen is None else self._chosen.where(condition)
+        return type(self)(self._rows.where(condition), chosen)
 
     def records(self, **per_file: Column) -> DataFrame:
         # Lines are split before they are exploded. Afterwards, Spark would split a line again for
         # every mention of one of its fields in a filter.
-        split_lines = F.transform(delimited.filled_lines("body"), delimited.split_fields)
+        split_lines = F.transform(delimited.records("body"), delimited.split_fields)
         return (
             self._pieces()
             .withColumn("header", delimited.split_fields("header_line"))
@@ -137,7 +141,7 @@ class _FilesInRows(TextFiles):
 
     @abstractmethod
     def _pieces(self) -> DataFrame:
-        """Each file as one or more small rows, spread evenly over tasks.
+        """Each chosen file as one or more small rows, spread evenly over tasks.
 
         The columns are `file_path`, `header_line`, `valid_encoding` and a `body` of data lines.
         """
@@ -146,45 +150,108 @@ class _FilesInRows(TextFiles):
 class FileTable(_FilesInRows):
     """Files held whole in a table, as `file_path` and `file_bytes`."""
 
+    def only(self, paths: DataFrame) -> Self:
+        return type(self)(self._rows, self._of_chosen(paths.select("file_path").distinct()))
+
     def listing(self) -> DataFrame:
-        return self._rows.selectExpr("file_path", "bigint(length(file_bytes)) AS byte_count")
+        sizes = self._rows.selectExpr("file_path", "bigint(length(file_bytes)) AS byte_count")
+        return self._of_chosen(sizes)
 
     def headers(self) -> DataFrame:
         header_line = delimited.header_line(delimited.decode("file_bytes"))
-        found = with_parsed(self._rows, header_line=header_line)
-        return _split_headers(found.where(F.col("header_line").isNotNull()))
+        return self._of_chosen(_split_headers(with_parsed(self._rows, header_line=header_line)))
+
+    def shapes(self) -> DataFrame:
+        # Counting separators is cheap, so it is done where the file is read.
+        return self._of_chosen(_shapes(self._cut()))
 
     def _pieces(self) -> DataFrame:
-        # A large file is cut up and dealt out, so that many tasks share the parsing of its lines.
+        if self._chosen is None:
+            return self._cut().hint("rebalance")
+        sections = _with_sections(self._chosen, last=F.lit(_SECTIONS_PER_FILE - 1))
+        pieces = self._cut().withColumn("section", F.col("pos") % _SECTIONS_PER_FILE)
+        # A broadcast would select the pieces too, but leave them in the task that read their file.
+        return pieces.join(sections.hint("shuffle_hash"), ["file_path", "section"])
+
+    def _cut(self) -> DataFrame:
         # The explode is outer because Spark would otherwise cut each file again to test for none.
-        pieces = delimited.cut_at_lines("text", _PIECE_CHARACTERS)
+        pieces = delimited.cut_at_records("text", _PIECE_CHARACTERS)
         return (
             self._rows.withColumn("text", delimited.decode("file_bytes"))
             .withColumns({"valid_encoding": delimited.is_utf8("file_bytes"), "pieces": pieces})
             .withColumn("header_line", delimited.header_line(F.get("pieces", 0)))
             .select("file_path", "header_line", "valid_encoding", F.posexplode_outer("pieces"))
-            .hint("rebalance")
             .withColumn("body", _body(F.col("col"), holds_header=F.col("pos") == 0))
+            .drop("col")
         )
 
+    def _of_chosen(self, per_file: DataFrame) -> DataFrame:
+        # Spark would push a semi-join down to the scan, and shuffle the bytes for it.
+        return per_file if self._chosen is None else per_file.join(self._chosen, "file_path")
+
 
 class BlockTable(_FilesInRows):
-    """Files held as small blocks, as `archives.unpack` returns them."""
+    """Files held as small blocks, as `archives.unpack` returns them.
+
+    A file is chosen by its last block without `content`, which tells all about it but its rows.
+    """
+
+    def only(self, paths: DataFrame) -> Self:
+        return type(self)(self._rows, self._last_blocks().join(paths, "file_path", "semi"))
+
+    def of_deliveries(self, deliveries: DataFrame) -> Self:
+        """The files that agree with one of some distinct rows in all their columns."""
+        return type(self)(self._rows, self._last_blocks().join(deliveries, deliveries.columns))
 
     def of_subjects(self, subjects: Sequence[str] = SUBJECTS) -> Self:
         # Stored blocks are partitioned by subject, so those of the others are not even opened.
         return super().of_subjects(subjects).where(F.col("subject_name").isin(*subjects))
 
     def listing(self) -> DataFrame:
-        return self._rows.where(F.col("byte_count").isNotNull()).select("file_path", "byte_count")
+        return self._last_blocks().select("file_path", "byte_count")
 
     def headers(self) -> DataFrame:
-        return _split_headers(self._rows.where(F.col("holds_header")))
+        return _split_headers(self._last_blocks())
+
+    def shapes(self) -> DataFrame:
+        return _shapes(self._pieces())
+
+    def _last_blocks(self) -> DataFrame:
+        if self._chosen is not None:
+            return self._chosen
+        return self._rows.where(F.col("byte_count").isNotNull()).drop("content")
 
     def _pieces(self) -> DataFrame:
+        if self._chosen is None:
+            blocks = self._rows.hint("rebalance")
+        else:
+            section = F.floor(F.col("block_no") / _BLOCKS_PER_SECTION)
+            file = [c for c in ("file_path", "download_id", "refresh_id") if c in self._rows.columns]
+            sections = _with_sections(self._chosen, last=section).select(*file, "section")
+            blocks = self._rows.withColumn("section", section).join(sections, sections.columns)
         body = _body(delimited.decode("content"), holds_header=F.col("holds_header"))
-        valid = delimited.is_utf8("content")
-        return self._rows.withColumns({"valid_encoding": valid, "body": body})
+        return blocks.withColumns({"valid_encoding": delimited.is_utf8("content"), "body": body})
+
+
+def _with_sections(files: DataFrame, last: Column) -> DataFrame:
+    return files.withColumn("section", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _shapes(pieces: DataFrame) -> DataFrame:
+    measured = pieces.select(
+        "file_path",
+        "header_line",
+        "valid_encoding",
+        delimited.field_count("header_line").alias("width"),
+        F.transform(delimited.records("body"), delimited.field_count).alias("widths"),
+    )
+    return measured.groupBy("file_path").agg(
+        delimited.split_fields(F.max("header_line")).alias("header"),
+        F.bool_and("valid_encoding").alias("valid_encoding"),
+        F.expr("sum(size(widths)) AS data_rows"),
+        F.expr("sum(size(filter(widths, fields -> fields < width))) AS short_rows"),
+        F.expr("sum(size(filter(widths, fields -> fields > width))) AS long_rows"),
+    )
 
 
 def _body(piece: Column, holds_header: Column) -> Column:
@@ -196,20 +263,15 @@ def _body(piece: Column, holds_header: Column) -> Column:
     )
 
 
-def _width(line: Column | str) -> Column:
-    return F.array_size(delimited.split_fields(line))
+def _split_headers(files: DataFrame) -> DataFrame:
+    filled = files.where(F.col("header_line").isNotNull())
+    return filled.select("file_path", delimited.split_fields("header_line").alias("header"))
 
 
-def _split_headers(files: DataFrame) -> DataFrame:
-    return files.select("file_path", delimited.split_fields("header_line").alias("header"))
+def _cell(position: str | int) -> str:
+    """SQL for the field at a position; null if it is empty or out of range."""
+    return f"nullif(get(fields, {position}), '')"
 
 
-def _pick(
-    records: DataFrame, layout: Layout, positions: Sequence[str | int], keep: Sequence[str] = ()
-) -> DataFrame:
-    """A layout's columns from the fields at these positions; null if empty or out of range."""
-    cells = (
-        f"nullif(get(fields, {position}), '') AS `{field.name}`"
-        for field, position in zip(layout, positions)
-    )
-    return parse_columns(records.selectExpr(*keep, *cells), layout)
+def _cells(layout: Layout, positions: Sequence[str | int]) -> list[str]:
+    return [f"{_cell(position)} AS `{field.name}`" for field, position in zip(layout, positions)]

@@ -33,11 +33,13 @@ class FileSystem:
         """The names directly inside a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        # Joined in the JVM, so that a long listing costs one call rather than two per entry.
         entries = self._fs.listStatus(self._path(folder))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+        return [path.rpartition("/")[2] for path in self._paths_of(entries)]
+
+    def matching_files(self, pattern: str) -> list[str]:
+        """The absolute paths that match a glob pattern."""
+        found = self._paths_of(self._fs.globStatus(self._path(pattern)))
+        return [re.sub(r"\A[^:/]+:(?://[^/]*)?", "", path) for path in found]
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
@@ -64,6 +66,12 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise QuaylineError(f"could not create {target}; is another job writing there?")
 
+    def _paths_of(self, entries: object) -> list[str]:
+        # Joined in the JVM, so that a long listing costs one call rather than two per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path for path in joined.split("\0") if path]
+
 
 def literal_path(path: str) -> str:
     """A path for Spark's readers, which would otherwise take brackets and stars as a pattern."""

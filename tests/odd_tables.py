@@ -70,7 +70,7 @@ CHOICES = {
 
 
 def build(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all nine input tables."""
+    """The rows of all ten input tables."""
     pick = random.Random(seed)
     chain = [{"origem": f"R{n:02}", "destino": f"R{n + 1:02}"} for n in range(12)]
     return {
@@ -89,6 +89,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "archive_downloads": _downloads(pick),
         "landing_files": _landing_files(pick),
         "curated_files": _curated_files(pick),
+        "other_subject_files": [{"file_path": "c/2022/2022Carga_Rio.txt", "file_bytes": b"Rio\nAzul"}],
     }
 
 

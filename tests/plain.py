@@ -139,9 +139,10 @@ def _good(data_dir):
     return [download for download in _downloads(data_dir) if download["verdict"] == "good"]
 
 
-def _standing(data_dir, listed_only=False):
+def _standing(data_dir, listed_only=False, last_year=9999):
     listed = {row[2] for row in archive_manifest(data_dir)}
-    considered = (d for d in _good(data_dir) if not listed_only or d["url"] in listed)
+    fetched = (d for d in _good(data_dir) if d["fetched_at"].year <= last_year)
+    considered = (d for d in fetched if not listed_only or d["url"] in listed)
     return list({(d["site"], d["ano_pasta"]): d for d in considered}.values())
 
 
@@ -245,10 +246,10 @@ def _files(data_dir, table="landing_files"):
     return {row["file_path"]: row["file_bytes"] for row in table_rows(data_dir, table)}
 
 
-def _delivered_files(data_dir, listed_only=False):
+def _delivered_files(data_dir, listed_only=False, last_year=9999):
     return {
         f"{d['site']}/{d['ano_pasta']}/{name}": content
-        for d in _standing(data_dir, listed_only)
+        for d in _standing(data_dir, listed_only, last_year)
         for name, content in d["members"].items()
     }
 
@@ -278,11 +279,11 @@ def _subject_rows(files, subject, layout=None, years=None):
             yield from _records(content, layout or schemas.SUBJECT_LAYOUTS[subject])
 
 
-def _joined_subjects(files, left, right, key):
+def _joined_subjects(files, left, right, key, added=()):
     years = _chosen_years(files)
     matches = _grouped(_subject_rows(files, right, years=years), lambda row: row[key])
     matches.pop(None, None)
-    for row in _subject_rows(files, left, years=years):
+    for row in _subject_rows(files, left, (*schemas.SUBJECT_LAYOUTS[left], *added), years):
         for match in matches[row[key]] or [dict.fromkeys(names(schemas.SUBJECT_LAYOUTS[right]))]:
             yield match | row
 
@@ -296,13 +297,13 @@ def _port_calls(files):
         yield [row[name] for name in names(schemas.PORT_CALL_FACT)]
 
 
-def _cargo(files):
-    for row in _joined_subjects(files, "Carga", "Carga_Conteinerizada", "id_carga"):
+def _cargo(files, added=()):
+    for row in _joined_subjects(files, "Carga", "Carga_Conteinerizada", "id_carga", added):
         row["conteinerizada"] = row["acondicionamento"] == "Conteinerizada"
         row["peso_liquido"] = row["peso_conteinerizado" if row["conteinerizada"] else "peso_bruto"]
         if row["conteinerizada"]:
             row["cd_mercadoria"] = row["cd_mercadoria_conteinerizada"]
-        yield [row[name] for name in names(schemas.CARGO_FACT)]
+        yield [row[name] for name in names((*schemas.CARGO_FACT, *added))]
 
 
 def _cleaned(rows):
@@ -330,6 +331,41 @@ def delivered_cargo_fact(data_dir):
     return _cargo(_delivered_files(data_dir))
 
 
+def exported_and_copied_cargo(data_dir):
+    """The cargo table, with its remarks, after loading an export and other parts beside it."""
+    remark = schemas.Field("observacao", "Observação")
+    yield from _cleaned(_cargo(_files(data_dir), [remark]))
+    yield from _loaded(data_dir, "carga", (*schemas.CARGO_FACT, remark))
+
+
+def scheduled_run_changes(data_dir):
+    needed = {"Atracacao", "TemposAtracacao", "Carga", "Carga_Conteinerizada"}
+    limits = [DATASETS["atracacao"].max_lengths.get(name) for name in names(schemas.PORT_CALL_FACT)]
+    table = Counter()
+    for year in sorted({download["fetched_at"].year for download in _downloads(data_dir)}):
+        files = _delivered_files(data_dir, last_year=year)
+        subjects = {key[2] for key in _subject_files(files) if key[:2] in _chosen_years(files)}
+        rows = Counter(map(tuple, _cleaned(_port_calls(files))))
+        cells = (pair for row in rows for pair in zip(row, limits) if None not in pair)
+        if needed <= subjects and all(len(text) <= limit for text, limit in cells):
+            deltas = ((row, rows[row] - table[row]) for row in rows | table)
+            yield from [(year, *row, delta) for row, delta in deltas if delta]
+            table = rows
+
+
+def warehouse_undeclared_columns(data_dir):
+    files = _files(data_dir, "curated_files")
+    for path, verdict, *_ in curated_file_audit(data_dir):
+        if verdict == "accepted" and (dataset := path.split("/")[1]) in DATASETS:
+            key, *others = schemas.declared(DATASETS[dataset].layout)
+            known = {"", *(field.header.lower() for field in (key, *others))}
+            added = {name.lower() for name in _split(files[path])[0]} - known
+            layout = [schemas.Field("", key.header, key.type), *map(schemas.Field, added, added)]
+            for record_id, *texts in _cleaned(row.values() for row in _records(files[path], layout)):
+                cells = [cell for cell in zip(added, texts) if cell[1] is not None]
+                yield from ((dataset, record_id, *cell) for cell in cells or [(None, None)])
+
+
 def subject_scan_all_years(data_dir):
     return (row.values() for row in _subject_rows(_files(data_dir), "TemposAtracacaoParalisacao"))
 
@@ -427,8 +463,9 @@ def _loaded(data_dir, dataset, layout):
 
 def load_value_losses(data_dir):
     for dataset, table in DATASETS.items():
-        rows = list(_accepted(data_dir, dataset, schemas.as_text(table.layout)))
-        for field in table.layout:
+        layout = schemas.declared(table.layout)
+        rows = list(_accepted(data_dir, dataset, schemas.as_text(layout)))
+        for field in layout:
             filled = [row[field.name] for row in rows if row[field.name] is not None]
             kept = [text for text in filled if text not in (OUTLIER_MARKER, *MISSING_TOKENS)]
             malformed = sum(_typed(text, field.type) is None for text in kept)

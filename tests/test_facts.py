@@ -4,6 +4,8 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quayline import schemas
 from quayline.errors import QuaylineError, UnfinishedOutputError
@@ -13,7 +15,7 @@ from quayline.sinks.curated import read_curated, write_curated
 from quayline.sources.text_files import FileTable
 from quayline.sources.year_folders import YearFolders
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, frame, write_files
+from tests.support import assert_same_rows, failing, frame, write_files
 
 
 def rows_of(spark, table, columns, rows):
@@ -148,9 +150,11 @@ def test_added_cargo_columns_pass_through_to_the_folder(spark, tmp_path):
     assert rows == ["1;;;;;;;;;;;;false;;", "2;;;;;;;;;;;frágil;false;;"]
 
 
-def test_an_export_replaces_the_last_and_keeps_every_value(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_an_export_replaces_the_last_and_keeps_every_value(spark, tmp_path, line_breaks):
     layout = [schemas.Field("first", "Primeiro é"), schemas.Field("last", "a.b `c`")]
     texts = [*TEXTS, "x" * 50_000, "\r", "\0", '""', "\N{LINE SEPARATOR}"]
+    texts = [text for text in texts if line_breaks or "\n" not in (text or "")]
     rows = [(first, last) for first in texts for last in texts]
     folder = str(tmp_path / "out [1] ç%20")
     write_curated(spark.createDataFrame([("old", "old")], ["first", "last"]), layout, folder)
@@ -158,6 +162,22 @@ def test_an_export_replaces_the_last_and_keeps_every_value(spark, tmp_path):
     assert_same_rows(read_curated(spark, layout, folder), rows)
 
 
+def test_a_failed_export_leaves_the_last_one(spark, port_calls, tmp_path):
+    write_curated(port_calls, schemas.PORT_CALL_FACT, str(tmp_path))
+    with pytest.raises(PySparkException):
+        write_curated(failing(port_calls), schemas.PORT_CALL_FACT, str(tmp_path))
+    assert read_curated(spark, schemas.PORT_CALL_FACT, str(tmp_path)).count() == port_calls.count()
+
+
+def test_a_part_without_line_breaks_is_read_by_many_tasks(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": 10_000})
+    ids = spark.range(0, 10_000, 1, 1).selectExpr("id AS id_carga", "id AS id_atracacao")
+    write_curated(ids, schemas.CARGO[:2], str(tmp_path))
+    rows = read_curated(spark, schemas.CARGO[:2], str(tmp_path))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+    assert_same_rows(rows, ids.collect())
+
+
 def test_an_export_refuses_a_folder_that_holds_anything_else(port_calls, tmp_path):
     (tmp_path / "notes.csv").write_text("mine")
     with pytest.raises(QuaylineError, match="notes.csv"):

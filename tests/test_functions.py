@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -109,10 +110,17 @@ def test_very_long_values_do_not_overflow_the_stack(spark):
     assert evaluate(spark, html.anchors, [f"{anchor}</a>"]) == [[anchor]]
 
 
-def test_text_is_cut_only_between_lines(spark):
+def test_text_is_cut_only_between_records(spark):
     cases = {"ab\r\ncdefgh\n\ni": ["ab\r\n", "cdefgh\n", "\ni"], "ab": ["ab"], "": [""]}
     cases["\n\n\n\n\nhead\nrow"] = ["\n\n\n\n\nhead\n", "row"]
-    check(spark, lambda name: delimited.cut_at_lines(name, 3), cases)
+    cases['h\n"a\nb\n";c\r\n5" x\nd'] = ["h\n", '"a\nb\n";c\r\n', '5" x\n', "d"]
+    check(spark, lambda name: delimited.cut_at_records(name, 3), cases)
+
+
+def test_fields_are_counted_as_they_are_split(spark):
+    lines = ["".join(line) for size in range(1, 7) for line in product('a;"', repeat=size)]
+    split = evaluate(spark, delimited.split_fields, lines)
+    assert evaluate(spark, delimited.field_count, lines) == list(map(len, split))
 
 
 def test_anchors_in_careless_markup(spark):

@@ -5,14 +5,19 @@ import pytest
 from quayline import schemas
 from quayline.cli import main
 from quayline.errors import LoadError, StageError, UnfinishedOutputError
+from quayline.plans import facts
 from quayline.plans.ingest import RawStore
-from quayline.plans.load import CARGO_TABLE, PORT_CALL_TABLE
+from quayline.plans.load import CARGO_TABLE, PORT_CALL_TABLE, load_dataset
+from quayline.plans.outcomes import Outcomes
 from quayline.plans.queries import archives_to_warehouse
-from quayline.plans.run import Locations, run_stages
+from quayline.plans.run import Locations, run_stages, transform_and_load
+from quayline.plans.scheduled import ScheduledRuns
 from quayline.sinks.curated import read_curated, write_curated
 from quayline.sinks.jdbc import JdbcWarehouse
 from quayline.sinks.stored_table import StoredTable
 from quayline.sinks.warehouse import ParquetWarehouse
+from quayline.sources.folders import Folder
+from quayline.sources.queries import union_by_name
 from tests.support import (
     assert_same_rows,
     failing,
@@ -93,6 +98,52 @@ def test_the_query_reports_a_failed_load_and_returns_the_empty_table(spark, tmp_
     assert "cdtup holds 51 characters, limit 50" in caplog.text
 
 
+def test_a_refused_load_is_stored_and_fails_its_command(spark, tmp_path):
+    part = {"file_path": "a/atracacao/x.csv", "file_bytes": OVER_THE_LIMIT["2024Atracacao.txt"]}
+    data = ["--data", write_data_folder(tmp_path, curated_files=[part])]
+    folders = ["--output", f"{tmp_path}/out", "--keep", f"{tmp_path}/kept"]
+    assert main(["query", "warehouse_load_port_calls", *data, *folders]) == 1
+    (outcome,) = Outcomes(spark, f"{tmp_path}/kept/outcomes").all()
+    assert "cdtup holds 51 characters, limit 50" in outcome.reason
+
+
+def test_line_breaks_survive_export_and_load_beside_a_bad_part(spark, tmp_path, warehouse):
+    terminal = 'Cais "1";\r\n\nSantos'
+    calls = frame(spark, "atracacao", [{"id_atracacao": 1, "terminal": terminal}])
+    fact = facts.port_calls(calls, frame(spark, "tempos_atracacao", []))
+    write_curated(fact, schemas.PORT_CALL_FACT, f"{tmp_path}/curated/atracacao")
+    curated = write_files(tmp_path / "curated", {"atracacao/bad.csv": b"UF\na;b\n"})
+    report = load_dataset(Folder(spark, curated, is_root=True), "atracacao", warehouse, str(tmp_path))
+    assert (report.accepted_files, report.rejected_files) == (1, 1)
+    assert_same_rows(warehouse.read(PORT_CALL_TABLE).select("terminal"), [(terminal,)])
+
+
+def test_thousands_of_undeclared_columns_reach_the_warehouse(spark, tmp_path, warehouse):
+    added = {f"coluna {number}": str(number) for number in range(2_001)}
+    cargo = f"IDCarga;{';'.join(added)}\n10;{';'.join(added.values())}\n".encode()
+    files = {f"a/2024/{name}": content for name, content in (YEAR | {"2024Carga.txt": cargo}).items()}
+    raw = Folder(spark, write_files(tmp_path / "raw", files))
+    transform_and_load(spark, raw, f"{tmp_path}/curated", warehouse, str(tmp_path)).raise_failures()
+    assert warehouse.read(CARGO_TABLE).first().undeclared == added
+    assert StoredTable(spark, f"{tmp_path}/carga/undeclared").read().count() == len(added)
+
+    landed = [{"file_path": path, "file_bytes": content} for path, content in files.items()]
+    union_by_name(spark, write_data_folder(tmp_path, landing_files=landed), output_dir=str(tmp_path))
+    assert StoredTable(spark, f"{tmp_path}/cargo").read().first().undeclared == added
+
+
+def test_scheduled_runs_log_changes_once_and_none_for_a_failed_run(spark, tmp_path):
+    revised = YEAR | {"2024Atracacao.txt": b"IDAtracacao;CDTUP\n1;P1\n1;P1\n"}
+    runs = ScheduledRuns(spark, str(tmp_path))
+    for number, members in [(1, YEAR), (2, OVER_THE_LIMIT), (3, revised), (1, YEAR), (2, YEAR)]:
+        runs.run(f"run {number}", frame(spark, "archive_downloads", download(members, number)))
+    assert [reason is None for _, reason in runs.outcomes.all()] == [True, False, True]
+    assert_same_rows(
+        runs.changes().select("run_name", "id_atracacao", "row_delta"),
+        [("run 1", 1, 1), ("run 1", 2, 1), ("run 3", 1, 1), ("run 3", 2, -1)],
+    )
+
+
 def test_command_run_loads_archive_files_into_a_database(spark, tmp_path):
     archives = write_files(tmp_path / "in", {"site/2024.zip": zip_bytes(YEAR.items())})
     url = "jdbc:derby:memory:command_run"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayline.errors import UnfinishedOutputError
 from quayline.plans import facts
-from quayline.plans.incremental import CurrentCalls, IncrementalCargoFact
+from quayline.plans.incremental import IDS_PER_RANGE, CurrentCalls, IncrementalCargoFact
 from quayline.plans.ingest import RawStore, SubjectStore
 from quayline.sinks import stored_table
 from quayline.sinks.stored_table import StoredTable
@@ -76,7 +76,20 @@ def test_reading_and_compacting_need_only_the_folder(spark, tmp_path):
     assert [Path(folder).name for folder in reader.compact()] == ["commit=1", "commit=2"]
     assert_same_rows(reader.read(), [(1, "new"), (2, "old")])
     assert all("/commit=3/key=" in path for path in reader.read().inputFiles())
-    assert reader.batches() == ["first", "second"]
+    assert reader.has_batch("first")
+    assert reader.last_batch() == "second"
+
+
+def test_appends_list_nothing_and_merge_only_young_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    monkeypatch.delattr(FileSystem, "children")
+    for batch in range(7):
+        assert StoredTable(spark, str(tmp_path)).append(spark.range(batch, batch + 1, 1, 1), batch)
+    table = StoredTable(spark, str(tmp_path))
+    assert not table.append(spark.range(1), 2)
+    assert_same_rows(table.read(), [(batch,) for batch in range(7)])
+    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert in_use == {"commit=4", "commit=8", "commit=9"}
 
 
 def delivery(spark, download_id, year, ids, site="a", **overrides):
@@ -179,3 +192,26 @@ def test_the_cargo_fact_is_whole_after_every_batch(spark, tmp_path):
         assert_same_rows(fact.read(), whole.collect())
     last_write = spark.read.parquet(f"{tmp_path}/commit=3")
     assert_same_rows(last_write.select("pairing", "id_carga"), [("matched", 3)])
+
+
+def test_a_batch_opens_only_the_history_of_its_own_ids(spark, tmp_path):
+    def rows(table, key):
+        arrivals = [(1, 2021), (IDS_PER_RANGE, 2021), (1, 2022)]
+        made = ({key: number, "recebido_em": datetime(year, 1, 1)} for number, year in arrivals)
+        return frame(spark, table, made)
+
+    current = CurrentCalls(spark, f"{tmp_path}/calls")
+    fact = IncrementalCargoFact(spark, f"{tmp_path}/cargo")
+
+    def take_in(year):
+        current.merge(rows("atracacao", "id_atracacao").where(F.year("recebido_em") == year), year)
+        halves = rows("carga", "id_carga"), rows("carga_conteinerizada", "id_carga")
+        fact.advance(*halves, through=datetime(year, 1, 1))
+
+    take_in(2021)
+    untouched = list(tmp_path.rglob("id_range=1/*.parquet"))
+    assert len(untouched) == 2
+    for path in untouched:
+        path.write_bytes(b"damage made up for the test")
+    take_in(2022)
+    assert fact.read().where("id_carga = 1").count() == 4

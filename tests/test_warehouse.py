@@ -10,7 +10,7 @@ from quayline.catalog import all_queries, expected_sql
 from quayline.errors import LoadError
 from quayline.plans.load import PORT_CALL_TABLE, load_dataset
 from quayline.plans.queries import warehouse_load_cargo
-from quayline.schemas import Field
+from quayline.schemas import UNDECLARED, Field
 from quayline.sinks.jdbc import DIALECTS, JdbcWarehouse, create_statement
 from quayline.sinks.stored_table import StoredTable
 from quayline.sinks.warehouse import ParquetWarehouse, TableDefinition
@@ -123,7 +123,7 @@ def test_the_load_queries_give_the_same_rows_in_a_database(spark, database, samp
 def test_loading_cargo_twice_gives_the_same_named_table(spark, odd_dir, tmp_path):
     for _ in range(2):
         warehouse_load_cargo(spark, odd_dir, table_name="boxes", output_dir=str(tmp_path))
-    stored = StoredTable(spark, f"{tmp_path}/warehouse/boxes").read()
+    stored = StoredTable(spark, f"{tmp_path}/warehouse/boxes").read().drop(UNDECLARED.header)
     assert_same_rows(stored, plain.warehouse_load_cargo(odd_dir))
 
 
