@@ -4,6 +4,8 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from quayline.catalog import all_queries
 from quayline.errors import LoadError, QuaylineError
 from quayline.plans.ingest import RawStore, pending_archives
 from quayline.plans.load import DATASETS, load_dataset
+from quayline.plans.outcomes import Outcomes
 from quayline.plans.run import Locations, run_stages
 from quayline.plans.transform import export_cargo, export_port_calls
 from quayline.sinks.jdbc import JdbcWarehouse
@@ -22,7 +25,7 @@ from quayline.sources.folders import Folder
 from quayline.sources.pages import YEARS_TO_FETCH
 from quayline.sources.tables import TABLE_SCHEMAS
 from quayline.sources.year_folders import NEWEST_YEARS, YearFolders
-from quayline.storage import FileSystem, literal_path
+from quayline.storage import FileSystem, literal_path, scratch_folder
 from quayline.streaming import jobs
 
 log = logging.getLogger(__name__)
@@ -128,7 +131,7 @@ def _load_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--many-roots", action="store_true", help="it has a folder per site")
     parser.add_argument("--dataset", choices=DATASETS, default="atracacao")
     parser.add_argument("--table", help="table name, if not the dataset's usual one")
-    parser.add_argument("--report", required=True, help="folder for the verdict on every file")
+    parser.add_argument("--report", required=True, help="folder for verdicts and added columns")
     _warehouse_arguments(parser)
 
 
@@ -147,12 +150,19 @@ def _stream_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True, help="folder of growing <table>.parquet folders")
     parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    parser.add_argument("--batch-bytes", type=int, default=jobs.BATCH_BYTES, help="per table")
+    parser.add_argument("--disorder-days", type=float, help="how far port_call_join's feeds may lag")
 
 
 def _stream(options: Namespace) -> None:
     """Let a streaming job take in what has arrived since it last ran."""
     spark = _session()
-    job = jobs.JOBS[options.job](jobs.Inbox(spark, options.inbox), options.output)
+    build = jobs.JOBS[options.job]
+    if options.disorder_days is not None:
+        if build is not jobs.port_call_join:
+            raise QuaylineError(f"{options.job} takes rows in any order")
+        build = partial(build, disorder=timedelta(days=options.disorder_days))
+    job = build(jobs.Inbox(spark, options.inbox, batch_bytes=options.batch_bytes), options.output)
     jobs.start(spark, job, options.output, every=options.every).awaitTermination()
 
 
@@ -180,14 +190,16 @@ def _query_arguments(parser: ArgumentParser) -> None:
 def _query(options: Namespace) -> None:
     """Run a named query on a folder of input tables and write its rows as Parquet."""
     spark, query = _session(), all_queries()[options.name]
-    arguments = {}
-    if options.keep:
-        if "output_dir" not in inspect.signature(query).parameters:
+    if "output_dir" not in inspect.signature(query).parameters:
+        if options.keep:
             raise QuaylineError(f"{options.name} stores nothing to keep besides its result")
-        if FileSystem(spark, options.keep).children(options.keep):
-            raise QuaylineError(f"{options.keep} is not empty")
-        arguments["output_dir"] = options.keep
-    query(spark, options.data, **arguments).write.parquet(options.output)
+        query(spark, options.data).write.parquet(options.output)
+        return
+    folder = options.keep or scratch_folder(spark, options.name)
+    if FileSystem(spark, folder).children(folder):
+        raise QuaylineError(f"{folder} is not empty")
+    query(spark, options.data, output_dir=folder).write.parquet(options.output)
+    Outcomes(spark, f"{folder}/outcomes").raise_failures()
 
 
 def _list_arguments(parser: ArgumentParser) -> None:

@@ -1,24 +1,23 @@
 """Joins that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed partition on the left of a join by itself, provided that both
-sides come straight from a shuffle; `lookup` sees to that. It never splits the right side of a left
-join, so `left_join` salts that side.
+sides come straight from a shuffle; `lookup` sees to that. It goes by the bytes that a task reads,
+not by the pairs that it makes, and never splits the right side of a left join. So `left_join`
+spreads the keys with many pairs itself.
 """
 
-import logging
+import math
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from quayline.storage import materialize
 
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
+PAIRS_PER_TILE = 1_000_000
 
-# A key that only just counts as hot gets the fewest salts; hotter ones get more in proportion.
-_MIN_SALTS = 32
-_MAX_SALTS = 65_536
+# About so many sampled rows stand for one side of a square tile.
+_SAMPLES_PER_SIDE = 20
 
 
 def lookup(
@@ -41,41 +40,32 @@ def lookup(
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+    left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
-    """A left outer join in which either side may have a hot key; repeats multiply.
+    """A left outer join in which any number of keys may be hot on either side; repeats multiply.
 
-    The right side's keys are counted first, which runs a job. The right rows of a hot key are then
-    dealt out over many salts, and its left rows are copied to each salt. Every other key has one
-    salt and joins as usual.
+    The keys of both sides are sampled first, which runs a job. The pairs of a hot key are then cut
+    into a grid of tiles. Each left row goes to one line of the grid and each right row to one
+    column, so every pair meets exactly once. Every other key has one tile and joins as usual.
     """
     columns = [*left.columns, *(name for name in right.columns if name != key)]
-    hot = hot_keys(right, key, hot_key_rows)
-    if not hot:
+    grids = materialize(_grids(left, right, key, pairs_per_tile))
+    if grids.isEmpty():
         return left.join(right, key, "left").select(columns)
 
-    log.info("salting %d values of %s; the hottest has %d rows", len(hot), key, max(hot.values()))
-    counts = [min(_MIN_SALTS * rows // hot_key_rows, _MAX_SALTS) for rows in hot.values()]
-    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(counts))
-    salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
-    copied = left.withColumn("_salts", salts).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    dealt = right.withColumns({"_salt": salt(right, salts), "_matched": F.lit(True)})
-    # A broadcast would leave all of a hot key's pairs in the task that read its left row.
-    joined = copied.join(dealt.hint("merge"), [key, "_salt"], "left")
-    # A hot key has matches, so a copy that met none under its salt is not an unmatched row.
-    return joined.where("_matched OR _salts = 1").select(columns)
-
-
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[object, int]:
-    """The non-null keys with more than `min_rows` rows, and their counts.
+    def tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        sized = rows.join(grids, key, "left").fillna({"_lines": 1, "_columns": 1})
+        every = F.sequence(F.lit(0), F.col(f"{copied}s") - 1)
+        return sized.withColumn(dealt, salt(rows, F.col(f"{dealt}s"))).withColumn(
+            copied, F.explode(every)
+        )
 
-    Only the `MAX_HOT_KEYS` hottest are returned, so no other holds over a thousandth of the rows.
-    """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hottest_first = counts.where(F.col("count") > min_rows).orderBy(F.desc("count"), key)
-    return dict(hottest_first.take(MAX_HOT_KEYS))
+    matches = tiled(right, "_column", "_line").select(*right.columns, "_line", "_column")
+    # A broadcast would leave all of a hot key's pairs in the task that read its left row.
+    matches = matches.withColumn("_matched", F.lit(True)).hint("merge")
+    joined = tiled(left, "_line", "_column").join(matches, [key, "_line", "_column"], "left")
+    # A key with several columns has matches, so a copy that met none is not an unmatched row.
+    return joined.where("_matched OR _columns = 1").select(columns)
 
 
 def salt(rows: DataFrame, salts: Column) -> Column:
@@ -84,5 +74,26 @@ def salt(rows: DataFrame, salts: Column) -> Column:
     Unlike a random number it does not depend on row order, so a task that is run again after the
     loss of its executor deals its rows out in the same way.
     """
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    hashable = (name for name, kind in rows.dtypes if not kind.startswith("map"))
+    spread = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
     return F.when(salts > 1, spread).otherwise(0)
+
+
+def _grids(left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int) -> DataFrame:
+    """The `_lines` and `_columns` of each key that needs more than one tile.
+
+    The sample decides only how evenly the work is spread, never which rows come out.
+    """
+    side = math.isqrt(pairs_per_tile)
+    step = max(side // _SAMPLES_PER_SIDE, 1)
+    keys = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    sampled = keys.where(F.col(key).isNotNull()).sample(1 / step, seed=0)
+    lefts, rights = ((F.count_if(F.col("_left") == own) + 1) * step for own in (True, False))
+
+    def parts(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(side), pairs_per_tile / other)).cast("int")
+
+    grids = sampled.groupBy(key).agg(
+        parts(lefts, rights).alias("_lines"), parts(rights, lefts).alias("_columns")
+    )
+    return grids.where("_lines > 1 OR _columns > 1")

@@ -1,129 +1,150 @@
 """Calls joined with their durations while both are still arriving.
 
-Adaptive execution does not apply to a join with state, so hot ids are salted. The rows of an id
-that is hot in one feed are dealt out over many salts, and its rows in the other feed are copied to
-each. Every pair thus meets exactly once, also if the id is hot in both feeds.
+Spark's own stream join drops rows behind its watermark without a trace, and keeps all rows of an id
+in one task for good. Here the waiting rows lie in a stored table and each micro-batch is a batch
+join, so a late row is still used and an id is spread over tasks as soon as it turns hot.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import math
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayline.functions.times import DAY_SECONDS, to_seconds
 from quayline.functions.values import parse_time
-from quayline.operators.joins import hot_keys, salt
+from quayline.operators.joins import left_join
 from quayline.schemas import CALL_HOURS, DURATIONS, names
 from quayline.sinks.stored_table import StoredTable
-from quayline.storage import materialize
-from quayline.streaming.sink import into_table
 
 MATCH_DAYS = 30
-_SALTS = 64
-_HOT_ROWS = 10_000
+DISORDER = timedelta(days=1)
 
+_CALL = ("id_atracacao", "cdtup", "data_inicio_operacao")
+_NOT_STARTED = -(2**60)
 
-class HotIds(NamedTuple):
-    """The ids that are salted in each feed. They must stay the same for as long as a checkpoint."""
 
-    calls: Sequence[int] = ()
-    durations: Sequence[int] = ()
+@dataclass(frozen=True)
+class CallJoin:
+    """Joins each call with every duration row received within `match_days` of it, or with none.
 
-
-def find_hot_ids(calls: DataFrame, durations: DataFrame) -> HotIds:
-    """The ids with very many rows in the history of each feed."""
-    found = (hot_keys(rows, "id_atracacao", _HOT_ROWS) for rows in (calls, durations))
-    return HotIds(*map(sorted, found))
-
-
-def join_durations(
-    calls: DataFrame,
-    durations: DataFrame,
-    heartbeats: DataFrame,
-    table: StoredTable,
-    *,
-    match_days: int = MATCH_DAYS,
-    disorder: str = "1 day",
-    hot: HotIds = HotIds(),
-) -> DataStreamWriter:
-    """Append each call with every duration row received within `match_days` of it, or with none.
-
-    Rows are forgotten once both streams have moved past their last chance of a match, and only then
-    does an unmatched call come out. `heartbeats`, a stream with just `recebido_em`, moves time on
-    while the feeds are quiet. Each feed must be in `recebido_em` order to within `disorder`.
-    """
-    calls = calls.select("id_atracacao", "cdtup", "data_inicio_operacao", "recebido_em")
-    calls = _copied(_dealt(calls, "call_salt", hot.calls), "duration_salt", hot.durations)
-    durations = durations.select(*names(DURATIONS), "recebido_em")
-    durations = _copied(_dealt(durations, "duration_salt", hot.durations), "call_salt", hot.calls)
-    left = _watermarked(calls, heartbeats, disorder).alias("c")
-    right = _watermarked(durations, heartbeats, disorder).alias("d")
-
-    window = f"INTERVAL {match_days + 1} DAYS"
-    # The looser bound on the clocks tells Spark when to forget. It follows the session's daylight
-    # saving, so the exact bound is on the zone-free times.
-    matches = F.expr(
-        f"""c.id_atracacao = d.id_atracacao
-        AND c.call_salt = d.call_salt AND c.duration_salt = d.duration_salt
-        AND d.clock >= c.clock - {window} AND d.clock <= c.clock + {window}
-        AND abs(d.recebido_em - c.recebido_em) <= INTERVAL {match_days} DAYS"""
-    )
-    joined = left.join(right, matches, "left").select(
-        "c.id_atracacao",
-        "c.cdtup",
-        parse_time("c.data_inicio_operacao").alias("data_inicio_operacao"),
-        F.col("c.recebido_em").alias("call_received"),
-        F.col("d.recebido_em").alias("durations_received"),
-        *names(CALL_HOURS),
-        "c.duration_salt",
-    )
-    return into_table(joined, table, "append", lambda batch: _unsalted(batch, hot.durations))
-
-
-def _dealt(rows: DataFrame, name: str, hot_ids: Sequence[int]) -> DataFrame:
-    # Rows without an id match nothing, so they are spread as well, with no need for copies.
-    spread = F.col("id_atracacao").isNull() | _is_one_of(hot_ids)
-    return rows.withColumn(name, salt(rows, F.when(spread, _SALTS).otherwise(1)))
-
-
-def _copied(rows: DataFrame, name: str, hot_ids: Sequence[int]) -> DataFrame:
-    last_salt = F.when(_is_one_of(hot_ids), _SALTS - 1).otherwise(0)
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
-
-
-def _unsalted(joined: DataFrame, copied_ids: Sequence[int]) -> DataFrame:
-    """Let a copied call come out unmatched only if all its copies did, and then just once.
-
-    The copies of a call have the same clock, so they are released in the same batch.
+    The *watermark* is the time that both feeds have reached, less `disorder`. A call comes out
+    unmatched once the watermark has passed its last chance of a match, and rows that can no longer
+    match are forgotten. A row that arrives behind the watermark is joined with those still waiting.
+    As it may have missed others, it is also kept in `late`. No call is ever lost.
     """
-    if not copied_ids:
-        return joined.drop("duration_salt")
-    joined = materialize(joined)
-    call = ["id_atracacao", "call_received"]
-    is_miss = _is_one_of(copied_ids) & F.col("durations_received").isNull()
-    misses = joined.where(is_miss)
-    missed_salts = misses.groupBy(call).agg(F.count_distinct("duration_salt").alias("salts"))
-    unmatched = misses.where("duration_salt = 0").join(
-        missed_salts.where(F.col("salts") == _SALTS), call, "left_semi"
-    )
-    return joined.where(~is_miss.eqNullSafe(True)).unionByName(unmatched).drop("duration_salt")
-
-
-def _watermarked(rows: DataFrame, heartbeats: DataFrame, disorder: str) -> DataFrame:
-    # The watermark has to see the heartbeats, but Spark pushes filters below it. So they get join
-    # keys that are not null, and the filter that removes them names the clock, which pins it.
-    keys = dict.fromkeys(["id_atracacao", "call_salt", "duration_salt"], F.lit(-1))
-    with_beats = rows.unionByName(heartbeats.withColumns(keys), allowMissingColumns=True)
-    is_row = F.when(F.col("call_salt") >= 0, F.col("clock")).isNotNull()
-    return with_beats.withColumn("clock", _clock()).withWatermark("clock", disorder).where(is_row)
-
-
-def _clock() -> Column:
-    """`recebido_em` as an event time. It counts from year 1, as Spark drops those before 1970."""
-    elapsed = F.col("recebido_em") - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return F.timestamp_seconds(elapsed.cast("bigint"))
-
-
-def _is_one_of(ids: Sequence[int]) -> Column:
-    return F.col("id_atracacao").isin(list(ids))
+
+    spark: SparkSession
+    folder: str
+    match_days: int = MATCH_DAYS
+    disorder: timedelta = DISORDER
+
+    @property
+    def joined(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/joined-calls")
+
+    @property
+    def late(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/late-rows")
+
+    @property
+    def waiting(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/waiting-rows")
+
+    def writer(
+        self, calls: DataFrame, durations: DataFrame, heartbeats: DataFrame
+    ) -> DataStreamWriter:
+        """`heartbeats`, a stream with just `recebido_em`, moves time on while the feeds are quiet."""
+
+        def tagged(rows: DataFrame, feed: str, *columns: str) -> DataFrame:
+            second = to_seconds("recebido_em").alias("second")
+            return rows.select(F.lit(feed).alias("feed"), "recebido_em", second, *columns)
+
+        return (
+            tagged(calls, "calls", *_CALL)
+            .unionByName(tagged(durations, "durations", *names(DURATIONS)), True)
+            .unionByName(tagged(heartbeats, "heartbeats"), True)
+            .writeStream.foreachBatch(self._take_in)
+        )
+
+    @property
+    def _reach(self) -> int:
+        return self.match_days * DAY_SECONDS
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch joins the waiting rows only after its results are stored, so it can be redone."""
+        waiting = self.waiting
+        waiting.create(batch.schema)
+        earlier, watermark, oldest = waiting.read(), _NOT_STARTED, 0
+
+        def store_results(arrived: DataFrame) -> None:
+            nonlocal watermark, oldest
+            rows = earlier.withColumn("new", F.lit(False))
+            rows = rows.union(arrived.withColumn("new", F.lit(True)))
+            spans = rows.groupBy("feed", "new").agg(F.min("second"), F.max("second")).collect()
+            before = self._watermark([(feed, last) for feed, new, _, last in spans if not new])
+            watermark = self._watermark([(feed, last) for feed, _, _, last in spans])
+            oldest = min((first for _, _, first, _ in spans), default=0)
+            if any(new and first < before for _, new, first, _ in spans):
+                is_late = (F.col("second") < before) & (F.col("feed") != "heartbeats")
+                self.late.append(arrived.where(is_late).drop("second"), batch_id)
+            self.joined.append(self._results(rows, before, watermark), batch_id)
+
+        waiting.append(batch, batch_id, before_commit=store_results)
+        # Rewritten only when about half of it has expired, so a row is copied about once.
+        if oldest < watermark - 4 * self._reach:
+            waiting.replace(waiting.read().where(F.col("second") >= watermark - 2 * self._reach))
+
+    def _watermark(self, latest: list[tuple[str, int]]) -> int:
+        """The watermark in seconds, from the last second of some rows of each feed."""
+        reached = (
+            max((last for feed, last in latest if feed in (own, "heartbeats")), default=_NOT_STARTED)
+            for own in ("calls", "durations")
+        )
+        return min(reached) - math.ceil(self.disorder.total_seconds())
+
+    def _results(self, rows: DataFrame, before: int, watermark: int) -> DataFrame:
+        """The pairs with a new row, and the unmatched calls whose time runs out in this batch."""
+        feed, second, new = F.col("feed"), F.col("second"), F.col("new")
+        calls = rows.where((feed == "calls") & (new | (second >= before - self._reach)))
+        calls = calls.select(*_CALL, "second", "new", F.col("recebido_em").alias("call_received"))
+        durations = (
+            rows.where((feed == "durations") & (new | (second >= before - 2 * self._reach)))
+            .where(F.col("id_atracacao").isNotNull())
+            .withColumnRenamed("recebido_em", "durations_received")
+        )
+        unmatched = self._unmatched(calls.where(second < watermark - self._reach), durations)
+        return (
+            self._new_pairs(calls, durations)
+            .unionByName(unmatched, allowMissingColumns=True)
+            .withColumn("data_inicio_operacao", parse_time("data_inicio_operacao"))
+            .select(*_CALL, "call_received", "durations_received", *names(CALL_HOURS))
+        )
+
+    def _new_pairs(self, calls: DataFrame, durations: DataFrame) -> DataFrame:
+        """Rows meet only in nearby periods, and waiting calls meet only new durations."""
+
+        def period(shift: int) -> Column:
+            return F.floor((F.col("second") + shift) / (2 * self._reach + 1))
+
+        key = F.struct("id_atracacao", "period", "new").alias("key")
+        periods = F.explode(F.sequence(period(-self._reach), period(self._reach)))
+        left = calls.where(F.col("id_atracacao").isNotNull()).withColumn("period", periods)
+        calls_met = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("new"))))
+        right = durations.withColumn("period", period(0)).withColumn("new", calls_met)
+        right = right.select(key, "durations_received", *names(CALL_HOURS))
+        return left_join(left.select("*", key), right, "key").where(self._near("durations_received"))
+
+    def _unmatched(self, calls: DataFrame, durations: DataFrame) -> DataFrame:
+        """If any report of a day is near a call, so is that day's first or last."""
+        day = F.col("durations_received").cast("date")
+        days = durations.groupBy(F.col("id_atracacao").alias("reported_id"), day).agg(
+            F.min("durations_received").alias("first"), F.max("durations_received").alias("last")
+        )
+        same_id = F.col("id_atracacao") == F.col("reported_id")
+        return calls.join(days, same_id & (self._near("first") | self._near("last")), "anti")
+
+    def _near(self, received: str) -> Column:
+        return F.expr(f"abs({received} - call_received) <= INTERVAL {self.match_days} DAYS")

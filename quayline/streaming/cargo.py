@@ -1,11 +1,14 @@
 """Live views of cargo movements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.functions.values import parse_number, total
-from quayline.schemas import CARGO, names
+from quayline.plans.dimensions import call_ports
+from quayline.schemas import CARGO, Layout, names
 from quayline.sinks.stored_table import StoredTable
 from quayline.storage import materialize
 from quayline.streaming.sink import into_table
@@ -21,49 +24,72 @@ def port_window_table(spark: SparkSession, folder: str) -> StoredTable:
 def first_copies(cargo: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Append each distinct record once, with when it was `first_received`.
 
-    A resend may come at any time, so the state keeps every record. `dropDuplicates` would keep an
-    arbitrary copy from a batch and shuffle all the others. An aggregation merges copies before the
-    shuffle, and a record is new when the batch that first saw it, known by its timestamp, is the
-    current one.
+    A resend may come at any time, so the state counts the copies of every record, under a 32-byte
+    fingerprint. A record is new if all its copies so far are in the current batch. `dropDuplicates`
+    would keep an arbitrary copy, and shuffle all copies of a hot record to one task.
     """
-    records = (
-        cargo.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*names(CARGO))
-        .agg(F.min("recebido_em").alias("first_received"), F.min("batch_time").alias("first_batch"))
-    )
-    new = records.where(F.col("first_batch") == F.current_timestamp()).drop("first_batch")
-    return into_table(new, table, "update")
+    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*_as_text(CARGO))), 256))
+    copies = cargo.select(fingerprint.alias("fingerprint"), "recebido_em", *names(CARGO))
+    so_far = copies.groupBy("fingerprint").agg(F.count("*").alias("so_far"))
+
+    def new_records(batch: DataFrame) -> DataFrame:
+        copy = F.struct(*names(CARGO), F.col("recebido_em").alias("first_received"))
+        is_copy = F.col("so_far").isNull()
+        records = batch.groupBy("fingerprint").agg(
+            F.min(F.when(is_copy, copy)).alias("first"),
+            (F.count_if(is_copy) == F.max("so_far")).alias("is_new"),
+        )
+        return records.where("is_new").select("first.*")
+
+    both = copies.unionByName(so_far, allowMissingColumns=True)
+    return into_table(both, table, "update", new_records)
 
 
 def total_by_window(
-    cargo: DataFrame, ports_of_calls: DataFrame, table: StoredTable, weeks: int = 4
+    cargo: DataFrame,
+    known_calls: Callable[[], DataFrame],
+    table: StoredTable,
+    placed_folder: str,
+    weeks: int = 4,
 ) -> DataStreamWriter:
     """Keep each port's reported tonnes in windows of some weeks, one starting every Monday.
 
     A batch is summed per call before it is joined to the ports, which a streaming aggregation could
-    not do, and is then added to the stored totals of the windows that it touches.
+    not do, and is then added to the stored totals of the windows that it touches. Sums whose call
+    has no port yet wait in `placed_folder`, and count in the first batch after it has one.
     """
-    table.create(_window_totals(cargo, ports_of_calls, weeks).schema)
+    placed = StoredTable(table.spark, placed_folder)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        added = materialize(_window_totals(batch, ports_of_calls, weeks))
+        if not placed.has_batch(batch_id):
+            sums = _weekly_sums(batch)
+            if placed.exists():
+                sums = placed.read().where("cdtup IS NULL").drop("cdtup").unionByName(sums)
+            sums = materialize(sums)
+            ports = call_ports(known_calls().join(sums, "id_atracacao", "semi"))
+            placed.replace(ports.join(sums, "id_atracacao", "right"), batch_id)
+        starts = F.array(*(F.date_sub("monday", 7 * week) for week in range(weeks)))
+        known = placed.read().where("cdtup IS NOT NULL")
+        added = _summed(known.withColumn("window_start", F.explode(starts)))
+        table.create(added.schema)
         stored = table.read().join(added, list(PORT_WINDOW), "left_semi")
         table.append(_summed(stored.unionByName(added)), batch_id)
 
     return cargo.writeStream.foreachBatch(add_batch)
 
 
-def _window_totals(cargo: DataFrame, ports_of_calls: DataFrame, weeks: int) -> DataFrame:
+def _as_text(layout: Layout) -> list[Column]:
+    return [F.col(name).cast("string") for name in names(layout)]
+
+
+def _weekly_sums(cargo: DataFrame) -> DataFrame:
     day = F.col("recebido_em").cast("date")
-    per_call = cargo.groupBy("id_atracacao", F.date_sub(day, F.weekday(day)).alias("monday")).agg(
+    of_calls = cargo.where(F.col("id_atracacao").isNotNull())
+    return of_calls.groupBy("id_atracacao", F.date_sub(day, F.weekday(day)).alias("monday")).agg(
         F.count("*").alias("cargo_rows"), total(parse_number("peso_bruto")).alias("gross_tonnes")
     )
-    starts = F.array(*(F.date_sub("monday", 7 * week) for week in range(weeks)))
-    return _summed(
-        per_call.join(ports_of_calls, "id_atracacao").withColumn("window_start", F.explode(starts))
-    )
 
 
 def _summed(rows: DataFrame) -> DataFrame:

@@ -1,56 +1,67 @@
 """The streaming jobs, each reading from an inbox and keeping all that it stores in one folder."""
 
-import json
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import replace
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayline.plans.dimensions import call_ports
+from quayline.errors import QuaylineError
 from quayline.plans.ingest import RawStore
 from quayline.plans.load import PORT_CALL_TABLE
+from quayline.schemas import UNDECLARED
 from quayline.sinks.stored_table import StoredTable
 from quayline.sinks.warehouse import ParquetWarehouse
 from quayline.sources.tables import TABLE_SCHEMAS, Tables
-from quayline.storage import FileSystem, materialize
+from quayline.storage import FileSystem
 from quayline.streaming import call_join, calls, cargo, deliveries
 
 HEARTBEATS = "heartbeats"
+BATCH_BYTES = 16 * 1024**3
 
 _FEED_SCHEMAS = {**TABLE_SCHEMAS, HEARTBEATS: "recebido_em timestamp_ntz"}
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MIN_ROWS_PER_PARTITION = 10_000
-_ROWS_IN_MEMORY_PER_CORE = 500_000
-_ONE_START_AT_A_TIME = threading.Lock()
 
 
+@dataclass(frozen=True)
 class Inbox:
     """A folder in which new rows arrive as Parquet files below `<table>.parquet/`.
 
+    A micro-batch takes about `batch_bytes` of a table's files, so a backlog drains in several.
     `history` holds the tables that jobs look up rather than follow. It defaults to the inbox.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: Tables | None = None):
-        self.spark = spark
-        self.history = history or Tables(spark, folder)
-        self._folder = folder
+    spark: SparkSession
+    folder: str
+    history: Tables | None = None
+    batch_bytes: int = BATCH_BYTES
 
     def folder_of(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+        return f"{self.folder}/{table}.parquet"
 
     def stream(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(_FEED_SCHEMAS[table])
-        return reader.option("recursiveFileLookup", True).parquet(self.folder_of(table))
+        bounded = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes)
+        return bounded.parquet(self.folder_of(table))
+
+    def look_up(self, table: str) -> DataFrame:
+        """All rows that a table has by now."""
+        return (self.history or Tables(self.spark, self.folder)).read(table)
+
+    def with_state_on_disk(self) -> Self:
+        """The same inbox in a session of its own, whose streams keep their state in RocksDB."""
+        session = self.spark.newSession()
+        for key, value in (_STATE_ON_DISK | self.spark.conf.getAll).items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        return replace(self, spark=session)
 
 
 class Job(NamedTuple):
@@ -58,7 +69,6 @@ class Job(NamedTuple):
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    has_large_state: bool = False
 
 
 JobBuilder = Callable[[Inbox, str], Job]
@@ -82,30 +92,30 @@ def warehouse_load(inbox: Inbox, folder: str) -> Job:
     verdicts = StoredTable(inbox.spark, f"{folder}/verdicts")
     files = inbox.stream("curated_files")
     writer = deliveries.load_parts(files, "atracacao", warehouse, table, verdicts)
-    return Job(writer, lambda: warehouse.read(table))
+    return Job(writer, lambda: warehouse.read(table).drop(UNDECLARED.name))
 
 
-def port_call_join(inbox: Inbox, folder: str) -> Job:
+def port_call_join(inbox: Inbox, folder: str, disorder: timedelta = call_join.DISORDER) -> Job:
     """Join `atracacao` with `tempos_atracacao`; any `heartbeats` move time on between reports."""
     FileSystem(inbox.spark, inbox.folder_of(HEARTBEATS)).make_folder(inbox.folder_of(HEARTBEATS))
     feeds = map(inbox.stream, ("atracacao", "tempos_atracacao", HEARTBEATS))
-    table = StoredTable(inbox.spark, f"{folder}/joined-calls")
-    writer = call_join.join_durations(*feeds, table, hot=_hot_ids(inbox, folder))
-    return Job(writer, table.read, has_large_state=True)
+    join = call_join.CallJoin(inbox.spark, folder, disorder=disorder)
+    return Job(join.writer(*feeds), join.joined.read)
 
 
 def cargo_dedup(inbox: Inbox, folder: str) -> Job:
     """Pass on the first copy of each record in `carga`."""
     table = StoredTable(inbox.spark, f"{folder}/cargo-records")
-    writer = cargo.first_copies(inbox.stream("carga"), table)
-    return Job(writer, table.read, has_large_state=True)
+    return Job(cargo.first_copies(inbox.with_state_on_disk().stream("carga"), table), table.read)
 
 
 def port_tonnage(inbox: Inbox, folder: str) -> Job:
-    """Keep sliding totals of `carga` for the ports of the calls known when the job starts."""
+    """Keep sliding totals of `carga` for the ports that `atracacao` gives its calls."""
     table = cargo.port_window_table(inbox.spark, f"{folder}/tonnage")
-    ports = materialize(call_ports(inbox.history.calls))
-    return Job(cargo.total_by_window(inbox.stream("carga"), ports, table), table.read)
+    writer = cargo.total_by_window(
+        inbox.stream("carga"), lambda: inbox.look_up("atracacao"), table, f"{folder}/placed-cargo"
+    )
+    return Job(writer, table.read)
 
 
 def daily_arrivals(inbox: Inbox, folder: str) -> Job:
@@ -139,55 +149,17 @@ JOBS: dict[str, JobBuilder] = {
 }
 
 
-def start(
-    spark: SparkSession,
-    job: Job,
-    folder: str,
-    *,
-    every: str | None = None,
-    total_rows: int | None = None,
-) -> StreamingQuery:
+def start(spark: SparkSession, job: Job, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Start a job from its checkpoint: at an interval such as `1 minute`, or until it catches up.
 
-    Unless the session says otherwise, state gets one partition per core, and large state is kept on
-    disk. A backfill gives its `total_rows`, so that a small one gets fewer partitions and keeps its
-    state in memory, which is faster. A checkpoint remembers these choices for good.
+    State gets the session's number of shuffle partitions, which a checkpoint remembers for good.
     """
+    if FileSystem(spark, folder).exists(f"{folder}/closed"):
+        raise QuaylineError(f"the feeds of {folder} have ended; start the job in a new folder")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _ONE_START_AT_A_TIME, _settings(spark, _state_settings(spark, job, total_rows)):
-        return job.writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-
-
-def _state_settings(spark: SparkSession, job: Job, total_rows: int | None) -> dict[str, str]:
-    cores = spark.sparkContext.defaultParallelism
-    partitions = int(spark.conf.get(_PARTITIONS, None) or cores)
-    on_disk = job.has_large_state and spark.conf.get(_STATE_STORE, None) is None
-    if total_rows is not None:
-        partitions = min(partitions, total_rows // _MIN_ROWS_PER_PARTITION + 1)
-        on_disk = on_disk and total_rows > _ROWS_IN_MEMORY_PER_CORE * min(cores, partitions)
-    return {_PARTITIONS: str(partitions), **(_STATE_ON_DISK if on_disk else {})}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings just while a starting stream takes its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def _hot_ids(inbox: Inbox, folder: str) -> call_join.HotIds:
-    """The hot call ids as found at the job's first start; its state is laid out for those."""
-    files, record = FileSystem(inbox.spark, folder), f"{folder}/hot-ids.json"
-    if not files.exists(record):
-        found = call_join.find_hot_ids(inbox.history.calls, inbox.history.durations)
-        files.publish_text(record, json.dumps(found._asdict()))
-    return call_join.HotIds(**json.loads(files.read_text(record)))
+    return job.writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+
+
+def close(spark: SparkSession, folder: str) -> None:
+    """Refuse any further start of a job that was told that its feeds have ended."""
+    FileSystem(spark, folder).publish_text(f"{folder}/closed", "")

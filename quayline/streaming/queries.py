@@ -54,7 +54,10 @@ def stream_port_call_join(
     # A last heartbeat says that the feeds have ended, which releases the calls still waiting.
     end = spark.sql("SELECT make_timestamp_ntz(10001, 1, 1, 0, 0, 0) AS recebido_em")
     feeds = {"atracacao": calls, "tempos_atracacao": tables.durations, jobs.HEARTBEATS: end}
-    return _as_received(jobs.port_call_join, tables, output_dir, **feeds)
+    folder = output_folder(spark, output_dir, "port_call_join")
+    joined = replay(jobs.port_call_join, feeds, folder, order=to_seconds("recebido_em"))
+    jobs.close(spark, folder)
+    return joined
 
 
 def stream_cargo_dedup(

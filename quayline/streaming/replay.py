@@ -1,5 +1,6 @@
 """Backfill: feed stored tables through a streaming job in the order in which their rows arrived."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,8 @@ def replay(
     leading = next(iter(feeds.values()))
     spark = leading.sparkSession
     files = FileSystem(spark, folder)
-    inbox = Inbox(spark, f"{folder}/inbox", history)
+    # The files of one batch are in no order, so the job must take them together.
+    inbox = Inbox(spark, f"{folder}/inbox", history, batch_bytes=sys.maxsize)
 
     shares = [(number + 1) / batches for number in range(batches)]
     quantiles = F.percentile_approx(order, shares, accuracy=100)
@@ -50,5 +52,5 @@ def replay(
         for table in feeds:
             if files.exists(due := f"{folder}/due/{table}/batch={number}"):
                 files.move(due, f"{inbox.folder_of(table)}/batch={number}")
-        start(spark, job, folder, total_rows=row_count).awaitTermination()
+        start(spark, job, folder).awaitTermination()
     return job.result()

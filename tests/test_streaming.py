@@ -1,6 +1,5 @@
 """Streaming jobs across restarts, replayed batches and late reports."""
 
-import json
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayline.catalog import expected_sql
 from quayline.cli import main
+from quayline.errors import QuaylineError
 from quayline.functions.times import to_seconds
 from quayline.sinks.stored_table import StoredTable
 from quayline.sources.tables import TABLE_SCHEMAS, Tables
@@ -50,9 +50,9 @@ def crash_and_restart(request, run, monkeypatch):
     """Like `run`, but the job first dies in the middle of its next batch."""
     append = StoredTable.append
 
-    def die(table, rows, batch):
-        if request.param == "after storing":
-            append(table, rows, batch)
+    def die(table, rows, batch, before_commit=None):
+        if request.param == "after storing" or before_commit:
+            append(table, rows, batch, before_commit)
         raise InterruptedError("crash made up for the test")
 
     def crash(writer):
@@ -83,15 +83,19 @@ def test_records_pass_once_across_a_crash(spark, tmp_path, run, crash_and_restar
 def test_totals_are_not_doubled_by_a_crash(spark, tmp_path, run, crash_and_restart):
     feed = Feed(spark, "carga", tmp_path / "feed")
     table = cargo.port_window_table(spark, f"{tmp_path}/out")
-    ports = spark.createDataFrame([(1, "P")], "id_atracacao bigint, cdtup string")
-    job = cargo.total_by_window(feed.stream, ports, table, weeks=2)
+    known = [{"id_atracacao": 1, "cdtup": "P"}]
+    job = cargo.total_by_window(
+        feed.stream, lambda: frame(spark, "atracacao", known), table, f"{tmp_path}/placed", weeks=2
+    )
     feed.add({"id_atracacao": 1, "peso_bruto": "1"}, {"id_atracacao": 2, "peso_bruto": "5"}, day=6)
     run(job)
     feed.add({"id_atracacao": 1, "peso_bruto": "10"}, day=7)
+    known.append({"id_atracacao": 2, "cdtup": "reported after its cargo"})
     crash_and_restart(job)
     week = [(MONDAY + timedelta(weeks=number)).date() for number in (-1, 0, 1)]
+    waited = [("reported after its cargo", monday, 1, 5) for monday in week[:2]]
     assert_same_rows(
-        table.read(), [("P", week[0], 1, 1), ("P", week[1], 2, 11), ("P", week[2], 1, 10)]
+        table.read(), [("P", week[0], 1, 1), ("P", week[1], 2, 11), ("P", week[2], 1, 10), *waited]
     )
 
 
@@ -108,30 +112,62 @@ def test_a_late_report_merges_two_bunches(spark, tmp_path, run):
     assert_same_rows(calls.bunches(table.read()).select("call_rows"), [(3,), (1,)])
 
 
-def test_heartbeats_release_unmatched_calls_and_empty_the_state(spark, tmp_path, run):
-    reports = Feed(spark, "atracacao", tmp_path / "calls")
-    durations = Feed(spark, "tempos_atracacao", tmp_path / "durations")
-    beats = Feed(spark, "paralisacao", tmp_path / "beats")
-    table = StoredTable(spark, f"{tmp_path}/out")
-    job = call_join.join_durations(
-        reports.stream, durations.stream, beats.stream.select("recebido_em"), table
-    )
+@pytest.fixture
+def joining(spark, tmp_path):
+    """A join of calls and durations, its writer, and its three feeds."""
+    tables = "atracacao", "tempos_atracacao", "paralisacao"
+    feeds = [Feed(spark, table, tmp_path / table) for table in tables]
+    join = call_join.CallJoin(spark, f"{tmp_path}/out")
+    return join, join.writer(*(feed.stream for feed in feeds)), *feeds
+
+
+def stays(join):
+    return join.joined.read().select("id_atracacao", "t_estadia")
+
+
+def test_heartbeats_release_unmatched_calls_and_empty_the_state(joining, run, crash_and_restart):
+    join, job, reports, durations, beats = joining
     reports.add({"id_atracacao": 1}, {"id_atracacao": 2})
     run(job)
     durations.add({"id_atracacao": 1, "t_estadia": "in time"}, day=30)
     durations.add({"id_atracacao": 2, "t_estadia": "too late"}, day=30.001)
+    crash_and_restart(job)
+    assert_same_rows(stays(join), [(1, "in time")])
+    beats.add({}, day=130)
+    run(job)
+    assert_same_rows(join.waiting.read().select("feed"), [("heartbeats",)])
+    assert_same_rows(stays(join), [(1, "in time"), (2, None)])
+
+
+def test_rows_out_of_order_are_joined_and_reported(joining, run):
+    join, job, reports, durations, beats = joining
+    beats.add({}, day=100)
+    run(job)
+    reports.add({"id_atracacao": 1}, day=97)
+    durations.add({"id_atracacao": 1, "t_estadia": "three days late"}, day=97)
+    reports.add({"id_atracacao": 2}, day=0)
     run(job)
-    assert_same_rows(table.read().select("id_atracacao", "t_estadia"), [(1, "in time")])
-    beats.add({}, day=70)
-    assert run(job).lastProgress.stateOperators[0].numRowsTotal == 0
-    assert_same_rows(table.read().select("id_atracacao", "t_estadia"), [(1, "in time"), (2, None)])
+    assert_same_rows(stays(join), [(1, "three days late"), (2, None)])
+    late = join.late.read().select("feed", "id_atracacao")
+    assert_same_rows(late, [("calls", 1), ("durations", 1), ("calls", 2)])
+
+
+def test_an_id_that_turns_hot_after_the_start_is_spread(joining, run, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    join, job, reports, durations, _ = joining
+    reports.add({"id_atracacao": 1})
+    run(job)
+    reports.add(*({"id_atracacao": 7, "cdtup": str(number)} for number in range(300)))
+    durations.add(*({"id_atracacao": 7, "t_estadia": str(number)} for number in range(15_000)))
+    run(job)
+    per_task = [count for _, count in join.joined.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 300 * 15_000
+    assert max(per_task) < 0.9 * sum(per_task)
 
 
 @pytest.mark.parametrize("batches", [1, 5])
-def test_the_join_does_not_depend_on_batches_or_salts(spark, odd_dir, tmp_path, set_conf, batches):
+def test_the_join_does_not_depend_on_batches(spark, odd_dir, tmp_path, set_conf, batches):
     set_conf({"spark.sql.shuffle.partitions": 2})
-    hot = {"calls": [1, 2, *range(10, 30)], "durations": [1, 2, *range(30, 50)]}
-    (tmp_path / "hot-ids.json").write_text(json.dumps(hot))
     tables = Tables(spark, odd_dir)
     feeds = {
         "atracacao": tables.calls,
@@ -143,11 +179,24 @@ def test_the_join_does_not_depend_on_batches_or_salts(spark, odd_dir, tmp_path,
     assert_same_rows(joined, run_sql(odd_dir, expected_sql(queries.stream_port_call_join))[1])
 
 
-def test_hot_ids_are_found_for_each_feed(spark):
-    ids = spark.range(60_000).selectExpr(
-        "elt(int(id % 3 + 1), 7, NULL, id)::bigint AS id_atracacao"
-    )
-    assert call_join.find_hot_ids(ids, ids.where("id_atracacao > 100")) == ([7], [])
+def test_a_closed_backfill_is_not_resumed(spark, empty_dir, tmp_path):
+    queries.stream_port_call_join(spark, empty_dir, output_dir=str(tmp_path))
+    folder = f"{tmp_path}/port_call_join"
+    job = jobs.port_call_join(jobs.Inbox(spark, f"{folder}/inbox"), folder)
+    with pytest.raises(QuaylineError, match="have ended"):
+        jobs.start(spark, job, folder)
+
+
+def test_a_backlog_drains_in_bounded_batches(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": 2})
+    feed = Feed(spark, "carga", tmp_path / "carga.parquet")
+    for key in range(3):
+        feed.add({"id_carga": key})
+    job = jobs.cargo_dedup(jobs.Inbox(spark, str(tmp_path), batch_bytes=1), f"{tmp_path}/out")
+    query = jobs.start(spark, job, f"{tmp_path}/out")
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert job.result().count() == 3
 
 
 def test_large_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, tmp_path, set_conf):
