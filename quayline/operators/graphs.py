@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.operators.joins import lookup
-from quayline.storage import materialize
+from quayline.sinks.stored_table import publish
+from quayline.storage import materialize, scratch_folder
 
 # Tasks get this module's helpers by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,30 +67,59 @@ def hop_counts(
 
     In each pass, tasks follow their own edges for as long as distances improve, and the best
     distance per node is kept. Passes repeat until nothing improves, so depth is unlimited. The
-    edges are read once per pass, so pass them materialized; the more of a chain lies in one
-    partition, the fewer passes it takes.
+    edges are stored once by range of source, and a pass opens only the ranges in which a distance
+    has just improved. The more of a chain lies in one range, the fewer passes it takes.
     """
 
     def relax_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_local_hops, _chunks(batches, edges_per_chunk))
 
-    edges = edges.select("source", "target")
-    known = edges.sparkSession.range(0, 1, numPartitions=1).select(
+    stored = RangedEdges(edges)
+    known = frontier = edges.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(origin).cast("string").alias("node"), F.lit(0).alias("hops")
     )
-    from_frontier = edges.withColumn("hops", F.when(F.col("source") == origin, 0))
-    while True:
-        offers = from_frontier.mapInPandas(relax_locally, "node string, offered int")
+    while touched := stored.ranges_of(frontier):
+        offers = stored.with_starts(frontier, touched).mapInPandas(
+            relax_locally, "node string, offered int"
+        )
         best = materialize(
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("offered").alias("offered"))
         )
         known = best.select("node", F.least("hops", "offered").alias("hops"))
-        improved = best.where("hops IS NULL OR offered < hops").select("node", "offered")
-        if improved.isEmpty():
-            return known
-        from_frontier = edges.join(improved.toDF("source", "hops"), "source", "left")
+        frontier = best.where("hops IS NULL OR offered < hops").select("node", "offered")
+    return known
+
+
+class RangedEdges:
+    """Edges in shared storage, in one folder for each range of sources."""
+
+    def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
+        ordered = edges.select("source", "target").repartitionByRange("source", "target")
+        ranged = ordered.withColumn("range", F.spark_partition_id())
+        self._edges = publish(ranged, scratch_folder(spark, "edges"), partition_by=["range"])
+        # One row per shuffle partition.
+        limits = self._edges.groupBy("range").agg(F.min("source"), F.max("source")).collect()
+        self._limits = pd.DataFrame(sorted(limits), columns=["range", "first", "last"])
+
+    def ranges_of(self, nodes: DataFrame) -> list[int]:
+        """The ranges that may hold an edge from one of these nodes."""
+        limits = self._limits
+
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                place = batch["node"].sort_values().searchsorted
+                yield limits.loc[place(limits["last"], "right") > place(limits["first"]), ["range"]]
+
+        found = nodes.select("node").dropna().mapInPandas(find, "range int")
+        return sorted(row.range for row in found.distinct().collect())
+
+    def with_starts(self, frontier: DataFrame, ranges: list[int]) -> DataFrame:
+        """The edges of some ranges, each range together, with the `hops` of frontier sources."""
+        edges = self._edges.where(f"range IN ({', '.join(map(str, ranges))})")
+        return edges.join(frontier.toDF("source", "hops"), "source", "left").repartition("range")
 
 
 def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.times import from_seconds, month_from_number, month_number, to_seconds
+from quayline.operators.joins import lookup
 from quayline.operators.running import max_before, sum_before, time_block, with_running
 from quayline.storage import materialize
 
@@ -64,6 +65,28 @@ def covered_by_month(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def with_spells(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A group's distinct intervals, each with the `spell_start` and `spell_end` that enclose it.
+
+    The spells of a group never overlap. Intervals that start in the same block of time share one,
+    so the window holds a row per block, however many intervals a group has.
+    """
+    blocked = intervals.select(*keys, "start", "end", time_block("start").alias("block"))
+    blocks = blocked.groupBy(*keys, "block").agg(
+        F.min("start").alias("first"), F.max("end").alias("last")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("block")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(F.col("first") >= reached, F.lit(True)), F.col("first"))
+    spells = (
+        blocks.withColumn("opening", opening)
+        .withColumn("spell_start", F.max("opening").over(in_order))
+        .withColumn("spell_end", F.max("last").over(Window.partitionBy(*keys, "spell_start")))
+        .select(*keys, "block", "spell_start", "spell_end")
+    )
+    return lookup(blocked.distinct(), spells, *keys, "block").drop("block")
+
+
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Each overlapping pair of a group's distinct intervals: `earlier`, `later`, `overlap_seconds`.
 

@@ -7,10 +7,11 @@ from quayline.functions.text import compose
 from quayline.functions.times import DAY_SECONDS, parse_seconds
 from quayline.functions.values import is_missing_token, parse_positive_number, ratio, total
 from quayline.operators.cleaning import with_parsed
-from quayline.operators.intervals import covered_by_month, overlapping_pairs
+from quayline.operators.intervals import covered_by_month, overlapping_pairs, with_spells
 from quayline.operators.joins import lookup
 from quayline.operators.running import magnitude_block, sum_before, with_running
 from quayline.plans.dimensions import with_port
+from quayline.storage import materialize
 
 
 def monthly_occupancy(calls: DataFrame) -> DataFrame:
@@ -25,17 +26,30 @@ def monthly_occupancy(calls: DataFrame) -> DataFrame:
 
 
 def double_bookings(calls: DataFrame) -> DataFrame:
-    """The pairs of calls recorded at one berth at the same time, with their longest overlap."""
+    """The pairs of calls recorded at one berth at the same time, with their longest overlap.
+
+    The stays of a call are first merged into spells that do not overlap each other, so the many
+    revisions of one call form no pairs. Only the stays of overlapping spells are then compared.
+    """
     stays = _stays(calls.where(F.col("id_atracacao").isNotNull()))
+    stays = materialize(with_spells(stays, ["id_berco", "id_atracacao"]))
+    spell = F.struct("id_atracacao", "spell_start")
+    spells = stays.select("id_berco", spell, "spell_start", "spell_end")
+    pairs = overlapping_pairs(spells.toDF("id_berco", "spell", "start", "end"), ["id_berco"], "spell")
+    for side in ("earlier", "later"):
+        of_side = stays.select("id_berco", spell.alias(side), "start", "end")
+        pairs = pairs.join(of_side.alias(f"{side}_stay"), ["id_berco", side])
+    overlap = F.expr(
+        "least(earlier_stay.end, later_stay.end) - greatest(earlier_stay.start, later_stay.start)"
+    )
     return (
-        overlapping_pairs(stays, ["id_berco"], label="id_atracacao")
-        .where(F.col("earlier") != F.col("later"))
+        pairs.where(overlap > 0)
         .groupBy(
             "id_berco",
-            F.least("earlier", "later").alias("first_id"),
-            F.greatest("earlier", "later").alias("second_id"),
+            F.least("earlier.id_atracacao", "later.id_atracacao").alias("first_id"),
+            F.greatest("earlier.id_atracacao", "later.id_atracacao").alias("second_id"),
         )
-        .agg(F.max("overlap_seconds").alias("overlap_seconds"))
+        .agg(F.max(overlap).alias("overlap_seconds"))
     )
 
 
@@ -64,9 +78,11 @@ def net_work_time(calls: DataFrame, stoppages: DataFrame) -> DataFrame:
 
 def ranked_stoppage_causes(calls: DataFrame, stoppages: DataFrame) -> DataFrame:
     """Each port's causes of stoppages, their spellings unified, ranked by the time they cost."""
-    unified = _stoppage_periods(stoppages).select(
-        "id_atracacao", _cause("motivo").alias("cause"), "start", "end"
-    )
+    stated = _stated_cause("motivo").alias("stated")
+    # Unifying accents needs Python, so only the distinct spellings go there.
+    spellings = stoppages.select(stated).distinct().withColumn("cause", F.lower(compose("stated")))
+    periods = _stoppage_periods(stoppages).select("id_atracacao", stated, "start", "end")
+    unified = lookup(periods, spellings, "stated").drop("stated")
     causes = (
         with_port(unified.distinct(), calls)
         .groupBy("cdtup", "cause")
@@ -124,8 +140,8 @@ def _stoppage_periods(stoppages: DataFrame) -> DataFrame:
     return _periods(stoppages, "id_atracacao", "data_inicio", "data_fim")
 
 
-def _cause(name: str) -> Column:
-    """A stated cause without its remark, in one spelling of spaces, accents and case."""
+def _stated_cause(name: str) -> Column:
+    """A stated cause without its remark, and with plain spaces."""
     stated = F.when(~is_missing_token(name), F.substring_index(name, ":", 1))
     spaced = F.trim(F.translate(stated, "\N{NO-BREAK SPACE}", " "))
-    return F.lower(compose(F.coalesce(F.nullif(spaced, F.lit("")), F.lit("unknown"))))
+    return F.coalesce(F.nullif(spaced, F.lit("")), F.lit("unknown"))

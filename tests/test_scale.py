@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.errors import QuaylineError
+from quayline.operators.graphs import RangedEdges
 from quayline.operators.joins import left_join, lookup, salt
+from quayline.plans import queries as plans
 from quayline.plans.ingest import RawStore
 from quayline.quality import durations
-from quayline.reports import commodities
+from quayline.reports import berths, commodities
 from quayline.reports.queries import calls_year_over_year
 from quayline.schemas import CARGO
+from quayline.sources.text_files import FileTable
+from quayline.sources.year_folders import YearFolders
 from quayline.storage import scratch_folder
 from tests.support import assert_same_rows, frame, physical_plan, zip_bytes
 
@@ -33,6 +37,98 @@ def test_the_matches_of_one_key_are_shared_by_all_tasks_even_if_they_are_copies(
     assert max(counts) < MANY / 3
 
 
+def test_a_key_is_hot_by_its_pairs_although_neither_side_is_large(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    left = spark.range(500).selectExpr("7L AS key", "id AS a")
+    right = spark.range(40_000).selectExpr("7L AS key", "id AS b")
+    counts = rows_per_task(left_join(left, right, "key"))
+    assert sum(counts) == 500 * 40_000
+    assert max(counts) < sum(counts) / 3
+
+
+def test_any_number_of_hot_keys_is_spread(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    left, right = (spark.range(45_000).selectExpr("id % 1500 AS key", f"id AS {n}") for n in "ab")
+    pairs = left_join(left, right, "key", pairs_per_tile=49).withColumn("task", F.spark_partition_id())
+    keys = pairs.groupBy("key").agg(F.count("*").alias("pairs"), F.count_distinct("task") > 2)
+    assert_same_rows(keys.groupBy(keys.columns[1:]).count(), [(900, True, 1500)])
+
+
+def test_revisions_of_one_call_form_no_pairs_with_each_other(spark):
+    def time(day):
+        moment = F.expr(f"TIMESTAMP '2024-01-{day}' + make_dt_interval(0, 0, 0, id)")
+        return F.date_format(moment, "dd/MM/yyyy HH:mm:ss")
+
+    stays = spark.range(MANY).selectExpr("id", "'B' AS id_berco", "least(id, 1) AS id_atracacao")
+    calls = stays.withColumns({"data_atracacao": time("01"), "data_desatracacao": time("11")})
+    assert_same_rows(berths.double_bookings(calls), [("B", 0, 1, 10 * 86_400 - 1)])
+
+
+def test_a_pass_over_a_graph_takes_only_the_ranges_of_its_frontier(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    edges = RangedEdges(spark.range(1_000, 9_000).selectExpr("string(id) source", "'end' target"))
+    frontier = spark.sql("SELECT '5500' AS node, 0 AS hops")
+    taken = edges.with_starts(frontier, edges.ranges_of(frontier))
+    assert taken.count() < 2_000
+    assert_same_rows(taken.where("hops = 0").select("source"), [("5500",)])
+
+
+@pytest.fixture
+def content_shuffles(spark, set_conf):
+    """Counts the shuffles of file contents in all that has run so far, with broadcasts off."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+
+    spark.range(1).collect()
+    first = executions()[-1].executionId()
+
+    def count():
+        plans = (run.physicalPlanDescription() for run in executions() if run.executionId() > first)
+        stage = r"ShuffleQueryStage\nOutput [^\n]*\b(?:file_bytes|content|body|line)#"
+        return sum(len(re.findall(stage, plan)) for plan in plans)
+
+    return count
+
+
+def test_ingest_shuffles_archives_once_and_each_subject_is_then_shuffled_once(
+    spark, odd_dir, tmp_path, content_shuffles
+):
+    plans.ingest_listed_archives(spark, odd_dir, output_dir=str(tmp_path)).collect()
+    assert content_shuffles() == 1
+    YearFolders.newest(RawStore(spark, f"{tmp_path}/raw").files()).read("Carga").collect()
+    assert content_shuffles() == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "subjects"), [(plans.year_folders_to_cargo, 2), (plans.warehouse_load_cargo, 1)]
+)
+def test_transform_and_load_shuffle_each_file_once(spark, odd_dir, content_shuffles, query, subjects):
+    query(spark, odd_dir).collect()
+    assert content_shuffles() == subjects
+
+
+def test_one_large_member_is_parsed_by_many_tasks(spark, tmp_path, set_conf):
+    set_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    content = b"IDCarga;Origem\n" + (b"1;" + b"x" * 200 + b"\n") * 60_000
+    download = {"download_id": 1, "file_bytes": zip_bytes([("2024Carga.txt", content)])}
+    store = RawStore(spark, str(tmp_path))
+    store.ingest(frame(spark, "archive_downloads", [download]))
+    landed = {"file_path": "a/2024/2024Carga.txt", "file_bytes": content}
+    for files in (store.files(), FileTable(frame(spark, "landing_files", [landed]))):
+        counts = rows_per_task(YearFolders.newest(files).read("Carga"))
+        assert sum(counts) == 60_000
+        assert max(counts) < 30_000
+
+
 def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark, set_conf):
     set_conf(
         {
