@@ -1,15 +1,14 @@
 """Groups of ports that handle a similar mix of cargo, so that like is compared with like."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.errors import QuaylineError
-from quayline.functions.values import parse_positive_number, total, total_or_zero
-from quayline.storage import materialize
-
-MAX_KINDS = 1_000
+from quayline.functions.values import parse_positive_number, total
+from quayline.operators.joins import lookup
+from quayline.operators.running import sum_before, with_running
+from quayline.storage import literal_path, materialize, scratch_folder, write_parquet
 
 
 def by_cargo_mix(
@@ -17,7 +16,8 @@ def by_cargo_mix(
 ) -> DataFrame:
     """Each port's `tonnes` and `segment_no`, by k-means on its shares of each kind of cargo.
 
-    K-means can settle on a poor grouping, so the best of several seeded starts is kept.
+    Kinds are free text and may be many, so a port's profile is a sparse vector. K-means can settle
+    on a poor grouping, so the best of several seeded starts is kept.
     """
     by_kind = materialize(
         cargo.groupBy("id_atracacao", "natureza_carga")
@@ -27,30 +27,47 @@ def by_cargo_mix(
         .groupBy("cdtup", "natureza_carga")
         .agg(total("tonnes").alias("tonnes"))
     )
-    distinct_kinds = by_kind.select("natureza_carga").distinct()
-    kinds = sorted(kind for (kind,) in distinct_kinds.take(MAX_KINDS + 1))
-    if len(kinds) > MAX_KINDS:
-        raise QuaylineError(f"over {MAX_KINDS} kinds of cargo; have the columns shifted?")
+    return _cluster(_profiles(by_kind), segments, starts).select("cdtup", "tonnes", "segment_no")
 
-    # Dividing as decimals gives equal mixes exactly equal shares, whatever their totals.
-    shares = (
-        total_or_zero(F.when(F.col("natureza_carga") == kind, F.col("tonnes"))) / total("tonnes")
-        for kind in kinds
-    )
-    profiles = materialize(
-        by_kind.groupBy("cdtup").agg(
-            total("tonnes").alias("tonnes"), F.array(*shares).cast("array<double>").alias("shares")
+
+def _profiles(by_kind: DataFrame) -> DataFrame:
+    """Each port's `tonnes`, its shares as the vector `features`, and a hash of that `mix`."""
+    draw = F.xxhash64("natureza_carga")
+    kinds = materialize(
+        with_running(
+            by_kind.select("natureza_carga").distinct(),
+            keys=[],
+            order=[draw, "natureza_carga"],
+            block=F.shiftright(draw, 54),
+            kind_no=sum_before(F.lit(1)),
         )
     )
-    return _cluster(profiles, segments, starts).select("cdtup", "tonnes", "segment_no")
+    ports = lookup(by_kind, kinds, "natureza_carga").groupBy("cdtup")
+    summed = ports.agg(
+        total("tonnes").alias("tonnes"),
+        F.sort_array(F.collect_list(F.struct("kind_no", "tonnes"))).alias("kinds"),
+    )
+    # Dividing as decimals gives equal mixes exactly equal shares, whatever their totals.
+    shares = F.transform("kinds.tonnes", lambda part: (part / F.col("tonnes")).cast("double"))
+    # No function builds a sparse vector, but this is how Parquet files hold one.
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(kinds.count()).alias("size"),
+        F.col("kinds.kind_no").cast("array<int>").alias("indices"),
+        shares.alias("values"),
+    )
+    spark, profiles = by_kind.sparkSession, summed.withColumn("mix", F.xxhash64(sparse))
+    folder = scratch_folder(spark, "profiles")
+    write_parquet(profiles.withColumn("features", sparse).drop("kinds"), folder)
+    schema = profiles.drop("kinds").schema.add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(literal_path(folder))
 
 
 def _cluster(profiles: DataFrame, segments: int, starts: int) -> DataFrame:
-    mixes = sorted(mix for (mix,) in profiles.select("shares").distinct().take(segments + 1))
+    mixes = sorted(mix for (mix,) in profiles.select("mix").distinct().take(segments + 1))
     if len(mixes) <= segments:
-        own_segment = F.array_position(F.lit(mixes).cast("array<array<double>>"), F.col("shares"))
+        own_segment = F.array_position(F.lit(mixes).cast("array<bigint>"), F.col("mix"))
         return profiles.withColumn("segment_no", (own_segment - 1).cast("int"))
-    profiles = profiles.withColumn("features", array_to_vector("shares"))
     fits = (
         KMeans(k=segments, seed=seed, predictionCol="segment_no").fit(profiles)
         for seed in range(starts)

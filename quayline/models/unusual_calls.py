@@ -1,5 +1,9 @@
 """Calls that stand out at their own port, as candidates for the publisher's outlier marker."""
 
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +15,22 @@ from quayline.reports.berths import net_work_time
 from quayline.schemas import CALL_HOURS, names
 from quayline.storage import materialize
 
-MEASURES = (
-    "wait_hours",
-    "work_hours",
-    "stay_hours",
-    "stopped_hours",
-    "tonnes",
-    "tonnes_per_hour",
-)
+# The six reported durations, in the order of `CALL_HOURS`, and three measures of the work done.
+_DURATIONS = ("wait_hours", "idle_hours", "work_hours", "leaving_hours", "berth_hours", "stay_hours")
+MEASURES = (*_DURATIONS, "stopped_hours", "tonnes", "tonnes_per_hour")
 
 # The usual cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
 UNUSUAL_SCORE = 3.5
-MIN_CALLS = 10
+# In a port's norms, those of all ports weigh as much as this many of its own calls.
+PRIOR_CALLS = 5
 
-# A normal distribution has this many standard deviations between its 10th and 90th percentile.
-_DECILE_SPAN = 2.563
+# A normal distribution's median absolute deviation, and the distance that 95% of it stay within.
+_NORMAL_MAD, _NORMAL_95 = 0.6745, 1.96
 # The least spread assumed on the log scale, so that a port of like calls does not flag trifles.
 _MIN_SPREAD = 0.5
+# The least variance of any mix of measures, since some durations are sums of others.
+_MIN_VARIANCE = 0.25
+_ACCURACY = 1_000
 
 
 def measures(
@@ -35,9 +38,7 @@ def measures(
 ) -> DataFrame:
     """One row per call with a port: its `MEASURES`, and whether the publisher already marked it."""
     reported = durations.groupBy("id_atracacao").agg(
-        F.max(parse_number("t_espera_atracacao")).alias("wait_hours"),
-        F.max(parse_number("t_operacao")).alias("work_hours"),
-        F.max(parse_number("t_estadia")).alias("stay_hours"),
+        *(F.max(parse_number(field.name)).alias(name) for field, name in zip(CALL_HOURS, _DURATIONS)),
         F.bool_or(F.array_contains(F.array(*names(CALL_HOURS)), OUTLIER_MARKER)).alias("marked"),
     )
     stopped = net_work_time(calls, stoppages).select(
@@ -62,44 +63,108 @@ def measures(
 
 
 def score(measured: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score each call by its most extreme measure, in robust standard deviations from its port.
+    """Score how far each call's whole mix of measures lies from its port's, in standard deviations.
 
-    Measures are compared on a log scale with the port's median and deciles, which the outliers
-    themselves do not move. Tonnes per hour catches calls whose cargo and hours are each ordinary
-    but do not fit together. A measure that a port has for under `MIN_CALLS` calls is not judged.
+    Each measure is compared on a log scale with the port's median and spread. These are shrunk
+    towards those of all ports, the more so the fewer calls a port has. The deviations are combined
+    by their Mahalanobis distance, so measures that are each ordinary but do not go together count
+    too. Missing measures are left out; a call without any has no score.
     """
     measured = materialize(measured)
-    norms = measured.groupBy("cdtup").agg(
-        *(_deciles(name).alias(f"{name}_deciles") for name in MEASURES)
-    )
-    worst = F.greatest(*map(_deviation, MEASURES))
-    return (
-        lookup(measured, norms, "cdtup")
-        .withColumn("worst", worst)
-        .select(
-            "id_atracacao",
-            "cdtup",
-            "worst.*",
-            F.coalesce(F.col("worst.score") > threshold, F.lit(False)).alias("is_unusual"),
-            "already_marked",
+    deviations = materialize(_deviations(measured))
+    scales, correlations = _joint_norms(deviations)
+    scaled = {name: F.col(f"{name}_deviation") / scale for name, scale in zip(MEASURES, scales)}
+
+    def described(name: str) -> Column:
+        details = F.struct(
+            F.abs(scaled[name]).alias("distance"),
+            F.lit(name).alias("main_measure"),
+            F.col(name).alias("observed"),
+            F.col(f"{name}_median").alias("port_median"),
         )
+        return F.when(scaled[name].isNotNull(), details)
+
+    scored = deviations.withColumns(
+        {
+            "score": _joint_score(F.array(*scaled.values()), correlations),
+            "main": F.greatest(*map(described, MEASURES)),
+        }
     )
+    return scored.select(
+        "id_atracacao",
+        "cdtup",
+        "score",
+        "main.*",
+        F.coalesce(F.col("score") > threshold, F.lit(False)).alias("is_unusual"),
+        "already_marked",
+    ).drop("distance")
 
 
-def _deciles(measure: str) -> Column:
-    deciles = F.percentile_approx(measure, [0.1, 0.5, 0.9], 1_000)
-    return F.when(F.count(measure) >= MIN_CALLS, deciles)
+def _deviations(measured: DataFrame) -> DataFrame:
+    """Add each measure's `_median` at the port, and its `_deviation` from the shrunk norms."""
 
+    def median(value: Column | str) -> Column:
+        return F.percentile_approx(value, 0.5, _ACCURACY)
 
-def _deviation(measure: str) -> Column:
     # `asinh` is a logarithm that also takes zero and negative values.
-    low, median, high = (F.col(f"{measure}_deciles")[index] for index in range(3))
-    spread = F.greatest((F.asinh(high) - F.asinh(low)) / _DECILE_SPAN, F.lit(_MIN_SPREAD))
-    distance = F.abs(F.asinh(measure) - F.asinh(median)) / spread
-    described = F.struct(
-        distance.alias("score"),
-        F.lit(measure).alias("main_measure"),
-        F.col(measure).alias("observed"),
-        median.alias("port_median"),
+    def spread(name: str, centre: Column | str) -> Column:
+        return median(F.abs(F.asinh(name) - F.asinh(centre))) / _NORMAL_MAD
+
+    medians = [F.lit(value).cast("double") for value in measured.agg(*map(median, MEASURES)).first()]
+    spreads = measured.agg(*map(spread, MEASURES, medians)).first()
+    centres = measured.groupBy("cdtup").agg(*(median(m).alias(f"{m}_median") for m in MEASURES))
+    centred = lookup(measured, materialize(centres), "cdtup")
+
+    def norm(name: str, overall_median: Column, overall_spread: float | None) -> Column:
+        own = F.count(name) / (F.count(name) + PRIOR_CALLS)
+        centre = own * F.asinh(F.max(f"{name}_median")) + (1 - own) * F.asinh(overall_median)
+        width = own * spread(name, f"{name}_median") + (1 - own) * overall_spread
+        return F.array(centre, F.greatest(width, F.lit(_MIN_SPREAD))).alias(f"{name}_norm")
+
+    def deviation(name: str) -> Column:
+        return (F.asinh(name) - F.col(f"{name}_norm")[0]) / F.col(f"{name}_norm")[1]
+
+    norms = centred.groupBy("cdtup").agg(*map(norm, MEASURES, medians, spreads))
+    return lookup(centred, norms, "cdtup").select(
+        *centred.columns, *(deviation(name).alias(f"{name}_deviation") for name in MEASURES)
+    )
+
+
+def _joint_norms(deviations: DataFrame) -> tuple[list[float], np.ndarray]:
+    """By how much each measure's tail is wider than a normal one, and the measures' correlations.
+
+    Without the first, a measure that is mostly zero, such as stopped hours, would decide alone.
+    """
+    columns = [F.col(f"{name}_deviation") for name in MEASURES]
+    tails = (F.percentile_approx(F.abs(column), 0.95, _ACCURACY) for column in columns)
+    # Squashed, so that the outliers themselves hardly move the correlations.
+    tamed = [F.tanh(column / 3) for column in columns]
+    pairs = (
+        F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+        for a, b in combinations(tamed, 2)
     )
-    return F.when(distance.isNotNull(), described)
+    widths, found = deviations.agg(F.array(*tails), F.array(*pairs)).first()
+    matrix = np.eye(len(MEASURES))
+    matrix[np.triu_indices_from(matrix, 1)] = [value or 0 for value in found]
+    variances, axes = np.linalg.eigh(matrix, UPLO="U")
+    scales = [max((width or 0) / _NORMAL_95, 1.0) for width in widths]
+    return scales, axes * variances.clip(min=_MIN_VARIANCE) @ axes.T
+
+
+def _joint_score(deviations: Column, correlations: np.ndarray) -> Column:
+    """The normal deviate that is as rare as a row's distance (Wilson and Hilferty, 1931)."""
+
+    @F.arrow_udf("double")
+    def joint_score(rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(correlations))
+        patterns, pattern_of = np.unique(~np.isnan(values), axis=0, return_inverse=True)
+        scores = np.full(len(values), np.nan)
+        for number in np.flatnonzero(patterns.any(axis=1)):
+            known, alike = patterns[number], pattern_of == number
+            seen, count = values[alike][:, known], known.sum()
+            squares = (seen @ np.linalg.inv(correlations[known][:, known]) * seen).sum(axis=1)
+            variance = 2 / (9 * count)
+            scores[alike] = (np.cbrt(squares / count) - 1 + variance) / np.sqrt(variance)
+        return pa.array(scores, from_pandas=True)
+
+    return joint_score(deviations)

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.models import long_waits, net_weights, queries, unusual_calls, work_hours
+from quayline.models import long_waits, net_weights, queries, segments, unusual_calls, work_hours
 from quayline.models.port_model import PortModel
 from quayline.plans.queries import other_subject_facts
 from quayline.reports import estimates
@@ -231,9 +231,33 @@ def test_ports_with_the_same_mix_share_a_segment(spark, tmp_path, ports):
     assert [row["count"] for row in result.groupBy("segment_no").count().collect()] == [ports]
 
 
+def test_segments_take_any_number_of_kinds(spark):
+    ports = spark.range(12).selectExpr("id AS id_atracacao", "string(id) AS cdtup")
+    cargo = spark.range(1_200).selectExpr(
+        "id % 12 AS id_atracacao",
+        "string(if(id < 12, id % 4, id)) AS natureza_carga",
+        "if(id < 12, '5000', '1') AS peso_bruto",
+    )
+    members = segments.by_cargo_mix(cargo, ports).groupBy("segment_no", F.expr("int(cdtup) % 4"))
+    assert [row["count"] for row in members.count().collect()] == [3, 3, 3, 3]
+
+
+def test_measures_that_do_not_go_together_are_unusual_even_at_a_small_port(spark):
+    draw = np.random.default_rng(0)
+    sizes = draw.normal(6, 1, (600, 1)) + draw.normal(0, 0.2, (600, len(unusual_calls.MEASURES)))
+    # Each of these measures lies less than three standard deviations from the middle.
+    at_odds = 6 + 2.5 * (-1.0) ** np.arange(sizes.shape[1])
+    logs = [(n, "small" if n < 2 else f"P{n % 3}", size) for n, size in enumerate(sizes)]
+    logs += [(-1, "P0", at_odds), (-2, "small", at_odds)]
+    rows = [(number, port, False, *np.exp(size).tolist()) for number, port, size in logs]
+    columns = ["id_atracacao", "cdtup", "already_marked", *unusual_calls.MEASURES]
+    scored = unusual_calls.score(spark.createDataFrame(rows, columns))
+    assert_same_rows(scored.where("is_unusual").select("id_atracacao"), [(-1,), (-2,)])
+
+
 def test_a_call_is_unusual_only_by_the_standards_of_its_own_port(spark):
     def call(number, port, wait, work, tonnes):
-        return number, port, False, wait, work, 500.0, 0.0, tonnes, tonnes / work
+        return number, port, False, wait, 1.0, work, 1.0, 200.0, 500.0, 0.0, tonnes, tonnes / work
 
     sizes = [float(2 ** (number % 7 + 1)) for number in range(70)]
     rows = [call(n, "quick", 2.0, size, size * 100) for n, size in enumerate(sizes)]
@@ -250,7 +274,11 @@ def test_a_call_is_unusual_only_by_the_standards_of_its_own_port(spark):
         scored.where("is_unusual").select(
             "id_atracacao", "main_measure", "observed", "port_median"
         ),
-        [(-1, "wait_hours", 300.0, 2.0), (-2, "tonnes_per_hour", 1.5625, 100.0)],
+        [
+            (-1, "wait_hours", 300.0, 2.0),
+            (-2, "tonnes_per_hour", 1.5625, 100.0),
+            (-3, "wait_hours", 9e9, 9e9),
+        ],
     )
 
 
@@ -291,3 +319,13 @@ def test_undeclared_subjects_get_the_types_that_fit_all_their_values(spark, tmp_
         },
         ("TaxaOcupacao", "b", 2024): {"posto": "007", "taxa_taxaocupacao": Decimal("0.5")},
     }
+
+
+def test_a_column_has_one_decimal_mark(spark, tmp_path):
+    text = "Unclear;Grouped;Dotted;Mixed\n1.234;1.234;1.234;0.5\n12;2,5;0.5;2,5\n"
+    file = {"file_path": "a/2024/2024Carga_Rio.txt", "file_bytes": text.encode()}
+    result = other_subject_facts(spark, write_data_folder(tmp_path, other_subject_files=[file]))
+    assert_same_rows(
+        result.select("unclear", "grouped", "dotted", "mixed"),
+        [("1.234", 1234, Decimal("1.234"), "0.5"), ("12", Decimal("2.5"), Decimal("0.5"), "2,5")],
+    )
