@@ -20,9 +20,13 @@ _SHRINKAGE = 2.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How tables are learned: `rounds` cycles with step `rate`, for features and then for pairs."""
+    """How tables are learned, first for features and then for pairs.
 
-    rounds: int = 60
+    Cycles with step `rate` repeat until one lowers the mean log loss by less than `tolerance`.
+    """
+
+    tolerance: float = 2e-5
+    max_cycles: int = 500
     rate: float = 0.1
     bins: int = 64
     pairs: int = 6
@@ -96,10 +100,15 @@ def _boost(
 ) -> None:
     """Update the terms' tables, and `log_odds` with them."""
     cells = [term.cells(matrix) for term in terms]
-    for _, (term, cell) in product(range(boosting.rounds), zip(terms, cells)):
-        step = boosting.rate * _tree(_histogram(term, cell, labels, log_odds), depth)
-        term.table[...] += step
-        log_odds += step.take(cell)
+    loss = np.inf
+    for _ in range(boosting.max_cycles):
+        for term, cell in zip(terms, cells):
+            step = boosting.rate * _tree(_histogram(term, cell, labels, log_odds), depth)
+            term.table[...] += step
+            log_odds += step.take(cell)
+        loss, before = np.logaddexp(0, (1 - 2 * labels) * log_odds).mean(), loss
+        if before - loss < boosting.tolerance:
+            return
 
 
 def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
