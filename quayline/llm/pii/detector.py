@@ -1,7 +1,8 @@
 """Finding and redacting personal data in whole texts.
 
 Matches of the fixed patterns always count. The model adds the entities that overlap none of them:
-names, addresses, birth dates, identity and account numbers, and other spellings of the fixed kinds.
+names, addresses, birth dates, identity and account numbers, passwords, and other spellings of the
+fixed kinds.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -84,7 +85,7 @@ class Detector:
     def _replace(
         self, batch: pa.Array, defaults: pa.Array, result: Callable[[str, list[Found]], object]
     ) -> pa.Array:
-        """The result for each text that has an anchor. No other has a span, so it keeps its default."""
+        """The result for each text that has an anchor. The others keep their defaults."""
         anchored = np.flatnonzero(pc.match_substring_regex(batch, ANCHOR).fill_null(False))
         suspects, parts = batch.take(anchored), [defaults]
         for rows in texts.slices(suspects):
@@ -98,7 +99,7 @@ class Detector:
 def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
     """Learn from at most `max_examples` short passages, which are collected.
 
-    Each has its own `doc_id`, a `text`, and `spans` of `kind`, `start` and `end` that do not overlap.
+    Each has its own `doc_id`, a `text`, and disjoint `spans` of `kind`, `start` and `end`.
     A span that is no candidate segment is not learned. Without examples only the patterns find any.
     """
     examples = materialize(examples.select("doc_id", "text", "spans").dropna())
@@ -114,7 +115,8 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
 
     def of_length(length: int) -> semi_crf.Segments:
         first = passages.segments(length)
-        places = zip(passages.rows[first], passages.starts[first], passages.ends[first + length - 1])
+        last = first + length - 1
+        places = zip(passages.rows[first], passages.starts[first], passages.ends[last])
         labels = np.array([truth.get(place, semi_crf.OUTSIDE) for place in places], np.int64)
         lengths = np.full(len(first), length)
         return semi_crf.Segments(first, lengths, passages.features(first, length), labels)

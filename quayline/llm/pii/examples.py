@@ -4,11 +4,13 @@ Each example plants one made-up entity, or a harmless look-alike, among words of
 own documents. All names, numbers and addresses here are random.
 """
 
+import itertools
 import random
 import re
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +73,13 @@ FORMS = {
     ),
     "id_number": ("«###-##-####»", "{document}: «###-##-####»", "{document} «#########»"),
     "bank_account": ("«DE## #### #### #### #### ##»", "«ES## #### #### #### #### ####»"),
+    "password": (
+        "{secret}=«{HEX}»",
+        '{secret} = "«{HEX}»"',
+        "{secret}: «{HEX}»",
+        "{secret}: «{Word}##»",
+        "{secret}=«{word}#»",
+    ),
 }
 LOOK_ALIKES = (
     "#",
@@ -103,6 +112,7 @@ LOOK_ALIKES = (
     "the name of {Word}",
     "{title} {word}",
     "{greeting} {word}",
+    "{secret} {word}",
     "a dot {word}",
     "@{word}",
 )
@@ -119,9 +129,10 @@ def planted(docs: DataFrame, count: int = EXAMPLES) -> DataFrame:
     """
     docs = texts_of(docs)
     ids = bounded_sample(docs.select("doc_id").dropna().distinct(), count)
-    chosen = F.lit(sorted(row.doc_id for row in ids.collect())).cast("array<long>")
-    turn = F.get(chosen, F.pmod("id", F.greatest(F.size(chosen), F.lit(1))).cast("int"))
-    numbers = docs.sparkSession.range(count).select("id", turn.alias("doc_id"))
+    turns = itertools.cycle(sorted(row.doc_id for row in ids.collect()) or [0])
+    numbers = docs.sparkSession.createDataFrame(
+        pa.table({"id": np.arange(count), "doc_id": np.fromiter(turns, np.int64, count)})
+    )
     sources = docs.join(F.broadcast(numbers), "doc_id", "semi").groupBy("doc_id")
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +152,7 @@ def _example(number: int, document: str) -> dict:
     # Words that may be personal data themselves would be taught as harmless.
     context = [w for w in words[first : first + 2 * _CONTEXT_WORDS] if not re.search(ANCHOR, w)]
     cut = draw.randint(0, len(context))
-    kind = draw.choice([*FORMS, "person", "phone"]) if draw.random() < 0.6 else None
+    kind = draw.choice([*FORMS, "person", "phone", "password"]) if draw.random() < 0.6 else None
     filled = _fill(draw.choice(FORMS[kind] if kind else LOOK_ALIKES), draw)
     lead, entity, tail = re.split("[«»]", filled) if kind else (filled, "", "")
     before = " ".join([*context[:cut], lead])

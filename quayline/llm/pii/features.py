@@ -1,7 +1,7 @@
 """Candidate segments of texts, and features that describe each segment as a whole.
 
-Every entity holds, or closely follows, an *anchor*: a digit, an `@`, or a word such as `Mrs`. So only
-the passages around anchors are cut into tokens, and the rest of a text is outside by construction.
+Every entity holds, or closely follows, an *anchor*: a digit, an `@`, or a word such as `Mrs`. The
+whole text is searched for anchors, and the passages around them are cut into tokens.
 """
 
 import re
@@ -21,13 +21,17 @@ WORD_CLASSES = {
     "title": "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora",
     "greeting": "Dear Name Regards Sincerely Signed Patient Attn",
     "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Way rue Straße Weg Calle",
-    "month": "January February March April May June July August September October November December",
+    "month": (
+        "January February March April May June July August September October November December"
+    ),
     "birth": "born birth DOB birthday geboren né née nacido",
     "call": "phone tel telephone mobile fax call Telefon téléphone teléfono",
     "document": "SSN passport NIF DNI",
+    "secret": "password passwd passphrase token Passwort contraseña",
 }
 _CLASS_OF = {word.lower(): name for name, words in WORD_CLASSES.items() for word in words.split()}
-_ANCHOR_WORDS = [w for w, name in _CLASS_OF.items() if name in ("title", "greeting")] + ["dot"]
+_ANCHOR_CLASSES = ("title", "greeting", "secret")
+_ANCHOR_WORDS = [word for word, name in _CLASS_OF.items() if name in _ANCHOR_CLASSES] + ["dot"]
 
 # Valid both for Python and for Arrow.
 ANCHOR = rf"(?i)[0-9]+|@|\b(?:{'|'.join(_ANCHOR_WORDS)})\b"
@@ -92,7 +96,7 @@ class Passages:
             (form[last], gap[after]),
             (form[last], gap[after], form[after]),
         ]
-        hashes = [arrays.combine(np.full(len(first), n), *parts) for n, parts in enumerate(templates)]
+        hashes = [arrays.combine(*parts) + number for number, parts in enumerate(templates)]
         return (np.column_stack(hashes) % TABLE_ROWS).astype(np.int32)
 
 

@@ -1,7 +1,7 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
-A labelling cuts a sequence into entities of bounded length and single outside tokens. Its score adds
-the weights of each entity's features under its label, and of each transition between labels.
+A labelling cuts a sequence into entities of bounded length and single outside tokens. Its score
+adds the weights of each entity's features under its label, and of each transition between labels.
 Label 0 is outside, and has no features.
 """
 
@@ -70,8 +70,8 @@ class SemiCrf:
             paths = {OUTSIDE: outside, **ending.pop(boundary, {})}
 
             def best_into(label: int) -> tuple:
-                moved = ((score + moves[last][label], trail) for last, (score, trail) in paths.items())
-                return max(moved, key=lambda path: path[0])
+                last = max(paths, key=lambda last: paths[last][0] + moves[last][label])
+                return paths[last][0] + moves[last][label], paths[last][1]
 
             for end, label, gain in starting[boundary]:
                 score, trail = best_into(label)
@@ -144,7 +144,8 @@ def gradients(
     total = rest[:, 0, OUTSIDE]
 
     through = entered[rows, segments.first] + rest[rows, segments.first + segments.length]
-    by_segment = np.eye(labels)[segments.label] - np.exp(through + scores[cells] - total[rows, None])
+    chances = np.exp(through + scores[cells] - total[rows, None])
+    by_segment = np.eye(labels)[segments.label] - chances
     by_segment[:, OUTSIDE] = 0
     crossing = (ended - total[:, None, None])[:, :tokens, :, None] + begun[:, :tokens, None]
     expected_moves = np.exp(crossing + model.transitions).sum(axis=(0, 1))

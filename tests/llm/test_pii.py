@@ -16,8 +16,8 @@ FRAGMENTS = [*"a_@.-+ (1", "b.c", "25", "256", "007.", "1.2.", "4111 1111 ", "11
 
 @pytest.fixture(scope="module")
 def model(spark):
-    corpus = ((n, f"{prose(n, 5)}. {prose(-n, 5).capitalize()},\n{prose(n, 3)}") for n in range(500))
-    return detector.fit(examples.planted(documents(spark, corpus)))
+    corpus = (f"{prose(n, 5)}. {prose(-n, 5).capitalize()},\n{prose(n, 3)}" for n in range(500))
+    return detector.fit(examples.planted(documents(spark, enumerate(corpus))))
 
 
 def plain_spans(text):
@@ -35,7 +35,8 @@ def plain_spans(text):
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     }
     for kind, (pattern, counts) in kinds.items():
-        yield from ((kind, *match.span()) for match in re.finditer(pattern, text) if counts(match[0]))
+        matches = re.finditer(pattern, text)
+        yield from ((kind, *match.span()) for match in matches if counts(match[0]))
 
 
 @settings(max_examples=500)
@@ -100,12 +101,14 @@ def test_decoding_and_gradients_agree_with_trying_every_labelling(seed):
         ("birth_date", "The pilot was born on «14 March 1971» near the coast."),
         ("id_number", "The form gives SSN: «000-12-3456» twice."),
         ("email", "Write to «odile at example dot com» for more."),
+        ("password", "She logged in with password=«0badc0ffee0ddf00d1» and left."),
         ("card", "Mistyped as «4111 1111 1111 1112» it was refused."),
     ],
 )
 def test_the_model_finds_what_no_pattern_does(model, kind, text):
     before, entity, after = re.split("[«»]", text)
-    assert model.find([before + entity + after]) == [[(kind, len(before), len(before + entity), False)]]
+    (found,) = model.find([before + entity + after])
+    assert found == [(kind, len(before), len(before + entity), False)]
 
 
 def test_harmless_numbers_are_left_alone(model):
