@@ -2,8 +2,8 @@
 
 The log odds are a sum of table lookups: one table per feature, and one for each of a few pairs of
 features. Tables are learned by cyclic boosting, in which each in turn takes a small step along a
-shallow tree fitted to the residuals. Pairs are chosen by how much of the remaining error a tree with
-one cut in each feature explains (Lou, Caruana, Gehrke and Hooker, "Accurate intelligible models with
+shallow tree fitted to the residuals. Pairs are chosen by how much of the remaining error one cut in
+each feature explains (Lou, Caruana, Gehrke and Hooker, "Accurate intelligible models with
 pairwise interactions", 2013).
 """
 
@@ -111,7 +111,9 @@ def _boost(
             return
 
 
-def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+def _histogram(
+    term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray
+) -> np.ndarray:
     """The sums of the residuals and of the curvatures in each cell, stacked."""
     chances = sigmoid(log_odds)
     weights = labels - chances, chances * (1 - chances)

@@ -4,7 +4,7 @@ Words are caseless runs of letters and digits. A text's *template* has a typed p
 number, unit and name, and the word that stood there is the value of that *slot*. Windows of
 consecutive words are hashed twice, as they are and as templates, and joined with those of the
 items. Windows that match at the same shift form an *alignment*. One of templates counts only if the
-document replaces the item's names and units consistently: each by one other, and no two by the same.
+document replaces the item's names and units one to one.
 
 Tasks test windows against a bit filter of fixed size first, so few windows are shuffled, and the
 benchmark may be of any size.
@@ -243,7 +243,7 @@ class _Template:
     def windows(
         self, keys: pa.Array, hashes: np.ndarray, starts: np.ndarray, width: int, templated: bool
     ) -> pa.RecordBatch:
-        """Some windows as rows, but for templates that are mostly placeholders and so say little."""
+        """Some windows as rows, but for templates with too few plain words to say much."""
         starts = starts[self.rows[starts] == self.rows[starts + width - 1]]
         if templated:
             plain = (self._kinds[starts[:, None] + np.arange(width)] == WORD).sum(axis=1)

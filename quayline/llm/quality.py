@@ -81,13 +81,14 @@ def fit(
 
     marked = labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("label"))
     sample = labelled_sample(docs, marked, max_examples)
-    table = sample.select("doc_id", "label", measures("text").alias("x")).toArrow().sort_by("doc_id")
-    matrix = np.asarray(table["x"].combine_chunks().flatten()).reshape(-1, len(MEASURES))
+    measured = sample.select("doc_id", "label", measures("text").alias("measures"))
+    table = measured.toArrow().sort_by("doc_id")
+    matrix = np.asarray(table["measures"].combine_chunks().flatten()).reshape(-1, len(MEASURES))
     return QualityModel(additive_model.fit(matrix, np.asarray(table["label"], float), boosting))
 
 
 def measure(batch: pa.Array) -> np.ndarray:
-    """One row of `MEASURES` per text. Most are shares, which are 0 where there is nothing to count."""
+    """One row of `MEASURES` per text. Most are shares, which are 0 for an empty text."""
     matrix = np.zeros((len(batch), len(MEASURES)))
     for rows, chunk in texts.chunks(batch):
         found = _measure_chunk(chunk)

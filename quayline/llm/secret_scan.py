@@ -54,15 +54,17 @@ WEAK_SECRETS = (
     Pattern(
         "bare_key",
         "secret",
-        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{32}})(?=[a-z0-9+/]*+[A-Z])"
-        rf"(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9]){_KEY_CHARACTER}{{32,88}}+(?!{_KEY_CHARACTER})",
+        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{32}})"
+        r"(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
+        rf"{_KEY_CHARACTER}{{32,88}}+(?!{_KEY_CHARACTER})",
     ),
 )
 COMPANIONS = (
     Pattern(
         "identifier",
         "identifier",
-        r"(?i:user(?:_?name|[_ ]?id)?|login|uid|(?:client|app|key|tenant)_?id|account_?(?:s?id|name))"
+        r"(?i:user(?:_?name|[_ ]?id)?|login|uid"
+        r"|(?:client|app|key|tenant)_?id|account_?(?:s?id|name))"
         rf"{_IS}[A-Za-z0-9._@-]{{2,}}|\b(?:ASIA[A-Z0-9]{{16}}|AC[0-9a-f]{{32}})\b",
     ),
     Pattern(

@@ -75,7 +75,8 @@ def search(
     }
     blocks = _tiles(queries, parts, "block").groupBy(*parts)
     shards = _tiles(candidates, parts, "shard").groupBy(*parts)
-    hits = blocks.cogroup(shards).applyInArrow(search_tile, "query_id long, vec_id long, score long")
+    tiles = blocks.cogroup(shards)
+    hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

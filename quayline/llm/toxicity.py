@@ -89,8 +89,8 @@ def fit(
     table = examples.select("doc_id", "label", fold, cue_numbers("text").alias("cues")).toArrow()
     table = table.sort_by("doc_id")
     lists = table["cues"].combine_chunks()
-    rows, columns = arrays.groups(np.asarray(lists.value_lengths())), np.asarray(lists.flatten(), int)
-    found = Cues(rows, columns, (len(table), len(cues)))
+    rows = arrays.groups(np.asarray(lists.value_lengths()))
+    found = Cues(rows, np.asarray(lists.flatten(), int), (len(table), len(cues)))
     given = np.asarray(table["label"].combine_chunks().flatten()).reshape(-1, len(categories))
     seeded = [given.any(axis=1) & (found.times(np.isin(cues, words)) > 0) for words in seed_words]
     wanted = np.column_stack([*seeded, given]).astype(float)
@@ -108,9 +108,8 @@ def _select_cues(examples: DataFrame) -> np.ndarray:
                 numbers, terms = pd.factorize(hashes.view(np.int64))
                 numbers, owners = np.divmod(pd.unique(numbers * len(chunk) + owners), len(chunk))
                 is_toxic = np.asarray(batch["toxic"][rows])[owners]
-                toxic, clean = (
-                    np.bincount(numbers[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic)
-                )
+                toxic = np.bincount(numbers[is_toxic], minlength=len(terms))
+                clean = np.bincount(numbers[~is_toxic], minlength=len(terms))
                 yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -127,7 +126,7 @@ def _select_cues(examples: DataFrame) -> np.ndarray:
 
 
 def _terms(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every word, and of every stem; a stem differs from the same whole word."""
+    """The row and hash of every word and stem; a stem differs from the same whole word."""
     words = texts.Words(chunk, texts.alphanumeric)
     rows, hashes = [words.rows], [words.hashes()]
     for letters in STEM_LETTERS:

@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, with blocks carried over to a URL's aliases.
 
 URLs are aliases if redirects or canonical links connect them, in any direction and over any number
-of steps. A URL that a rule fits gets that rule's verdict, so an explicit allow outranks the block of
-an alias. Any other URL is blocked if one of its aliases is blocked by a rule.
+of steps. A URL that a rule fits gets that rule's verdict, so an explicit allow outranks the block
+of an alias. Any other URL is blocked if one of its aliases is blocked by a rule.
 """
 
 import html
@@ -76,7 +76,7 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     )
     inherited = lookup(aliases, blocks, "component").drop("component")
     decided = lookup(located, ruled.join(inherited, "address", "full"), "address", how="left")
-    blocked_by = F.expr("CASE WHEN rule IS NULL THEN inherited WHEN verdict = 'block' THEN rule END")
+    blocked_by = F.when(~F.col("verdict").eqNullSafe("allow"), F.coalesce("rule", "inherited"))
     verdict = F.when(blocked_by.isNull(), "allow").otherwise("block")
     return decided.select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), blocked_by.alias("blocked_by")

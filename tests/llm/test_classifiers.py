@@ -1,5 +1,6 @@
-"""The quality and toxicity models on held-out texts. The abusive words are made up for the tests."""
+"""Quality and toxicity models on held-out texts. The abusive words are made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -17,7 +18,8 @@ def test_pair_tables_learn_what_single_features_cannot():
     labels = (matrix[:, 0] * matrix[:, 2] > 0).astype(float)
     accuracy = {}
     for pairs in (0, 1):
-        model = additive_model.fit(matrix[:4_000], labels[:4_000], additive_model.Boosting(pairs=pairs))
+        boosting = additive_model.Boosting(pairs=pairs)
+        model = additive_model.fit(matrix[:4_000], labels[:4_000], boosting)
         accuracy[pairs] = np.mean((model.log_odds(matrix[4_000:]) > 0) == labels[4_000:])
     assert model.terms[-1].features == (0, 2)
     assert accuracy[0] < 0.6 < 0.95 < accuracy[1]
@@ -59,9 +61,11 @@ def test_measures_of_a_worked_example():
 
 
 def test_junk_is_told_from_prose_wherever_it_lies(spark):
-    spoil = [str, str, str, str.upper, lambda text: text.replace(" ", "### "), lambda text: text[:20] * 30]
+    junk = [str.upper, lambda text: text.replace(" ", "### "), lambda text: text[:20] * 30]
+    spoil = [str, str, str, *junk]
     rows = [(n, spoil[n % 6](prose(n, 20 + n % 97))) for n in range(600)]
-    labels = table(spark, [(n, int(n % 6 < 3)) for n in range(400)], doc_id="int64", quality="int32")
+    marks = [(n, int(n % 6 < 3)) for n in range(400)]
+    labels = table(spark, marks, doc_id="int64", quality="int32")
     docs = documents(spark, [*rows, (605, prose(0, 500) + " $$$ BUY" * 40_000)])
     kept = quality.fit(docs, labels, max_examples=300).keep_good(docs)
     assert kept.columns == docs.columns
@@ -93,8 +97,8 @@ def test_toxic_categories_are_found_in_unseen_texts_and_word_forms(spark):
     draw = random.Random(2)
 
     def text(number, endings, length=40):
-        abuse = [stem + draw.choice(endings) for stem, on in zip(("grubb", "smyth"), kinds(number)) if on]
-        return " ".join([prose(number, length), *abuse])
+        stems = itertools.compress(["grubb", "smyth"], kinds(number))
+        return " ".join([prose(number, length), *(stem + draw.choice(endings) for stem in stems)])
 
     def kinds(number):
         return number % 5 == 0, number % 7 == 0
@@ -107,7 +111,7 @@ def test_toxic_categories_are_found_in_unseen_texts_and_word_forms(spark):
     assert model.categories == ("mild", *categories)
 
     unseen = [(n, text(n, ["ish"]).upper()) for n in range(700, 800)]
-    unseen += [(801, None), (802, ""), (803, text(803, [], 60_000)), (805, text(805, ["y"], 60_000))]
+    unseen += [(801, None), (802, ""), *((n, text(n, ["y"], 60_000)) for n in (803, 805))]
     found = documents(spark, unseen).select("doc_id", model.probabilities("text")).collect()
     verdicts = [(n, *(chances[name] > 0.5 for name in categories)) for n, chances in found]
     assert_same_rows(verdicts, [(n, *kinds(n), any(kinds(n))) for n, _ in unseen])

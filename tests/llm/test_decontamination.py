@@ -22,7 +22,8 @@ def items_of(spark, items=ITEMS):
 
 def test_items_are_found_as_they_are_and_with_other_parameters(spark):
     passage = ITEMS[2].split()
-    muddled = "Ann walks 2 km with Eve and then Joe runs 3 feet more. How far behind Max is Ann now?"
+    edited = ["changed" if n % 11 == 10 else word for n, word in enumerate(passage)]
+    muddled = "Ann walks 2 km with Eve and then Joe runs 3 cm more. How far behind Max is Ann now?"
     cases = {
         ITEMS[1]: ([1], False),
         ITEMS[1].upper().replace(" ", " |\n"): ([1], False),
@@ -32,7 +33,7 @@ def test_items_are_found_as_they_are_and_with_other_parameters(spark):
         muddled: ([], False),
         " ".join(passage[20:33]): ([2, 3], False),
         " ".join(passage[20:32]): ([], False),
-        " ".join("changed" if n % 11 == 10 else word for n, word in enumerate(passage)): ([2, 3], False),
+        " ".join(edited): ([2, 3], False),
         "Which river feeds the northern lake?": ([4], False),
         "yes or no": ([], False),
         " ".join(map(str, range(100, 160))): ([], False),

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tests.support import assert_same_rows
 
 def shingled(text, width):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-    found = [word for word in lowered.translate(dict.fromkeys(range(9, 14), " ")).split(" ") if word]
+    found = re.findall(r"[^ \t-\r]+", lowered)
     starts = range(max(len(found) - width + 1, bool(found)))
     return frozenset(tuple(found[start : start + width]) for start in starts)
 

@@ -43,7 +43,8 @@ def test_scores_are_cosines_of_bundled_trigram_vectors(spark, profiles):
     expected = []
     for number, (lang, syllables) in enumerate(SYLLABLES.items()):
         learned = " ".join(prose(n, syllables=syllables) for n in range(5))
-        expected.append((number, lang, float(plain_profile(learned) @ plain_profile(texts[number]))))
+        cosine = plain_profile(learned) @ plain_profile(texts[number])
+        expected.append((number, lang, float(cosine)))
     assert_same_rows(predictions(spark, profiles, texts), expected)
 
 

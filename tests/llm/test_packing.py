@@ -46,7 +46,8 @@ def test_the_fill_is_the_best_that_the_stock_allows(stock, room):
     taken = packing.closest_fill(stock.items(), room)
     choices = itertools.product(*(range(count + 1) for count in stock.values()))
     sums = (sum(length * count for length, count in zip(stock, counts)) for counts in choices)
-    assert sum(length * count for length, count in taken.items()) == max(s for s in sums if s <= room)
+    best = max(total for total in sums if total <= room)
+    assert sum(length * count for length, count in taken.items()) == best
     assert all(count <= stock[length] for length, count in taken.items())
 
 
@@ -71,7 +72,8 @@ def test_whole_documents_fill_nearly_all_sequences():
 def test_every_id_lies_in_exactly_one_piece(spark, encoder, name):
     texts = dict(enumerate([None, "", prose("long", 9_000), *(prose(n, n) for n in range(80))]))
     texts |= {None: "no id", 100: texts[50]}
-    packed = packing.pack(documents(spark, texts.items()), encoder(vocabulary(name)), 2, capacity=256)
+    docs = documents(spark, texts.items())
+    packed = packing.pack(docs, encoder(vocabulary(name)), end_id=2, capacity=256)
     pieces, filled, rebuilt = packed.collect(), defaultdict(int), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
@@ -82,7 +84,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, encoder, name):
 
     whole = Tokenizer.from_file(vocabulary(name))
     assert rebuilt == {
-        key: [*whole.encode(text or "", add_special_tokens=False).ids, 2] for key, text in texts.items()
+        key: [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+        for key, text in texts.items()
     }
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id]) for piece in pieces)
     assert max(filled.values()) == 256

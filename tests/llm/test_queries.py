@@ -2,7 +2,6 @@
 
 import hashlib
 import zlib
-from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -102,11 +101,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
 
     labels = read(spark, sample_dir, "labels").collect()
     assert sum((row.doc_id in good) == row.quality for row in labels) > 0.98 * len(labels)
-    components = Counter(row[2] for row in stated_rows(queries.near_duplicate_components, sample_dir))
-    assert {key for key in good if key in components} <= distinct.keys() < good.keys() < given.keys()
+    originals = {row[2] for row in stated_rows(queries.near_duplicate_components, sample_dir)}
+    assert originals & good.keys() <= distinct.keys() < good.keys() < given.keys()
     assert len({row.text for row in distinct.values()}) == len(distinct)
     items = [row.text.lower() for row in read(spark, sample_dir, "benchmark").collect()]
-    leaks = {key for key, row in distinct.items() if any(item in row.text.lower() for item in items)}
+    leaks = {key for key in distinct if any(item in given[key].text.lower() for item in items)}
     assert leaks and unleaked.keys() == distinct.keys() - leaks == redacted.keys()
     for key, row in redacted.items():
         assert row.n_chars == len(row.text) and not any(base_spans(row.text))

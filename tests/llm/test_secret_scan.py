@@ -9,8 +9,9 @@ from tests.support import physical_plan
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 KEY = "madeUpKey/" * 3 + "0123456789"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -56,7 +57,8 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         "login: odile password=${FROM_VAULT}": [],
     }
     found = scan(spark, cases)
-    assert {text: [text[s.start : s.end] for s in found[n]] for n, text in enumerate(cases)} == cases
+    for number, (text, expected) in enumerate(cases.items()):
+        assert [text[span.start : span.end] for span in found[number]] == expected
 
 
 def test_odd_rows_and_a_text_of_many_credentials(spark):

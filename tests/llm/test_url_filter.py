@@ -17,7 +17,7 @@ def judged(spark, pages, rules, redirects=()):
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
-        "https://WWW.Example.org/es/a?b#c": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "https://M.Example.org/es/a?b#c": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
@@ -39,7 +39,7 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark):
     pages = [
         (1, "http://a.test/1", "text " * 200_000 + canonical),
         (2, "http://a.test/dir/2", "<LINK href=../1 REL='alternate Canonical'>"),
-        (3, "http://b.test/", """<meta content="0; URL='//A.test/dir/2#top'" http-equiv=Refresh>"""),
+        (3, "http://b.test/", """<meta content="0; URL='//A.test/dir/2#a'" http-equiv=Refresh>"""),
         (4, "http://ok.test/", canonical),
         (5, "http://hop.test/30", ""),
         (6, "http://c.test/", f"<!-- {canonical} --><script>'{canonical}'</script>"),
