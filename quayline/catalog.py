@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +35,8 @@ def expected_sql(query: Query) -> str | None:
     It reads the input tables by name. A query's own part lies in the `sql` folder of its package
     and may use the common table expressions of `typed_tables.sql`.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
-    common = resources.files(__package__) / "typed_tables.sql"
+    common = Path(__file__).with_name("typed_tables.sql")
     return f"{common.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"

@@ -151,7 +151,7 @@ def _stream_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     parser.add_argument("--batch-bytes", type=int, default=jobs.BATCH_BYTES, help="per table")
-    parser.add_argument("--disorder-days", type=float, help="how far port_call_join's feeds may lag")
+    parser.add_argument("--disorder-days", type=float, help="of port_call_join's feeds")
 
 
 def _stream(options: Namespace) -> None:

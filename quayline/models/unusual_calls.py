@@ -16,7 +16,7 @@ from quayline.schemas import CALL_HOURS, names
 from quayline.storage import materialize
 
 # The six reported durations, in the order of `CALL_HOURS`, and three measures of the work done.
-_DURATIONS = ("wait_hours", "idle_hours", "work_hours", "leaving_hours", "berth_hours", "stay_hours")
+_DURATIONS = ("wait_hours", "idle_hours", "work_hours", "exit_hours", "berth_hours", "stay_hours")
 MEASURES = (*_DURATIONS, "stopped_hours", "tonnes", "tonnes_per_hour")
 
 # The usual cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
@@ -37,8 +37,9 @@ def measures(
     calls: DataFrame, durations: DataFrame, stoppages: DataFrame, cargo: DataFrame
 ) -> DataFrame:
     """One row per call with a port: its `MEASURES`, and whether the publisher already marked it."""
+    hours = zip(names(CALL_HOURS), _DURATIONS)
     reported = durations.groupBy("id_atracacao").agg(
-        *(F.max(parse_number(field.name)).alias(name) for field, name in zip(CALL_HOURS, _DURATIONS)),
+        *(F.max(parse_number(column)).alias(name) for column, name in hours),
         F.bool_or(F.array_contains(F.array(*names(CALL_HOURS)), OUTLIER_MARKER)).alias("marked"),
     )
     stopped = net_work_time(calls, stoppages).select(
@@ -110,7 +111,8 @@ def _deviations(measured: DataFrame) -> DataFrame:
     def spread(name: str, centre: Column | str) -> Column:
         return median(F.abs(F.asinh(name) - F.asinh(centre))) / _NORMAL_MAD
 
-    medians = [F.lit(value).cast("double") for value in measured.agg(*map(median, MEASURES)).first()]
+    overall = measured.agg(*map(median, MEASURES)).first()
+    medians = [F.lit(value).cast("double") for value in overall]
     spreads = measured.agg(*map(spread, MEASURES, medians)).first()
     centres = measured.groupBy("cdtup").agg(*(median(m).alias(f"{m}_median") for m in MEASURES))
     centred = lookup(measured, materialize(centres), "cdtup")

@@ -21,7 +21,7 @@ def null_placeholders(rows: DataFrame) -> DataFrame:
 
 
 def widen(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Replace the map of undeclared cells by a column of each name, for the header given with it."""
+    """Replace the map of undeclared cells by named columns, each for the header given with it."""
     cells = {
         name: F.try_element_at(UNDECLARED.name, F.lower(F.lit(header)))
         for name, header in headers.items()

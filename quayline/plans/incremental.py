@@ -47,7 +47,8 @@ class CurrentCalls:
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
         changes = winners.where(~F.col("stored")).drop("stored").union(reports.where(~has_id))
-        self._table.append(_ranged(changes.withColumn("quarantined", ~has_id), "id_atracacao"), batch)
+        changes = changes.withColumn("quarantined", ~has_id)
+        self._table.append(_ranged(changes, "id_atracacao"), batch)
 
     def read(self) -> DataFrame:
         """The current report of every call."""
@@ -91,7 +92,8 @@ class IncrementalCargoFact:
         rows = rows.where(is_new)
         if reached:
             touched = materialize(rows.select("id_carga").dropna().distinct())
-            rows = rows.unionByName(materialize(_history_of(self._received, touched).where(~is_new)))
+            earlier = _history_of(self._received, touched).where(~is_new)
+            rows = rows.unionByName(materialize(earlier))
         movements, contents = rows.where("is_movement"), rows.where("is_movement IS NULL")
         pairs = left_join(
             movements.select(*names(CARGO), is_new.alias("new_movement")),

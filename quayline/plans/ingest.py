@@ -116,7 +116,8 @@ class DeliveryStore(ABC):
             due = due.join(self._verdicts.read().where(is_good()), "download_id", "anti")
         if due is not everything:
             # With the true size of the choice known, the bytes are shuffled only if it is large.
-            downloads = downloads.join(materialize(due.select("download_id")), "download_id", "semi")
+            chosen = materialize(due.select("download_id"))
+            downloads = downloads.join(chosen, "download_id", "semi")
         name = uuid.uuid4().hex if batch is None else batch
         self._verdicts.append(self._refresh(downloads), name, before_commit=self._report)
 

@@ -297,7 +297,7 @@ def warehouse_undeclared_columns(
     """Load both curated datasets, and list what reached the warehouse outside the declared columns.
 
     It shows which columns publishers have added, before anyone declares them. There is one row per
-    loaded row and non-null undeclared cell, or one with a null `column_name` if it has no such cell.
+    loaded row and non-null undeclared cell, or one with a null `column_name` if it has none.
     """
 
     def cells(dataset: str, record_id: str) -> DataFrame:

@@ -35,8 +35,9 @@ class ScheduledRuns:
         if name in dict(self.outcomes.all()):
             return
         warehouse = _ChangeLoggingWarehouse(self._spark, self._folder, name)
+        locations = Locations.under(f"{self._folder}/lake")
         with self.outcomes.recording(name, go_on_after=(LoadError, MissingSubjectError)):
-            run_stages(new_downloads, Locations.under(f"{self._folder}/lake"), warehouse, run_id=name)
+            run_stages(new_downloads, locations, warehouse, run_id=name)
 
     def changes(self) -> DataFrame:
         """Each `run_name` and distinct row whose copies that run changed, by `row_delta`.

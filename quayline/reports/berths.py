@@ -35,7 +35,8 @@ def double_bookings(calls: DataFrame) -> DataFrame:
     stays = materialize(with_spells(stays, ["id_berco", "id_atracacao"]))
     spell = F.struct("id_atracacao", "spell_start")
     spells = stays.select("id_berco", spell, "spell_start", "spell_end")
-    pairs = overlapping_pairs(spells.toDF("id_berco", "spell", "start", "end"), ["id_berco"], "spell")
+    spells = spells.toDF("id_berco", "spell", "start", "end")
+    pairs = overlapping_pairs(spells, ["id_berco"], label="spell")
     for side in ("earlier", "later"):
         of_side = stays.select("id_berco", spell.alias(side), "start", "end")
         pairs = pairs.join(of_side.alias(f"{side}_stay"), ["id_berco", side])

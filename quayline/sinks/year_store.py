@@ -59,7 +59,7 @@ class YearStore:
         return self._ledger.read().drop("refresh_id")
 
     def snapshot(self) -> tuple[DataFrame, DataFrame]:
-        """The keys of the standing deliveries, and all stored rows, which have these columns too."""
+        """The keys of the standing deliveries, and all stored rows, which have such keys too."""
         # The ledger is read first: the rows that it names are always committed before it.
         return self._ledger.read().select(_COPY), self._rows.read()
 

@@ -134,8 +134,8 @@ def expand(
         yield delivery | {name: download[name] for name in _REQUEST} | {"summary": summary}
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-        rows = itertools.chain.from_iterable(map(rows_of, each))
+        singly = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        rows = itertools.chain.from_iterable(rows_of(*one.to_pylist()) for one in singly)
         while batch := list(itertools.islice(rows, _BLOCKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, schema)
 
@@ -161,7 +161,7 @@ def unpack(
     member: Column | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The blocks that `expand` gives for the downloads whose `download_id` is known to be `good`."""
+    """The blocks that `expand` gives for the downloads whose `download_id` is in `good`."""
     chosen = downloads.join(good.select("download_id"), "download_id", "left_semi")
     return expand(chosen, member, block_bytes).where(F.col("member_name").isNotNull())
 

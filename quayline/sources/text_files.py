@@ -25,6 +25,8 @@ _PIECE_CHARACTERS = 256 * 1024
 # A file in a cell has under 2 GiB, so no section of one has over 64 MiB.
 _SECTIONS_PER_FILE = 32
 _BLOCKS_PER_SECTION = 32
+# What tells the deliveries of one path apart. Only stored blocks have the last.
+_STORED_FILE = ("file_path", "download_id", "refresh_id")
 
 
 class TextFiles(ABC):
@@ -226,7 +228,7 @@ class BlockTable(_FilesInRows):
             blocks = self._rows.hint("rebalance")
         else:
             section = F.floor(F.col("block_no") / _BLOCKS_PER_SECTION)
-            file = [c for c in ("file_path", "download_id", "refresh_id") if c in self._rows.columns]
+            file = [name for name in _STORED_FILE if name in self._rows.columns]
             sections = _with_sections(self._chosen, last=section).select(*file, "section")
             blocks = self._rows.withColumn("section", section).join(sections, sections.columns)
         body = _body(delimited.decode("content"), holds_header=F.col("holds_header"))

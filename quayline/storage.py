@@ -4,7 +4,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.errors import QuaylineError
@@ -106,6 +108,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables at the same time, so that small ones share the cluster."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(materialize), rows)
+            for rows in tables
+        ]
+        return [write.result() for write in writes]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

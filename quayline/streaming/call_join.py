@@ -56,7 +56,7 @@ class CallJoin:
     def writer(
         self, calls: DataFrame, durations: DataFrame, heartbeats: DataFrame
     ) -> DataStreamWriter:
-        """`heartbeats`, a stream with just `recebido_em`, moves time on while the feeds are quiet."""
+        """`heartbeats`, a stream with just `recebido_em`, moves time on while feeds are quiet."""
 
         def tagged(rows: DataFrame, feed: str, *columns: str) -> DataFrame:
             second = to_seconds("recebido_em").alias("second")
@@ -100,7 +100,7 @@ class CallJoin:
     def _watermark(self, latest: list[tuple[str, int]]) -> int:
         """The watermark in seconds, from the last second of some rows of each feed."""
         reached = (
-            max((last for feed, last in latest if feed in (own, "heartbeats")), default=_NOT_STARTED)
+            max([_NOT_STARTED, *(last for feed, last in latest if feed in (own, "heartbeats"))])
             for own in ("calls", "durations")
         )
         return min(reached) - math.ceil(self.disorder.total_seconds())
@@ -135,7 +135,8 @@ class CallJoin:
         calls_met = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("new"))))
         right = durations.withColumn("period", period(0)).withColumn("new", calls_met)
         right = right.select(key, "durations_received", *names(CALL_HOURS))
-        return left_join(left.select("*", key), right, "key").where(self._near("durations_received"))
+        pairs = left_join(left.select("*", key), right, "key")
+        return pairs.where(self._near("durations_received"))
 
     def _unmatched(self, calls: DataFrame, durations: DataFrame) -> DataFrame:
         """If any report of a day is near a call, so is that day's first or last."""

@@ -149,7 +149,9 @@ JOBS: dict[str, JobBuilder] = {
 }
 
 
-def start(spark: SparkSession, job: Job, folder: str, *, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, job: Job, folder: str, *, every: str | None = None
+) -> StreamingQuery:
     """Start a job from its checkpoint: at an interval such as `1 minute`, or until it catches up.
 
     State gets the session's number of shuffle partitions, which a checkpoint remembers for good.

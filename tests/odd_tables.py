@@ -89,7 +89,9 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "archive_downloads": _downloads(pick),
         "landing_files": _landing_files(pick),
         "curated_files": _curated_files(pick),
-        "other_subject_files": [{"file_path": "c/2022/2022Carga_Rio.txt", "file_bytes": b"Rio\nAzul"}],
+        "other_subject_files": [
+            {"file_path": "c/2022/2022Carga_Rio.txt", "file_bytes": b"Rio\nAzul"}
+        ],
     }
 
 

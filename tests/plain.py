@@ -361,7 +361,7 @@ def warehouse_undeclared_columns(data_dir):
             known = {"", *(field.header.lower() for field in (key, *others))}
             added = {name.lower() for name in _split(files[path])[0]} - known
             layout = [schemas.Field("", key.header, key.type), *map(schemas.Field, added, added)]
-            for record_id, *texts in _cleaned(row.values() for row in _records(files[path], layout)):
+            for record_id, *texts in _cleaned(map(dict.values, _records(files[path], layout))):
                 cells = [cell for cell in zip(added, texts) if cell[1] is not None]
                 yield from ((dataset, record_id, *cell) for cell in cells or [(None, None)])
 

@@ -2,6 +2,8 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,8 @@ from tests import plain
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
+SHAPES = ConfigParser()
+SHAPES.read(Path(__file__).with_name("result_shapes.ini"))
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query) or hasattr(plain, name)]
 
 # These are held to their accuracy or their purpose in the other test modules.
@@ -46,7 +50,7 @@ def outcomes(request, spark):
 
     selected = (test for test in request.session.items if "outcomes" in test.fixturenames)
     cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
-    pool = ThreadPoolExecutor(4)
+    cases, pool = dict.fromkeys(cases), ThreadPoolExecutor(4)
     yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
     pool.shutdown(cancel_futures=True)
 
@@ -78,6 +82,17 @@ def test_query_gives_the_expected_rows(outcomes, request, name, tables):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
+@pytest.mark.parametrize("tables", ["odd_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_declared_columns_types_and_key(outcomes, name, tables):
+    result, rows = outcomes[name, tables].result()
+    declared, is_open, _ = " ".join(SHAPES[name]["columns"].split()).partition(", ...")
+    found = ", ".join(map(" ".join, result.dtypes))
+    assert (found[: len(declared)] if is_open else found) == declared
+    if key := SHAPES[name].get("key"):
+        assert len({tuple(row[column] for column in key.split(", ")) for row in rows}) == len(rows)
+
+
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_SUBJECT])
 def test_query_runs_on_empty_tables(outcomes, name, tables):

@@ -113,7 +113,8 @@ def test_line_breaks_survive_export_and_load_beside_a_bad_part(spark, tmp_path,
     fact = facts.port_calls(calls, frame(spark, "tempos_atracacao", []))
     write_curated(fact, schemas.PORT_CALL_FACT, f"{tmp_path}/curated/atracacao")
     curated = write_files(tmp_path / "curated", {"atracacao/bad.csv": b"UF\na;b\n"})
-    report = load_dataset(Folder(spark, curated, is_root=True), "atracacao", warehouse, str(tmp_path))
+    files = Folder(spark, curated, is_root=True)
+    report = load_dataset(files, "atracacao", warehouse, str(tmp_path))
     assert (report.accepted_files, report.rejected_files) == (1, 1)
     assert_same_rows(warehouse.read(PORT_CALL_TABLE).select("terminal"), [(terminal,)])
 
@@ -121,14 +122,16 @@ def test_line_breaks_survive_export_and_load_beside_a_bad_part(spark, tmp_path,
 def test_thousands_of_undeclared_columns_reach_the_warehouse(spark, tmp_path, warehouse):
     added = {f"coluna {number}": str(number) for number in range(2_001)}
     cargo = f"IDCarga;{';'.join(added)}\n10;{';'.join(added.values())}\n".encode()
-    files = {f"a/2024/{name}": content for name, content in (YEAR | {"2024Carga.txt": cargo}).items()}
+    members = YEAR | {"2024Carga.txt": cargo}
+    files = {f"a/2024/{name}": content for name, content in members.items()}
     raw = Folder(spark, write_files(tmp_path / "raw", files))
     transform_and_load(spark, raw, f"{tmp_path}/curated", warehouse, str(tmp_path)).raise_failures()
     assert warehouse.read(CARGO_TABLE).first().undeclared == added
     assert StoredTable(spark, f"{tmp_path}/carga/undeclared").read().count() == len(added)
 
     landed = [{"file_path": path, "file_bytes": content} for path, content in files.items()]
-    union_by_name(spark, write_data_folder(tmp_path, landing_files=landed), output_dir=str(tmp_path))
+    data_dir = write_data_folder(tmp_path, landing_files=landed)
+    union_by_name(spark, data_dir, output_dir=str(tmp_path))
     assert StoredTable(spark, f"{tmp_path}/cargo").read().first().undeclared == added
 
 

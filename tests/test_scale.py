@@ -49,7 +49,8 @@ def test_a_key_is_hot_by_its_pairs_although_neither_side_is_large(spark, set_con
 def test_any_number_of_hot_keys_is_spread(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     left, right = (spark.range(45_000).selectExpr("id % 1500 AS key", f"id AS {n}") for n in "ab")
-    pairs = left_join(left, right, "key", pairs_per_tile=49).withColumn("task", F.spark_partition_id())
+    pairs = left_join(left, right, "key", pairs_per_tile=49)
+    pairs = pairs.withColumn("task", F.spark_partition_id())
     keys = pairs.groupBy("key").agg(F.count("*").alias("pairs"), F.count_distinct("task") > 2)
     assert_same_rows(keys.groupBy(keys.columns[1:]).count(), [(900, True, 1500)])
 
@@ -106,7 +107,7 @@ def test_ingest_shuffles_archives_once_and_each_subject_is_then_shuffled_once(
 @pytest.mark.parametrize(
     ("query", "subjects"), [(plans.year_folders_to_cargo, 2), (plans.warehouse_load_cargo, 1)]
 )
-def test_transform_and_load_shuffle_each_file_once(spark, odd_dir, content_shuffles, query, subjects):
+def test_each_file_is_shuffled_once(spark, odd_dir, content_shuffles, query, subjects):
     query(spark, odd_dir).collect()
     assert content_shuffles() == subjects
 

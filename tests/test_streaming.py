@@ -160,7 +160,8 @@ def test_an_id_that_turns_hot_after_the_start_is_spread(joining, run, set_conf):
     reports.add(*({"id_atracacao": 7, "cdtup": str(number)} for number in range(300)))
     durations.add(*({"id_atracacao": 7, "t_estadia": str(number)} for number in range(15_000)))
     run(job)
-    per_task = [count for _, count in join.joined.read().groupBy(F.input_file_name()).count().collect()]
+    written = join.joined.read().groupBy(F.input_file_name()).count()
+    per_task = [count for _, count in written.collect()]
     assert sum(per_task) == 300 * 15_000
     assert max(per_task) < 0.9 * sum(per_task)
 
