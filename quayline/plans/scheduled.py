@@ -27,12 +27,14 @@ class ScheduledRuns:
         self._folder = folder
 
     def run(self, name: str, new_downloads: DataFrame) -> None:
-        """Take in the downloads that arrived since the last run; a name runs only once.
+        """Take in the downloads that arrived since the last run. Repeating a run changes nothing.
 
         A run that lacks a subject, or whose rows the table refuses, is stored as failed and leaves
-        the table as it was. Its downloads still count for later runs.
+        the table as it was. Its downloads still count for later runs. The newest run resumes if it
+        is repeated after any failure.
         """
-        if name in dict(self.outcomes.all()):
+        past = self.outcomes.all()
+        if name in dict(past) and not (past[-1].step == name and past[-1].reason):
             return
         warehouse = _ChangeLoggingWarehouse(self._spark, self._folder, name)
         locations = Locations.under(f"{self._folder}/lake")
