@@ -31,11 +31,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring `n_chars` up to date. Every row stays."""
-    redacted = docs.withColumn("text", detector.fit(examples.planted(docs)).redact("text"))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace personal data by marks, and correct the `n_chars` of such texts. Every row stays."""
+    text = detector.fit(examples.planted(docs)).redact("text")
+    length = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+    changed = {"text": text, "n_chars": length}
+    return docs.withColumns({name: changed[name] for name in docs.columns if name in changed})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
