@@ -12,7 +12,7 @@ from quayline.llm import queries
 from quayline.llm.pii.patterns import base_spans
 from quayline.llm.tables import read
 from quayline.storage import materialize
-from tests.llm.support import stated_rows
+from tests.llm.support import documents, prose, stated_rows
 from tests.support import assert_same_rows
 
 COLUMNS = {
@@ -116,5 +116,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert all(piece.ids_crc32 == zlib.crc32(piece.token_ids) for piece in pieces)
 
 
+@pytest.mark.parametrize("name", ["quality", "near_duplicates", "decontamination", "pii"])
+def test_a_stage_keeps_clean_documents_and_all_columns_among_odd_rows(spark, sample_dir, name):
+    clean = [(1, prose(1)), (None, prose(2)), (3, prose(3, 50_000))]
+    docs = documents(spark, [*clean, (4, None), (5, ""), (6, "twice"), (6, "twice"), (None, None)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    assert kept.dtypes == docs.dtypes
+    assert {row[:2] for row in kept.collect()} >= {*clean}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, no_rows_dir):
     assert corpus_pipeline.run(spark, no_rows_dir).collect() == []
