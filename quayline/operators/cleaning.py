@@ -1,5 +1,6 @@
 """Cleaning and typing of text columns."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,10 @@ def null_placeholders(rows: DataFrame) -> DataFrame:
 
 def widen(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Replace the map of undeclared cells by named columns, each for the header given with it."""
-    cells = {
-        name: F.try_element_at(UNDECLARED.name, F.lower(F.lit(header)))
-        for name, header in headers.items()
-    }
-    return rows.withColumns(cells).drop(UNDECLARED.name)
+    wanted = F.from_json(F.lit(json.dumps(list(headers.values()))), "array<string>")
+    cells = F.transform(wanted, lambda header: F.try_element_at(UNDECLARED.name, F.lower(header)))
+    columns = (f"{UNDECLARED.name}[{place}] AS `{name}`" for place, name in enumerate(headers))
+    return rows.withColumn(UNDECLARED.name, cells).selectExpr("*", *columns).drop(UNDECLARED.name)
 
 
 def parse_columns(rows: DataFrame, layout: Layout) -> DataFrame:

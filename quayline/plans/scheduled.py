@@ -54,7 +54,7 @@ class ScheduledRuns:
             if table.has_batch(unquote(name))
         )
         none = self.warehouse.read(PORT_CALL_TABLE).where(F.lit(False))
-        return reduce(DataFrame.union, logs, _deltas(none, none, ""))
+        return reduce(DataFrame.union, logs, _deltas(none, none, None))
 
 
 class _ChangeLoggingWarehouse(ParquetWarehouse):
@@ -74,7 +74,7 @@ class _ChangeLoggingWarehouse(ParquetWarehouse):
         self.stored(table).replace(self._to_stored(table, rows), self._run_name, log_changes)
 
 
-def _deltas(before: DataFrame, after: DataFrame, run_name: str) -> DataFrame:
+def _deltas(before: DataFrame, after: DataFrame, run_name: str | None) -> DataFrame:
     signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
-    rows = signed.groupBy(F.lit(run_name).alias("run_name"), *names(PORT_CALL_FACT))
+    rows = signed.groupBy(F.lit(run_name).cast("string").alias("run_name"), *names(PORT_CALL_FACT))
     return rows.agg(F.sum("sign").alias("row_delta")).where("row_delta <> 0")
