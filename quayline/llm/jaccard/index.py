@@ -1,12 +1,14 @@
 """The index of segments and their one-deletion neighbourhoods, and the candidate pairs it yields.
 
 Sets come with a `group`, within which no pair is wanted. They are dealt into blocks of bounded
-size. Each block tells the buckets of the index how often its groups have each signature, and learns
-how many *rivals* from other groups have it too. With these costs it allocates each set's probes.
-A hot signature costs its bucket one entry per block and group, and its lists stay cut by block.
+size. Each block tells the buckets of the index how often it has each signature, and learns how many
+*rivals* from other groups have it too. With these costs it allocates each set's probes. A hot
+signature costs its bucket one entry per block, and its lists stay cut by block.
+
+Sets also come with a `family`, a guess at which are alike. It changes no result, but a family lies
+in as few blocks as its size allows, so its lists have few parts that must meet.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,30 +21,32 @@ from pyspark.sql import functions as F
 from quayline.llm import arrays
 from quayline.llm.jaccard import packets, shingles
 from quayline.llm.jaccard.segments import Segments, Similarity
+from quayline.llm.selection import split_by_ids
+from quayline.operators.joins import lookup
 from quayline.storage import materialize
 
 SHINGLES_PER_BLOCK = 200_000
 
 _PAIRS_PER_STEP = 2**16
-_REQUEST = np.dtype(
-    [("signature", "<u8"), ("group", "<i8"), ("block", "<u4"), ("whole", "<u4"), ("cut", "<u4")]
-)
-# The rivals that have a signature as a whole slot or as a cut one, and whether the asking group
-# has it more often than any other.
-_REPLY = np.dtype([("key", "<u8"), ("whole", "<i8"), ("cut", "<i8"), ("dominant", "?")])
+# How often a signature occurs as a whole slot and as a cut one: in `all`, and `in_group`, its
+# dominant group. A request tells this for one block, and the reply for all blocks.
+_TALLY = [("signature", "<u8"), ("group", "<i8")]
+_REQUEST = np.dtype([*_TALLY, ("all", "<u4", 2), ("in_group", "<u4", 2), ("block", "<u4")])
+_REPLY = np.dtype([*_TALLY, ("all", "<i8", 2), ("in_group", "<i8", 2)])
 _POSTING = np.dtype(
     [("doc_id", "<i8"), ("size", "<i8"), ("group", "<i8"), ("parity", "<u8", shingles.PARITY_WORDS)]
 )
 
 
 def candidate_pairs(
-    sets: DataFrame, similarity: Similarity, total_shingles: int, shingles_per_block: int
+    sets: DataFrame, members: DataFrame, similarity: Similarity, shingles_per_block: int
 ) -> DataFrame:
     """Distinct pairs of ids, `first` and `second`, among which is every link between two groups.
 
-    `sets` has a `doc_id`, a `text` with at least one word, and a `group`.
+    `sets` has a `doc_id`, a `text` with at least one word, and `n_shingles`. `members` has one row
+    for each of these ids, with `n_shingles`, `group` and `family`.
     """
-    blocks = max(math.ceil(total_shingles / shingles_per_block), 1)
+    blocks = packets.parts_for(sets, shingles_per_block)
 
     def request_costs(block: pa.Table) -> pa.Table:
         requests = _Block(block, similarity).requests(block["address"][0].as_py())
@@ -57,21 +61,28 @@ def candidate_pairs(
         for batch in batches:
             yield from _plausible_pairs(batch["probes"], batch["postings"], similarity)
 
-    def by_block():
-        address = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("address")
-        renewed = (F.col(name).alias(name) for name in ("doc_id", "text", "group"))
-        return sets.select(address, *renewed).groupBy("address")
-
-    requests = by_block().applyInArrow(request_costs, packets.SCHEMA)
+    by_block = _dealt(sets, members, blocks, shingles_per_block).groupBy("address")
+    requests = by_block.applyInArrow(request_costs, packets.SCHEMA)
     replies = requests.groupBy("address").applyInArrow(_count_rivals, packets.SCHEMA)
-    answered = by_block().cogroup(replies.groupBy("address"))
+    answered = by_block.cogroup(replies.groupBy("address"))
     lists = materialize(answered.applyInArrow(list_probes, f"{packets.SCHEMA}, probing boolean"))
     probes = lists.where("probing").select("address", F.col("records").alias("probes"))
     postings = lists.where("NOT probing").select("address", F.col("records").alias("postings"))
-    meetings = probes.join(postings, "address").select("probes", "postings").distinct()
+    probed, _ = split_by_ids(postings, probes, "address")
+    meetings = probes.join(probed, "address").select("probes", "postings").distinct()
     return meetings.mapInArrow(meet, "first long, second long").distinct()
 
 
+def _dealt(sets: DataFrame, members: DataFrame, blocks: int, shingles_per_block: int) -> DataFrame:
+    """The sets with their group and the `address` of their block; a large family is cut up."""
+    parts = F.ceil(2 * F.sum("n_shingles") / shingles_per_block).alias("parts")
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    address = F.coalesce(F.pmod(F.xxhash64("family", part), F.lit(blocks)), F.lit(0))
+    sized = lookup(members, members.groupBy("family").agg(parts), "family")
+    placed = sized.select("doc_id", "group", address.alias("address"))
+    return sets.select("doc_id", "text").join(placed, "doc_id")
+
+
 class _Block:
     """The index entries of some sets: every slot whole, then every slot with one shingle cut."""
 
@@ -84,21 +95,13 @@ class _Block:
         self._slot = np.concatenate([np.arange(self._slot_count), segments.shingle_slot])
         self._is_cut = np.arange(len(self._slot)) >= self._slot_count
         self._set = segments.slot_set[self._slot]
-        self._key = arrays.combine(self._signature, self._groups[self._set])
+        self._group = self._groups[self._set]
 
     def requests(self, block: int) -> np.ndarray:
-        """One record for each signature and group."""
-        numbers, keys = pd.factorize(self._key)
-        example = np.empty(len(keys), np.int64)
-        example[numbers] = np.arange(len(numbers))
-        return packets.records(
-            _REQUEST,
-            signature=self._signature[example],
-            group=self._groups[self._set[example]],
-            block=block,
-            whole=np.bincount(numbers, ~self._is_cut),
-            cut=np.bincount(numbers, self._is_cut),
-        )
+        """One record for each signature."""
+        counts = np.column_stack([~self._is_cut, self._is_cut]).astype(np.uint32)
+        tallies = _tally(self._signature, self._group, counts, counts)
+        return packets.records(_REQUEST, **tallies, block=block)
 
     def lists(self, replies: np.ndarray) -> pa.Table:
         """The sets that probe each list of the index, and the sets that are posted to it.
@@ -106,11 +109,14 @@ class _Block:
         A signature has four lists: of whole and of cut slots, each with and without its dominant
         group. That group probes the lists without itself, so its sets never meet each other.
         """
-        answer = pd.Index(replies["key"]).get_indexer(self._key)
+        answer = pd.Index(replies["signature"]).get_indexer(self._signature)
         entries = np.flatnonzero(answer >= 0)
-        rivals, slot, is_cut = replies[answer[entries]], self._slot[entries], self._is_cut[entries]
-        by_deletion = np.where(is_cut, rivals["whole"], rivals["cut"])
-        by_equality = np.where(is_cut, 0, rivals["whole"])
+        tallies, slot, is_cut = replies[answer[entries]], self._slot[entries], self._is_cut[entries]
+        dominant = self._group[entries] == tallies["group"]
+        own = np.where(dominant[:, None], tallies["in_group"], np.column_stack([~is_cut, is_cut]))
+        whole_rivals, cut_rivals = (tallies["all"] - own).T
+        by_deletion = np.where(is_cut, whole_rivals, cut_rivals)
+        by_equality = np.where(is_cut, 0, whole_rivals)
         costs = (np.bincount(slot, cost, self._slot_count) for cost in (by_equality, by_deletion))
         units = self._segments.allocate(*costs)[slot]
 
@@ -129,7 +135,7 @@ class _Block:
             table = packets.scatter(members.take(self._set[chosen]), addresses)
             return table.append_column("probing", pa.repeat(probing, len(table)))
 
-        dominant, resident = rivals["dominant"], self._segments.slot_is_resident[slot]
+        resident = self._segments.slot_is_resident[slot]
         probes = listed(
             True,
             ((units >= 1) & (by_equality > 0), 2 * dominant),
@@ -140,34 +146,39 @@ class _Block:
 
 
 def _count_rivals(bucket: pa.Table) -> pa.Table:
-    """Answer the requests that have a rival. Two cut slots are no rivals of each other."""
-    requests = packets.gather(bucket["records"], _REQUEST)
-    order = requests["signature"].argsort()
-    first = arrays.changes(requests["signature"][order])
-    starts, groups = np.flatnonzero(first), requests["group"][order]
-    contested = np.minimum.reduceat(groups, starts) != np.maximum.reduceat(groups, starts)
-    asked = pd.DataFrame(requests.take(order[np.repeat(contested, arrays.run_sizes(first))]))
-    asked = asked.astype({"whole": np.int64, "cut": np.int64})
-
-    own = asked.groupby(["signature", "group"])[["whole", "cut"]].transform("sum")
-    rivals = asked.groupby("signature")[["whole", "cut"]].transform("sum") - own
-    ranked = asked.assign(weight=own["whole"] + own["cut"]).sort_values(["weight", "group"])
-    dominant = asked["group"].eq(ranked.groupby("signature")["group"].transform("last").sort_index())
-    replies = packets.records(
-        _REPLY,
-        key=arrays.combine(asked["signature"].to_numpy(), asked["group"].to_numpy()),
-        whole=rivals["whole"],
-        cut=rivals["cut"],
-        dominant=dominant,
-    )
-    matters = ((rivals["whole"] > 0) | (asked["whole"] > 0)).to_numpy()
-    return packets.scatter(replies[matters], asked["block"].to_numpy()[matters])
+    """Answer the requests for signatures that several groups have, and some set as a whole slot."""
+    asked = packets.gather(bucket["records"], _REQUEST)
+    counts = (asked[name].astype(np.int64) for name in ("all", "in_group"))
+    tallies = packets.records(_REPLY, **_tally(asked["signature"], asked["group"], *counts))
+    contested = (tallies["all"] > tallies["in_group"]).any(axis=1) & (tallies["all"][:, 0] > 0)
+    tallies = tallies[contested]
+    answer = pd.Index(tallies["signature"]).get_indexer(asked["signature"])
+    return packets.scatter(tallies[answer[answer >= 0]], asked["block"][answer >= 0])
+
+
+def _tally(
+    signatures: np.ndarray, groups: np.ndarray, in_all: np.ndarray, in_group: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Add up counts by signature, and find the group that has most of each."""
+    order = np.lexsort((groups, signatures))
+    starts = np.flatnonzero(arrays.changes(signatures[order], groups[order]))
+    signatures, groups = signatures[order[starts]], groups[order[starts]]
+    in_all, in_group = (np.add.reduceat(counts[order], starts) for counts in (in_all, in_group))
+    first = np.flatnonzero(arrays.changes(signatures))
+    ranks = in_group.sum(axis=1, dtype=np.int64) * len(starts) + np.arange(len(starts))
+    dominant = np.maximum.reduceat(ranks, first) % len(starts)
+    return {
+        "signature": signatures[first],
+        "group": groups[dominant],
+        "all": np.add.reduceat(in_all, first),
+        "in_group": in_group[dominant],
+    }
 
 
 def _plausible_pairs(
     probe_lists: pa.Array, posting_lists: pa.Array, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """The pairs of a set and a smaller one of another group that size and parity do not rule out."""
+    """The pairs of a set and a smaller one of another group that size and parity allow."""
     probes, postings = (packets.gather(cells, _POSTING) for cells in (probe_lists, posting_lists))
     probe_counts, posting_counts = (
         pc.binary_length(cells).to_numpy() // _POSTING.itemsize
@@ -181,11 +192,11 @@ def _plausible_pairs(
         one = probes.take(probe)
         other = postings.take(first_posting[probe] + pair - first_pair[probe])
         gap = one["size"] - other["size"]
-        differences = np.bitwise_count(one["parity"] ^ other["parity"]).sum(axis=1, dtype=np.int64)
+        flips = np.bitwise_count(one["parity"] ^ other["parity"]).sum(axis=1, dtype=np.int64)
         plausible = (
             (one["group"] != other["group"])
             & ((gap > 0) | (gap == 0) & (one["doc_id"] > other["doc_id"]))
-            & (np.maximum(gap, differences) <= similarity.max_difference(one["size"], other["size"]))
+            & (np.maximum(gap, flips) <= similarity.max_difference(one["size"], other["size"]))
         )
         pairs = pa.table({"first": one["doc_id"][plausible], "second": other["doc_id"][plausible]})
         yield from pairs.group_by(["first", "second"], use_threads=False).aggregate([]).to_batches()

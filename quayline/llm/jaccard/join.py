@@ -15,12 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.llm import texts
 from quayline.llm.components import least_connected
-from quayline.llm.jaccard import index, screen, shingles
+from quayline.llm.jaccard import index, packets, screen, shingles
 from quayline.llm.jaccard.segments import Segments, Similarity
 from quayline.llm.selection import split_by_ids, texts_of
 from quayline.operators.joins import lookup
@@ -43,10 +43,9 @@ def components(
     """
     docs = texts_of(docs)
     profiles, distinct, sets = _contested_sets(docs, similarity)
-    stars = materialize(_links_to_centres(sets, similarity))
-    groups = stars.select(F.col("first").alias("doc_id"), "second")
-    grouped = sets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("second", "doc_id"))
-    pairs = index.candidate_pairs(grouped, similarity, _total_shingles(sets), shingles_per_block)
+    members = materialize(_grouped_around_centres(sets, similarity))
+    stars = members.where("doc_id <> group").selectExpr("doc_id AS first", "group AS second")
+    pairs = index.candidate_pairs(sets, members, similarity, shingles_per_block)
     connected = least_connected(stars.unionByName(_verified(pairs, sets, similarity)))
 
     labels = distinct.join(connected.toDF("doc_id", "component"), "doc_id", "left").select(
@@ -67,8 +66,8 @@ def links(
     The result grows with the square of a family of near copies; `components` does not.
     """
     _, _, sets = _contested_sets(texts_of(docs), similarity)
-    apart = sets.withColumn("group", F.col("doc_id"))
-    pairs = index.candidate_pairs(apart, similarity, _total_shingles(sets), shingles_per_block)
+    apart = _sizes(sets).withColumns({"group": F.col("doc_id"), "family": F.col("doc_id")})
+    pairs = index.candidate_pairs(sets, apart, similarity, shingles_per_block)
     return _verified(pairs, sets, similarity).selectExpr(
         "least(first, second) AS first", "greatest(first, second) AS second"
     )
@@ -93,14 +92,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _contested_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
-    """The profiles of all rows, of the distinct sets, and the texts of those that may have links."""
+    """The profiles of all rows and of the distinct sets, and the texts that may have links."""
     profiles = materialize(screen.profiles(docs, similarity))
     distinct = (
         profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy(*_SET, "n_shingles", "spare")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    shared = screen.shared_segments(docs, similarity, _total_shingles(profiles))
+    buckets = packets.parts_for(profiles, screen.SHINGLES_PER_BUCKET)
+    shared = screen.shared_segments(docs, similarity, buckets)
     contested = materialize(
         distinct.join(shared, "fingerprint", "left")
         .where("coalesce(shared, 0) > spare")
@@ -110,14 +110,38 @@ def _contested_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return profiles, distinct, materialize(doubtful.join(contested, "doc_id").distinct())
 
 
-def _total_shingles(profiles: DataFrame) -> int:
-    return profiles.agg(F.sum("n_shingles")).first()[0] or 0
+def _sizes(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
 
 
-def _links_to_centres(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """At most one verified link per set, `first`, to a more central set, `second`.
+def _grouped_around_centres(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each id's `family`, its most central centre, and its `group`, the most central it links to.
 
-    A set is the more central, the longer the lists of its leading segments are.
+    Either is the id itself if there is no such centre.
+    """
+    pairs = materialize(_pairs_with_centres(sets, similarity))
+    linked = _verified(pairs, sets, similarity)
+
+    def best(centres: str) -> Column:
+        return F.coalesce(F.max(centres)["first"], "doc_id")
+
+    return (
+        _sizes(sets)
+        .unionByName(pairs.selectExpr("first AS doc_id", "centre AS met"), True)
+        .unionByName(linked.selectExpr("first AS doc_id", "centre AS linked"), True)
+        .groupBy("doc_id")
+        .agg(
+            F.max("n_shingles").alias("n_shingles"),
+            best("met").alias("family"),
+            best("linked").alias("group"),
+        )
+    )
+
+
+def _pairs_with_centres(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set, `first`, with the `centre` of each list of its leading segments.
+
+    `second` is the centre's id. A set is the more central, the longer those lists are.
     """
 
     def leading_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,15 +165,13 @@ def _links_to_centres(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.sum("count").alias("centrality"), F.collect_set("signature").alias("signatures"))
         .select("first", "centrality", F.explode("signatures").alias("signature"))
     )
-    centres = ranked.groupBy("signature").agg(F.max(F.struct("centrality", "first")).alias("centre"))
-    pairs = (
-        lookup(lists, centres, "signature")
+    centre = F.max(F.struct("centrality", "first")).alias("centre")
+    return (
+        lookup(lists, ranked.groupBy("signature").agg(centre), "signature")
         .select("first", F.col("centre.first").alias("second"), "centre")
         .where("first <> second")
         .distinct()
     )
-    linked = _verified(pairs, sets, similarity)
-    return linked.groupBy("first").agg(F.max("centre")["first"].alias("second"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,13 +1,23 @@
 """Shuffling small fixed-size records as one binary cell per address, rather than as a row each."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline.llm import arrays
 
 SCHEMA = "address long, records binary"
 
 
+def parts_for(sets: DataFrame, shingles_per_part: int) -> int:
+    """How many addresses it takes to deal out the `n_shingles` of some sets."""
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    return max(math.ceil(total / shingles_per_part), 1)
+
+
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """Records from one array per field; any field but the first may be a constant."""
     packed = np.empty(len(fields[dtype.names[0]]), dtype)

@@ -4,7 +4,6 @@ That is most of a corpus. It takes no deletions and no lists of documents to fin
 count of each set's shared segments. Every shortcut here can only raise that count.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,9 +44,8 @@ def profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(profile, columns)
 
 
-def shared_segments(docs: DataFrame, similarity: Similarity, total_shingles: int) -> DataFrame:
+def shared_segments(docs: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
     """The `fingerprint` of each set that has segments in common with others, and how many."""
-    buckets = max(math.ceil(total_shingles / SHINGLES_PER_BUCKET), 1)
 
     def post_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,7 @@ _EXTRA_SEGMENTS = 6
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of `width`-word shingles have a Jaccard index of `percent` or more."""
+    """Texts link if their `width`-word shingles have a Jaccard index of `percent` or more."""
 
     width: int = 5
     percent: int = 80
@@ -107,7 +107,7 @@ class Segments:
         return filled[arrays.ranges(0, np.bincount(self._slot_member[filled])) < count]
 
     def spare_slots(self) -> np.ndarray:
-        """How many filled slots each set may share with others, and still be sure to have no link."""
+        """How many filled slots each set may share with others and still surely have no link."""
         largest = self._similarity.largest_partner(self._sizes)
         partners = np.where(self._resident, largest, self._limits)
         filled = np.bincount(self._slot_member[self.slot_is_filled], minlength=len(partners))

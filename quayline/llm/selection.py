@@ -18,25 +18,27 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.struct(*parts).alias("row_key")
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose `doc_id` may be among `ids`, and those whose id surely is not.
-
-    A broadcast bit filter of bounded size decides while the documents are scanned, so only the
-    first part has to be shuffled for an exact join. The more ids, the more others end up in it.
-    Null counts as an id like any other.
+def split_by_ids(
+    rows: DataFrame, ids: DataFrame, key: str = "doc_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `key` may be among `ids`, and those whose key surely is not.
+
+    A broadcast bit filter of bounded size decides while the rows are scanned, so only the first
+    part has to be shuffled for an exact join. The more ids, the more others end up in it. Null
+    counts as an id like any other.
     """
 
-    def word(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(FILTER_WORDS))
+    def word(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_WORDS))
 
-    def bit(doc_id: str) -> Column:
-        return F.expr(f"shiftleft(1L, pmod(hash(bigint({doc_id})), 64))")
+    def bit(column: str) -> Column:
+        return F.expr(f"shiftleft(1L, pmod(hash(bigint({column})), 64))")
 
-    bits = ids.groupBy(word("doc_id").alias("word")).agg(F.bit_or(bit("doc_id")).alias("bits"))
-    same_word = word("docs.doc_id") == F.col("ids.word")
-    is_set = same_word & (F.col("ids.bits").bitwiseAND(bit("docs.doc_id")) != 0)
-    docs, bits = docs.alias("docs"), F.broadcast(bits.alias("ids"))
-    return docs.join(bits, is_set, "semi"), docs.join(bits, is_set, "anti")
+    bits = ids.groupBy(word(key).alias("word")).agg(F.bit_or(bit(key)).alias("bits"))
+    same_word = word(f"scanned.{key}") == F.col("wanted.word")
+    is_set = same_word & (F.col("wanted.bits").bitwiseAND(bit(f"scanned.{key}")) != 0)
+    rows, bits = rows.alias("scanned"), F.broadcast(bits.alias("wanted"))
+    return rows.join(bits, is_set, "semi"), rows.join(bits, is_set, "anti")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
