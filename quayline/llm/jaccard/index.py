@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayline.llm import arrays
 from quayline.llm.jaccard import packets, shingles
@@ -36,6 +37,7 @@ _REPLY = np.dtype([*_TALLY, ("all", "<i8", 2), ("in_group", "<i8", 2)])
 _POSTING = np.dtype(
     [("doc_id", "<i8"), ("size", "<i8"), ("group", "<i8"), ("parity", "<u8", shingles.PARITY_WORDS)]
 )
+_LISTS = pa.schema({"address": "int64", "records": "binary", "probing": "bool", "block": "int64"})
 
 
 def candidate_pairs(
@@ -54,23 +56,34 @@ def candidate_pairs(
 
     def list_probes(block: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(replies):
-            return replies.append_column("probing", pa.array([], pa.bool_()))
-        return _Block(block, similarity).lists(packets.gather(replies["records"], _REPLY))
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _plausible_pairs(batch["probes"], batch["postings"], similarity)
+            return _LISTS.empty_table()
+        lists = _Block(block, similarity).lists(packets.gather(replies["records"], _REPLY))
+        return lists.append_column("block", pa.repeat(block["address"][0], len(lists)))
+
+    def meet(tile: pa.Table) -> pa.Table:
+        meetings = _distinct(tile.select(["probes", "postings"]))
+        pairs = pa.schema({"first": pa.int64(), "second": pa.int64()}).empty_table()
+        for found in _plausible_pairs(meetings["probes"], meetings["postings"], similarity):
+            pairs = pa.concat_tables([pairs, found])
+            if len(pairs) > 2 * len(pairs["first"].chunk(0)) + _PAIRS_PER_STEP:
+                pairs = _distinct(pairs)
+        return _distinct(pairs)
 
     by_block = _dealt(sets, members, blocks, shingles_per_block).groupBy("address")
     requests = by_block.applyInArrow(request_costs, packets.SCHEMA)
     replies = requests.groupBy("address").applyInArrow(_count_rivals, packets.SCHEMA)
     answered = by_block.cogroup(replies.groupBy("address"))
-    lists = materialize(answered.applyInArrow(list_probes, f"{packets.SCHEMA}, probing boolean"))
-    probes = lists.where("probing").select("address", F.col("records").alias("probes"))
-    postings = lists.where("NOT probing").select("address", F.col("records").alias("postings"))
+    lists = materialize(answered.applyInArrow(list_probes, from_arrow_schema(_LISTS)))
+    probes = lists.where("probing").selectExpr("address", "block AS asking", "records AS probes")
+    postings = lists.where("NOT probing").selectExpr("address", "block", "records AS postings")
     probed, _ = split_by_ids(postings, probes, "address")
-    meetings = probes.join(probed, "address").select("probes", "postings").distinct()
-    return meetings.mapInArrow(meet, "first long, second long").distinct()
+    # Two sets meet on many lists, but always in the tile of their blocks, which names them once.
+    tiles = probes.join(probed, "address").drop("address").groupBy("asking", "block")
+    return tiles.applyInArrow(meet, "first long, second long")
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([]).combine_chunks()
 
 
 def _dealt(sets: DataFrame, members: DataFrame, blocks: int, shingles_per_block: int) -> DataFrame:
@@ -176,8 +189,8 @@ def _tally(
 
 
 def _plausible_pairs(
-    probe_lists: pa.Array, posting_lists: pa.Array, similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
+    probe_lists: pa.ChunkedArray, posting_lists: pa.ChunkedArray, similarity: Similarity
+) -> Iterator[pa.Table]:
     """The pairs of a set and a smaller one of another group that size and parity allow."""
     probes, postings = (packets.gather(cells, _POSTING) for cells in (probe_lists, posting_lists))
     probe_counts, posting_counts = (
@@ -198,5 +211,4 @@ def _plausible_pairs(
             & ((gap > 0) | (gap == 0) & (one["doc_id"] > other["doc_id"]))
             & (np.maximum(gap, flips) <= similarity.max_difference(one["size"], other["size"]))
         )
-        pairs = pa.table({"first": one["doc_id"][plausible], "second": other["doc_id"][plausible]})
-        yield from pairs.group_by(["first", "second"], use_threads=False).aggregate([]).to_batches()
+        yield pa.table({"first": one["doc_id"][plausible], "second": other["doc_id"][plausible]})
