@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Callable, Mapping
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,11 @@ from quayline.functions import paths, values
 from quayline.operators.cleaning import null_placeholders, widen
 from quayline.schemas import SUBJECT_LAYOUTS, SUBJECTS, UNDECLARED, Field, fields_for, names
 from quayline.sinks.stored_table import publish
-from quayline.sources.text_files import undeclared_columns
-from quayline.sources.year_folders import YearFolders
-from quayline.storage import materialize
+from quayline.sources.text_files import TextFiles, undeclared_columns
+from quayline.storage import scratch_folder
 
 OTHER_SUBJECTS = tuple(subject for subject in SUBJECTS if subject not in SUBJECT_LAYOUTS)
 
-_RESERVED_NAMES = ("subject_name", "root_name", "ano_pasta", "source_path", "commit", "undeclared")
 _NO_LEADING_ZERO = "-?(?!0[0-9])"
 _GROUPED = r"-?[1-9][0-9]{0,2}(?:[.][0-9]{3})+"
 
@@ -53,39 +52,46 @@ _PARSERS: tuple[Parser, ...] = (
 )
 
 
-def typed_fact(years: YearFolders, subject: str) -> DataFrame:
-    """A subject's cleaned rows from all years, after `subject_name`, `root_name` and `ano_pasta`.
+def typed_facts(files: TextFiles) -> dict[str, DataFrame]:
+    """Each delivered subject's cleaned rows, after `subject_name`, `root_name` and `ano_pasta`.
 
     Every column found in any file is kept, however many there are. It gets the first type that fits
     all of its values in all files, so typing never turns a value into null; if none fits, it stays
     text. A column has one decimal mark. If its values do not show which, as with `1.234` alone, it
-    stays text too.
+    stays text too. All subjects are parsed and profiled together, in one pass each.
     """
-    files = years.files_of(subject)
-    cells = files.by_name([UNDECLARED], source_path=F.col("file_path"))
-    rows = materialize(null_placeholders(cells))
+    files = files.of_subjects(OTHER_SUBJECTS)
+    origin = {
+        "subject_name": paths.subject_of("file_path"),
+        "root_name": paths.root_of("file_path"),
+        "ano_pasta": paths.year_of("file_path"),
+    }
+    rows = null_placeholders(files.by_name([UNDECLARED], **origin))
+    rows = publish(rows, scratch_folder(rows.sparkSession, "cells"), ["subject_name"])
     parsers = _fitting_parsers(rows)
-    found = sorted(undeclared_columns(files.headers(), ()).collect(), key=_leftmost_first)
-    headers = [column.header for column in found]
-    columns = names(fields_for(headers, beside=[Field(name, "") for name in _RESERVED_NAMES]))
-    typed = (
-        parsers.get(column.column_name, values.column)(F.col(name)).alias(name)
-        for name, column in zip(columns, found)
-    )
-    return widen(rows, dict(zip(columns, headers))).select(
-        F.lit(subject).alias("subject_name"),
-        paths.root_of("source_path").alias("root_name"),
-        paths.year_of("source_path").alias("ano_pasta"),
-        *typed,
-    )
-
-
-def publish_facts(years: YearFolders, folder: str) -> dict[str, DataFrame]:
-    """Store a typed fact, separated by year, for each such subject that was delivered."""
+    found = undeclared_columns(files.headers().withColumns(origin), (), "subject_name").collect()
+
+    def fact(subject: str, columns: list[Row]) -> DataFrame:
+        headers = [column.header for column in columns]
+        reserved = [Field(name, "") for name in (*origin, UNDECLARED.name, "commit")]
+        plain = names(fields_for(headers, beside=reserved))
+        typed = (
+            parsers.get((subject, column.column_name), values.column)(F.col(name)).alias(name)
+            for name, column in zip(plain, columns)
+        )
+        of_subject = rows.where(F.col("subject_name") == subject)
+        return widen(of_subject, dict(zip(plain, headers))).select(*origin, *typed)
+
+    in_order = sorted(found, key=attrgetter("subject_name", "position", "header"))
+    by_subject = itertools.groupby(in_order, attrgetter("subject_name"))
+    return {subject: fact(subject, list(columns)) for subject, columns in by_subject}
+
+
+def publish_facts(files: TextFiles, folder: str) -> dict[str, DataFrame]:
+    """Store the typed fact of each such subject, separated by year."""
     return {
-        subject: publish(typed_fact(years, subject), f"{folder}/{subject}", ["ano_pasta"])
-        for subject in OTHER_SUBJECTS
-        if subject in years.subjects()
+        subject: publish(fact, f"{folder}/{subject}", ["ano_pasta"])
+        for subject, fact in typed_facts(files).items()
     }
 
 
@@ -100,17 +106,11 @@ def stack_facts(spark: SparkSession, facts: Mapping[str, DataFrame]) -> DataFram
     return stacked
 
 
-def _leftmost_first(column: Row) -> tuple[int, str]:
-    return column.position, column.header
-
-
-def _fitting_parsers(rows: DataFrame) -> dict[str, Parser]:
-    """The parser for each lower-cased header whose cells all fit one, and one reading."""
-    cells = rows.select(F.explode(UNDECLARED.name).alias("column_name", "text")).dropna()
+def _fitting_parsers(rows: DataFrame) -> dict[tuple[str, str], Parser]:
+    """The parser for each subject and lower-cased header whose cells all fit one, in one way."""
+    cells = rows.select("subject_name", F.explode(UNDECLARED.name).alias("column_name", "text"))
     fits = (F.bool_and(parse(F.col("text")).isNotNull()) for parse in _PARSERS)
-    fitting = {
-        name: list(itertools.compress(_PARSERS, flags))
-        for name, *flags in cells.groupBy("column_name").agg(*fits).collect()
-    }
+    columns = cells.dropna().groupBy("subject_name", "column_name").agg(*fits).collect()
+    fitting = {column[:2]: list(itertools.compress(_PARSERS, column[2:])) for column in columns}
     ambiguous = [_comma_decimal, _dot_decimal]
-    return {name: found[0] for name, found in fitting.items() if found not in ([], ambiguous)}
+    return {key: found[0] for key, found in fitting.items() if found not in ([], ambiguous)}

@@ -227,8 +227,8 @@ def other_subject_facts(
     by column name, each row with its subject, root and year folder.
     """
     tables = Tables(spark, data_dir)
-    years = YearFolders(FileTable(tables.landing_files.union(tables.other_subject_files)))
-    published = other_subjects.publish_facts(years, output_folder(spark, output_dir, "facts"))
+    files = FileTable(tables.landing_files.union(tables.other_subject_files))
+    published = other_subjects.publish_facts(files, output_folder(spark, output_dir, "facts"))
     return other_subjects.stack_facts(spark, published)
 
 

@@ -101,16 +101,16 @@ class TextFiles(ABC):
         return (*known, *fields_for(self.undeclared_headers(known), beside=(*known, *reserved)))
 
 
-def undeclared_columns(headers: DataFrame, known: Layout) -> DataFrame:
-    """One row for each name in the column `header` that is not known.
+def undeclared_columns(headers: DataFrame, known: Layout, *by: str) -> DataFrame:
+    """One row for each name in the column `header` that is not known, in each group of `by`.
 
     It has the lower-cased `column_name`, one spelling as `header`, its least `position`, and the
     number of `files` that have it.
     """
     others = delimited.other_positions("header", [field.header for field in declared(known)])
     return (
-        headers.select("header", F.explode(others).alias("column_name", "position"))
-        .groupBy("column_name")
+        headers.select(*by, "header", F.explode(others).alias("column_name", "position"))
+        .groupBy(*by, "column_name")
         .agg(
             F.max(F.get("header", "position")).alias("header"),
             F.min("position").alias("position"),
