@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayline.llm import texts
 from quayline.llm.pii import semi_crf
 from quayline.llm.pii.features import ANCHOR, MAX_TOKENS, TABLE_ROWS, Passages
-from quayline.llm.pii.patterns import BASE_KINDS, Span, base_spans
+from quayline.llm.pii.patterns import BASE_KINDS, base_spans
 from quayline.llm.selection import bounded_sample
 from quayline.llm.spans import SPANS
 from quayline.storage import materialize

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Names that operators use for their own columns, and some that need quoting.
 CLASHING = """
     address all bits component component_id count end family fingerprint first found group hash id
-    key label length n_shingles partition rank row_key rule score second spans start verdict word a.b
+    key label length n_shingles partition rank row_key rule score second spans start verdict word
+    a.b
 """.split()
 SYLLABLES = "ka lo mi nu pe ra si tu vo ze"
 
