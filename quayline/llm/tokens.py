@@ -57,6 +57,8 @@ class WordEncoder(TextEncoder):
             parted = pc.replace_substring_regex(chunk, "([A-Za-z])([.,])", r"\1 \2")
             words = pc.ascii_split_whitespace(parted)
             by_word = self._look_up(words.flatten())
+            # Arrow would keep the memory of the look-up's hash table for the worker's life.
+            pa.default_memory_pool().release_unused()
             ids = by_word.flatten().to_numpy()
             for start, end in pairwise(by_word.offsets.take(words.offsets).to_pylist()):
                 yield ids[start:end].astype(TOKEN_ID)
