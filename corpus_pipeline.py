@@ -4,6 +4,9 @@ Each stage takes the session, the documents that its predecessor kept and the da
 the last return documents with the columns that they were given.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +16,47 @@ from quayline.llm.pii import detector, examples
 from quayline.llm.tables import in_fold, read
 from quayline.storage import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Give the session small Arrow batches, unless its owner has chosen a size.
+
+    An executor and its Python workers each hold several copies of a batch, and keep that memory
+    from stage to stage. The size changes no result.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+            spark.conf.set(_ARROW_BATCH_BYTES, "3m")
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null texts are judged as empty ones."""
     labels = read(spark, sf_dir, "labels").where(~in_fold(0, 5))
     return quality.fit(docs, labels).keep_good(docs)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates, once. Texts without words all stay."""
     return join.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and correct the `n_chars` of such texts. Every row stays."""
     text = detector.fit(examples.planted(docs)).redact("text")
@@ -38,6 +65,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.withColumns({name: changed[name] for name in docs.columns if name in changed})
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their token ids and a checksum of these."""
     pieces = packing.pack(docs, queries.encoder(), queries.END_OF_DOCUMENT)
