@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayline.functions.values import column
+from quayline.storage import materialize
 
 _SECONDS_PER_BLOCK = 2**20
 _BLOCKS_PER_DOUBLING = 64
@@ -84,6 +85,19 @@ def with_running(
     return joined.withColumns(combined).drop("_block", "_outside")
 
 
+def with_running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **running: Running
+) -> DataFrame:
+    """`with_running` for an order that no formula cuts evenly, such as one with many ties.
+
+    The blocks are the ranges of a range shuffle over the whole order. These come from a sample, so
+    they are stored, which runs a job, and every later step sees the same ones.
+    """
+    ordered = rows.repartitionByRange(*keys, *order)
+    ranged = materialize(ordered.withColumn("_range", F.spark_partition_id()))
+    return with_running(ranged, keys, order, F.col("_range"), **running).drop("_range")
+
+
 def _frame(partition: Sequence[str], order: Sequence[Column | str], reverse: bool) -> WindowSpec:
     # Spark recomputes a frame that runs to the end for every row, so look ahead by sorting down.
     ordering = [column(item).desc() if reverse else column(item) for item in order]

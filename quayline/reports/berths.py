@@ -9,7 +9,7 @@ from quayline.functions.values import is_missing_token, parse_positive_number, r
 from quayline.operators.cleaning import with_parsed
 from quayline.operators.intervals import covered_by_month, overlapping_pairs, with_spells
 from quayline.operators.joins import lookup
-from quayline.operators.running import magnitude_block, sum_before, with_running
+from quayline.operators.running import sum_before, with_running_in_ranges
 from quayline.plans.dimensions import with_port
 from quayline.storage import materialize
 
@@ -93,14 +93,8 @@ def ranked_stoppage_causes(calls: DataFrame, stoppages: DataFrame) -> DataFrame:
         )
     )
     # Causes are free text, so a busy port can have too many for one window.
-    most_first = -F.col("lost_seconds")
-    ranked = with_running(
-        causes,
-        ["cdtup"],
-        order=[most_first, "cause"],
-        block=magnitude_block(most_first),
-        cause_rank=sum_before(F.lit(1)),
-    )
+    most_first = [-F.col("lost_seconds"), "cause"]
+    ranked = with_running_in_ranges(causes, ["cdtup"], most_first, cause_rank=sum_before(F.lit(1)))
     return ranked.withColumn("cause_rank", (F.col("cause_rank") + 1).cast("int"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.values import parse_positive_number, ratio, total
 from quayline.operators.joins import lookup
-from quayline.operators.running import magnitude_block, sum_after, sum_before, with_running
+from quayline.operators.running import sum_after, sum_before, with_running_in_ranges
 from quayline.plans.dimensions import with_port
 from quayline.plans.facts import is_containerised
 
@@ -57,12 +57,10 @@ def top_per_port(
 
 def pareto_classes(cargo: DataFrame, contents: DataFrame) -> DataFrame:
     """Commodities by weight: class A until 80% of all tonnes is reached, B until 95%, then C."""
-    heaviest_first = -F.col("net_tonnes")
-    ranked = with_running(
+    ranked = with_running_in_ranges(
         net_tonnes(cargo, contents),
         keys=[],
-        order=[heaviest_first, "cd_mercadoria"],
-        block=magnitude_block(heaviest_first),
+        order=[-F.col("net_tonnes"), "cd_mercadoria"],
         heavier=sum_before(F.lit(1)),
         before=sum_before("net_tonnes"),
         after=sum_after("net_tonnes"),

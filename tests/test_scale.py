@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.errors import QuaylineError
+from quayline.operators import running
 from quayline.operators.graphs import RangedEdges
 from quayline.operators.joins import left_join, lookup, salt
 from quayline.plans import queries as plans
@@ -55,6 +56,17 @@ def test_any_number_of_hot_keys_is_spread(spark, set_conf):
     assert_same_rows(keys.groupBy(keys.columns[1:]).count(), [(900, True, 1500)])
 
 
+def test_tied_values_of_one_group_are_ranked_by_many_tasks(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rows = spark.range(MANY).selectExpr("'hot' AS key", "60 AS value", "id AS name")
+    ranked = running.with_running_in_ranges(
+        rows, ["key"], [-F.col("value"), "name"], before=running.sum_before("value")
+    )
+    counts = rows_per_task(ranked.where("before = 60 * name"))
+    assert sum(counts) == MANY
+    assert max(counts) < MANY / 2
+
+
 def test_revisions_of_one_call_form_no_pairs_with_each_other(spark):
     def time(day):
         moment = F.expr(f"TIMESTAMP '2024-01-{day}' + make_dt_interval(0, 0, 0, id)")
