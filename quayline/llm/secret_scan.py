@@ -4,7 +4,7 @@ Base patterns are strong enough to be reported wherever they match. Weak ones, s
 password, a user name or a server address, are reported only next to a complementary part: a secret
 needs an identifier or an endpoint, and these need a secret. Parts are next to each other if they
 lie in one scope and at most `reach` code points apart. A blank line or a `[section]` line starts a
-new scope.
+new scope. A URL such as `scheme://user:password@host` holds all three parts.
 """
 
 from typing import NamedTuple
@@ -21,17 +21,25 @@ REACH = 256
 
 
 class Pattern(NamedTuple):
-    """A match counts if its `group` has at least `min_length` characters."""
+    """A match counts if its `group` has at least `min_length` characters.
+
+    The span is the whole match, or with `group_only` just that group, which must end the match.
+    """
 
     kind: str
     role: str
     regex: str
     group: int = 0
     min_length: int = 1
+    group_only: bool = False
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _KEY_CHARACTER = "[A-Za-z0-9+/]"
+_URL_USER = r"""[^\s"',:/?#@]*+"""
+_URL_PASSWORD = r"""(?![<$*{])[^\s"',/?#@]++"""
+_URL_LOGIN = f"{_URL_USER}:{_URL_PASSWORD}@"
+_HOST = r"[A-Za-z0-9.-]++(?::[0-9]++)?"
 
 # The shapes of credentials. Spans that start together are listed in this order.
 BASE_PATTERNS = (
@@ -58,6 +66,7 @@ WEAK_SECRETS = (
         r"(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
         rf"{_KEY_CHARACTER}{{32,88}}+(?!{_KEY_CHARACTER})",
     ),
+    Pattern("url_password", "secret", f"://{_URL_USER}:({_URL_PASSWORD})(?=@)", 1, group_only=True),
 )
 COMPANIONS = (
     Pattern(
@@ -70,9 +79,11 @@ COMPANIONS = (
     Pattern(
         "endpoint",
         "endpoint",
-        r"(?i)\b[a-z][a-z0-9+]{1,15}://[a-z0-9.-]++(?::[0-9]++)?"
+        rf"(?i)\b[a-z][a-z0-9+]{{1,15}}://(?!{_URL_LOGIN}){_HOST}"
         rf"|(?:host(?:name)?|server|endpoint){_IS}[a-z0-9.-]++(?!://)(?::[0-9]++)?",
     ),
+    Pattern("url_user", "identifier", f"://({_URL_USER})(?=:{_URL_PASSWORD}@)", 1, group_only=True),
+    Pattern("url_host", "endpoint", f"://{_URL_LOGIN}({_HOST})", 1, group_only=True),
 )
 _SCOPE_BREAK = Pattern("scope", "scope", r"\n[ \t\r]*+\n|(?m:^\[[^\]\n]{1,80}+\][ \t\r]*+$)")
 
@@ -121,16 +132,19 @@ def _parts(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("row_key", "pattern").orderBy("number")
     in_text = Window.partitionBy("row_key").orderBy("start")
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(so_far)
+    length = F.when(_of_pattern("group_only"), F.col("match.group")).otherwise(
+        F.col("match.length")
+    )
     return (
         matches.withColumn("end", end)
-        .where("match.counts")
+        .where(F.col("match.group") >= _of_pattern("min_length"))
         .select(
             "row_key",
             "pattern",
-            F.lit([pattern.kind for pattern in _PATTERNS])[F.col("pattern")].alias("kind"),
-            F.lit([pattern.role for pattern in _PATTERNS])[F.col("pattern")].alias("role"),
+            _of_pattern("kind").alias("kind"),
+            _of_pattern("role").alias("role"),
             (F.col("pattern") < len(BASE_PATTERNS)).alias("base"),
-            (F.col("end") - F.col("match.length")).alias("start"),
+            (F.col("end") - length).alias("start"),
             "end",
         )
         .withColumn("scope", F.count_if(F.col("role") == "scope").over(in_text))
@@ -138,14 +152,18 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _of_pattern(field: str) -> Column:
+    return F.lit([getattr(pattern, field) for pattern in _PATTERNS])[F.col("pattern")]
+
+
 def _lengths(pattern: Pattern) -> Column:
-    """For each match in a text: the `gap` before it, its `length`, and whether it `counts`."""
+    """For each match in a text: the `gap` before it, its `length`, and that of its `group`."""
     regex = F.lit(pattern.regex)
     groups = F.regexp_extract_all("text", regex, pattern.group)
     zipped = F.arrays_zip(
         F.transform(F.split("text", pattern.regex), F.length).alias("gap"),
         F.transform(F.regexp_extract_all("text", regex, 0), F.length).alias("length"),
-        F.transform(groups, lambda group: F.length(group) >= pattern.min_length).alias("counts"),
+        F.transform(groups, F.length).alias("group"),
     )
     return F.filter(zipped, lambda match: match["length"].isNotNull())
 

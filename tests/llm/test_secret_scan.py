@@ -55,6 +55,11 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
             "password=made-up-for-tests",
         ],
         "login: odile password=${FROM_VAULT}": [],
+        "\N{SHIP} postgres://odile:hunt%32@db.test:5432/x": ["odile", "hunt%32", "db.test:5432"],
+        "redis://:hunter2@cache.test": ["hunter2", "cache.test"],
+        f"https://odile:{'0a' * 10}@git.test": ["odile", "0a" * 10, "git.test"],
+        "postgres://odile:${FROM_VAULT}@db.test ssh://odile@git.test": [],
+        "https://site.test:8080/@odile https://site.test:8080?to=odile@mail.test": [],
     }
     found = scan(spark, cases)
     for number, (text, expected) in enumerate(cases.items()):
