@@ -48,34 +48,36 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     `path`, and may be of any number. The longest rule that fits wins, and of equally long ones an
     allow. `blocked_by` is the page's own blocking rule, or else the least of its aliases'.
 
-    Scheme, fragment and the case of the host do not tell URLs apart. A null URL, or one without
-    `://`, has an empty host and path, no rule and no alias, and is allowed. Null HTML has no links.
-    Rules with a null are ignored. Every row is returned, also if its id is null or repeats.
+    Scheme, fragment and the case of the host do not tell URLs apart, and in links neither do a
+    default port or the slash of an empty path. A null URL, or one without `://`, has an empty host
+    and path, no rule and no alias, and is allowed. Null HTML has no links. Rules with a null are
+    ignored. Every row is returned, also if its id is null or repeats.
     """
     links = declared_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target"))
     edges = materialize(
-        links.select(_address("source").alias("first"), _address("target").alias("second"))
+        links.select(_node("source").alias("first"), _node("target").alias("second"))
         .where("first <> second")
         .distinct()
     )
-    aliases = least_connected(edges).withColumnRenamed("node", "address")
+    aliases = least_connected(edges)
     located = pages.select(
         "page_id",
         _host("url").alias("host"),
         _url_part("url", 2).alias("path"),
         _address("url").alias("address"),
+        _node("url").alias("node"),
     )
-    addresses = located.select("address").union(aliases.select("address"))
+    addresses = located.select("address").union(aliases.select("node"))
     ruled = materialize(_fitting_rules(addresses, rules))
     blocks = (
-        aliases.join(ruled.where("verdict = 'block'"), "address")
+        aliases.join(ruled.where("verdict = 'block'"), F.col("node") == F.col("address"))
         .groupBy("component")
         .agg(F.min("rule").alias("inherited"))
     )
     inherited = lookup(aliases, blocks, "component").drop("component")
-    decided = lookup(located, ruled.join(inherited, "address", "full"), "address", how="left")
+    decided = lookup(lookup(located, inherited, "node", how="left"), ruled, "address", how="left")
     blocked_by = F.when(~F.col("verdict").eqNullSafe("allow"), F.coalesce("rule", "inherited"))
     verdict = F.when(blocked_by.isNull(), "allow").otherwise("block")
     return decided.select(
@@ -153,6 +155,13 @@ def _host(url: str) -> Column:
 
 
 def _address(url: str) -> Column:
-    """A URL without scheme and fragment, which is a node of the graph; null if it has no host."""
+    """A URL without scheme and fragment, as rules see it; null if it has no host."""
     address = F.concat(F.lit("://"), _host(url), _url_part(url, 2), _url_part(url, 3))
     return F.when(_host(url) != "", address)
+
+
+def _node(url: str) -> Column:
+    """The one address that stands in the graph for all spellings of a URL."""
+    host = F.regexp_replace(_host(url), r":(?:80|443)\z", "")
+    path = F.regexp_replace(_url_part(url, 2), r"\A\z", "/")
+    return F.when(host != "", F.concat(F.lit("://"), host, path, _url_part(url, 3)))

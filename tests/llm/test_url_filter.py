@@ -54,6 +54,18 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark):
     assert_same_rows(result, [*blocked, *((page, "allow", None) for page in (4, 6, 7, 8, 9))])
 
 
+def test_links_meet_whether_or_not_they_spell_out_port_and_slash(spark):
+    pages = [
+        (1, "http://a.test/", '<link rel="canonical" href="https://bad.test">'),
+        (2, "http://b.test/x", '<link rel="canonical" href="https://a.test:443">'),
+        (3, "http://a.test", ""),
+        (4, "http://a.test:8080/", ""),
+        (5, "http://b.test/x/", ""),
+    ]
+    result = judged(spark, pages, [Rule("block", "bad.test", "/")]).select("page_id", "verdict")
+    assert_same_rows(result, [(1, "block"), (2, "block"), (3, "block"), (4, "allow"), (5, "allow")])
+
+
 def test_without_rules_everything_is_allowed(spark):
     result = judged(spark, [(1, "http://a.test/", "")], [Rule("block", None, "/")])
     assert_same_rows(result, [(1, "a.test", "/", None, "allow", None)])
