@@ -82,8 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each reads what the one before wrote to shared storage."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`. Each reads what the one before wrote to shared storage.
+
+    Afterwards the session has the settings that it had before, also if a stage fails.
+    """
+    docs, chosen_size = read(spark, sf_dir, "documents"), spark.conf.get(_ARROW_BATCH_BYTES, None)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return docs
+    finally:
+        if chosen_size is None:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
