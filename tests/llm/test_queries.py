@@ -125,5 +125,8 @@ def test_a_stage_keeps_clean_documents_and_all_columns_among_odd_rows(spark, sam
     assert {row[:2] for row in kept.collect()} >= {*clean}
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, no_rows_dir):
-    assert corpus_pipeline.run(spark, no_rows_dir).collect() == []
+def test_the_pipeline_runs_on_empty_tables_and_leaves_the_session_as_it_was(spark, no_rows_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    assert corpus_pipeline.run(session, no_rows_dir).collect() == []
+    assert session.conf.getAll == settings
