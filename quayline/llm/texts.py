@@ -81,9 +81,9 @@ class Words:
         self._sums = arrays.running_sums(arrays.mix(placed))
         self._firsts = arrays.bounds(self.lengths)[:-1]
 
-    def hashes(self, characters: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of at most so many characters."""
-        lengths = self.lengths if characters is None else np.minimum(self.lengths, characters)
+    def hashes(self, without_last: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word, less so many characters at its end."""
+        lengths = np.maximum(self.lengths - without_last, 0) if without_last else self.lengths
         return self._sums[self._firsts + lengths] - self._sums[self._firsts]
 
 

@@ -1,8 +1,9 @@
 """Toxicity by category, from a classifier chain over the words and stems of whole texts.
 
-A *cue* is a word, or its first few letters, that is much likelier in toxic examples than in others.
-Stems let a model recognise forms of a word that no example had. A cue counts once per text, so one
-abusive sentence weighs as much in a book as in a comment.
+A *cue* is a word or stem that is much likelier in toxic examples than in others. A stem is a word
+without a short ending. It lets a model recognise forms that no example had, yet spares long words
+that merely begin alike. A cue counts once per text, so one abusive sentence weighs as much in a
+book as in a comment.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,7 +22,8 @@ from quayline.storage import materialize
 
 MAX_EXAMPLES = 40_000
 MAX_CUES = 16_384
-STEM_LETTERS = (4, 5, 6, 7)
+ENDING_LETTERS = (1, 2, 3)
+MIN_STEM_LETTERS = 4
 
 # English words that tell which kind of abuse a text marked as toxic holds.
 CATEGORY_SEEDS = {
@@ -129,10 +131,10 @@ def _terms(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     """The row and hash of every word and stem; a stem differs from the same whole word."""
     words = texts.Words(chunk, texts.alphanumeric)
     rows, hashes = [words.rows], [words.hashes()]
-    for letters in STEM_LETTERS:
-        long_enough = words.lengths >= letters
+    for letters in ENDING_LETTERS:
+        long_enough = words.lengths >= MIN_STEM_LETTERS + letters
         rows.append(words.rows[long_enough])
-        hashes.append(~words.hashes(letters)[long_enough])
+        hashes.append(~words.hashes(without_last=letters)[long_enough])
     return np.concatenate(rows), np.concatenate(hashes)
 
 

@@ -112,6 +112,7 @@ def test_toxic_categories_are_found_in_unseen_texts_and_word_forms(spark):
 
     unseen = [(n, text(n, ["ish"]).upper()) for n in range(700, 800)]
     unseen += [(801, None), (802, ""), *((n, text(n, ["y"], 60_000)) for n in (803, 805))]
+    unseen += [(806, "grubbenstone smythologically")]
     found = documents(spark, unseen).select("doc_id", model.probabilities("text")).collect()
     verdicts = [(n, *(chances[name] > 0.5 for name in categories)) for n, chances in found]
     assert_same_rows(verdicts, [(n, *kinds(n), any(kinds(n))) for n, _ in unseen])

@@ -72,7 +72,7 @@ def test_exact_queries_give_the_rows_of_their_sql(spark, sample_dir, query):
     [
         (queries.document_languages, "documents", "lang_pred = lang", 0.99),
         (queries.document_quality, "labels", "predicted = quality", 0.97),
-        (queries.document_toxicity, "labels", "found.toxic = (truth.toxic = 1)", 0.96),
+        (queries.document_toxicity, "labels", "found.toxic = (truth.toxic = 1)", 0.975),
     ],
 )
 def test_models_are_right_on_held_out_documents(spark, data_root, query, truth, is_right, least):
