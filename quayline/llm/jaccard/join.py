@@ -76,7 +76,8 @@ def links(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the least id, with all its columns.
 
-    Rows with a null id stay. Only the documents that may have to go are shuffled.
+    Of the rows that share that id, one with the least text stays, null being the least. Rows with a
+    null id all stay. Only the documents that may have to go are shuffled.
     """
     verdicts = components(docs, similarity).groupBy("doc_id")
     involved = materialize(
@@ -87,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     doubtful, untouched = split_by_ids(docs, involved)
     kept = doubtful.join(involved.where("component_id < doc_id").select("doc_id"), "doc_id", "anti")
     has_id = F.col("doc_id").isNotNull()
-    once = kept.where(has_id).dropDuplicates(["doc_id"])
+    least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+    once = kept.where(has_id).groupBy("doc_id").agg(least).select("row.*")
     return untouched.unionByName(once).unionByName(doubtful.where(~has_id))
 
 

@@ -113,3 +113,11 @@ def test_one_row_of_each_component_stays(spark):
     result = join.drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert_same_rows(result.select("doc_id", "text"), kept)
+
+
+def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, "pear"), (1, "apple"), (2, "fig"), (2, "plum"), (3, "lime"), (3, None)]
+    docs = documents(spark, rows)
+    kept = join.drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "apple"), (2, "fig"), (3, None)])
