@@ -12,14 +12,16 @@ from quayline.operators.graphs import RangedEdges
 from quayline.operators.joins import left_join, lookup, salt
 from quayline.plans import queries as plans
 from quayline.plans.ingest import RawStore
+from quayline.plans.load import audit_files
 from quayline.quality import durations
 from quayline.reports import berths, commodities
 from quayline.reports.queries import calls_year_over_year
 from quayline.schemas import CARGO
+from quayline.sources.folders import Folder
 from quayline.sources.text_files import FileTable
 from quayline.sources.year_folders import YearFolders
 from quayline.storage import scratch_folder
-from tests.support import assert_same_rows, frame, physical_plan, zip_bytes
+from tests.support import assert_same_rows, frame, physical_plan, write_files, zip_bytes
 
 MANY = 200_000
 
@@ -28,6 +30,12 @@ def rows_per_task(rows):
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def listing_jobs(spark):
+    """How many jobs have listed files so far. Spark runs one for a folder of over 32 subfolders."""
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    return metrics.METRIC_PARALLEL_LISTING_JOB_COUNT().getCount()
+
+
 def test_the_matches_of_one_key_are_shared_by_all_tasks_even_if_they_are_copies(spark, set_conf):
     # Copies compress so well that Spark would otherwise merge this small shuffle into one task.
     set_conf({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
@@ -221,6 +229,37 @@ def test_reading_one_subject_opens_no_stored_file_of_another(spark, tmp_path):
     assert store.files().of_subjects(["Carga"]).by_name(CARGO).collect()[0].id_carga == 1
 
 
+@pytest.mark.parametrize(("value", "listings"), [("one line", 1), ("two\nlines", 2)])
+def test_a_folder_is_not_listed_again_for_each_subject(spark, tmp_path, value, listings):
+    headers = {"Carga": "Origem", "Atracacao": "CDTUP"}
+    files = {
+        f"{root}/2024/2024{subject}.txt": f'{header}\n"{value} {root}"\n'.encode()
+        for root in range(40)
+        for subject, header in headers.items()
+    }
+    before = listing_jobs(spark)
+    years = YearFolders.newest(Folder(spark, write_files(tmp_path, files)))
+    for subject, header in headers.items():
+        rows = years.read(subject).select(header.lower())
+        assert_same_rows(rows, [(f"{value} {root}",) for root in range(40)])
+    assert listing_jobs(spark) - before == listings
+
+
+def test_an_audit_lists_its_folder_once(spark, tmp_path):
+    verdicts = {"part.csv": "accepted", "notes.txt": "ignored"}
+    expected = {f"{root}/carga/{name}": verdicts[name] for root in range(40) for name in verdicts}
+    before = listing_jobs(spark)
+    files = Folder(spark, write_files(tmp_path, dict.fromkeys(expected, b"IDCarga\n1\n")))
+    assert_same_rows(audit_files(files).select("file_path", "verdict"), list(expected.items()))
+    assert listing_jobs(spark) - before == 1
+
+
+def test_the_headers_of_a_folder_are_not_broadcast_to_judge_its_files(spark, tmp_path):
+    shapes = Folder(spark, write_files(tmp_path, {"a/carga/part.csv": b"IDCarga\n1\n"})).shapes()
+    assert [row.header for row in shapes.collect()] == [["IDCarga"]]
+    assert "Broadcast" not in physical_plan(shapes)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(QuaylineError, match=re.escape("spark.checkpoint.dir")):
