@@ -42,7 +42,7 @@ class CurrentCalls:
         if self._table.exists():
             # Superseded reports can never win again, so they need not be sorted out first.
             reported_ids = materialize(rivals.select("id_atracacao").distinct())
-            stored = _history_of(self._table, reported_ids).drop("quarantined")
+            stored = _history_of(self._table.read_unmerged(), reported_ids).drop("quarantined")
             rivals = rivals.unionByName(stored.withColumn("stored", F.lit(True)))
         # `stored` is the last column and so the last tie-break: a plain repeat writes nothing.
         winners = latest_per_key(rivals, ["id_atracacao"], ["recebido_em"])
@@ -75,24 +75,26 @@ class IncrementalCargoFact:
         """Take in the rows received since the last advance, up to and including `through`.
 
         Both inputs are whole tables, which must be complete up to that time by `recebido_em`.
-        Advancing to a time that has been reached before does nothing.
+        They are scanned once, to store the new rows, and later steps read those. Advancing to a
+        time that has been reached before does nothing.
         """
         reached = _reached(self._table)
         if reached and through <= reached:
             return
-        rows = movements.select(*names(CARGO), "recebido_em", F.lit(True).alias("is_movement"))
-        rows = rows.unionByName(contents.select(*names(CONTENTS), "recebido_em"), True)
-        rows = rows.where(F.col("recebido_em") <= time_literal(through))
+        rows = _stacked(movements, contents).where(F.col("recebido_em") <= time_literal(through))
+        history = self._received.read_unmerged() if reached else None
         kept_until = _reached(self._received)
         if not kept_until or kept_until < through:
-            unkept = rows.where(_after(kept_until) & F.col("id_carga").isNotNull())
-            self._received.append(_ranged(unkept, "id_carga"), through)
+            self._keep(rows.where(_after(kept_until)), through)
+        # After an advance that stopped halfway, the last batch kept need not hold all new rows.
+        if kept_until == reached:
+            rows = self._last_kept()
 
         is_new = _after(reached)
         rows = rows.where(is_new)
         if reached:
             touched = materialize(rows.select("id_carga").dropna().distinct())
-            earlier = _history_of(self._received, touched).where(~is_new)
+            earlier = _history_of(history, touched).where(~is_new)
             rows = rows.unionByName(materialize(earlier))
         movements, contents = rows.where("is_movement"), rows.where("is_movement IS NULL")
         pairs = left_join(
@@ -116,6 +118,25 @@ class IncrementalCargoFact:
         still_unmatched = lookup(rows.where(is_unmatched), matched_since, "id_carga", how="anti")
         return rows.where(~is_unmatched).unionByName(still_unmatched).drop("pairing")
 
+    def _keep(self, rows: DataFrame, through: datetime) -> None:
+        """Store the rows that can reach the fact, sorted so that a scan can skip either half."""
+        useful = _ranged(rows.where("is_movement OR id_carga IS NOT NULL"), "id_carga")
+        self._received.append(useful.sortWithinPartitions("id_range", "is_movement"), through)
+
+    def _last_kept(self) -> DataFrame:
+        """The batch that was kept last, with any earlier ones that have been merged into it."""
+        movements, contents = (
+            self._received.read_newest([*names(layout), "recebido_em", "is_movement"])
+            for layout in (CARGO, CONTENTS)
+        )
+        return _stacked(movements.where("is_movement"), contents.where("is_movement IS NULL"))
+
+
+def _stacked(movements: DataFrame, contents: DataFrame) -> DataFrame:
+    """Both halves as one table, in which `is_movement` is true or null."""
+    rows = movements.select(*names(CARGO), "recebido_em", F.lit(True).alias("is_movement"))
+    return rows.unionByName(contents.select(*names(CONTENTS), "recebido_em"), True)
+
 
 def _reached(table: StoredTable) -> datetime | None:
     batch = table.last_batch()
@@ -135,9 +156,9 @@ def _ranged(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("id_range", _id_range(key)).hint("rebalance", "id_range")
 
 
-def _history_of(table: StoredTable, ids: DataFrame) -> DataFrame:
+def _history_of(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """All stored rows whose id is in the one column of `ids`."""
     (key,) = ids.columns
     ranges = ids.agg(F.collect_set(_id_range(key))).first()[0]
-    touched = table.read_unmerged().where(f"id_range IN ({', '.join(map(str, [-1, *ranges]))})")
+    touched = stored.where(f"id_range IN ({', '.join(map(str, [-1, *ranges]))})")
     return touched.join(ids, key, "semi").drop("id_range")

@@ -121,6 +121,17 @@ class StoredTable:
         marker = self._finished()
         return self._scan(marker.numbers, marker).drop("commit")
 
+    def read_newest(self, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the folder written last: the last batch, and any merged with it.
+
+        The planner takes these columns to fill the files. After a `select` it would assume a share
+        of them, and so might broadcast a large batch whose other columns are null.
+        """
+        marker = self._finished()
+        stored = StructType.fromJson(marker.schema)
+        schema = StructType([stored[name] for name in columns]).jsonValue()
+        return self._scan(marker.numbers[-1:], marker._replace(schema=schema)).drop("commit")
+
     def compact(self) -> list[str]:
         """Rewrite all batches as one; returns the folders that are no longer needed."""
         self._write(self.read(), self._finished()._replace(live=()))

@@ -194,6 +194,72 @@ def test_the_cargo_fact_is_whole_after_every_batch(spark, tmp_path):
     assert_same_rows(last_write.select("pairing", "id_carga"), [("matched", 3)])
 
 
+@pytest.fixture
+def halves(spark):
+    """Movements and contents of 2021 to 2024: repeated, without id, early, late, none in 2023."""
+
+    def table(name, keys_by_year, **values):
+        rows = (
+            {"id_carga": key, "recebido_em": datetime(year, 1, 1), **values}
+            for year, keys in keys_by_year.items()
+            for key in keys
+        )
+        return frame(spark, name, rows)
+
+    movements = {2021: [1, 1, None, None], 2022: [-2, None, 4], 2024: [1, None, IDS_PER_RANGE]}
+    contents = {2021: [-2, None, IDS_PER_RANGE], 2022: [1, 1, 5], 2024: [-2, None]}
+    return (
+        table("carga", movements, acondicionamento="Conteinerizada"),
+        table("carga_conteinerizada", contents, peso_conteinerizado="5"),
+    )
+
+
+def assert_whole_after_advance(fact, halves, year):
+    fact.advance(*halves, through=datetime(year, 1, 1))
+    so_far = (rows.where(F.year("recebido_em") <= year) for rows in halves)
+    assert_same_rows(fact.read(), facts.cargo(*so_far).collect())
+
+
+def test_an_advance_reads_each_input_row_once(spark, tmp_path, halves):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    inputs = [rows.coalesce(1).rdd.map(counted).toDF(rows.schema) for rows in halves]
+    fact = IncrementalCargoFact(spark, str(tmp_path))
+    for year in (2021, 2022):
+        rows_read.value = 0
+        fact.advance(*inputs, through=datetime(year, 1, 1))
+        assert rows_read.value == sum(rows.count() for rows in halves)
+
+
+def test_the_cargo_fact_is_whole_after_merged_and_empty_batches(
+    spark, tmp_path, halves, monkeypatch
+):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    fact = IncrementalCargoFact(spark, str(tmp_path))
+    for year in range(2020, 2025):
+        assert_whole_after_advance(fact, halves, year)
+
+
+@pytest.mark.parametrize(("stopped", "resumed"), [(2022, [2024]), (2024, [2022, 2024])])
+def test_the_cargo_fact_is_whole_after_a_stop_between_its_writes(
+    spark, tmp_path, halves, monkeypatch, stopped, resumed
+):
+    def stop(*_):
+        raise InterruptedError
+
+    fact = IncrementalCargoFact(spark, str(tmp_path))
+    fact.advance(*halves, through=datetime(2021, 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quayline.plans.incremental.left_join", stop)
+        fact.advance(*halves, through=datetime(stopped, 1, 1))
+    for year in resumed:
+        assert_whole_after_advance(fact, halves, year)
+
+
 def test_a_batch_opens_only_the_history_of_its_own_ids(spark, tmp_path):
     def rows(table, key):
         arrivals = [(1, 2021), (IDS_PER_RANGE, 2021), (1, 2022)]
