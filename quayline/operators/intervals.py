berth_overlaps: drop uncontested stays before pairing

Symptom: Finding double bookings shuffled over six times the size of the calls table.
Evidence: On 11 MB of calls it wrote 72 MB of shuffle and read 84 MB, because every stay was merged into spells, numbered and joined back, although only one in ten meets another call.
Fix: One narrow sort per berth first drops the stays in which a call had the berth to itself. Berths too large for one task skip that sort and are paired whole, and the remaining stays are merge-joined, not broadcast.
Effect: at 1 GB of input CPU 459 -> 300 s, shuffle 0.81 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 153 -> 107 MB; at 6 GB of input CPU 1065 -> 521 s, shuffle 4.92 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 411 -> 201 MB; with hot keys, at 1 GB of input CPU 454 -> 309 s, shuffle 0.81 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 153 -> 107 MB.

@@ -73,20 +73,31 @@ def with_spells(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     blocked = intervals.select(*keys, "start", "end", time_block("start").alias("block"))
     blocks = blocked.groupBy(*keys, "block").agg(
-        F.min("start").alias("first"), F.max("end").alias("last")
+        F.min("start").alias("start"), F.max("end").alias("end")
     )
-    in_order = Window.partitionBy(*keys).orderBy("block")
-    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.coalesce(F.col("first") >= reached, F.lit(True)), F.col("first"))
     spells = (
-        blocks.withColumn("opening", opening)
-        .withColumn("spell_start", F.max("opening").over(in_order))
-        .withColumn("spell_end", F.max("last").over(Window.partitionBy(*keys, "spell_start")))
+        _with_spell_start(blocks, keys)
+        .withColumn("spell_end", F.max("end").over(Window.partitionBy(*keys, "spell_start")))
         .select(*keys, "block", "spell_start", "spell_end")
     )
     return lookup(blocked.distinct(), spells, *keys, "block").drop("block")
 
 
+def contested(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """The intervals that overlap one with another `label`, directly or by a chain of overlaps.
+
+    Intervals must have a label and not be empty. Repeats are kept. One task sorts a whole group,
+    so the caller has to leave out groups that are too large for that.
+    """
+    spell = Window.partitionBy(*keys, "spell_start")
+    return (
+        _with_spell_start(intervals, keys)
+        .withColumn("is_contested", F.min(label).over(spell) != F.max(label).over(spell))
+        .where("is_contested")
+        .select(intervals.columns)
+    )
+
+
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Each overlapping pair of a group's distinct intervals: `earlier`, `later`, `overlap_seconds`.
 
@@ -128,3 +139,12 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], label: str) ->
         f"b.{label} AS later",
         "least(a.end, b.end) - b.start AS overlap_seconds",
     )
+
+
+def _with_spell_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `spell_start`, at which an interval's unbroken chain of overlaps in its group begins."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(F.col("start") >= reached, F.lit(True)), F.col("start"))
+    opened = intervals.withColumn("opening", opening)
+    return opened.withColumn("spell_start", F.max("opening").over(in_order)).drop("opening")

@@ -7,12 +7,15 @@ from quayline.functions.text import compose
 from quayline.functions.times import DAY_SECONDS, parse_seconds
 from quayline.functions.values import is_missing_token, parse_positive_number, ratio, total
 from quayline.operators.cleaning import with_parsed
-from quayline.operators.intervals import covered_by_month, overlapping_pairs, with_spells
+from quayline.operators.intervals import contested, covered_by_month, overlapping_pairs, with_spells
 from quayline.operators.joins import lookup
 from quayline.operators.running import sum_before, with_running_in_ranges
 from quayline.plans.dimensions import with_port
 from quayline.storage import materialize
 
+# The most rows of one berth that a single task sorts: a ship an hour for over ten years.
+MAX_ROWS_PER_BERTH = 100_000
+
 
 def monthly_occupancy(calls: DataFrame) -> DataFrame:
     """The share of each month in which at least one ship lay at each berth."""
@@ -28,10 +31,12 @@ def monthly_occupancy(calls: DataFrame) -> DataFrame:
 def double_bookings(calls: DataFrame) -> DataFrame:
     """The pairs of calls recorded at one berth at the same time, with their longest overlap.
 
-    The stays of a call are first merged into spells that do not overlap each other, so the many
+    Stays in which a call had its berth to itself are dropped first, as pairing takes many shuffles.
+    The other stays of a call are merged into spells that do not overlap each other, so the many
     revisions of one call form no pairs. Only the stays of overlapping spells are then compared.
     """
     stays = _stays(calls.where(F.col("id_atracacao").isNotNull()))
+    stays = materialize(_worth_pairing(stays, _crowded_berths(calls)))
     stays = materialize(with_spells(stays, ["id_berco", "id_atracacao"]))
     spell = F.struct("id_atracacao", "spell_start")
     spells = stays.select("id_berco", spell, "spell_start", "spell_end")
@@ -39,7 +44,8 @@ def double_bookings(calls: DataFrame) -> DataFrame:
     pairs = overlapping_pairs(spells, ["id_berco"], label="spell")
     for side in ("earlier", "later"):
         of_side = stays.select("id_berco", spell.alias(side), "start", "end")
-        pairs = pairs.join(of_side.alias(f"{side}_stay"), ["id_berco", side])
+        # The stays grow with the input, and broadcasts would hold them twice in a task's memory.
+        pairs = pairs.join(of_side.alias(f"{side}_stay").hint("merge"), ["id_berco", side])
     overlap = F.expr(
         "least(earlier_stay.end, later_stay.end) - greatest(earlier_stay.start, later_stay.start)"
     )
@@ -131,6 +137,21 @@ def _stays(calls: DataFrame) -> DataFrame:
     return _periods(calls, "id_berco", "data_atracacao", "data_desatracacao")
 
 
+def _crowded_berths(calls: DataFrame) -> DataFrame:
+    """The berths with too many rows for one task, stored so that the planner knows their size."""
+    sizes = calls.groupBy("id_berco").agg(F.count("id_berco").alias("reports"))
+    return materialize(sizes.where(F.col("reports") > MAX_ROWS_PER_BERTH).select("id_berco"))
+
+
+def _worth_pairing(stays: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The stays that may overlap another call's: contested ones, and all at `crowded` berths."""
+    stays = stays.select("id_berco", "id_atracacao", "start", "end")
+    if crowded.isEmpty():
+        return contested(stays, ["id_berco"], label="id_atracacao")
+    sortable, too_many = (lookup(stays, crowded, "id_berco", how=how) for how in ("anti", "semi"))
+    return contested(sortable, ["id_berco"], label="id_atracacao").unionByName(too_many)
+
+
 def _stoppage_periods(stoppages: DataFrame) -> DataFrame:
     return _periods(stoppages, "id_atracacao", "data_inicio", "data_fim")
 

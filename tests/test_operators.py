@@ -136,6 +136,16 @@ def test_covered_time_counts_once(spark, spans):
     )
 
 
+def test_only_intervals_chained_to_another_label_are_contested(spark):
+    chained = [("a", 1, 0, 3), ("a", 1, 2, 6), ("a", 2, 5, 7), ("a", 2, 5, 7)]
+    nested = [("b", 3, -9, 90), ("b", 4, 1, 2), ("b", 5, 80, 81)]
+    tied = [("c", 6, 0, 1), ("c", 7, 0, 1)]
+    touching = [("a", 8, 7, 9), ("b", 8, -20, -9)]
+    revised = [("d", 9, 0, 5), ("d", 9, 0, 5), ("d", 9, 1, 6)]
+    rows = span_frame(spark, chained + nested + tied + touching + revised)
+    assert_same_rows(intervals.contested(rows, ["key"], "label"), chained + nested + tied)
+
+
 def test_overlapping_pairs(spark, spans):
     in_order = sorted({(start, end, label, key) for key, label, start, end in spans})
     expected = [

@@ -85,6 +85,69 @@ def test_revisions_of_one_call_form_no_pairs_with_each_other(spark):
     assert_same_rows(berths.double_bookings(calls), [("B", 0, 1, 10 * 86_400 - 1)])
 
 
+def inputs_of(monkeypatch, module, name):
+    """A list that gathers the first argument of every later call to a module's function."""
+    inputs, function = [], getattr(module, name)
+
+    def recording(rows, *args, **options):
+        inputs.append(rows)
+        return function(rows, *args, **options)
+
+    monkeypatch.setattr(module, name, recording)
+    return inputs
+
+
+@pytest.fixture
+def berth_calls(spark):
+    """Calls at a quiet and a busy berth, some repeated, revised, incomplete or never ending."""
+    stays = [
+        ("quiet", 1, "01/01/2024", "03/01/2024"),
+        ("quiet", 2, "02/01/2024", "04/01/2024"),
+        ("quiet", 3, "04/01/2024", "06/01/2024"),
+        ("quiet", 3, "05/01/2024", "07/01/2024"),
+        ("quiet", None, "05/01/2024", "06/01/2024"),
+        ("quiet", 4, "05/01/2024", "05/01/2024"),
+        ("quiet", 5, "05/01/2024", None),
+        *[("busy", 6, "01/01/2024", "02/01/2024")] * 10,
+        *[("busy", 7, "01/02/2024", "31/12/9999")] * 2,
+        ("busy", 8, "01/06/2030", "02/06/2030"),
+        ("busy", 8, "01/06/2030", "03/06/2030"),
+        *[(None, call, "01/01/2024", "03/01/2024") for call in range(20)],
+    ]
+    rows = (
+        {
+            "id_berco": berth,
+            "id_atracacao": call,
+            "data_atracacao": f"{start} 00:00:00",
+            "data_desatracacao": end and f"{end} 00:00:00",
+        }
+        for berth, call, start, end in stays
+    )
+    return frame(spark, "atracacao", rows)
+
+
+DOUBLE_BOOKINGS = [("quiet", 1, 2, 86_400), ("busy", 7, 8, 2 * 86_400)]
+
+
+def test_calls_that_had_a_berth_to_themselves_are_dropped_before_pairing(berth_calls, monkeypatch):
+    paired = inputs_of(monkeypatch, berths, "with_spells")
+    assert_same_rows(berths.double_bookings(berth_calls), DOUBLE_BOOKINGS)
+    assert {stay.id_atracacao for stay in paired[0].collect()} == {1, 2, 7, 8}
+
+
+def test_a_crowded_berth_is_paired_without_being_sorted_by_one_task(berth_calls, monkeypatch):
+    monkeypatch.setattr(berths, "MAX_ROWS_PER_BERTH", 10)
+    sorted_whole = inputs_of(monkeypatch, berths, "contested")
+    assert_same_rows(berths.double_bookings(berth_calls), DOUBLE_BOOKINGS)
+    assert {stay.id_berco for stay in sorted_whole[0].collect()} == {"quiet"}
+
+
+def test_stays_are_not_broadcast_to_their_pairs(berth_calls):
+    pairs = berths.double_bookings(berth_calls)
+    assert_same_rows(pairs, DOUBLE_BOOKINGS)
+    assert "Broadcast" not in physical_plan(pairs)
+
+
 def test_a_pass_over_a_graph_takes_only_the_ranges_of_its_frontier(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
     edges = RangedEdges(spark.range(1_000, 9_000).selectExpr("string(id) source", "'end' target"))
